@@ -1,0 +1,13 @@
+"""Plain SQL statements of what the queries must return, against which they are tested."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def spec_sql(query: Callable) -> str | None:
+    """The DuckDB SQL in the file named after ``query`` beside its module, if there is one."""
+    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    return path.read_text(encoding="utf-8") if path.exists() else None
