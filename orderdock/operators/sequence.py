@@ -67,17 +67,6 @@ def position() -> Measure:
     return running_sum("1")
 
 
-def running_max(value: str) -> Measure:
-    """The greatest value up to and including the row."""
-    return Measure(
-        value,
-        within=f"max({{value}}) OVER ({{window}} {_SO_FAR})",
-        summary="max({value})",
-        across=f"max({{value}}) OVER ({{window}} {_BEFORE})",
-        combine="greatest({across}, {within})",
-    )
-
-
 def total(value: str) -> Measure:
     """The sum over all rows of the key."""
     whole = f"sum({{value}}) OVER ({{window}} {_WHOLE})"

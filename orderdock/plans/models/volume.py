@@ -34,6 +34,7 @@ def forecast(orders: DataFrame, cutoff: datetime, weeks: int) -> DataFrame:
     grid = hours.join(counts, "id", "left").selectExpr(
         f"timestampadd(HOUR, id, {start}) AS hour_start",
         f"floor(id / {_WEEK_HOURS}) AS week",
+        "floor(id / 24) AS day",
         f"pmod(id, {_WEEK_HOURS}) AS slot",
         "coalesce(orders, 0) AS actual_orders",
         "IF(id < 0, coalesce(orders, 0), NULL) AS past",
@@ -45,7 +46,7 @@ def forecast(orders: DataFrame, cutoff: datetime, weeks: int) -> DataFrame:
             "hour_start",
             "actual_orders",
             "sum(IF(week = -1, past, 0)) OVER (PARTITION BY slot) AS naive_orders",
-            "coalesce(level * share, 0D) AS forecast_orders",
+            "coalesce(level * rate, 0D) AS forecast_orders",
         )
         .where("week >= 0")
         .drop("week")
@@ -53,40 +54,43 @@ def forecast(orders: DataFrame, cutoff: datetime, weeks: int) -> DataFrame:
 
 
 def _without_spikes(grid: DataFrame) -> DataFrame:
-    """Add ``usual``: past counts, held down where a sale or a bulk import dwarfs the other weeks."""
-    ceiling = "3 * percentile(nullif(past, 0), 0.5) OVER (PARTITION BY slot) + 5"
-    return grid.selectExpr("*", f"IF(past > 0, least(past, {ceiling}), 0D) AS usual")
+    """Add ``usual``: past counts, held down where a sale or a bulk import dwarfs the other weeks.
+
+    It is null before the first day with orders, so that a shop's opening isn't taken for growth.
+    """
+    is_known = "past IS NOT NULL AND day >= min(IF(past > 0, day, NULL)) OVER ()"
+    ceiling = "3 * percentile(past, 0.5) OVER (PARTITION BY slot, is_known) + 5"
+    return grid.selectExpr("*", f"{is_known} AS is_known").selectExpr(
+        *grid.columns, f"IF(is_known, least(past, {ceiling}), NULL) AS usual"
+    )
 
 
 def _with_profile(grid: DataFrame) -> DataFrame:
-    """Add ``share``: the part of a week's orders that falls in the row's hour of the week."""
-    by_weekday = "sum(usual) OVER (PARTITION BY slot DIV 24)"
-    by_hour = "sum(usual) OVER (PARTITION BY slot % 24)"
-    totals = grid.selectExpr(
+    """Add ``rate``: the orders in the row's hour of the week, in an average week."""
+    overall = "avg(usual) OVER ()"
+    by_weekday = f"coalesce(avg(usual) OVER (PARTITION BY slot DIV 24), {overall})"
+    by_hour = "avg(usual) OVER (PARTITION BY slot % 24)"
+    rates = grid.selectExpr(
         "*",
-        "sum(usual) OVER () AS overall",
-        "sum(usual) OVER (PARTITION BY slot) AS observed",
-        f"try_divide({by_weekday} * {by_hour}, sum(usual) OVER ()) AS expected",
+        f"try_divide({by_weekday} * {by_hour}, {overall}) AS plain_rate",
+        "coalesce(sum(usual) OVER (PARTITION BY slot), 0) AS observed",
+        "count(usual) OVER (PARTITION BY slot) AS weeks_seen",
     )
-    departure = f"(observed + {_PRIOR_ORDERS}) / (expected + {_PRIOR_ORDERS})"
-    return totals.selectExpr(*grid.columns, f"try_divide(expected, overall) * {departure} AS share")
+    departure = f"(observed + {_PRIOR_ORDERS}) / (plain_rate * weeks_seen + {_PRIOR_ORDERS})"
+    return rates.selectExpr(*grid.columns, f"plain_rate * {departure} AS rate")
 
 
 def _with_level(grid: DataFrame) -> DataFrame:
-    """Add ``level``: the week's orders on a line through the log weekly totals, weighted by size.
-
-    A week is scaled up for hours before the first order, so that opening mid-week isn't growth.
-    """
-    opened = "hour_start >= min(IF(usual > 0, hour_start, NULL)) OVER ()"
+    """Add ``level``: the week's size against an average one, on a line through the past weeks' logs."""
     in_week = "OVER (PARTITION BY week)"
-    weekly = grid.selectExpr("*", f"IF({opened}, share, 0D) AS open_share").selectExpr(
-        "*", f"ln(try_divide(sum(usual) {in_week}, sum(open_share) {in_week})) AS log_total"
-    )
+    size = f"try_divide(sum(usual) {in_week}, sum(IF(usual IS NULL, 0D, rate)) {in_week})"
 
     def mean(value: str) -> str:
         return f"try_divide(sum(usual * {value}) OVER (), sum(usual) OVER ())"
 
-    centred = weekly.selectExpr("*", f"week - {mean('week')} AS x", f"{mean('log_total')} AS centre")
+    centred = grid.selectExpr("*", f"ln({size}) AS y").selectExpr(
+        "*", f"week - {mean('week')} AS x", f"{mean('y')} AS centre"
+    )
     # The added constant pulls the slope towards zero when there are few orders to tell it from.
-    slope = "sum(usual * x * log_total) OVER () / (sum(usual * x * x) OVER () + 100)"
+    slope = "sum(usual * x * y) OVER () / (sum(usual * x * x) OVER () + 100)"
     return centred.selectExpr(*grid.columns, f"exp(centre + x * {slope}) AS level")

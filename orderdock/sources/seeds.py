@@ -5,11 +5,11 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _FORMAT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -17,10 +17,14 @@ _FORMAT = {
 # Values may hold line breaks, so a file can't be split and must stay small enough for one task.
 _ROWS_PER_FILE = 1_000_000
 
+# Spark's CSV reader drops NUL characters from quoted values, so files spell them with a noncharacter.
+_NUL, _NUL_IN_FILES = chr(0), chr(0xFDD0) + "nul"
+
 
 def write_seeds(rows: DataFrame, path: str) -> None:
     """Write a new folder of seed files. Null is an empty field; empty text is ``""``."""
-    rows.write.options(**_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    writer = _respelt(rows, _NUL, _NUL_IN_FILES).write
+    writer.options(**_FORMAT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
 def read_seeds(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -30,4 +34,10 @@ def read_seeds(spark: SparkSession, path: str, schema: str) -> DataFrame:
     file holds, only unquoted empty fields are null.
     """
     strict = {"mode": "FAILFAST", "enforceSchema": False, "multiLine": True}
-    return spark.read.schema(schema).options(**_FORMAT, **strict, nullValue=uuid4().hex).csv(path)
+    reader = spark.read.schema(schema).options(**_FORMAT, **strict, nullValue=uuid4().hex)
+    return _respelt(reader.csv(path), _NUL_IN_FILES, _NUL)
+
+
+def _respelt(rows: DataFrame, old: str, new: str) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: F.replace(name, F.lit(old), F.lit(new)) for name in texts})

@@ -21,12 +21,17 @@ _ISO = re.compile(
 )
 
 
+def number(text):
+    """Exponents too long for ``Decimal`` are shortened to one that is just as far out of range."""
+    return Decimal(re.sub(r"(?i)(e[+-]?)0*[1-9]\d{15,}", r"\g<1>" + "9" * 15, text))
+
+
 def decode(text):
     def refuse(name):
         raise ValueError(name)
 
     try:
-        return json.loads(text, parse_int=Decimal, parse_float=Decimal, parse_constant=refuse)
+        return json.loads(text, parse_int=Decimal, parse_float=number, parse_constant=refuse)
     except (TypeError, ValueError):
         return MALFORMED
 
@@ -59,7 +64,7 @@ def to_integer(value):
 def unrounded_amount(value):
     spelling = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     if isinstance(value, str) and re.fullmatch(spelling, value.strip(" ")):
-        return Decimal(value)
+        return number(value)
     return value if isinstance(value, Decimal) else None
 
 
