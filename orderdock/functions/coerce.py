@@ -23,6 +23,11 @@ _OFFSET_TIME = rf"\A({_DATE}{_TIME})([+-](?:[01]\d|2[0-3])):?([0-5]\d)\z"
 # Epochs above this size are milliseconds; the others are seconds.
 _LARGEST_EPOCH_SECONDS = 20_000_000_000
 
+# An epoch has at most 18 significant digits down to the microsecond. Later ones are turned into a 1
+# where rounding could carry them into those, or would lose that they aren't all zero.
+_CARRYING_DIGIT = r"((?:\A[-+0.]*+[1-9](?:\.?\d){17}|\G(?!\A))[0-4.]*+)[5-9]"
+_LONG_TAIL = r"(?<=\.\d{22})0*+[1-9]\d*+\z"
+
 # Microseconds from 1970 to the start of year 1 and to the end of year 9999.
 _FIRST_MICROS = -62_135_596_800_000_000
 _LAST_MICROS = 253_402_300_799_999_999
@@ -62,17 +67,24 @@ def to_instant(value: Scalar) -> str:
     kind, text = value
     local = f"try_cast(regexp_extract({text}, r'{_OFFSET_TIME}', 1) AS timestamp)"
     offset = f"try_cast(regexp_replace({text}, r'{_OFFSET_TIME}', '$2:$3') AS interval hour to minute)"
-    epoch = _decimal(rf"regexp_replace({text}, r'(\.\d{{15}})\d++\z', '$1')", "decimal(30,15)")
-    unit = f"IF(abs({epoch}) > {_LARGEST_EPOCH_SECONDS}, 1000BD, 1000000BD)"
     return f"""CASE
         WHEN {kind} NOT IN ('string', 'number') THEN NULL
         WHEN {text} RLIKE r'{_UTC_TIME}' THEN try_cast(replace({text}, 'Z') AS timestamp)
         WHEN {text} RLIKE r'{_OFFSET_TIME}' THEN {_in_calendar(f"unix_micros({local} - {offset})")}
         WHEN {kind} = 'number' OR {text} RLIKE r'{_EPOCH}'
-            THEN {_in_calendar(f"bigint(floor({epoch} * {unit}))")}
+            THEN {_in_calendar(_epoch_micros(value))}
     END"""
 
 
+def _epoch_micros(value: Scalar) -> str:
+    """Rounded down, although the cast on the way rounds to nearest."""
+    lowered = f"regexp_replace({value.text}, r'{_CARRYING_DIGIT}', '$11')"
+    epoch = _decimal(f"regexp_replace({lowered}, r'{_LONG_TAIL}', '1')", "decimal(38,23)")
+    unit = f"IF(abs({epoch}) > {_LARGEST_EPOCH_SECONDS}BD, 1000BD, 1000000BD)"
+    vanishes = f"try_cast({value.text} AS double) > -1e-7 AND NOT ({is_not_negative(value)})"
+    return f"IF({vanishes}, -1L, bigint(floor(floor({epoch}, 6) * {unit})))"
+
+
 def _decimal(text: str, decimal_type: str) -> str:
     """Cast numeric text. The size is probed first: rescaling 1e-999999999 would stall a task."""
     size = f"abs(try_cast({text} AS double))"

@@ -41,23 +41,27 @@ def matching(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> Data
     """The stored rows whose key occurs in ``incoming``.
 
     If ``incoming`` is a stored table, Spark knows its size. A small one is broadcast and the large
-    table is only scanned; a larger one is joined through a shuffle.
+    table is only scanned; a larger one is joined through a shuffle, so its keys should be distinct.
     """
-    return stored.join(incoming.selectExpr(*key).distinct(), list(key), "left_semi")
+    return stored.join(incoming.selectExpr(*key), list(key), "left_semi")
+
+
+def with_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the struct ``stored``: the stored row with the same key, or null."""
+    held = matching(stored, incoming, key).selectExpr(*key, "struct(*) AS stored")
+    return incoming.join(held, list(key), "left")
 
 
 def keep_stored(
     incoming: DataFrame, stored: DataFrame, key: Sequence[str], insert_only: Sequence[str]
 ) -> DataFrame:
     """``incoming`` with the stored ``insert_only`` values of known keys, and ``is_insert``."""
-    held_values = f"struct({', '.join(insert_only)}) AS _held"
-    held = matching(stored, incoming, key).selectExpr(*key, held_values)
-    return incoming.join(held, list(key), "left").selectExpr(
+    return with_stored(incoming, stored.selectExpr(*key, *insert_only), key).selectExpr(
         *(
-            f"IF(_held IS NULL, {c}, _held.{c}) AS {c}" if c in insert_only else c
+            f"IF(stored IS NULL, {c}, stored.{c}) AS {c}" if c in insert_only else c
             for c in incoming.columns
         ),
-        "_held IS NULL AS is_insert",
+        "stored IS NULL AS is_insert",
     )
 
 
@@ -93,4 +97,5 @@ def upsert(
 def accumulate(totals: DataFrame, deltas: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``totals`` that ``deltas`` touches, with the deltas added to every other column."""
     sums = {c: f"sum({c})" for c in totals.columns if c not in key}
-    return aggregate(matching(totals, deltas, key).unionByName(deltas), key, **sums)
+    touched = matching(totals, deltas.selectExpr(*key).distinct(), key)
+    return aggregate(touched.unionByName(deltas), key, **sums)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from orderdock.functions.money import negated, or_zero
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.sequence import previous
 from orderdock.operators.upsert import accumulate, collapse, matching
+from orderdock.parallel import concurrently
 from orderdock.plans.changes.history import timeline
 from orderdock.plans.changes.mirror import log_range
 from orderdock.schemas import AMOUNT
@@ -33,8 +36,11 @@ def start_totals(warehouse: Warehouse, stored: DataFrame) -> None:
             totals = aggregate(
                 shares.select("share.*"), ["order_day"], order_count="count(*)", amount="sum(amount)"
             )
-            load.replace(SHARES, shares, ["order_id"])
-            load.replace(TOTALS, totals, ["order_day"])
+            concurrently(
+                load.spark,
+                partial(load.replace, SHARES, shares, ["order_id"]),
+                partial(load.replace, TOTALS, totals, ["order_day"]),
+            )
             load.create_if_absent(DELTAS, _DELTA_SCHEMA)
 
 
@@ -50,11 +56,17 @@ def update_totals(warehouse: Warehouse, changes: DataFrame, up_to_lsn: int | Non
             "date(committed_at) AS commit_day",
             f"IF(op = 'D', NULL, {_SHARE}) AS share",
         )
-        deltas = materialize(_deltas(matching(load.read(SHARES), entries, ["order_id"]), entries))
-        by_day = deltas.selectExpr("order_day", "count_delta AS order_count", "amount_delta AS amount")
-        load.append(DELTAS, deltas)
-        load.upsert(TOTALS, accumulate(load.read(TOTALS), by_day, ["order_day"]))
-        load.upsert(SHARES, collapse(entries, ["order_id"], ["lsn"]))
+        touched = entries.select("order_id").distinct()
+        deltas = materialize(_deltas(matching(load.read(SHARES), touched, ["order_id"]), entries))
+        by_day = deltas.selectExpr(
+            "order_day", "count_delta AS order_count", "amount_delta AS amount"
+        )
+        concurrently(
+            load.spark,
+            partial(load.append, DELTAS, deltas),
+            partial(load.upsert, TOTALS, accumulate(load.read(TOTALS), by_day, ["order_day"])),
+            partial(load.upsert, SHARES, collapse(entries, ["order_id"], ["lsn"])),
+        )
         load.record(TOTALS, last_lsn=last_lsn)
 
 

@@ -17,10 +17,13 @@ ORDER_LINE = (Field("product_id", coerce.to_integer), Field("qty", coerce.to_int
 
 
 def baskets(messages: DataFrame) -> DataFrame:
-    """The valid messages that carry an array of ``lines``, even an empty one. Works on streams."""
+    """The valid messages that carry an array of ``lines``, even an empty one. Works on streams.
+
+    Most messages have none, and aren't parsed unless the name is in their text or may be escaped.
+    """
     lines = json.elements(json.member("record", "lines"))
     return (
-        judge_messages(messages)
+        judge_messages(messages.where(r"contains(payload, 'lines') OR contains(payload, r'\u00')"))
         .where("is_valid")
         .selectExpr("order_id", "message_id", "customer_id", "ordered_at", f"{lines} AS lines")
         .where("lines IS NOT NULL")
@@ -34,21 +37,23 @@ def latest_baskets(all_baskets: DataFrame) -> DataFrame:
     return latest.select("order_id", "basket.*")
 
 
-def usable_lines(order_baskets: DataFrame) -> DataFrame:
-    """One row per line with a product and a positive quantity. ``line_no`` counts all, from 1."""
+def judged_lines(order_baskets: DataFrame) -> DataFrame:
+    """One row per line, numbered from 1; an empty basket keeps one row that isn't ``usable``.
+
+    A line is usable if it has a product and a positive quantity.
+    """
     kept = [c for c in order_baskets.columns if c != "lines"]
-    elements = order_baskets.selectExpr(*kept, "posexplode(lines) AS (pos, line)")
-    return (
-        validate(elements, "line", ORDER_LINE)
-        .where("is_valid AND qty > 0")
-        .selectExpr(*kept, "pos + 1 AS line_no", "product_id", "qty")
+    elements = order_baskets.selectExpr(*kept, "posexplode_outer(lines) AS (pos, line)")
+    return validate(elements, "line", ORDER_LINE).selectExpr(
+        *kept, "pos + 1 AS line_no", "product_id", "qty", "is_valid AND qty > 0 AS usable"
     )
 
 
 def line_fact(messages: DataFrame, price_history: DataFrame) -> DataFrame:
     """Each order's current lines, valued at the catalogue price in force when it was placed."""
     columns = ["order_id", "line_no", "customer_id", "ordered_at", "product_id", "qty"]
-    lines = materialize(usable_lines(latest_baskets(baskets(messages))).selectExpr(*columns))
+    usable = judged_lines(latest_baskets(baskets(messages))).where("usable")
+    lines = materialize(usable.selectExpr(*columns))
     prices = price_history.where("NOT valid_from <=> valid_to").selectExpr(
         "id AS product_id", "valid_from", "price AS list_price"
     )

@@ -7,6 +7,7 @@ from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -14,18 +15,18 @@ from pyspark.sql import DataFrame
 from orderdock.functions.days import day_literal, parse_day
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.validation import RejectGate
+from orderdock.parallel import concurrently
 from orderdock.plans.orders import paging
-from orderdock.plans.orders.ingest import STAGING, scan_and_dead_letter, staged_orders, stamp
+from orderdock.plans.orders.ingest import INGEST_RUNS, STAGING, create_order_tables, stage_orders
+from orderdock.plans.orders.scan import OrderScan
 from orderdock.sources.scratch import scratch_scope
 from orderdock.sources.warehouse import Load, Warehouse
 
 PROGRESS = "backfill_progress"
-FAILED_RUNS = "backfill_failed_runs"
 
 _PROGRESS_SCHEMA = (
     "run_day date, start_no int, loaded_rows bigint, failed_runs bigint, table_rows bigint"
 )
-_FAILED_RUNS_SCHEMA = "shop_id bigint, run_day date, outcome string, stop_page bigint"
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,7 @@ class Backfill:
 
     The result equals ingesting them one by one, but a whole step of days takes one scan and one
     upsert. A new step begins at each of ``step_starts``; a stop loses at most the step under way.
-    Each step publishes its orders together with its rows of the progress and failed-run tables.
+    Each step publishes its orders together with its run outcomes and its days of the progress table.
     """
 
     warehouse: Warehouse
@@ -51,7 +52,8 @@ class Backfill:
         for days, load in self.steps():
             load.publish()
             log.info("published the orders of %s to %s", days[0], days[-1])
-        return paging.of_days(self.warehouse.read(FAILED_RUNS), self.first_day, self.last_day)
+        runs = paging.of_days(self.warehouse.read(INGEST_RUNS), self.first_day, self.last_day)
+        return runs.where("outcome != 'loaded'")
 
     def steps(self) -> Iterator[tuple[list[date], Load]]:
         """Each pending step, written but unpublished. Publish one before asking for the next."""
@@ -70,7 +72,7 @@ class Backfill:
     def _register_start(self) -> int:
         with self.warehouse.load() as load:
             load.create_if_absent(PROGRESS, _PROGRESS_SCHEMA)
-            load.create_if_absent(FAILED_RUNS, _FAILED_RUNS_SCHEMA)
+            create_order_tables(load)
             start_no = load.state(PROGRESS).get("starts", 0) + 1
             load.record(PROGRESS, starts=start_no)
         return start_no
@@ -84,11 +86,15 @@ class Backfill:
 
     def _write_step(self, load: Load, days: list[date], start_no: int) -> None:
         answers = self.answers.where(f"run_day IN ({', '.join(map(day_literal, days))})")
-        scan = scan_and_dead_letter(self.warehouse, answers, self.gate)
-        orders = staged_orders(load, stamp(scan.submitted))
-        load.append(PROGRESS, _progress(scan.runs, orders, load.read(STAGING).count(), start_no))
-        load.append(FAILED_RUNS, scan.runs.where("outcome != 'loaded'"))
-        load.upsert(STAGING, orders)
+        scan = OrderScan(answers, self.gate)
+        orders, rows_before = concurrently(
+            load.spark, partial(stage_orders, load, scan), load.read(STAGING).count
+        )
+        concurrently(
+            load.spark,
+            partial(load.upsert, STAGING, orders),
+            partial(load.append, PROGRESS, _progress(scan.runs, orders, rows_before, start_no)),
+        )
 
 
 def _progress(runs: DataFrame, orders: DataFrame, rows_before: int, start_no: int) -> DataFrame:

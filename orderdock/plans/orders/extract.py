@@ -67,7 +67,7 @@ def _page_states(answers: DataFrame, api: OrderApi) -> DataFrame:
 
 
 def _next_pages(runs: DataFrame, known: DataFrame) -> DataFrame:
-    waiting = runs.join(paging.scan_stops(known), RUN, "left").where(
+    waiting = runs.join(paging.scan_stops(paging.walk(known)), RUN, "left").where(
         "stop_reason IS NULL OR stop_reason = 'absent'"
     )
     return materialize(waiting.selectExpr(*RUN, "coalesce(stop_page, 1) AS next_page"))

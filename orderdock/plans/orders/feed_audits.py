@@ -21,10 +21,9 @@ def paging_report(answers: DataFrame) -> DataFrame:
     """Per run: where and why its scan stopped, and what it left unread beyond that page."""
     opened = paging.open_pages(paging.deciding_answers(answers))
     pages = materialize(opened.selectExpr(*paging.PAGE, "page_state", "page_records"))
-    stranded = f"page_no > stop_page AND {paging.GIVES_RECORDS}"
-    return aggregate(
-        pages.join(materialize(paging.scan_stops(pages)), RUN),
-        [*RUN, "stop_page", "stop_reason"],
+    stranded = f"page_no >= 1 AND NOT reached AND {paging.GIVES_RECORDS}"
+    return paging.scan_stops(
+        paging.walk(pages),
         stranded_pages=f"count_if({stranded})",
         stranded_records=f"sum(IF({stranded}, page_records, 0))",
     )

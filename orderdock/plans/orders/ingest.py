@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import logging
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from orderdock.functions.days import end_of_day, instant_literal, parse_day
 from orderdock.operators.upsert import collapse, keep_stored, upsert
 from orderdock.operators.validation import RejectGate
+from orderdock.parallel import concurrently
 from orderdock.plans.orders import paging
 from orderdock.plans.orders.scan import ARRIVAL, OrderScan
-from orderdock.schemas import TABLES
+from orderdock.schemas import KEYS, TABLES
 from orderdock.sources.dead_letters import append_dead_letters
 from orderdock.sources.scratch import materialize
 from orderdock.sources.warehouse import Load, Warehouse
@@ -20,7 +22,14 @@ from orderdock.sources.warehouse import Load, Warehouse
 STAGING = "stg_orders"
 DEAD_LETTERS = "dead_letters"
 
-ORDER_KEY = ["order_id"]
+# Each run's latest outcome.
+INGEST_RUNS = "ingest_runs"
+_RUNS_SCHEMA = (
+    "shop_id bigint, run_day date, outcome string, stop_page bigint, valid_rows bigint, "
+    "rejected_rows bigint, loaded_rows bigint"
+)
+
+ORDER_KEY = KEYS[STAGING]
 
 # An order stays with the customer who was first stored for it.
 INSERT_ONLY = ["customer_id"]
@@ -35,25 +44,39 @@ def ingest_day(
     loaded_at: datetime | None = None,
     gate: RejectGate = RejectGate(),
 ) -> OrderScan:
-    """Load every shop's run of ``day`` into the staging table.
+    """Load every shop's run of ``day`` into the staging table, and record each run's outcome.
 
-    A run that fails changes nothing and doesn't hold up the others; its rejects are dead-lettered
+    A run that fails changes no order and doesn't hold up the others; its rejects are dead-lettered
     all the same. The load time defaults to the midnight that ends the day, which makes a repeat
-    give the same rows. The returned scan tells each run's outcome and what was submitted.
+    give the same rows. The returned scan has the outcomes and the records that were submitted.
     """
     day = parse_day(day)
-    scan = scan_and_dead_letter(warehouse, paging.of_days(answers, day, day), gate)
+    scan = OrderScan(paging.of_days(answers, day, day), gate)
     with warehouse.load() as load:
-        load.upsert(STAGING, staged_orders(load, stamp(scan.submitted, loaded_at)))
+        create_order_tables(load)
+        load.upsert(STAGING, stage_orders(load, scan, loaded_at))
     log.info("published the orders of %s", day)
     return scan
 
 
-def scan_and_dead_letter(warehouse: Warehouse, answers: DataFrame, gate: RejectGate) -> OrderScan:
-    """Rejects are written ahead of the load and outside it, so they outlive its failure."""
-    scan = OrderScan(answers, gate)
-    append_dead_letters(scan.rejects, warehouse.path(DEAD_LETTERS))
-    return scan
+def create_order_tables(load: Load) -> None:
+    """Create the staging table and the table of run outcomes where they are absent."""
+    load.create_if_absent(STAGING, TABLES[STAGING], ORDER_KEY)
+    load.create_if_absent(INGEST_RUNS, _RUNS_SCHEMA, paging.RUN)
+
+
+def stage_orders(load: Load, scan: OrderScan, loaded_at: datetime | None = None) -> DataFrame:
+    """Write a scan's rejects and run outcomes, and return the staging rows to upsert.
+
+    The rejects are written outside the load, so they outlive its failure.
+    """
+    incoming, *_ = concurrently(
+        load.spark,
+        partial(materialize, last_arrivals(stamp(scan.submitted, loaded_at))),
+        partial(append_dead_letters, scan.rejects, load.warehouse.path(DEAD_LETTERS)),
+        partial(load.upsert, INGEST_RUNS, scan.runs),
+    )
+    return keep_stored(incoming, load.read(STAGING), ORDER_KEY, INSERT_ONLY)
 
 
 def stamp(submitted: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -68,13 +91,6 @@ def last_arrivals(submitted: DataFrame) -> DataFrame:
     return collapse(dated, ORDER_KEY, ARRIVAL, [*INSERT_ONLY, "first_day"])
 
 
-def staged_orders(load: Load, stamped: DataFrame) -> DataFrame:
-    """The staging rows that the records lead to, creating the table if this is its first load."""
-    load.create_if_absent(STAGING, TABLES[STAGING], ORDER_KEY)
-    incoming = materialize(last_arrivals(stamped))
-    return keep_stored(incoming, load.read(STAGING), ORDER_KEY, INSERT_ONLY)
-
-
 def staging_after(stored: DataFrame, stamped: DataFrame) -> DataFrame:
     """What the staging table would hold after the records; nothing is written."""
     return upsert(stored, stamped, ORDER_KEY, ARRIVAL, INSERT_ONLY)

@@ -2,7 +2,7 @@
 
 A *run* asks the API for one shop's orders of one day, page by page. An *answer* is the recorded
 result of one request. A client would walk a run's pages in a loop; here every page is judged on
-its own and an aggregation finds where the walk ends, so a run of any length spreads over the
+its own and a running count finds where the walk ends, so a run of any length spreads over the
 cluster.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from orderdock.functions import json
 from orderdock.functions.days import day_literal
 from orderdock.operators.aggregate import aggregate
+from orderdock.operators.sequence import Sequences, running_sum
 from orderdock.sources.api import RetryPolicy
 
 RUN = ["shop_id", "run_day"]
@@ -76,32 +77,36 @@ def unnest(pages: DataFrame) -> DataFrame:
     return pages.selectExpr(*kept, "posexplode_outer(data) AS (pos, record)")
 
 
-def scan_stops(pages: DataFrame) -> DataFrame:
-    """Per run, the ``stop_page`` at which its scan ends and the ``stop_reason``.
+def walk(pages: DataFrame, sample_from: DataFrame | None = None, **counts: str) -> DataFrame:
+    """Add whether a scan has ``reached`` each page, and sums of ``counts`` over the pages before.
 
-    A run asks for page 1, and each page in state 'more' asks for the next. The scan ends at the
-    lowest page that is asked for and isn't in that state: every page below it goes on.
+    Page n is reached if n - 1 of the pages numbered from 1 before it go on, which is all of them.
     """
-    asks_for = "IF(page_state = 'more', try_add(page_no, 1), NULL)"
-    mentions = pages.selectExpr(
-        *RUN,
-        f"stack(3, page_no, page_state, {asks_for}, NULL, 1L, NULL) AS (page_no, page_state)",
+    counts = {"pages_passed": "int(page_state = 'more')", **counts}
+    own = {name: f"IF(page_no >= 1, {count}, 0)" for name, count in counts.items()}
+    sums = Sequences.of(pages, RUN, ["page_no"], sample_from).measure(
+        **{f"_{name}": running_sum(count) for name, count in own.items()}
     )
-    slots = aggregate(
-        mentions.where("page_no >= 1"),
-        PAGE,
-        page_state="coalesce(max(page_state), 'absent')",
-        asked_for="bool_or(page_state IS NULL)",
+    return sums.rows.selectExpr(
+        *pages.columns,
+        *(f"_{name} - {count} AS {name}" for name, count in own.items()),
+        "page_no = pages_passed + 1 AS reached",
     )
+
+
+def scan_stops(walked: DataFrame, **aggregates: str) -> DataFrame:
+    """Per run: the ``stop_page`` at which its scan ends, the ``stop_reason``, and ``aggregates``."""
+    ending = "max(page_state) FILTER (WHERE reached AND page_state != 'more')"
     return aggregate(
-        slots.where("asked_for AND page_state != 'more'"),
+        walked,
         RUN,
-        stop_page="min(page_no)",
-        stop_reason="min_by(page_state, page_no)",
+        stop_page="count_if(reached AND page_state = 'more') + 1",
+        stop_reason=f"coalesce({ending}, 'absent')",
+        **aggregates,
     )
 
 
-def reached(rows: DataFrame, stops: DataFrame) -> DataFrame:
+def up_to_stop(rows: DataFrame, stops: DataFrame) -> DataFrame:
     """The pages or records that the scans in ``stops`` get to."""
     on_the_way = "page_no >= 1 AND page_no <= stop_page"
     return rows.join(stops.selectExpr(*RUN, "stop_page"), RUN).where(on_the_way).drop("stop_page")

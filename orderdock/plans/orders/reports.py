@@ -36,10 +36,7 @@ def raw_records(answers: DataFrame) -> DataFrame:
     scan = Scan(
         answers, f"{json.json_type('record')} AS json_type", f"{json.json_text('record')} AS record"
     )
-    offsets = _rows_before(materialize(scan.pages), "page_records")
-    return scan.records.join(offsets, PAGE).selectExpr(
-        *PAGE, "pos", "rows_before + pos + 1 AS arrival_no", "json_type", "record"
-    )
+    return scan.numbered().selectExpr(*PAGE, "pos", "row_no AS arrival_no", "json_type", "record")
 
 
 def verdicts(scan: OrderScan) -> DataFrame:
@@ -78,20 +75,11 @@ def page_report(scan: OrderScan) -> DataFrame:
 
 
 def assign_batches(scan: OrderScan, batch_size: int) -> DataFrame:
-    """Number each run's valid records from 1 (``row_no``) and cut them into batches from 0.
-
-    Records are ranked only within their page; the pages' counts supply the rest.
-    """
+    """Number each run's valid records from 1 (``row_no``) and cut them into batches from 0."""
     if batch_size < 1:
         raise ValueError("the batch size must be at least 1")
-    valid = scan.records.where("is_valid").selectExpr(*PAGE, "pos", "order_id")
-    offsets = _rows_before(materialize(aggregate(valid, PAGE, valid_rows="count(*)")), "valid_rows")
-    place_in_page = f"row_number() OVER (PARTITION BY {', '.join(PAGE)} ORDER BY pos)"
-    return valid.join(offsets, PAGE).selectExpr(
-        *valid.columns,
-        f"rows_before + {place_in_page} AS row_no",
-        f"(row_no - 1) DIV {batch_size} AS batch_no",
-    )
+    batch_no = f"(row_no - 1) DIV {batch_size:d} AS batch_no"
+    return scan.numbered("is_valid").selectExpr(*PAGE, "pos", "order_id", "row_no", batch_no)
 
 
 def batch_report(scan: OrderScan, batch_size: int) -> DataFrame:
@@ -106,8 +94,3 @@ def batch_report(scan: OrderScan, batch_size: int) -> DataFrame:
     )
     outcomes = scan.runs.selectExpr(*RUN, "outcome = 'loaded' AS committed")
     return batches.join(outcomes, RUN).where(f"committed OR batch_rows = {batch_size}")
-
-
-def _rows_before(pages: DataFrame, count: str) -> DataFrame:
-    running = Sequences.of(pages, RUN, ["page_no"]).measure(so_far=running_sum(count)).rows
-    return running.selectExpr(*PAGE, f"so_far - {count} AS rows_before")

@@ -42,22 +42,32 @@ class Scan:
         self._rows = materialize(records.selectExpr(*PAGE, *_PAGE_FACTS, "pos", *keep))
 
     @cached_property
-    def stops(self) -> DataFrame:
+    def runs(self) -> DataFrame:
         """Where and why each run's scan ends."""
-        return materialize(paging.scan_stops(self._all_pages))
-
-    @property
-    def pages(self) -> DataFrame:
-        """The pages that give records."""
-        return paging.reached(self._all_pages.where(paging.GIVES_RECORDS), self.stops)
+        return materialize(paging.scan_stops(paging.walk(self._pages)))
 
     @property
     def records(self) -> DataFrame:
         """Every record that a scan reads, also in runs that fail later."""
-        return paging.reached(self._rows.where("pos IS NOT NULL"), self.stops)
+        return paging.up_to_stop(self._rows.where("pos IS NOT NULL"), self.runs)
+
+    def numbered(self, condition: str = "true") -> DataFrame:
+        """The records that meet ``condition``, with their ``row_no`` among those of the run, from 1.
+
+        Records are ranked only within their page; the counts of the pages before supply the rest.
+        """
+        counted = f"pos IS NOT NULL AND ({condition})"
+        pages = aggregate(self._rows, [*PAGE, "page_state"], counted=f"count_if({counted})")
+        offsets = paging.walk(pages, self._pages, rows_before="counted").where("reached")
+        place_in_page = f"row_number() OVER (PARTITION BY {', '.join(PAGE)} ORDER BY pos)"
+        return (
+            self._rows.where(counted)
+            .join(offsets.selectExpr(*PAGE, "rows_before"), PAGE)
+            .selectExpr(*self._rows.columns, f"rows_before + {place_in_page} AS row_no")
+        )
 
     @property
-    def _all_pages(self) -> DataFrame:
+    def _pages(self) -> DataFrame:
         return self._rows.where("pos IS NULL OR pos = 0").selectExpr(*PAGE, *_PAGE_FACTS)
 
 
@@ -73,11 +83,8 @@ class OrderScan(Scan):
     @cached_property
     def runs(self) -> DataFrame:
         """One row per run, as described at ``run_outcomes``."""
-        return materialize(run_outcomes(count_valid(self._rows, PAGE), self._gate))
-
-    @property
-    def stops(self) -> DataFrame:
-        return self.runs
+        walked = paging.walk(count_valid(self._rows, PAGE), self._pages)
+        return materialize(run_outcomes(walked, self._gate))
 
     @property
     def rejects(self) -> DataFrame:
@@ -87,7 +94,7 @@ class OrderScan(Scan):
     def submitted(self) -> DataFrame:
         """The valid records of the runs that pass, with their place in the arrival order."""
         valid = self._rows.where("is_valid").selectExpr(*ARRIVAL, *ORDER_FIELDS)
-        return paging.reached(valid, self.runs.where("outcome = 'loaded'"))
+        return paging.up_to_stop(valid, self.runs.where("outcome = 'loaded'"))
 
 
 def page_records(answers: DataFrame) -> DataFrame:
@@ -103,18 +110,17 @@ def count_valid(judged: DataFrame, page_key: list[str]) -> DataFrame:
 
 def judge_runs(answers: DataFrame, gate: RejectGate = RejectGate()) -> DataFrame:
     """``OrderScan.runs`` for those who need no records: only page counts are kept."""
-    return run_outcomes(materialize(count_valid(judge_records(page_records(answers)), PAGE)), gate)
+    pages = materialize(count_valid(judge_records(page_records(answers)), PAGE))
+    return run_outcomes(paging.walk(pages), gate)
 
 
-def run_outcomes(pages: DataFrame, gate: RejectGate) -> DataFrame:
+def run_outcomes(walked: DataFrame, gate: RejectGate) -> DataFrame:
     """Per run: where its scan stops, its pages, valid and rejected rows, outcome and loaded rows."""
-    read = f"page_no >= 1 AND page_no <= stop_page AND {paging.GIVES_RECORDS}"
-    counts = aggregate(
-        pages.join(materialize(paging.scan_stops(pages)), RUN),
-        [*RUN, "stop_page", "stop_reason"],
-        pages=f"count_if({read})",
-        valid_rows=f"sum(IF({read}, valid_rows, 0))",
-        rejected_rows=f"sum(IF({read}, page_records - valid_rows, 0))",
+    counts = paging.scan_stops(
+        walked,
+        pages=f"count_if(reached AND {paging.GIVES_RECORDS})",
+        valid_rows="sum(IF(reached, valid_rows, 0))",
+        rejected_rows="sum(IF(reached, page_records - valid_rows, 0))",
     )
     outcome = f"""CASE
         WHEN stop_reason IN ('fetch_failed', 'bad_body') THEN stop_reason

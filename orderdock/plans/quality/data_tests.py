@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderdock.functions.status import KNOWN_STATUSES, cleaned, has_status
 from orderdock.operators.aggregate import aggregate
+from orderdock.parallel import concurrently
 from orderdock.schemas import ORDER_VALUES
 from orderdock.sources.scratch import materialize
-from orderdock.sources.warehouse import Warehouse
+from orderdock.sources.warehouse import Load, Warehouse
 
 Tables = Mapping[str, DataFrame]
 
@@ -91,17 +92,12 @@ def run_data_tests(
     warehouse: Warehouse, tables: Tables, tests: Sequence[DataTest] = DATA_TESTS
 ) -> DataFrame:
     """Publish the failing rows of all tests, and return one row of counts per test."""
-    summaries = []
+    by_table: dict[str, list[DataTest]] = {}
+    for test in tests:
+        by_table.setdefault(test.table, []).append(test)
     with warehouse.load() as load:
-        for table in dict.fromkeys(test.table for test in tests):
-            rows, own_tests = tables[table], [test for test in tests if test.table == table]
-            failing = (
-                test.failing(rows, tables).selectExpr(f"'{test.name}' AS test_name", *rows.columns)
-                for test in own_tests
-            )
-            load.replace(failures_table(table), reduce(DataFrame.unionByName, failing))
-            summaries.append(_summary(rows, load.read(failures_table(table)), own_tests))
-    return reduce(DataFrame.unionByName, summaries)
+        runs = (partial(_test_table, load, tables, *own_tests) for own_tests in by_table.items())
+        return reduce(DataFrame.unionByName, concurrently(load.spark, *runs))
 
 
 def check_references(tables: Tables, references: Sequence[Reference] = REFERENCES) -> DataFrame:
@@ -109,6 +105,16 @@ def check_references(tables: Tables, references: Sequence[Reference] = REFERENCE
     return reduce(DataFrame.unionByName, (_orphans(tables, reference) for reference in references))
 
 
+def _test_table(load: Load, tables: Tables, name: str, tests: Sequence[DataTest]) -> DataFrame:
+    rows = tables[name]
+    failing = (
+        test.failing(rows, tables).selectExpr(f"'{test.name}' AS test_name", *rows.columns)
+        for test in tests
+    )
+    load.replace(failures_table(name), reduce(DataFrame.unionByName, failing))
+    return _summary(rows, load.read(failures_table(name)), tests)
+
+
 def _summary(rows: DataFrame, failures: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     results = ", ".join(
         f"struct('{test.name}' AS test_name, count_if(test_name IS NULL) AS checked_rows, "

@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from orderdock.session import runs_in_one_process
-from orderdock.sources.files import Folder
+from orderdock.sources.files import NO_SUCCESS_FILE, Folder
 
 _made_in_scope: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("scratch", default=None)
 
@@ -52,7 +52,7 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """
     spark = session or rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderdock.operators.upsert import collapse, overlay
 from orderdock.session import configure
-from orderdock.sources.files import Folder
+from orderdock.sources.files import NO_SUCCESS_FILE, Folder
 from orderdock.sources.scratch import scratch_folder
 
 # Update folders are merged into one when a table has this many ...
@@ -91,7 +91,7 @@ class Load(Snapshot):
     """Changes to some tables that only this object can see until ``publish``."""
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+        self.warehouse = warehouse
         self._start = start = warehouse.snapshot()
         self._written: list[str] = []
         super().__init__(start.spark, start._folder, start.version, dict(start._tables))
@@ -136,7 +136,7 @@ class Load(Snapshot):
         before = self._start._tables
         changed = {name: t for name, t in self._tables.items() if t != before.get(name)}
         while changed:
-            latest = self._warehouse.snapshot()
+            latest = self.warehouse.snapshot()
             clashes = [name for name in changed if latest._tables.get(name) != before.get(name)]
             if clashes:
                 self.discard()
@@ -171,7 +171,8 @@ class Load(Snapshot):
         if table.partition_by:
             # Gathers each partition's rows into few files, yet splits a hot partition.
             rows = rows.hint("rebalance", *table.partition_by)
-        rows.write.partitionBy(*table.partition_by).parquet(self._folder.path(folder))
+        writer = rows.write.options(**NO_SUCCESS_FILE).partitionBy(*table.partition_by)
+        writer.parquet(self._folder.path(folder))
         return folder
 
 

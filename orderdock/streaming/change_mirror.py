@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from orderdock.operators.upsert import matching
+from orderdock.operators.upsert import with_stored
 from orderdock.plans.changes import mirror
 from orderdock.plans.changes.mirror import MIRROR
 from orderdock.schemas import AMOUNT
@@ -30,6 +30,9 @@ class ChangeMirror(Consumer):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return mirror.changes_as_mirror(stream)
 
+    def condense(self, prepared: DataFrame) -> DataFrame:
+        return mirror.newest(prepared)
+
     def apply(self, load: Load, batch: DataFrame) -> None:
-        held = matching(load.read(MIRROR), batch, ["order_id"])
-        load.upsert(MIRROR, mirror.newest(held.unionByName(batch)))
+        compared = with_stored(batch, load.read(MIRROR), ["order_id"])
+        load.upsert(MIRROR, compared.where("stored.last_lsn IS NULL OR last_lsn > stored.last_lsn"))

@@ -37,9 +37,13 @@ class Consumer(ABC):
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work. An aggregation passes on the groups that changed."""
 
+    def condense(self, prepared: DataFrame) -> DataFrame:
+        """Reduce one batch of prepared rows to one row per key, unless ``prepare`` has done so."""
+        return prepared
+
     @abstractmethod
     def apply(self, load: Load, batch: DataFrame) -> None:
-        """Fold one batch of prepared rows into the tables."""
+        """Fold one condensed batch into the tables."""
 
     def start(
         self, stream: DataFrame, state_partitions: int | None = None, **trigger: Any
@@ -71,7 +75,7 @@ class Consumer(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Load one prepared batch. It is stored first, so joins against it know its size."""
         with scratch_scope(), self.warehouse.load() as load:
-            self.apply(load, materialize(batch, self.warehouse.spark))
+            self.apply(load, materialize(self.condense(batch), self.warehouse.spark))
 
 
 @contextmanager

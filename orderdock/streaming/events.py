@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderdock.functions import json
 from orderdock.operators.constraints import broken_rules
+from orderdock.parallel import concurrently
 from orderdock.schemas import TABLES
 from orderdock.sources.warehouse import Load
 from orderdock.streaming.consumer import Consumer
@@ -43,16 +46,25 @@ class EventSink(Consumer):
             *_COLUMNS, "date(ts) AS event_day", f"array_join({broken_rules(_RULES)}, '; ') AS error"
         )
 
+    def condense(self, prepared: DataFrame) -> DataFrame:
+        return prepared.distinct()
+
     def apply(self, load: Load, batch: DataFrame) -> None:
-        valid = batch.where("error = ''")
+        valid, invalid = batch.where("error = ''"), batch.where("error != ''")
         days = valid.selectExpr("collect_set(event_day)").scalar()
         same_days = load.read(EVENTS).where(F.array_contains(days, F.col("event_day")))
-        load.append(EVENTS, _unseen(valid, same_days))
-        load.append(REJECTED_EVENTS, _unseen(batch.where("error != ''"), load.read(REJECTED_EVENTS)))
+        concurrently(
+            load.spark,
+            partial(load.append, EVENTS, _unseen(valid, same_days)),
+            partial(load.append, REJECTED_EVENTS, _unseen(invalid, load.read(REJECTED_EVENTS))),
+        )
 
 
 def _unseen(rows: DataFrame, landed: DataFrame) -> DataFrame:
-    """The distinct rows that haven't landed. Null equals null here, and NaN equals NaN."""
-    seen = landed.selectExpr(*(f"{c} AS landed_{c}" for c in _COLUMNS))
-    same = " AND ".join(f"{c} <=> landed_{c}" for c in _COLUMNS)
-    return rows.distinct().join(seen, F.expr(same), "left_anti")
+    """The rows that haven't landed. Null equals null here, and NaN equals NaN.
+
+    The first join lets Spark broadcast a small batch rather than shuffle what has landed.
+    """
+    same = F.expr(" AND ".join(f"{c} <=> landed_{c}" for c in _COLUMNS))
+    renamed = landed.selectExpr(*(f"{c} AS landed_{c}" for c in _COLUMNS))
+    return rows.join(renamed.join(rows, same, "left_semi"), same, "left_anti")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from orderdock.functions.days import micros_between
 from orderdock.functions.money import negated
-from orderdock.operators.upsert import accumulate, collapse, matching
+from orderdock.operators.aggregate import aggregate
+from orderdock.operators.upsert import accumulate, with_stored
+from orderdock.parallel import concurrently
 from orderdock.plans.orders.records import judge_messages
 from orderdock.schemas import AMOUNT
 from orderdock.sources.scratch import materialize
@@ -49,21 +53,24 @@ class HourlyOrders(Consumer):
             )
         )
 
+    def condense(self, prepared: DataFrame) -> DataFrame:
+        lowest = "min(struct(message_id, hour_start, amount, late))"
+        return aggregate(prepared, ["order_id"], lowest=lowest).select("order_id", "lowest.*")
+
     def apply(self, load: Load, batch: DataFrame) -> None:
-        lowest = collapse(batch.selectExpr("*", "~message_id AS earliness"), ["order_id"], ["earliness"])
-        held = matching(load.read(COUNTED_ORDERS), batch, ["order_id"])
-        news = materialize(
-            lowest.join(held.selectExpr("order_id", "struct(*) AS old"), "order_id", "left").where(
-                "old IS NULL OR message_id < old.message_id"
-            )
-        )
-        taken_back = f"old.hour_start, -1, {negated('old.amount')}, -old.late"
+        compared = with_stored(batch, load.read(COUNTED_ORDERS), ["order_id"])
+        news = materialize(compared.where("stored IS NULL OR message_id < stored.message_id"))
+        taken_back = f"stored.hour_start, -1, {negated('stored.amount')}, -stored.late"
         deltas = news.selectExpr(
             f"stack(2, hour_start, 1, amount, late, {taken_back}) "
             "AS (hour_start, order_count, amount, late_orders)"
         ).where("hour_start IS NOT NULL")
-        load.upsert(COUNTED_ORDERS, news)
-        load.upsert(HOURLY_ORDERS, accumulate(load.read(HOURLY_ORDERS), deltas, ["hour_start"]))
+        totals = accumulate(load.read(HOURLY_ORDERS), deltas, ["hour_start"])
+        concurrently(
+            load.spark,
+            partial(load.upsert, COUNTED_ORDERS, news),
+            partial(load.upsert, HOURLY_ORDERS, totals),
+        )
 
     def totals(self) -> DataFrame:
         """The hours that have orders."""

@@ -10,7 +10,6 @@ from orderdock.plans.orders import paging
 from orderdock.plans.orders.paging import PAGE, RUN
 from orderdock.plans.orders.records import judge_records
 from orderdock.plans.orders.scan import count_valid, run_outcomes
-from orderdock.sources.scratch import materialize
 from orderdock.sources.warehouse import Load, Warehouse
 from orderdock.streaming.consumer import Consumer
 
@@ -51,10 +50,14 @@ class LandedPages(Consumer):
             *_ANSWER, "http_status", "page_state", "page_records", "is_valid"
         )
 
+    def condense(self, prepared: DataFrame) -> DataFrame:
+        return count_valid(prepared, [*_ANSWER, "http_status"])
+
     def apply(self, load: Load, batch: DataFrame) -> None:
-        load.upsert(ANSWER_COUNTS, count_valid(batch, [*_ANSWER, "http_status"]))
-        answers = matching(load.read(ANSWER_COUNTS), batch, RUN)
-        runs = run_outcomes(materialize(paging.deciding_answers(answers)), self._gate)
+        landed = matching(load.read(ANSWER_COUNTS), batch, _ANSWER)
+        load.append(ANSWER_COUNTS, batch.join(landed, _ANSWER, "left_anti"))
+        answers = matching(load.read(ANSWER_COUNTS), batch.select(*RUN).distinct(), RUN)
+        runs = run_outcomes(paging.walk(paging.deciding_answers(answers), answers), self._gate)
         states = runs.selectExpr(
             "*",
             "IF(stop_reason = 'absent', 'waiting', outcome) AS run_state",

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from orderdock.operators.upsert import collapse, matching
-from orderdock.plans.orders.ingest import ORDER_KEY, STAGING
+from orderdock.parallel import concurrently
+from orderdock.plans.orders.ingest import INSERT_ONLY, ORDER_KEY, STAGING
 from orderdock.plans.orders.records import judge_messages
 from orderdock.schemas import ORDER_FIELDS, TABLES
 from orderdock.sources.scratch import materialize
@@ -36,24 +39,35 @@ class OrderIngest(Consumer):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return judge_messages(stream).selectExpr(
-            "message_id", "received_at", *ORDER_FIELDS, "IF(is_valid, NULL, payload) AS payload", "error"
+            "is_valid",
+            "IF(is_valid, order_id, message_id) AS subject",
+            "message_id AS first_message_id",
+            "message_id",
+            "received_at",
+            *ORDER_FIELDS,
+            "IF(is_valid, NULL, payload) AS payload",
+            "error",
         )
 
+    def condense(self, prepared: DataFrame) -> DataFrame:
+        """One row per order and one per rejected message."""
+        return _merged(prepared, ["is_valid", "subject"])
+
     def apply(self, load: Load, batch: DataFrame) -> None:
-        load.upsert(REJECTED_MESSAGES, batch.where("error IS NOT NULL").distinct())
-        sent = batch.where("error IS NULL").selectExpr(
-            *ORDER_FIELDS, "received_at AS loaded_at", "message_id AS first_message_id", "message_id"
+        sent = batch.where("is_valid").selectExpr(
+            *ORDER_FIELDS, "received_at AS loaded_at", "first_message_id", "message_id"
         )
         held = matching(load.read(STAGING), sent, ORDER_KEY).join(
             matching(load.read(POSITIONS), sent, ORDER_KEY), ORDER_KEY, "left"
         )
-        merged = collapse(
-            held.unionByName(sent),
-            ORDER_KEY,
-            ["message_id"],
-            keep_first=["customer_id"],
-            first_by=["first_message_id"],
+        orders = materialize(_merged(held.unionByName(sent), ORDER_KEY))
+        concurrently(
+            load.spark,
+            partial(load.upsert, STAGING, orders),
+            partial(load.upsert, POSITIONS, orders),
+            partial(load.upsert, REJECTED_MESSAGES, batch.where("NOT is_valid")),
         )
-        merged = materialize(merged)
-        load.upsert(STAGING, merged)
-        load.upsert(POSITIONS, merged)
+
+
+def _merged(rows: DataFrame, key: list[str]) -> DataFrame:
+    return collapse(rows, key, ["message_id"], INSERT_ONLY, first_by=["first_message_id"])

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from orderdock.functions.money import to_cents
 from orderdock.operators.aggregate import aggregate
-from orderdock.operators.upsert import accumulate, matching
+from orderdock.operators.upsert import accumulate, with_stored
+from orderdock.parallel import concurrently
 from orderdock.plans.marts import order_lines
 from orderdock.sources.scratch import materialize
 from orderdock.sources.warehouse import Load
@@ -34,18 +37,26 @@ class ProductDemand(Consumer):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return order_lines.baskets(stream).select("order_id", "message_id", "lines")
 
-    def apply(self, load: Load, batch: DataFrame) -> None:
-        held = matching(load.read(COUNTED_BASKETS), batch, _KEY)
-        news = materialize(
-            _itemised(order_lines.latest_baskets(batch))
-            .join(held.selectExpr("order_id", "struct(*) AS old"), _KEY, "left")
-            .where("old IS NULL OR message_id > old.message_id")
+    def condense(self, prepared: DataFrame) -> DataFrame:
+        """Each order's newest basket as ``items``, a list no longer than the message it is from."""
+        lines = order_lines.judged_lines(order_lines.latest_baskets(prepared))
+        message = ["order_id", "message_id"]
+        units = aggregate(lines, [*message, "usable", "product_id"], units="sum(IF(usable, qty, 0))")
+        return aggregate(
+            units, message, items="collect_list(struct(product_id, units)) FILTER (WHERE usable)"
         )
+
+    def apply(self, load: Load, batch: DataFrame) -> None:
+        compared = with_stored(batch, load.read(COUNTED_BASKETS), _KEY)
+        news = materialize(compared.where("stored IS NULL OR message_id > stored.message_id"))
         added = news.selectExpr("inline(items)", "1 AS order_count")
-        taken_back = news.selectExpr("inline(old.items)").selectExpr("product_id", "-units", "-1")
-        load.upsert(COUNTED_BASKETS, news)
+        taken_back = news.selectExpr("inline(stored.items)").selectExpr("product_id", "-units", "-1")
         demand = accumulate(load.read(PRODUCT_DEMAND), added.union(taken_back), ["product_id"])
-        load.upsert(PRODUCT_DEMAND, demand)
+        concurrently(
+            load.spark,
+            partial(load.upsert, COUNTED_BASKETS, news),
+            partial(load.upsert, PRODUCT_DEMAND, demand),
+        )
 
     def demand(self, products: DataFrame) -> DataFrame:
         """The products on order, with their titles and prices where the catalogue knows them."""
@@ -54,11 +65,3 @@ class ProductDemand(Consumer):
         return ordered.join(catalogue, "product_id", "left").selectExpr(
             *catalogue.columns, "units", "order_count", f"{to_cents('units * price')} AS list_value"
         )
-
-
-def _itemised(baskets: DataFrame) -> DataFrame:
-    """Each basket's units per product. The list is no longer than the one message it comes from."""
-    message = ["order_id", "message_id"]
-    units = aggregate(order_lines.usable_lines(baskets), [*message, "product_id"], units="sum(qty)")
-    items = aggregate(units, _KEY, items="collect_list(struct(product_id, units))")
-    return baskets.select(*message).join(items, _KEY, "left")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from orderdock.functions.status import has_status
 from orderdock.operators.aggregate import aggregate
+from orderdock.parallel import concurrently
 from orderdock.plans.orders.records import judge_messages
 from orderdock.sources.warehouse import Load, Warehouse
 from orderdock.streaming.consumer import Consumer
@@ -76,9 +78,13 @@ class LateMessageQuarantine(Consumer):
         is_late = f"{self._closes_at} <= greatest(unix_micros(received_at), {clock_before}L)"
         on_time = batch.where(f"NOT ({is_late})").selectExpr(*_MESSAGE)
         counted = load.read(OPEN_MESSAGES).union(on_time).distinct()
-        load.upsert(QUARANTINE, batch.where(is_late).distinct())
-        load.append(CLOSED_HOURS, _hourly(counted.where(f"{self._closes_at} <= {clock}")))
-        load.replace(OPEN_MESSAGES, counted.where(f"{self._closes_at} > {clock}"))
+        is_closed = f"{self._closes_at} <= {clock}"
+        concurrently(
+            load.spark,
+            partial(load.upsert, QUARANTINE, batch.where(is_late).distinct()),
+            partial(load.append, CLOSED_HOURS, _hourly(counted.where(is_closed))),
+            partial(load.replace, OPEN_MESSAGES, counted.where(f"NOT ({is_closed})")),
+        )
         load.record(CLOSED_HOURS, clock_micros=clock, last_batch=fingerprint)
 
     def report(self) -> DataFrame:

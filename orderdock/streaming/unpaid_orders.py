@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from orderdock.functions.status import has_status
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.upsert import matching, overlay
+from orderdock.parallel import concurrently
 from orderdock.plans.orders.records import judge_messages
 from orderdock.sources.warehouse import Load
 from orderdock.streaming.consumer import Consumer
@@ -55,8 +58,12 @@ class UnpaidOrders(Consumer):
         orders = overlay(load.read(AWAITING_PAYMENT), batch.where("order_id IS NOT NULL"), _KEY)
         verdicts = orders.selectExpr("*", f"{is_raised} AS is_raised")
         withdrawn = matching(verdicts.where("NOT is_raised"), load.read(ALERTS), _KEY)
-        load.upsert(ALERTS, verdicts.where("is_raised").union(withdrawn))
-        load.replace(AWAITING_PAYMENT, orders.where(f"{_NOT_SETTLED_IN_TIME} AND NOT ({is_raised})"))
+        awaiting = orders.where(f"{_NOT_SETTLED_IN_TIME} AND NOT ({is_raised})")
+        concurrently(
+            load.spark,
+            partial(load.upsert, ALERTS, verdicts.where("is_raised").union(withdrawn)),
+            partial(load.replace, AWAITING_PAYMENT, awaiting),
+        )
         load.record(ALERTS, clock_micros=clock)
 
     def alerts(self) -> DataFrame:

@@ -290,7 +290,7 @@ def _order_messages(random):
             members["ordered_at"] = json.dumps(placed.isoformat())
         if random.random() < 0.7:
             lines = f"[{','.join(line() for _ in range(random.randrange(5)))}]"
-            members["lines"] = random.choice([lines] * 8 + ["null", line()])
+            members[random.choice(["lines"] * 9 + ["l\\u0069nes"])] = random.choice([lines] * 8 + ["null", line()])
         payload = _record(random, random.random() < 0.04, **members)
         if random.random() < 0.03:
             payload = random.choice([None, *MALFORMED])
