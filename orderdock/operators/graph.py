@@ -1,7 +1,6 @@
 """Members linked through shared groups: their clusters and their numbers of direct partners.
 
-A group of n members stands for n * n links, and none of these operators writes them all out. Tables
-are stored before they are joined, which lets adaptive execution split a hot group or member.
+A group of n members stands for n * n links, and none of these operators writes them all out.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from orderdock.operators.aggregate import aggregate
+from orderdock.operators.skew import lookup
 from orderdock.sources.scratch import materialize
 
 # Partners are listed in groups up to this size, and counted without listing in larger ones.
@@ -21,7 +21,7 @@ def shared_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
     """Distinct (grp, member, group_size, least_member) of the groups with two or more members."""
     pairs = rows.selectExpr(f"{group} AS grp", f"{member} AS member").distinct()
     groups = aggregate(pairs, ["grp"], group_size="count(*)", least_member="min(member)")
-    return materialize(pairs.join(materialize(groups.where("group_size > 1")), "grp"))
+    return materialize(lookup(pairs, materialize(groups.where("group_size > 1")), ["grp"]))
 
 
 def clusters(memberships: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def clusters(memberships: DataFrame) -> DataFrame:
     spokes = memberships.where("member != least_member")
     labels = materialize(_component_labels(spokes.selectExpr("member AS a", "least_member AS b")))
     summary = aggregate(labels, ["label"], cluster_id="min(node)", cluster_size="count(*)")
-    return labels.join(materialize(summary), "label").selectExpr(
+    return lookup(labels, materialize(summary), ["label"]).selectExpr(
         "node AS member", "cluster_id", "cluster_size"
     )
 
@@ -51,9 +51,9 @@ def partner_counts(memberships: DataFrame, small_group: int = SMALL_GROUP) -> Da
     set_hash = "struct(bit_xor(xxhash64(1, grp)) AS high, bit_xor(xxhash64(2, grp)) AS low)"
     kinds = materialize(aggregate(large, ["member"], kind=set_hash))
     seats = materialize(
-        aggregate(large.join(kinds, "member"), ["kind", "grp", "group_size"], kind_size="count(*)")
+        aggregate(lookup(large, kinds, ["member"]), ["kind", "grp", "group_size"], kind_size="count(*)")
     )
-    through_large = kinds.join(_reach_of_kinds(seats), "kind").selectExpr("member", "reach - 1 AS n")
+    through_large = lookup(kinds, _reach_of_kinds(seats), ["kind"]).selectExpr("member", "reach - 1 AS n")
     through_small = _not_sharing_a_large_group(pairs, kinds, seats).selectExpr("member", "1")
     return aggregate(through_large.union(through_small), ["member"], partners="sum(n)")
 
@@ -71,13 +71,12 @@ def _component_labels(edges: DataFrame) -> DataFrame:
         ranks = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)" for end in ("node", "other"))
         move = materialize(aggregate(ends, ["node"], label=f"min(least({', '.join(ranks)})).id"))
         moves.append(move)
-        edges = materialize(
-            edges.join(move.selectExpr("node AS a", "label AS new_a"), "a")
-            .join(move.selectExpr("node AS b", "label AS new_b"), "b")
-            .where("new_a != new_b")
-            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-            .distinct()
+        for end in ("a", "b"):
+            edges = lookup(edges, move.selectExpr(f"node AS {end}", f"label AS new_{end}"), [end])
+        between_labels = edges.where("new_a != new_b").selectExpr(
+            "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b"
         )
+        edges = materialize(between_labels.distinct())
         if edges.isEmpty():
             break
     labels = moves.pop()

@@ -19,17 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderdock.operators.aggregate import aggregate
-
-# Keys with fewer rows than about twice this setting are never cut.
-MIN_SLICE_ROWS = "spark.orderdock.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 25_000
-
-# These two bound the sample, the list of cuts and the broadcast slice summaries.
-_MAX_SLICES = 20_000
-_SAMPLES_PER_SLICE = 20
-
-_SLICES_PER_PARTITION = 2
-_SAMPLE_SEED = 1
+from orderdock.operators.skew import is_among, key_hash, slice_sample
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -173,10 +163,9 @@ class Sequences:
 
     def _across_slices(self, measures: dict[str, Measure]) -> DataFrame:
         """What each slice of a hot key takes from the others: at most two rows per cut."""
-        hashes = ", ".join(f"{h}L" for h in self._hot_key_hashes)
         order = f"struct({', '.join(self._order)})"
         summaries = aggregate(
-            self._sliced.where(f"{_key_hash(self._keys)} IN ({hashes})"),
+            self._sliced.where(is_among(self._keys, self._hot_key_hashes)),
             [*self._keys, "_slice"],
             **{f"_{n}": m.summary.format(value=m.value, order=order) for n, m in measures.items()},
         )
@@ -194,23 +183,16 @@ def _find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[list[int], Column | None, int]:
     """The hashes of the hot keys, a constant array of the points that cut them, and its size."""
-    spark = rows.sparkSession
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))) if keys else 1
-    row_count = rows.count()
-    slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
-    slice_rows = max(-(-row_count // slices), min_rows)
-    if row_count <= slice_rows:
+    points = rows.selectExpr(f"{_point(keys, order)} AS point")
+    sampled = slice_sample(points, min_rows=None if keys else 1)
+    if sampled is None:
         return [], None, 0
 
     # Every step-th point of the sorted sample is a cut if a whole step of its key lies before it.
-    step = min(_SAMPLES_PER_SLICE, slice_rows)
-    points = rows.selectExpr(f"{_point(keys, order)} AS point")
+    sample, step = sampled
+    steps = f"filter(sort_array(collect_list(point)), (p, i) -> i % {step} = 0)"
     found = (
-        points.sample(step / slice_rows, _SAMPLE_SEED)
-        .selectExpr(f"filter(sort_array(collect_list(point)), (p, i) -> i % {step} = 0) AS steps")
+        sample.selectExpr(f"{steps} AS steps")
         .selectExpr("filter(steps, (p, i) -> p.key_hash = get(steps, i - 1).key_hash) AS cuts")
         .selectExpr("array_distinct(cuts.key_hash)", "to_json(cuts)", "size(cuts)")
     )
@@ -230,12 +212,8 @@ def _number_slices(rows: DataFrame, point: str, cuts: Column, cut_count: int) ->
     return rows.drop("_point", "_cuts")
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})" if keys else "0L"
-
-
 def _point(keys: Sequence[str], order: Sequence[str]) -> str:
-    return f"struct({_key_hash(keys)} AS key_hash, {', '.join(order)})"
+    return f"struct({key_hash(keys)} AS key_hash, {', '.join(order)})"
 
 
 def _window(partition: Sequence[str], order: Sequence[str]) -> str:

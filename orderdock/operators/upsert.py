@@ -48,8 +48,7 @@ def matching(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> Data
 
 def with_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the struct ``stored``: the stored row with the same key, or null."""
-    held = matching(stored, incoming, key).selectExpr(*key, "struct(*) AS stored")
-    return incoming.join(held, list(key), "left")
+    return incoming.join(stored.selectExpr(*key, "struct(*) AS stored"), list(key), "left")
 
 
 def keep_stored(
@@ -92,10 +91,3 @@ def upsert(
         return f"IF({preferred} IS NULL, {other}.{column}, {preferred}.{column}) AS {column}"
 
     return both.selectExpr(*(c if c in key else chosen(c) for c in columns))
-
-
-def accumulate(totals: DataFrame, deltas: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``totals`` that ``deltas`` touches, with the deltas added to every other column."""
-    sums = {c: f"sum({c})" for c in totals.columns if c not in key}
-    touched = matching(totals, deltas.selectExpr(*key).distinct(), key)
-    return aggregate(touched.unionByName(deltas), key, **sums)

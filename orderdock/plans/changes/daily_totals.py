@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from orderdock.functions.money import negated, or_zero
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.sequence import previous
-from orderdock.operators.upsert import accumulate, collapse, matching
+from orderdock.operators.upsert import collapse
 from orderdock.parallel import concurrently
 from orderdock.plans.changes.history import timeline
 from orderdock.plans.changes.mirror import log_range
@@ -57,14 +57,14 @@ def update_totals(warehouse: Warehouse, changes: DataFrame, up_to_lsn: int | Non
             f"IF(op = 'D', NULL, {_SHARE}) AS share",
         )
         touched = entries.select("order_id").distinct()
-        deltas = materialize(_deltas(matching(load.read(SHARES), touched, ["order_id"]), entries))
+        deltas = materialize(_deltas(load.read_matching(SHARES, touched), entries))
         by_day = deltas.selectExpr(
             "order_day", "count_delta AS order_count", "amount_delta AS amount"
         )
         concurrently(
             load.spark,
             partial(load.append, DELTAS, deltas),
-            partial(load.upsert, TOTALS, accumulate(load.read(TOTALS), by_day, ["order_day"])),
+            partial(load.add, TOTALS, by_day),
             partial(load.upsert, SHARES, collapse(entries, ["order_id"], ["lsn"])),
         )
         load.record(TOTALS, last_lsn=last_lsn)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from orderdock.functions.days import month_of
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.sequence import Sequences, running_sum
+from orderdock.operators.skew import lookup
 from orderdock.sources.scratch import materialize
 
 # 2**14 HyperLogLog registers: at most 16 KB a day, and a standard error of about 0.8%.
@@ -67,7 +68,7 @@ def amount_quantiles(orders: DataFrame, percents: Sequence[int]) -> DataFrame:
 
     # All smaller amounts are counted in one row with a null amount, which sorts first.
     cell = ["period", "percent", "order_count"]
-    up_to_estimate = amounts.join(materialize(estimates), "period").where("rough <= estimate")
+    up_to_estimate = lookup(amounts, materialize(estimates), ["period"]).where("rough <= estimate")
     candidates = aggregate(
         up_to_estimate, [*cell, "IF(rough = estimate, amount, NULL) AS amount"], copies="count(*)"
     )

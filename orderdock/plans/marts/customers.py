@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from orderdock.functions.status import cleaned, net_amount
 from orderdock.operators.aggregate import aggregate
+from orderdock.operators.skew import lookup
 from orderdock.operators.upsert import matching
 from orderdock.sources.scratch import materialize
 from orderdock.sources.warehouse import Warehouse
@@ -44,9 +45,9 @@ def refresh_customers(warehouse: Warehouse, orders: DataFrame, loaded: DataFrame
     """
     loaded_ids = materialize(loaded.select("order_id").distinct())
     owners = materialize(matching(orders, loaded_ids, ["order_id"]).select(*_KEY).distinct())
-    refreshed = materialize(customer_dimension(matching(orders, owners, _KEY)))
+    refreshed = materialize(customer_dimension(lookup(orders, owners, _KEY, "left_semi")))
     with warehouse.load() as load:
-        known = matching(load.read(CUSTOMER_DIMENSION), owners, _KEY)
+        known = load.read_matching(CUSTOMER_DIMENSION, owners)
         load.upsert(CUSTOMER_DIMENSION, refreshed)
     flagged = refreshed.join(known.selectExpr(*_KEY, "false AS is_new"), _KEY, "left")
     return flagged.fillna(True, ["is_new"])

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderdock.operators.skew import spread
 from orderdock.plans.marts import customers, order_lines, orders, revenue
 from orderdock.plans.orders.ingest import STAGING, ingest_day
 from orderdock.plans.orders.queries import DEFAULT_DAY
 from orderdock.plans.products.catalogue import products_after
 from orderdock.plans.products.queries import products_and_feed
 from orderdock.plans.products.reports import price_history
-from orderdock.sources.dataset import read_table, spread, working_copy
+from orderdock.sources.dataset import read_table, working_copy
 from orderdock.sources.warehouse import Warehouse
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from orderdock.functions.days import instant_literal
 from orderdock.functions.status import has_status
 from orderdock.operators.aggregate import aggregate
+from orderdock.operators.skew import lookup
 from orderdock.plans.models import logistic
 
 # A customer's own rate counts for half once they have this many orders.
@@ -62,6 +63,6 @@ def _with_customer_lift(orders: DataFrame, path: str, leave_own_out: bool) -> Da
     if leave_own_out:
         others, cancellations = f"{others} - 1", f"{cancellations} - int(cancelled)"
     lift = f"ln((({cancellations}) / {overall}D + {_PRIOR_ORDERS}) / ({others} + {_PRIOR_ORDERS}))"
-    return orders.join(records, "customer_id", "left").selectExpr(
+    return lookup(orders, records, ["customer_id"], "left").selectExpr(
         *orders.columns, f"{lift} AS customer_lift"
     )

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from orderdock.functions.days import day_literal
+from orderdock.operators.skew import lookup
 from orderdock.plans.orders import paging
 from orderdock.plans.orders.paging import PAGE, RUN
 from orderdock.schemas import TABLES
@@ -42,7 +43,7 @@ def extract_pages(
         load.create_if_absent(LANDED, TABLES[LANDED], partition_by=["run_day"])
     with scratch_scope():
         runs = materialize(runs.select(*RUN).distinct())
-        known = _page_states(warehouse.read(LANDED).join(runs, RUN, "left_semi"), api)
+        known = _page_states(lookup(warehouse.read(LANDED), runs, RUN, "left_semi"), api)
         blocks_per_run = 1
         while not (waiting := _next_pages(runs, known)).isEmpty():
             blocks = waiting.selectExpr(
@@ -62,7 +63,7 @@ def extract_pages(
 
 
 def _page_states(answers: DataFrame, api: OrderApi) -> DataFrame:
-    pages = paging.open_pages(paging.deciding_answers(answers, api.retry))
+    pages = paging.open_pages(paging.deciding_bodies(answers, api.retry))
     return materialize(pages.selectExpr(*PAGE, "page_state"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderdock.functions import json
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.quantiles import exact_percentiles
+from orderdock.operators.skew import lookup
 from orderdock.plans.orders import paging
 from orderdock.plans.orders.paging import RUN, SUCCEEDED
 from orderdock.plans.orders.scan import ARRIVAL, OrderScan, Scan
@@ -19,7 +20,7 @@ BASELINE_DAYS = 7
 
 def paging_report(answers: DataFrame) -> DataFrame:
     """Per run: where and why its scan stopped, and what it left unread beyond that page."""
-    opened = paging.open_pages(paging.deciding_answers(answers))
+    opened = paging.open_pages(paging.deciding_bodies(answers))
     pages = materialize(opened.selectExpr(*paging.PAGE, "page_state", "page_records"))
     stranded = f"page_no >= 1 AND NOT reached AND {paging.GIVES_RECORDS}"
     return paging.scan_stops(
@@ -49,14 +50,14 @@ def health_report(answers: DataFrame) -> DataFrame:
 def schema_drift(answers: DataFrame) -> DataFrame:
     """Per day, top-level key and JSON type: how many records had it, and since when it occurs."""
     shape = f"transform_values({json.members('record')}, (name, value) -> {json.json_type('value')})"
-    objects = Scan(answers, f"{shape} AS shape").records.where("shape IS NOT NULL")
+    objects = Scan(answers, f"{shape} AS shape").records_where("shape IS NOT NULL")
     day_sizes = aggregate(objects, ["run_day"], day_records="count(*)")
     sightings = aggregate(
         objects.selectExpr("run_day", "explode(shape) AS (field_name, json_type)"),
         ["run_day", "field_name", "json_type"],
         records="count(*)",
     )
-    return sightings.join(materialize(day_sizes), "run_day").selectExpr(
+    return lookup(sightings, materialize(day_sizes), ["run_day"]).selectExpr(
         *sightings.columns,
         "records / day_records AS day_share",
         f"field_name IN {tuple(ORDER_FIELDS)} AS in_model",
@@ -67,7 +68,7 @@ def schema_drift(answers: DataFrame) -> DataFrame:
 def arrival_lags(stored: DataFrame, scan: OrderScan) -> DataFrame:
     """New orders by the days between being placed and first showing up in the feed."""
     debuts = aggregate(
-        scan.records.where("is_valid"),
+        scan.records_where("is_valid"),
         ["order_id"],
         debut=f"min(struct({', '.join(ARRIVAL)}, amount, ordered_at))",
     ).join(stored, "order_id", "left_anti")

@@ -76,7 +76,7 @@ def stage_orders(load: Load, scan: OrderScan, loaded_at: datetime | None = None)
         partial(append_dead_letters, scan.rejects, load.warehouse.path(DEAD_LETTERS)),
         partial(load.upsert, INGEST_RUNS, scan.runs),
     )
-    return keep_stored(incoming, load.read(STAGING), ORDER_KEY, INSERT_ONLY)
+    return keep_stored(incoming, load.read_matching(STAGING, incoming), ORDER_KEY, INSERT_ONLY)
 
 
 def stamp(submitted: DataFrame, loaded_at: datetime | None = None) -> DataFrame:

@@ -8,9 +8,11 @@ from orderdock.functions.compare import differing_fields
 from orderdock.functions.money import or_zero
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.sequence import Sequences, first, previous
+from orderdock.operators.upsert import matching
 from orderdock.plans.orders.ingest import ORDER_KEY
 from orderdock.plans.orders.paging import PAGE
 from orderdock.plans.orders.scan import ARRIVAL, OrderScan
+from orderdock.sources.scratch import materialize
 
 _UPDATED = ["status", "amount", "ordered_at"]
 _UPDATED_VALUES = f"struct({', '.join(_UPDATED)})"
@@ -39,11 +41,12 @@ def dry_run(stored: DataFrame, submitted: DataFrame) -> DataFrame:
 def conflicts(stored: DataFrame, submitted: DataFrame) -> DataFrame:
     """Records whose customer the upsert ignores, or whose older time overwrites a newer one."""
     values = ["order_id", "customer_id", "ordered_at"]
+    records = materialize(submitted.selectExpr(*ARRIVAL, *values))
+    held = matching(stored, records.select("order_id").distinct(), ORDER_KEY)
     # A stored row has no place in the arrival order, which sorts it ahead of every record.
-    held = stored.join(submitted, ORDER_KEY, "left_semi").selectExpr(*values)
-    writes = submitted.selectExpr(*ARRIVAL, *values).unionByName(held, allowMissingColumns=True)
+    writes = records.unionByName(held.selectExpr(*values), allowMissingColumns=True)
     return (
-        Sequences.of(writes, ORDER_KEY, ARRIVAL, sample_from=submitted)
+        Sequences.of(writes, ORDER_KEY, ARRIVAL, sample_from=records)
         .measure(held_customer_id=first("customer_id"), held_ordered_at=previous("ordered_at"))
         .rows.selectExpr(
             *PAGE,
@@ -62,9 +65,8 @@ def conflicts(stored: DataFrame, submitted: DataFrame) -> DataFrame:
 
 def unloaded(stored: DataFrame, scan: OrderScan) -> DataFrame:
     """Orders that the API delivered, but only as rejects or in runs that failed."""
-    outcomes = scan.runs.selectExpr("shop_id", "run_day", "outcome = 'loaded' AS run_loaded")
     delivered = aggregate(
-        scan.records.where("order_id IS NOT NULL").join(outcomes, ["shop_id", "run_day"]),
+        scan.records_where("order_id IS NOT NULL", "outcome = 'loaded' AS run_loaded"),
         ORDER_KEY,
         rejected_records="count_if(NOT is_valid)",
         rolled_back_records="count_if(is_valid)",
@@ -80,7 +82,7 @@ def rerun_effects(before: DataFrame, after: DataFrame, submitted: DataFrame) ->
     """The orders of a rerun as they now stand, and whether it set them back."""
     earlier = before.selectExpr("order_id", f"{_UPDATED_VALUES} AS old")
     return (
-        after.join(submitted.select("order_id").distinct(), ORDER_KEY, "left_semi")
+        matching(after, submitted.select("order_id").distinct(), ORDER_KEY)
         .join(earlier, ORDER_KEY, "left")
         .selectExpr(
             *after.columns, "old.status AS status_before", f"NOT old <=> {_UPDATED_VALUES} AS set_back"

@@ -16,7 +16,9 @@ from orderdock.functions import json
 from orderdock.functions.days import day_literal
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.sequence import Sequences, running_sum
+from orderdock.operators.skew import has_few_files, lookup
 from orderdock.sources.api import RetryPolicy
+from orderdock.sources.scratch import materialize
 
 RUN = ["shop_id", "run_day"]
 PAGE = [*RUN, "page_no"]
@@ -36,8 +38,7 @@ def of_days(answers: DataFrame, first_day: str | date, last_day: str | date) ->
 def deciding_answers(answers: DataFrame, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
     """Per page, the first success among its allowed attempts, or else the last of them.
 
-    Adds ``fetched`` and the number of ``attempts`` used. Spark applies the limit on the row number
-    before the shuffle too, so a page that was asked for very often does no harm.
+    Adds ``fetched`` and the number of ``attempts`` used.
     """
     by_page = f"PARTITION BY {', '.join(PAGE)}"
     used = (
@@ -45,14 +46,37 @@ def deciding_answers(answers: DataFrame, retry: RetryPolicy = RetryPolicy()) ->
         f"max(attempts) OVER ({by_page}))"
     )
     return (
-        answers.selectExpr("*", f"row_number() OVER ({by_page} ORDER BY attempt_no) AS attempts")
-        .where(f"attempts <= {retry.attempts}")
+        _first_attempts(answers, retry.attempts)
         .selectExpr("*", f"{SUCCEEDED} AS fetched", f"{used} AS _used")
         .where("attempts = _used")
         .drop("_used")
     )
 
 
+def deciding_bodies(answers: DataFrame, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """The rows of ``deciding_answers``, chosen so that the bodies needn't cross the network.
+
+    Nearly every page has exactly one success, within its allowed attempts. The few others are found
+    from the narrow columns and looked up, so bodies are parsed by the tasks that read them. An input
+    of few files is better off with the plain shuffle, which shares the parsing among all cores.
+    """
+    if has_few_files(answers):
+        return deciding_answers(answers, retry).selectExpr(*answers.columns)
+    allowed = f"attempts <= {retry.attempts}"
+    pages = aggregate(
+        _first_attempts(answers, retry.attempts + 1),
+        PAGE,
+        regular=f"count_if({SUCCEEDED}) = 1 AND bool_and({allowed})",
+        deciding=(
+            f"coalesce(min(attempt_no) FILTER (WHERE {allowed} AND {SUCCEEDED}), "
+            f"max(attempt_no) FILTER (WHERE {allowed}))"
+        ),
+    )
+    irregular = materialize(pages.where("NOT regular").drop("regular"))
+    decides = f"coalesce(attempt_no = deciding, {SUCCEEDED})"
+    return lookup(answers, irregular, PAGE, "left").where(decides).selectExpr(*answers.columns)
+
+
 def open_pages(answers: DataFrame) -> DataFrame:
     """Replace each answer's body by its ``data`` array, ``page_state`` and ``page_records``."""
     kept = [c for c in answers.columns if c != "body"]
@@ -106,7 +130,13 @@ def scan_stops(walked: DataFrame, **aggregates: str) -> DataFrame:
     )
 
 
-def up_to_stop(rows: DataFrame, stops: DataFrame) -> DataFrame:
-    """The pages or records that the scans in ``stops`` get to."""
-    on_the_way = "page_no >= 1 AND page_no <= stop_page"
-    return rows.join(stops.selectExpr(*RUN, "stop_page"), RUN).where(on_the_way).drop("stop_page")
+def up_to_stop(rows: DataFrame, stops: DataFrame, *also: str) -> DataFrame:
+    """The records that the scans in ``stops`` get to, with the expressions ``also`` on their run."""
+    with_stop = lookup(rows, stops.selectExpr(*RUN, "stop_page", *also), RUN)
+    return with_stop.where("page_no >= 1 AND page_no <= stop_page").drop("stop_page")
+
+
+def _first_attempts(answers: DataFrame, limit: int) -> DataFrame:
+    """Spark applies the limit before the shuffle too, so a page with many attempts does no harm."""
+    number = f"row_number() OVER (PARTITION BY {', '.join(PAGE)} ORDER BY attempt_no)"
+    return answers.selectExpr("*", f"{number} AS attempts").where(f"attempts <= {limit:d}")

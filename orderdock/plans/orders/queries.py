@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from orderdock.functions.days import parse_day, utc
+from orderdock.operators.skew import spread
 from orderdock.plans.orders import feed_audits, load_audits, recovery, reports
 from orderdock.plans.orders.backfill import PROGRESS, Backfill
 from orderdock.plans.orders.database import load_orders
@@ -15,7 +16,7 @@ from orderdock.plans.orders.records import judge_messages
 from orderdock.plans.orders.scan import OrderScan, judge_runs
 from orderdock.schemas import ORDER_FIELDS
 from orderdock.sources.database import BATCH_SIZE, Database
-from orderdock.sources.dataset import read_table, spread, working_copy
+from orderdock.sources.dataset import read_table, working_copy
 from orderdock.sources.dead_letters import append_dead_letters, read_dead_letters
 from orderdock.sources.scratch import scratch_folder
 

@@ -10,6 +10,7 @@ from orderdock.functions import json
 from orderdock.functions.days import end_of_day, month_of
 from orderdock.functions.json import Scalar
 from orderdock.operators.aggregate import aggregate
+from orderdock.operators.skew import lookup
 from orderdock.operators.validation import validate
 from orderdock.plans.orders.ingest import ORDER_KEY, STAGING
 from orderdock.plans.orders.records import ORDER_RECORD, judge_records
@@ -51,7 +52,7 @@ def triage(lines: DataFrame) -> DataFrame:
     # Errors are free text, so a month may have too many of them for one window.
     causes = materialize(causes)
     months = materialize(aggregate(causes, ["run_month"], month_lines="sum(distinct_lines)"))
-    return causes.join(months, "run_month").selectExpr(
+    return lookup(causes, months, ["run_month"]).selectExpr(
         *causes.columns, "distinct_lines / month_lines AS month_share"
     )
 

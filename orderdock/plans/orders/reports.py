@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from orderdock.functions import json
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.sequence import Sequences, running_sum
+from orderdock.operators.skew import lookup
 from orderdock.plans.orders import paging
 from orderdock.plans.orders.paging import PAGE, RUN
 from orderdock.plans.orders.scan import OrderScan, Scan
@@ -93,4 +94,4 @@ def batch_report(scan: OrderScan, batch_size: int) -> DataFrame:
         last_order_id="max_by(order_id, row_no)",
     )
     outcomes = scan.runs.selectExpr(*RUN, "outcome = 'loaded' AS committed")
-    return batches.join(outcomes, RUN).where(f"committed OR batch_rows = {batch_size}")
+    return lookup(batches, outcomes, RUN).where(f"committed OR batch_rows = {batch_size}")

@@ -49,7 +49,12 @@ class Scan:
     @property
     def records(self) -> DataFrame:
         """Every record that a scan reads, also in runs that fail later."""
-        return paging.up_to_stop(self._rows.where("pos IS NOT NULL"), self.runs)
+        return self.records_where("true")
+
+    def records_where(self, condition: str, *of_run: str) -> DataFrame:
+        """Those that meet ``condition``, with expressions on their row of ``runs`` added."""
+        chosen = self._rows.where(f"pos IS NOT NULL AND ({condition})")
+        return paging.up_to_stop(chosen, self.runs, *of_run)
 
     def numbered(self, condition: str = "true") -> DataFrame:
         """The records that meet ``condition``, with their ``row_no`` among those of the run, from 1.
@@ -88,7 +93,7 @@ class OrderScan(Scan):
 
     @property
     def rejects(self) -> DataFrame:
-        return self.records.where("NOT is_valid")
+        return self.records_where("NOT is_valid")
 
     @property
     def submitted(self) -> DataFrame:
@@ -99,7 +104,7 @@ class OrderScan(Scan):
 
 def page_records(answers: DataFrame) -> DataFrame:
     """The records of each page's deciding answer, whether or not a scan gets that far."""
-    pages = paging.open_pages(paging.deciding_answers(answers))
+    pages = paging.open_pages(paging.deciding_bodies(answers))
     return paging.unnest(pages.selectExpr(*PAGE, *_PAGE_FACTS, "data"))
 
 

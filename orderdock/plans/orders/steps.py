@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderdock.functions import coerce, json
 from orderdock.functions.days import utc
 from orderdock.operators.aggregate import aggregate
+from orderdock.operators.skew import spread
 from orderdock.operators.validation import RejectGate
 from orderdock.plans.orders import paging, reports
 from orderdock.plans.orders.ingest import DEAD_LETTERS, STAGING, last_arrivals, staging_after, stamp
@@ -18,7 +19,7 @@ from orderdock.plans.orders.records import judge_messages
 from orderdock.plans.orders.scan import Scan, judge_runs, page_records
 from orderdock.schemas import ORDER_FIELDS
 from orderdock.sources.database import BATCH_SIZE
-from orderdock.sources.dataset import read_table, spread
+from orderdock.sources.dataset import read_table
 from orderdock.sources.dead_letters import dead_letter_line
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from orderdock.functions.days import instant_literal
 from orderdock.functions.money import is_finite, to_price
 from orderdock.operators.constraints import breaks_any, require_key, require_rules
+from orderdock.operators.skew import lookup
 from orderdock.operators.upsert import collapse, upsert
 from orderdock.schemas import KEYS, TABLES
 from orderdock.sources.database import Database, DatabaseTable
@@ -48,7 +49,7 @@ def committed_rows(feed: DataFrame) -> DataFrame:
     Rows are checked before repeated ids are collapsed, so a later row can't hide a bad one.
     """
     refused = materialize(feed.where(IS_BAD).select("load_id").distinct())
-    return feed.join(refused, "load_id", "left_anti").selectExpr(
+    return lookup(feed, refused, ["load_id"], "left_anti").selectExpr(
         *FEED_ORDER, "id", "title", f"{to_price('price')} AS price", "fetched_at"
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.constraints import violations
 from orderdock.operators.sequence import Sequences, following, position, previous, running_sum
+from orderdock.operators.skew import lookup
 from orderdock.plans.products.catalogue import IS_BAD, PRODUCT_RULES, committed_rows
 from orderdock.sources.scratch import materialize
 
@@ -25,7 +26,7 @@ def load_report(products: DataFrame, feed: DataFrame) -> DataFrame:
             ids="count(DISTINCT id)",
         )
     )
-    committed = feed.join(loads.where("bad_rows > 0"), "load_id", "left_anti")
+    committed = lookup(feed, loads.where("bad_rows > 0").select("load_id"), ["load_id"], "left_anti")
     debuts = aggregate(committed, ["id"], load_id="min(load_id)").join(products, "id", "left_anti")
     counted = loads.join(aggregate(debuts, ["load_id"], inserted="count(*)"), "load_id", "left")
     return (
@@ -49,12 +50,8 @@ def violation_report(feed: DataFrame) -> DataFrame:
         feed, ["load_id"], first_bad=f"min(feed_seq) FILTER (WHERE {IS_BAD})", load_rows="count(*)"
     )
     refused = materialize(loads.where("first_bad IS NOT NULL"))
-    return (
-        violations(feed, PRODUCT_RULES)
-        .join(refused, "load_id")
-        .selectExpr(
-            "feed_seq", "rule", "load_id", "id", "feed_seq = first_bad AS aborts_load", "load_rows"
-        )
+    return lookup(violations(feed, PRODUCT_RULES), refused, ["load_id"]).selectExpr(
+        "feed_seq", "rule", "load_id", "id", "feed_seq = first_bad AS aborts_load", "load_rows"
     )
 
 

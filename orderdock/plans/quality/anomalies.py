@@ -9,6 +9,7 @@ from orderdock.functions.money import distance
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.quantiles import exact_percentiles
 from orderdock.operators.sequence import Sequences, latest, position, previous, running_sum
+from orderdock.operators.skew import lookup
 from orderdock.sources.scratch import materialize
 
 
@@ -61,12 +62,12 @@ def outlying_amounts(orders: DataFrame, min_orders: int, deviations: int) -> Dat
     key = ["customer_id"]
     medians = exact_percentiles(orders, key, "amount", median_amount=50)
     regulars = materialize(medians.where(f"group_size >= {min_orders:d}").drop("group_size"))
-    measured = orders.join(regulars, key).selectExpr(
-        "*", f"{distance('amount', 'median_amount')} AS deviation"
-    )
+    amounts = orders.select("order_id", "customer_id", "amount")
+    deviation = f"{distance('amount', 'median_amount')} AS deviation"
+    measured = materialize(lookup(amounts, regulars, key).selectExpr("*", deviation))
     spreads = exact_percentiles(measured, key, "deviation", median_deviation=50)
     return (
-        measured.join(materialize(spreads.where("median_deviation > 0")), key)
+        lookup(measured, materialize(spreads.where("median_deviation > 0")), key)
         .where(f"deviation > try_multiply(median_deviation, {deviations:d})")
         .select("order_id", "customer_id", "amount", "median_amount", "median_deviation")
     )

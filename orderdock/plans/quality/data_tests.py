@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderdock.functions.status import KNOWN_STATUSES, cleaned, has_status
 from orderdock.operators.aggregate import aggregate
+from orderdock.operators.skew import lookup
 from orderdock.parallel import concurrently
 from orderdock.schemas import ORDER_VALUES
 from orderdock.sources.scratch import materialize
@@ -46,9 +47,9 @@ def rows_where(is_bad: str) -> Callable[[DataFrame, Tables], DataFrame]:
 
 
 def _repeated_titles(products: DataFrame, _: Tables) -> DataFrame:
-    titles = aggregate(products, [f"{cleaned('title')} AS repeated"], copies="count(*)")
-    same_title = F.expr(f"{cleaned('title')} = repeated")
-    return products.join(materialize(titles.where("copies > 1")), same_title, "left_semi")
+    titled = products.selectExpr("*", f"{cleaned('title')} AS clean_title")
+    repeated = aggregate(titled, ["clean_title"], copies="count(*)").where("copies > 1")
+    return lookup(titled, materialize(repeated), ["clean_title"], "left_semi")
 
 
 def _stale_products(products: DataFrame, _: Tables) -> DataFrame:
@@ -57,8 +58,9 @@ def _stale_products(products: DataFrame, _: Tables) -> DataFrame:
 
 
 def _changes_to_unknown_orders(changes: DataFrame, tables: Tables) -> DataFrame:
-    inserted = changes.where("op = 'I'").select("order_id").distinct()
-    return changes.join(tables["stg_orders"].select("order_id").union(inserted), "order_id", "left_anti")
+    changed = aggregate(changes, ["order_id"], inserted="bool_or(op = 'I')")
+    unknown = changed.where("NOT inserted").join(tables["stg_orders"], "order_id", "left_anti")
+    return lookup(changes, materialize(unknown), ["order_id"], "left_semi")
 
 
 _ANY_VALUE_NULL = " OR ".join(f"{c} IS NULL" for c in ORDER_VALUES)

@@ -21,9 +21,3 @@ def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
         for name in names:
             load.replace(name, read_table(spark, data_dir, name), KEYS[name])
     return warehouse
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share costly per-row work among all cores when the input has fewer files than cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows

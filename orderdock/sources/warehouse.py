@@ -20,7 +20,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderdock.operators.upsert import collapse, overlay
+from orderdock.operators.aggregate import aggregate
+from orderdock.operators.upsert import collapse, matching, overlay
 from orderdock.session import configure
 from orderdock.sources.files import NO_SUCCESS_FILE, Folder
 from orderdock.sources.scratch import scratch_folder
@@ -71,6 +72,15 @@ class Snapshot:
         rows = self._read_folders(name, table.base).drop("written")
         return overlay(rows, self._read_updates(name), table.key) if table.updates else rows
 
+    def read_matching(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys occur in ``wanted``. They are picked out before updates are laid over
+        the base, so a few keys cost one scan and no shuffle of the table."""
+        table = self._tables[name]
+        rows = matching(self._read_folders(name, table.base + table.updates), wanted, table.key)
+        if table.updates:
+            rows = collapse(rows, table.key, ["written"])
+        return rows.selectExpr(*table.columns)
+
     def _read_updates(self, name: str) -> DataFrame:
         table = self._tables[name]
         rows = self._read_folders(name, table.updates)
@@ -126,6 +136,13 @@ class Load(Snapshot):
         if len(updates) >= MAX_UPDATE_FOLDERS:
             self._fold_updates(name)
 
+    def add(self, name: str, deltas: DataFrame) -> None:
+        """Add ``deltas`` to a table of totals, in every column but the key."""
+        table = self._tables[name]
+        touched = self.read_matching(name, deltas.selectExpr(*table.key).distinct())
+        sums = {c: f"sum({c})" for c in table.columns if c not in table.key}
+        self.upsert(name, aggregate(touched.unionByName(deltas), table.key, **sums))
+
     def record(self, name: str, **state: Any) -> None:
         """Keep small JSON values with a table, to be published in the same step as its rows."""
         table = self._tables[name]

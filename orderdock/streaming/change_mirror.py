@@ -34,5 +34,5 @@ class ChangeMirror(Consumer):
         return mirror.newest(prepared)
 
     def apply(self, load: Load, batch: DataFrame) -> None:
-        compared = with_stored(batch, load.read(MIRROR), ["order_id"])
+        compared = with_stored(batch, load.read_matching(MIRROR, batch), ["order_id"])
         load.upsert(MIRROR, compared.where("stored.last_lsn IS NULL OR last_lsn > stored.last_lsn"))

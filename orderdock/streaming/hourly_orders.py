@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from orderdock.functions.days import micros_between
 from orderdock.functions.money import negated
 from orderdock.operators.aggregate import aggregate
-from orderdock.operators.upsert import accumulate, with_stored
+from orderdock.operators.upsert import with_stored
 from orderdock.parallel import concurrently
 from orderdock.plans.orders.records import judge_messages
 from orderdock.schemas import AMOUNT
@@ -58,18 +58,17 @@ class HourlyOrders(Consumer):
         return aggregate(prepared, ["order_id"], lowest=lowest).select("order_id", "lowest.*")
 
     def apply(self, load: Load, batch: DataFrame) -> None:
-        compared = with_stored(batch, load.read(COUNTED_ORDERS), ["order_id"])
+        compared = with_stored(batch, load.read_matching(COUNTED_ORDERS, batch), ["order_id"])
         news = materialize(compared.where("stored IS NULL OR message_id < stored.message_id"))
         taken_back = f"stored.hour_start, -1, {negated('stored.amount')}, -stored.late"
         deltas = news.selectExpr(
             f"stack(2, hour_start, 1, amount, late, {taken_back}) "
             "AS (hour_start, order_count, amount, late_orders)"
         ).where("hour_start IS NOT NULL")
-        totals = accumulate(load.read(HOURLY_ORDERS), deltas, ["hour_start"])
         concurrently(
             load.spark,
             partial(load.upsert, COUNTED_ORDERS, news),
-            partial(load.upsert, HOURLY_ORDERS, totals),
+            partial(load.add, HOURLY_ORDERS, deltas),
         )
 
     def totals(self) -> DataFrame:

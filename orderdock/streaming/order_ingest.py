@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from orderdock.operators.upsert import collapse, matching
+from orderdock.operators.upsert import collapse
 from orderdock.parallel import concurrently
 from orderdock.plans.orders.ingest import INSERT_ONLY, ORDER_KEY, STAGING
 from orderdock.plans.orders.records import judge_messages
@@ -57,8 +57,8 @@ class OrderIngest(Consumer):
         sent = batch.where("is_valid").selectExpr(
             *ORDER_FIELDS, "received_at AS loaded_at", "first_message_id", "message_id"
         )
-        held = matching(load.read(STAGING), sent, ORDER_KEY).join(
-            matching(load.read(POSITIONS), sent, ORDER_KEY), ORDER_KEY, "left"
+        held = load.read_matching(STAGING, sent).join(
+            load.read_matching(POSITIONS, sent), ORDER_KEY, "left"
         )
         orders = materialize(_merged(held.unionByName(sent), ORDER_KEY))
         concurrently(

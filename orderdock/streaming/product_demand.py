@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from orderdock.functions.money import to_cents
 from orderdock.operators.aggregate import aggregate
-from orderdock.operators.upsert import accumulate, with_stored
+from orderdock.operators.upsert import with_stored
 from orderdock.parallel import concurrently
 from orderdock.plans.marts import order_lines
 from orderdock.sources.scratch import materialize
@@ -47,15 +47,14 @@ class ProductDemand(Consumer):
         )
 
     def apply(self, load: Load, batch: DataFrame) -> None:
-        compared = with_stored(batch, load.read(COUNTED_BASKETS), _KEY)
+        compared = with_stored(batch, load.read_matching(COUNTED_BASKETS, batch), _KEY)
         news = materialize(compared.where("stored IS NULL OR message_id > stored.message_id"))
         added = news.selectExpr("inline(items)", "1 AS order_count")
         taken_back = news.selectExpr("inline(stored.items)").selectExpr("product_id", "-units", "-1")
-        demand = accumulate(load.read(PRODUCT_DEMAND), added.union(taken_back), ["product_id"])
         concurrently(
             load.spark,
             partial(load.upsert, COUNTED_BASKETS, news),
-            partial(load.upsert, PRODUCT_DEMAND, demand),
+            partial(load.add, PRODUCT_DEMAND, added.union(taken_back)),
         )
 
     def demand(self, products: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderdock.operators.skew import spread
 from orderdock.plans.changes.mirror import MIRROR, start_mirror
 from orderdock.plans.orders.ingest import STAGING
-from orderdock.sources.dataset import read_table, spread, working_copy
+from orderdock.sources.dataset import read_table, working_copy
 from orderdock.sources.warehouse import Warehouse
 from orderdock.streaming.change_mirror import ChangeMirror
 from orderdock.streaming.events import EVENTS, EventSink

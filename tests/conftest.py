@@ -8,9 +8,9 @@ from pathlib import Path
 import pytest
 
 from orderdock import Warehouse, build_session
-from orderdock.operators.sequence import MIN_SLICE_ROWS
+from orderdock.operators.skew import MIN_SLICE_ROWS
 from tests import awkward
-from tests.support import Dataset, write_dataset
+from tests.support import Dataset, settings, write_dataset
 
 # 'awkward', 'awkward-SEED', 'empty', or folders of TEST_DATA_DIR, separated by commas.
 DATASETS = os.environ.get("TEST_DATASETS", "awkward,sf0.001").split(",")
@@ -41,7 +41,8 @@ def datasets(spark, tmp_path_factory):
             kind, _, seed = name.partition("-")
             if kind in ("awkward", "empty"):
                 tables = awkward.tables(int(seed or 0)) if kind == "awkward" else {}
-                opened[name] = write_dataset(tmp_path_factory.mktemp(kind), tables)
+                files = spark.sparkContext.defaultParallelism if tables else 1
+                opened[name] = write_dataset(tmp_path_factory.mktemp(kind), tables, files)
             else:
                 opened[name] = Dataset(Path(os.environ["TEST_DATA_DIR"]) / name)
         return opened[name]
@@ -51,17 +52,17 @@ def datasets(spark, tmp_path_factory):
 
 @pytest.fixture(params=DATASETS)
 def data(request, datasets):
-    """Each dataset in turn. The awkward one's hot keys are cut into slices, small as they are."""
+    """Each dataset in turn. The awkward one takes the paths that are meant for huge inputs."""
     if request.param.startswith("awkward"):
-        request.getfixturevalue("tiny_slices")
+        request.getfixturevalue("as_if_huge")
     return datasets(request.param)
 
 
 @pytest.fixture
-def tiny_slices(spark):
-    spark.conf.set(MIN_SLICE_ROWS, "1")
-    yield
-    spark.conf.unset(MIN_SLICE_ROWS)
+def as_if_huge(spark):
+    """Hot keys are split however few their rows, and no table is small enough to broadcast."""
+    with settings(spark, {MIN_SLICE_ROWS: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture

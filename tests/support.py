@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -34,13 +35,26 @@ class Dataset:
         with duckdb.connect() as connection:
             connection.execute("SET TimeZone = 'UTC'")
             for name in TABLES:
-                connection.read_parquet(self._file(name)).create_view(name)
+                parts = "/*.parquet" if Path(self._file(name)).is_dir() else ""
+                connection.read_parquet(self._file(name) + parts).create_view(name)
             return connection.sql(statement).to_arrow_table()
 
     def _file(self, name):
         return f"{self.path}/{name}.parquet"
 
 
+@contextmanager
+def settings(spark, values):
+    """Set session settings that have no value yet, for the length of the block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def arrow_table(schema, rows):
     """From tuples or dicts. ``schema`` is a table's name or a DDL column list."""
     fields = to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema)))
@@ -52,10 +66,13 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), TABLES.get(schema, schema))
 
 
-def write_dataset(folder: Path, tables) -> Dataset:
-    """Tables that aren't given are written empty."""
+def write_dataset(folder: Path, tables, files: int = 1) -> Dataset:
+    """Each table's rows are dealt to that many files. Tables that aren't given are empty."""
     for name in TABLES:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for number in range(files):
+            part = arrow_table(name, tables.get(name, [])[number::files])
+            pq.write_table(part, folder / f"{name}.parquet" / f"{number}.parquet")
     return Dataset(folder)
 
 

@@ -15,8 +15,9 @@ from orderdock.operators.constraints import ConstraintViolation
 from orderdock.operators.markov import absorption_chances
 from orderdock.operators.quantiles import exact_percentiles
 from orderdock.operators.sequence import Sequences
-from orderdock.operators.upsert import accumulate, collapse, keep_stored, overlay, upsert
-from tests.support import assert_same_rows, dicts, frame, grouped, tuples
+from orderdock.operators.skew import lookup
+from orderdock.operators.upsert import collapse, keep_stored, overlay, upsert
+from tests.support import assert_same_rows, dicts, frame, grouped, settings, tuples
 
 SCHEMA = "k string, t int, v bigint"
 
@@ -35,7 +36,7 @@ def skewed():
 
 
 @pytest.mark.parametrize("keys", [["k"], []])
-def test_sliced_measures_equal_plain_windows(spark, tiny_slices, skewed, keys):
+def test_sliced_measures_equal_plain_windows(spark, as_if_huge, skewed, keys):
     rows = frame(spark, SCHEMA, skewed)
     sliced = Sequences.of(rows, keys, ["t"]).measure(
         a=sequence.position(),
@@ -69,7 +70,7 @@ def test_no_window_holds_much_of_a_hot_key(spark):
     assert tuples(measured, "max(n)")[0][0] < 400_000 / 2
 
 
-def test_percentiles_are_exact(spark, tiny_slices, skewed):
+def test_percentiles_are_exact(spark, as_if_huge, skewed):
     expected = []
     for key, group in grouped(skewed, "k").items():
         if values := sorted(row["v"] for row in group if row["v"] is not None):
@@ -79,7 +80,7 @@ def test_percentiles_are_exact(spark, tiny_slices, skewed):
     assert_same_rows(found, expected)
 
 
-def test_asof_join_takes_the_version_in_force(spark, tiny_slices, skewed):
+def test_asof_join_takes_the_version_in_force(spark, as_if_huge, skewed):
     versions = skewed[:1000]
     events = [{"id": n, "k": row["k"], "at": row["t"]} for n, row in enumerate(skewed[500:2000])]
     joined = asof_join(
@@ -123,10 +124,19 @@ def test_both_upserts_equal_applying_rows_one_by_one(spark):
         assert tuples(result) == sorted(table.values())
 
 
-def test_accumulate_returns_only_the_touched_totals(spark):
-    totals = frame(spark, "k int, n bigint", [(1, 5), (2, 7)])
-    deltas = frame(spark, "k int, n bigint", [(1, -5), (3, 1), (3, 2)])
-    assert tuples(accumulate(totals, deltas, ["k"])) == [(1, 0), (3, 3)]
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_the_plain_join(spark, as_if_huge, skewed, how):
+    rows = frame(spark, SCHEMA, skewed + skewed[:1] * 2000)
+    names = ["hot", "hot", None, *(f"cold {n}" for n in range(150))]
+    table = frame(spark, "k string, n int", [(name, n) for n, name in enumerate(names)])
+    assert_same_rows(lookup(rows, table, ["k"], how), dicts(rows.join(table, "k", how)))
+
+
+def test_a_lookup_shares_copies_of_one_row_among_tasks(spark, as_if_huge):
+    rows = spark.range(0, 600_000, 1, 32).selectExpr("IF(id % 3 = 0, id, 0) AS id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = lookup(rows, spark.range(600_000), ["id"]).selectExpr("spark_partition_id() AS task")
+        assert tuples(tasks.groupBy("task").count(), "max(count)")[0][0] < 400_000 / 2
 
 
 @pytest.mark.parametrize(("keys", "rule"), [([1, None], "key_null"), ([1, 1], "key_repeated")])

@@ -127,7 +127,7 @@ def test_a_backfill_keeps_to_its_range(spark, warehouse, awkward_data):
     assert_same_rows(warehouse.read(STAGING), slow.load(slow.stored(awkward_data), in_range).values())
 
 
-def test_batches_cross_page_borders(spark, datasets, tiny_slices):
+def test_batches_cross_page_borders(spark, datasets, as_if_huge):
     data = datasets("awkward")
     batches = reports.batch_report(scan_orders(spark, data.path), batch_size=7)
     assert_same_rows(batches, slow.batch_running_total(data, size=7))

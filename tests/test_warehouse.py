@@ -87,6 +87,16 @@ def test_updates_are_folded_as_they_pile_up(spark, stocked, monkeypatch, share,
     assert base_files.isdisjoint(table.inputFiles()) == base_rewritten
 
 
+def test_deltas_add_to_the_latest_totals(spark, warehouse):
+    schema = "k int, n bigint"
+    warehouse.rebuild("t", frame(spark, schema, [(1, 5), (2, 7)]), ["k"])
+    with warehouse.load() as load:
+        for _ in range(2):
+            load.add("t", frame(spark, schema, [(1, -5), (3, 1), (3, 2)]))
+    assert tuples(warehouse.read("t")) == [(1, -5), (2, 7), (3, 6)]
+    assert tuples(load.read_matching("t", frame(spark, "k int", [(1,), (4,)]))) == [(1, -5)]
+
+
 def test_appends_to_a_partitioned_table_add_up(spark, warehouse):
     schema, days = "day date, v int", [date(1, 1, 1), date(2026, 3, 1), None]
     for number in range(2):
