@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderdock.operators.aggregate import aggregate
 
@@ -31,6 +31,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if has_few_files(rows) else rows
 
 
+def in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """Scan with a number of tasks that follows the cluster's size rather than the data's.
+
+    Each task's sketch goes to the one task that merges them, so their number must not grow.
+    """
+    return rows.coalesce(_slice_count(rows.sparkSession))
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a stored ``table`` that has few rows per key.
 
@@ -55,10 +63,7 @@ def slice_sample(rows: DataFrame, min_rows: int | None = None) -> tuple[DataFram
     spark = rows.sparkSession
     if min_rows is None:
         min_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
+    slices = _slice_count(spark)
     row_count = rows.count()
     slice_rows = max(-(-row_count // slices), min_rows)
     if row_count <= slice_rows:
@@ -76,6 +81,12 @@ def is_among(key: Sequence[str], hashes: Sequence[int]) -> str:
     return f"{key_hash(key)} IN ({', '.join(f'{h}L' for h in hashes)})"
 
 
+def _slice_count(spark: SparkSession) -> int:
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
+
+
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[list[int], int]:
     """The hashes of the keys with more than a fair share, and the shares that the largest has."""
     sampled = slice_sample(rows.selectExpr(f"{key_hash(key)} AS key_hash"))

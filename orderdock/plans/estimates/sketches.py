@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from orderdock.functions.days import month_of
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.sequence import Sequences, running_sum
-from orderdock.operators.skew import lookup
+from orderdock.operators.skew import in_bounded_tasks, lookup
 from orderdock.sources.scratch import materialize
 
 # 2**14 HyperLogLog registers: at most 16 KB a day, and a standard error of about 0.8%.
@@ -25,7 +25,7 @@ _FREQUENT_ITEMS_ERROR = 3.5
 def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
     """Per order day: the exact number of orders and a sketch of the customers."""
     return aggregate(
-        orders,
+        in_bounded_tasks(orders),
         ["date(ordered_at) AS order_day"],
         order_count="count(*)",
         buyers=f"hll_sketch_agg(customer_id, {HLL_LOG_REGISTERS})",
@@ -56,7 +56,7 @@ def amount_quantiles(orders: DataFrame, percents: Sequence[int]) -> DataFrame:
     amounts = orders.selectExpr(f"explode({periods}) AS period", "amount", "double(amount) AS rough")
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
     estimates = aggregate(
-        amounts,
+        in_bounded_tasks(amounts),
         ["period"],
         order_count="count(*)",
         estimates=f"percentile_approx(rough, array({shares}), {QUANTILE_ACCURACY})",
@@ -84,7 +84,7 @@ def hot_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     """
     counters = int(4 * _FREQUENT_ITEMS_ERROR / min_share) + 1
     candidates = int(2 / min_share) + 1
-    sketch = rows.where(f"{key} IS NOT NULL").selectExpr(
+    sketch = in_bounded_tasks(rows.where(f"{key} IS NOT NULL")).selectExpr(
         f"approx_top_k({key}, {candidates}, {counters}) AS top", "count(*) AS keyed_rows"
     )
     return sketch.selectExpr(f"inline(top) AS ({key}, estimated_rows)", "keyed_rows").where(

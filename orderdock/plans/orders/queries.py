@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,10 +31,15 @@ def ingest_orders(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) ->
     return warehouse.read(STAGING)
 
 
-def backfill_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all recorded days and return the staging table."""
+def backfill_orders(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: str | date = date.min,
+    last_day: str | date = date.max,
+) -> DataFrame:
+    """Load a range of days, by default all that are recorded, and return the staging table."""
     warehouse = working_copy(spark, data_dir, STAGING)
-    Backfill(warehouse, read_table(spark, data_dir, "order_pages")).run()
+    Backfill(warehouse, read_table(spark, data_dir, "order_pages"), first_day, last_day).run()
     return warehouse.read(STAGING)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from orderdock.functions.days import micros_between
 from orderdock.functions.money import distance
-from orderdock.operators.aggregate import aggregate
 from orderdock.operators.quantiles import exact_percentiles
 from orderdock.operators.sequence import Sequences, latest, position, previous, running_sum
 from orderdock.operators.skew import lookup

@@ -1,4 +1,4 @@
-"""Data tests on single tables and on the references between them."""
+"""Data tests on single tables and on the relationships between them."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ class DataTest:
 
 
 @dataclass(frozen=True)
-class Reference:
+class Relationship:
     """Every non-null value of the child column must occur in the parent column."""
 
     name: str
@@ -76,12 +76,12 @@ DATA_TESTS = (
     DataTest("change_order_known", "order_changes", _changes_to_unknown_orders),
 )
 
-REFERENCES = (
-    Reference("order_customer", "orders", "o_custkey", "customer", "c_custkey"),
-    Reference("line_order", "lineitem", "l_orderkey", "orders", "o_orderkey"),
-    Reference("line_part", "lineitem", "l_partkey", "part", "p_partkey"),
-    Reference("customer_nation", "customer", "c_nationkey", "nation", "n_nationkey"),
-    Reference("order_has_lines", "orders", "o_orderkey", "lineitem", "l_orderkey"),
+RELATIONSHIPS = (
+    Relationship("order_customer", "orders", "o_custkey", "customer", "c_custkey"),
+    Relationship("line_order", "lineitem", "l_orderkey", "orders", "o_orderkey"),
+    Relationship("line_part", "lineitem", "l_partkey", "part", "p_partkey"),
+    Relationship("customer_nation", "customer", "c_nationkey", "nation", "n_nationkey"),
+    Relationship("order_has_lines", "orders", "o_orderkey", "lineitem", "l_orderkey"),
 )
 
 
@@ -102,9 +102,9 @@ def run_data_tests(
         return reduce(DataFrame.unionByName, concurrently(load.spark, *runs))
 
 
-def check_references(tables: Tables, references: Sequence[Reference] = REFERENCES) -> DataFrame:
-    """Per reference: its null keys and its orphans."""
-    return reduce(DataFrame.unionByName, (_orphans(tables, reference) for reference in references))
+def check_relationships(tables: Tables, relationships: Sequence[Relationship] = RELATIONSHIPS) -> DataFrame:
+    """Per relationship: its null keys and its orphans."""
+    return reduce(DataFrame.unionByName, (_orphans(tables, link) for link in relationships))
 
 
 def _test_table(load: Load, tables: Tables, name: str, tests: Sequence[DataTest]) -> DataFrame:
@@ -127,18 +127,18 @@ def _summary(rows: DataFrame, failures: DataFrame, tests: Sequence[DataTest]) ->
     return tallied.selectExpr(f"inline(array({results}))").selectExpr("*", "failing_rows = 0 AS passed")
 
 
-def _orphans(tables: Tables, reference: Reference) -> DataFrame:
+def _orphans(tables: Tables, link: Relationship) -> DataFrame:
     """Both sides meet in one aggregation per value, so neither a hot nor a null key skews a join."""
-    children = tables[reference.child_table].selectExpr(
-        f"{reference.child_column} AS value", "true AS is_child"
+    children = tables[link.child_table].selectExpr(
+        f"{link.child_column} AS value", "true AS is_child"
     )
-    parents = tables[reference.parent_table].selectExpr(reference.parent_column, "false")
+    parents = tables[link.parent_table].selectExpr(link.parent_column, "false")
     values = aggregate(
         children.union(parents), ["value"], children="count_if(is_child)", unmatched="min(is_child)"
     )
     orphan = "unmatched AND value IS NOT NULL"
     return values.selectExpr(
-        f"'{reference.name}' AS test_name",
+        f"'{link.name}' AS test_name",
         "coalesce(sum(children), 0) AS child_rows",
         "coalesce(sum(children) FILTER (WHERE value IS NULL), 0) AS null_keys",
         f"coalesce(sum(children) FILTER (WHERE {orphan}), 0) AS orphan_rows",

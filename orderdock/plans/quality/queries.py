@@ -17,15 +17,15 @@ _STAR_TABLES = ("orders", "lineitem", "customer", "part", "nation")
 
 
 def data_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the typed tables' values, uniqueness, references and freshness; keep the failing rows."""
+    """Test the typed tables' values, uniqueness, keys and freshness; keep the failing rows."""
     tables = {name: read_table(spark, data_dir, name) for name in _TYPED_TABLES}
     return data_tests.run_data_tests(Warehouse.temporary(spark), tables)
 
 
 def relationship_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null keys and orphans in the references between the star schema's tables."""
+    """Null keys and orphans in the relationships between the star schema's tables."""
     tables = {name: read_table(spark, data_dir, name) for name in _STAR_TABLES}
-    return data_tests.check_references(tables)
+    return data_tests.check_relationships(tables)
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

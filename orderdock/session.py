@@ -27,6 +27,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# These take effect only when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Steps and micro-batches repeat their plans; compiled code should outlast one of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that was built elsewhere."""
@@ -45,7 +52,7 @@ def build_session(
     builder = SparkSession.builder.appName("orderdock")
     if master:
         builder = builder.master(master)
-    builder = builder.config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     return configure(builder.getOrCreate())
 
 

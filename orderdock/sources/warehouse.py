@@ -67,6 +67,11 @@ class Snapshot:
         """What jobs have recorded with the table; empty if it doesn't exist."""
         return dict(self._tables[name].state) if name in self else {}
 
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold the table. Its others serve only older snapshots or open loads."""
+        table = self._tables[name]
+        return [self._folder.path(folder) for folder in table.base + table.updates]
+
     def read(self, name: str) -> DataFrame:
         table = self._tables[name]
         rows = self._read_folders(name, table.base).drop("written")
@@ -212,9 +217,12 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The latest published state."""
-        version = self._latest.version
-        while self._folder.exists(_manifest(version + 1)):
-            version += 1
+        version, stride = self._latest.version, 1
+        while stride:
+            if self._folder.exists(_manifest(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
         if version != self._latest.version:
             entries = json.loads(self._folder.read_text(_manifest(version)))
             tables = {name: _Table(**entry) for name, entry in entries.items()}

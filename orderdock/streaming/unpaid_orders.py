@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from orderdock.functions.status import has_status
 from orderdock.operators.aggregate import aggregate
-from orderdock.operators.upsert import matching, overlay
+from orderdock.operators.upsert import overlay
 from orderdock.parallel import concurrently
 from orderdock.plans.orders.records import judge_messages
 from orderdock.sources.warehouse import Load
@@ -56,12 +56,13 @@ class UnpaidOrders(Consumer):
         is_raised = f"{_NOT_SETTLED_IN_TIME} AND unix_micros(due_at) < {clock}"
 
         orders = overlay(load.read(AWAITING_PAYMENT), batch.where("order_id IS NOT NULL"), _KEY)
-        verdicts = orders.selectExpr("*", f"{is_raised} AS is_raised")
-        withdrawn = matching(verdicts.where("NOT is_raised"), load.read(ALERTS), _KEY)
+        raised = orders.where(is_raised).selectExpr("*", "true AS is_raised")
+        settled = batch.where("settled_at <= due_at")
+        withdrawn = load.read_matching(ALERTS, settled).selectExpr(*orders.columns, "false")
         awaiting = orders.where(f"{_NOT_SETTLED_IN_TIME} AND NOT ({is_raised})")
         concurrently(
             load.spark,
-            partial(load.upsert, ALERTS, verdicts.where("is_raised").union(withdrawn)),
+            partial(load.upsert, ALERTS, raised.union(withdrawn)),
             partial(load.replace, AWAITING_PAYMENT, awaiting),
         )
         load.record(ALERTS, clock_micros=clock)

@@ -16,8 +16,6 @@ from tests.support import grouped, pick
 
 DAY = date(2026, 3, 20)
 RERUN_AT = datetime(2026, 4, 1, tzinfo=timezone.utc)
-RUN = ("shop_id", "run_day")
-PLACE = (*RUN, "page_no", "pos")
 UPDATED = ("status", "amount", "ordered_at")
 
 

@@ -83,7 +83,8 @@ def test_updates_are_folded_as_they_pile_up(spark, stocked, monkeypatch, share,
             load.upsert("t", frame(spark, SCHEMA, [(2, f"version {n}"), (n, "new")]))
     table = stocked.read("t")
     assert tuples(table) == [(1, "one"), (2, "version 6"), *((n, "new") for n in range(3, 7))]
-    assert len({Path(file).parent for file in table.inputFiles()}) <= 3
+    folders = {Path(file.removeprefix("file://")).parent for file in table.inputFiles()}
+    assert folders == set(map(Path, stocked.snapshot().folders("t"))) and len(folders) <= 3
     assert base_files.isdisjoint(table.inputFiles()) == base_rewritten
 
 
