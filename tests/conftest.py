@@ -8,12 +8,8 @@ from pathlib import Path
 import pytest
 
 from orderdock import Warehouse, build_session
-from orderdock.operators.skew import MIN_SLICE_ROWS
 from tests import awkward
-from tests.support import Dataset, settings, write_dataset
-
-# 'awkward', 'awkward-SEED', 'empty', or folders of TEST_DATA_DIR, separated by commas.
-DATASETS = os.environ.get("TEST_DATASETS", "awkward,sf0.001").split(",")
+from tests.support import AS_IF_HUGE, DATASETS, Dataset, settings, settings_for, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -54,17 +50,15 @@ def datasets(spark, tmp_path_factory):
 
 
 @pytest.fixture(params=DATASETS)
-def data(request, datasets):
-    """Each dataset in turn. The awkward one takes the paths that are meant for huge inputs."""
-    if request.param.startswith("awkward"):
-        request.getfixturevalue("as_if_huge")
-    return datasets(request.param)
+def data(request, spark, datasets):
+    """Each dataset in turn."""
+    with settings(spark, settings_for(request.param)):
+        yield datasets(request.param)
 
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Hot keys are split however few their rows, and no table is small enough to broadcast."""
-    with settings(spark, {MIN_SLICE_ROWS: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

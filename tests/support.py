@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -13,8 +14,15 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderdock.operators.skew import MIN_SLICE_ROWS
 from orderdock.schemas import TABLES
 
+# 'awkward', 'awkward-SEED', 'empty', or folders of TEST_DATA_DIR, separated by commas.
+DATASETS = os.environ.get("TEST_DATASETS", "awkward,sf0.001").split(",")
+
+# Hot keys are split however few their rows, and no table is small enough to broadcast.
+AS_IF_HUGE = {MIN_SLICE_ROWS: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class Dataset:
     """A dataset folder, whose tables read as lists of dicts."""
@@ -43,6 +51,11 @@ class Dataset:
         return f"{self.path}/{name}.parquet"
 
 
+def settings_for(dataset):
+    """The awkward datasets take the paths that are meant for huge inputs."""
+    return AS_IF_HUGE if dataset.startswith("awkward") else {}
+
+
 @contextmanager
 def settings(spark, values):
     """Set session settings that have no value yet, for the length of the block."""
@@ -108,12 +121,12 @@ def assert_same_rows(df, expected, normalise=None):
 
     ``normalise`` maps a column to a function for its non-null actual values.
     """
-    actual = dicts(df)
+    table = df if isinstance(df, pa.Table) else df.toArrow()
+    actual, columns = table.to_pylist(), table.column_names
     for column, convert in (normalise or {}).items():
         for row in actual:
             if row[column] is not None:
                 row[column] = convert(row[column])
-    columns = df.columns
     got, wanted = (
         sorted((tuple(row[c] for c in columns) for row in rows), key=_sort_key)
         for rows in (actual, expected)
