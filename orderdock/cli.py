@@ -63,7 +63,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     else:
         scan = ingest_day(*job)
     report = run_report(scan.runs)
-    report.orderBy(["exit_code", "shop_id"], ascending=[False, True]).show(args.show, truncate=False)
+    failures_first = report.orderBy(["exit_code", "shop_id"], ascending=[False, True])
+    failures_first.show(args.show, truncate=False)
     return 0 if report.where("exit_code != 0").isEmpty() else 1
 
 
@@ -127,7 +128,9 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderdock", description=__doc__)
-    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    parser.add_argument(
+        "--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"]
+    )
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="most rows to print")
     commands = parser.add_subparsers(dest="command", required=True)
 

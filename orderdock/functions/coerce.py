@@ -66,7 +66,8 @@ def to_instant(value: Scalar) -> str:
     """A time in the years 1 to 9999, cut to microseconds, from ISO text or an epoch."""
     kind, text = value
     local = f"try_cast(regexp_extract({text}, r'{_OFFSET_TIME}', 1) AS timestamp)"
-    offset = f"try_cast(regexp_replace({text}, r'{_OFFSET_TIME}', '$2:$3') AS interval hour to minute)"
+    offset_text = f"regexp_replace({text}, r'{_OFFSET_TIME}', '$2:$3')"
+    offset = f"try_cast({offset_text} AS interval hour to minute)"
     return f"""CASE
         WHEN {kind} NOT IN ('string', 'number') THEN NULL
         WHEN {text} RLIKE r'{_UTC_TIME}' THEN try_cast(replace({text}, 'Z') AS timestamp)

@@ -25,7 +25,7 @@ def shared_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
 
 
 def clusters(memberships: DataFrame) -> DataFrame:
-    """Per member: ``cluster_id``, the least member that it is connected to, and ``cluster_size``."""
+    """Per member: ``cluster_id``, the least member connected to it, and ``cluster_size``."""
     spokes = memberships.where("member != least_member")
     labels = materialize(_component_labels(spokes.selectExpr("member AS a", "least_member AS b")))
     summary = aggregate(labels, ["label"], cluster_id="min(node)", cluster_size="count(*)")
@@ -51,9 +51,12 @@ def partner_counts(memberships: DataFrame, small_group: int = SMALL_GROUP) -> Da
     set_hash = "struct(bit_xor(xxhash64(1, grp)) AS high, bit_xor(xxhash64(2, grp)) AS low)"
     kinds = materialize(aggregate(large, ["member"], kind=set_hash))
     seats = materialize(
-        aggregate(lookup(large, kinds, ["member"]), ["kind", "grp", "group_size"], kind_size="count(*)")
+        aggregate(
+            lookup(large, kinds, ["member"]), ["kind", "grp", "group_size"], kind_size="count(*)"
+        )
     )
-    through_large = lookup(kinds, _reach_of_kinds(seats), ["kind"]).selectExpr("member", "reach - 1 AS n")
+    reaches = lookup(kinds, _reach_of_kinds(seats), ["kind"])
+    through_large = reaches.selectExpr("member", "reach - 1 AS n")
     through_small = _not_sharing_a_large_group(pairs, kinds, seats).selectExpr("member", "1")
     return aggregate(through_large.union(through_small), ["member"], partners="sum(n)")
 
@@ -68,7 +71,7 @@ def _component_labels(edges: DataFrame) -> DataFrame:
     moves = []
     for seed in count():
         ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        ranks = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)" for end in ("node", "other"))
+        ranks = (f"struct(xxhash64({seed}, {c}) AS rank, {c} AS id)" for c in ("node", "other"))
         move = materialize(aggregate(ends, ["node"], label=f"min(least({', '.join(ranks)})).id"))
         moves.append(move)
         for end in ("a", "b"):
@@ -82,12 +85,14 @@ def _component_labels(edges: DataFrame) -> DataFrame:
     labels = moves.pop()
     for move in reversed(moves):
         onward = labels.selectExpr("node AS label", "label AS final")
-        labels = move.join(onward, "label", "left").selectExpr("node", "coalesce(final, label) AS label")
+        labels = move.join(onward, "label", "left").selectExpr(
+            "node", "coalesce(final, label) AS label"
+        )
     return labels
 
 
 def _reach_of_kinds(seats: DataFrame) -> DataFrame:
-    """The members in a kind's large groups: all of its largest, and the kinds only met elsewhere."""
+    """The members of a kind's large groups: all of its largest, plus kinds only met elsewhere."""
     homes = materialize(
         aggregate(seats, ["kind"], home="max(struct(group_size, grp)).grp", n="max(group_size)")
     )

@@ -26,7 +26,7 @@ def absorption_chances(
     """Rows of (source, target, chance): the chance that a walk from source stops at that outcome.
 
     ``moves`` has string columns ``source`` and ``target`` and a positive ``chance``, which may be
-    any weight. A walk also stops, without outcome, where no move leads on. Zero chances give no row.
+    any weight. A walk stops without outcome where no move leads on. Zero chances give no row.
     """
     moves = _normalised(moves.where(~F.col("source").isin(*outcomes)))
     while (passed := _passed_through(moves)).count() > max_matrix_states:

@@ -86,5 +86,5 @@ def _fault(spec: Field, value: Scalar) -> str:
         "not convertible": f"{spec.name} IS NULL",
         **{code: f"({check(value)}) IS NOT TRUE" for code, check in spec.checks.items()},
     }
-    branches = " ".join(f"WHEN {cause} THEN '{spec.name}: {code}'" for code, cause in causes.items())
+    branches = " ".join(f"WHEN {test} THEN '{spec.name}: {code}'" for code, test in causes.items())
     return f"CASE {branches} END"

@@ -34,7 +34,9 @@ def start_totals(warehouse: Warehouse, stored: DataFrame) -> None:
         if TOTALS not in load:
             shares = stored.selectExpr("order_id", f"{_SHARE} AS share")
             totals = aggregate(
-                shares.select("share.*"), ["order_day"], order_count="count(*)", amount="sum(amount)"
+                shares.select("share.*"), [
+                    "order_day"
+                ], order_count="count(*)", amount="sum(amount)"
             )
             concurrently(
                 load.spark,
@@ -45,7 +47,7 @@ def start_totals(warehouse: Warehouse, stored: DataFrame) -> None:
 
 
 def update_totals(warehouse: Warehouse, changes: DataFrame, up_to_lsn: int | None = None) -> None:
-    """Add the changes past the recorded position. It moves with the totals, so none counts twice."""
+    """Add the changes past the recorded position, which moves in the same load as the totals."""
     with scratch_scope(), warehouse.load() as load:
         pending, last_lsn = log_range(changes, load.state(TOTALS).get("last_lsn"), up_to_lsn)
         if last_lsn is None:
@@ -91,5 +93,7 @@ def _deltas(shares: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _net(deltas: DataFrame) -> DataFrame:
-    net = aggregate(deltas, _DELTA_KEY, count_delta="sum(count_delta)", amount_delta="sum(amount_delta)")
+    net = aggregate(
+        deltas, _DELTA_KEY, count_delta="sum(count_delta)", amount_delta="sum(amount_delta)"
+    )
     return net.where("count_delta != 0 OR amount_delta != 0")

@@ -30,7 +30,9 @@ def versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """
     states = timeline(
         stored.selectExpr("order_id", f"{VALUES} AS state"),
-        changes.selectExpr("order_id", "lsn", "committed_at", f"IF(op = 'D', NULL, {VALUES}) AS state"),
+        changes.selectExpr(
+            "order_id", "lsn", "committed_at", f"IF(op = 'D', NULL, {VALUES}) AS state"
+        ),
     )
     return (
         states.measure(before=previous("state"))
@@ -55,7 +57,9 @@ def versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def sequence_faults(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Signs of lost or replayed changes: one row per change and fault."""
-    entries = timeline(stored.select("order_id"), changes.select("order_id", "lsn", "committed_at", "op"))
+    entries = timeline(
+        stored.select("order_id"), changes.select("order_id", "lsn", "committed_at", "op")
+    )
     met = entries.measure(before=previous("struct(lsn, committed_at, op)")).rows.selectExpr(
         "*", "before IS NOT NULL AND NOT before.op <=> 'D' AS was_present"
     )

@@ -17,5 +17,7 @@ def identity_clusters(changes: DataFrame, guest: int = GUEST_CUSTOMER) -> DataFr
     return (
         graph.clusters(memberships)
         .join(graph.partner_counts(memberships), "member")
-        .selectExpr("member AS customer_id", "cluster_id", "cluster_size", "partners AS direct_links")
+        .selectExpr(
+            "member AS customer_id", "cluster_id", "cluster_size", "partners AS direct_links"
+        )
     )

@@ -1,5 +1,6 @@
 WITH sightings AS (
-    SELECT DISTINCT order_id, lsn, epoch_us(committed_at) AS micros, lower(trim(status, ' ')) AS status
+    SELECT DISTINCT order_id, lsn, epoch_us(committed_at) AS micros,
+           lower(trim(status, ' ')) AS status
     FROM order_changes
     WHERE op != 'D' AND status IS NOT NULL
 ),
@@ -8,7 +9,8 @@ stretches AS (
     QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY order_id ORDER BY lsn)
 ),
 steps AS (
-    SELECT lag(status) OVER w AS from_status, status AS to_status, micros - lag(micros) OVER w AS wait
+    SELECT lag(status) OVER w AS from_status, status AS to_status,
+           micros - lag(micros) OVER w AS wait
     FROM stretches
     WINDOW w AS (PARTITION BY order_id ORDER BY lsn)
 ),

@@ -52,7 +52,9 @@ def transitions(changes: DataFrame) -> DataFrame:
 def outcome_chances(changes: DataFrame) -> DataFrame:
     """Per open status: the chances of ending up in each outcome, after any number of steps."""
     moves = materialize(
-        aggregate(steps(changes), ["from_status AS source", "to_status AS target"], chance="count(*)")
+        aggregate(
+            steps(changes), ["from_status AS source", "to_status AS target"], chance="count(*)"
+        )
     )
     statuses = moves.selectExpr("explode(array(source, target)) AS source").where(
         f"source NOT IN {OUTCOMES}"
@@ -67,7 +69,7 @@ def outcome_chances(changes: DataFrame) -> DataFrame:
 def backlog(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Orders and their worth per status at the end of every day of the log.
 
-    No day's table is rebuilt. An order adds to its new status and takes from its old one on the days
+    No day's table is rebuilt. An order adds to its new status and takes from its old on the days
     it moves, and running sums of that are stretched over the quiet days. Both windows see at most
     one row per key and calendar day, however hot the order or the status.
     """

@@ -27,7 +27,10 @@ def approx_amount_quantiles(
     return sketches.amount_quantiles(read_table(spark, data_dir, "stg_orders"), percents)
 
 
-def approx_hot_message_keys(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
+def approx_hot_message_keys(
+    spark: SparkSession, data_dir: str, min_share: float = 0.002
+) -> DataFrame:
     """The customer keys that dominate the order topic, found in one pass with bounded memory."""
-    hot = sketches.hot_keys(read_table(spark, data_dir, "order_messages"), "customer_key", min_share)
+    messages = read_table(spark, data_dir, "order_messages")
+    hot = sketches.hot_keys(messages, "customer_key", min_share)
     return hot.withColumnRenamed("estimated_rows", "messages")

@@ -50,10 +50,12 @@ def amount_quantiles(orders: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Approximate percentiles of the amounts per month and over '(all)'; each is a real amount.
 
     Spark's sketch works on doubles, which can't hold 38 digits. So a second pass looks up the
-    amounts behind each estimate, and of several that share a double takes the one at the right rank.
+    amounts behind each estimate, and of several that share a double takes the rightly ranked one.
     """
     periods = f"array(date_format({month_of('ordered_at')}, 'yyyy-MM'), '(all)')"
-    amounts = orders.selectExpr(f"explode({periods}) AS period", "amount", "double(amount) AS rough")
+    amounts = orders.selectExpr(
+        f"explode({periods}) AS period", "amount", "double(amount) AS rough"
+    )
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
     estimates = aggregate(
         in_bounded_tasks(amounts),
@@ -63,7 +65,8 @@ def amount_quantiles(orders: DataFrame, percents: Sequence[int]) -> DataFrame:
     ).selectExpr(
         "period",
         "order_count",
-        f"inline(arrays_zip(array({', '.join(map(str, percents))}), estimates)) AS (percent, estimate)",
+        f"inline(arrays_zip(array({', '.join(map(str, percents))}), estimates)) "
+        "AS (percent, estimate)",
     )
 
     # All smaller amounts are counted in one row with a null amount, which sorts first.
@@ -72,7 +75,8 @@ def amount_quantiles(orders: DataFrame, percents: Sequence[int]) -> DataFrame:
     candidates = aggregate(
         up_to_estimate, [*cell, "IF(rough = estimate, amount, NULL) AS amount"], copies="count(*)"
     )
-    ranked = Sequences.of(materialize(candidates), cell, ["amount"]).measure(rank=running_sum("copies"))
+    in_order = Sequences.of(materialize(candidates), cell, ["amount"])
+    ranked = in_order.measure(rank=running_sum("copies"))
     at_rank = "min(amount) FILTER (WHERE rank * 100 >= order_count * percent)"
     return aggregate(ranked.rows, cell, amount=f"coalesce({at_rank}, max(amount))")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def migrate(
     with warehouse.load() as load:
         current = schema_version(load, table)
         pending = sorted(
-            (m for m in migrations if current < m.version and (up_to is None or m.version <= up_to)),
+            (m for m in migrations if current < m.version <= (inf if up_to is None else up_to)),
             key=lambda migration: migration.version,
         )
         if not pending:

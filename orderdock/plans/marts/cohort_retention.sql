@@ -1,11 +1,14 @@
 WITH dated AS (
-    SELECT *, date_trunc('month', ordered_at AT TIME ZONE 'UTC')::DATE AS order_month FROM stg_orders
+    SELECT *, date_trunc('month', ordered_at AT TIME ZONE 'UTC')::DATE AS order_month
+    FROM stg_orders
 ),
 placed AS (
     SELECT *, min(order_month) OVER (PARTITION BY customer_id) AS cohort_month FROM dated
 ),
 cohorts AS (
-    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM placed GROUP BY cohort_month
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size
+    FROM placed
+    GROUP BY cohort_month
 )
 SELECT cohort_month,
        date_diff('month', cohort_month, order_month)::INT AS month_offset,

@@ -58,7 +58,10 @@ def line_fact(messages: DataFrame, price_history: DataFrame) -> DataFrame:
         "id AS product_id", "valid_from", "price AS list_price"
     )
     priced = asof_join(
-        lines, materialize(prices), ["product_id"], "ordered_at", "valid_from", ["order_id", "line_no"]
+        lines, materialize(prices), ["product_id"], "ordered_at", "valid_from", [
+            "order_id",
+            "line_no",
+        ]
     )
     return priced.selectExpr("*", f"{to_cents('qty * list_price')} AS line_value")
 

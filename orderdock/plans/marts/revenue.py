@@ -55,7 +55,9 @@ def by_cohort(orders: DataFrame) -> DataFrame:
         amount="sum(amount)",
     )
     # Every customer of a cohort is active in its first month, so no later month has more.
-    sized = cells.selectExpr("*", "max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size")
+    sized = cells.selectExpr(
+        "*", "max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size"
+    )
     return sized.selectExpr("*", "active_customers / cohort_size AS retention")
 
 

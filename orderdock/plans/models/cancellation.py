@@ -1,4 +1,4 @@
-"""An order's risk of being cancelled, from its amount, its time of day and its customer's record."""
+"""An order's risk of being cancelled, from its amount, time of day and customer's record."""
 
 from __future__ import annotations
 
@@ -31,7 +31,9 @@ _RECORDS_SCHEMA = "customer_id bigint, orders bigint, cancellations bigint"
 def train(orders: DataFrame, cutoff: datetime, path: str) -> None:
     """Store the customers' records and the fitted weights, both from orders before ``cutoff``."""
     known = _labelled(orders).where(f"ordered_at < {instant_literal(cutoff)}")
-    records = aggregate(known, ["customer_id"], orders="count(*)", cancellations="count_if(cancelled)")
+    records = aggregate(
+        known, ["customer_id"], orders="count(*)", cancellations="count_if(cancelled)"
+    )
     records.write.parquet(f"{path}/customers")
     examples = _with_customer_lift(known, path, leave_own_out=True)
     logistic.train(examples, _FEATURES, "cancelled", f"{path}/weights")

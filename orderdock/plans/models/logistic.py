@@ -22,7 +22,9 @@ def train(rows: DataFrame, features: Sequence[str], label: str, path: str) -> No
     need dozens. A faint prior of one example per label keeps the fit defined for a new shop that
     has no history, or only one kind of outcome.
     """
-    examples = rows.selectExpr(f"{_array(features)} AS x", f"double({label}) AS label", "1D AS weight")
+    examples = rows.selectExpr(
+        f"{_array(features)} AS x", f"double({label}) AS label", "1D AS weight"
+    )
     prior = rows.sparkSession.range(0, 2, 1, 1).selectExpr(
         _array(["0"] * len(features)), "double(id)", "0.01D"
     )

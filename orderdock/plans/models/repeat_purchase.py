@@ -33,7 +33,7 @@ _FEATURES = (
 
 
 def customers_at(orders: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each customer with an earlier order: their history at ``cutoff`` and whether they returned."""
+    """Each customer with an earlier order: their history at ``cutoff``, and if they returned."""
     start, end = instant_literal(cutoff), instant_literal(cutoff + HORIZON)
     age = f"least({micros_between('ordered_at', start)} / 86400e6, {_MAX_AGE_DAYS})"
     aged = orders.where(f"ordered_at < {end}").selectExpr(

@@ -16,7 +16,9 @@ from orderdock.sources.scratch import materialize
 _MEASURES = ("recency_days", "order_count", "total_amount")
 
 
-def segment_customers(orders: DataFrame, today: str | date, segments: int, seed: int = 1) -> DataFrame:
+def segment_customers(
+    orders: DataFrame, today: str | date, segments: int, seed: int = 1
+) -> DataFrame:
     """Cluster customers with k-means on the standardised logarithms of the three measures."""
     customers = aggregate(
         orders,

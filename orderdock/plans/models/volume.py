@@ -81,7 +81,7 @@ def _with_profile(grid: DataFrame) -> DataFrame:
 
 
 def _with_level(grid: DataFrame) -> DataFrame:
-    """Add ``level``: the week's size against an average one, on a line through the past weeks' logs."""
+    """Add ``level``: the week's relative size, on a line through the past weeks' logarithms."""
     in_week = "OVER (PARTITION BY week)"
     size = f"try_divide(sum(usual) {in_week}, sum(IF(usual IS NULL, 0D, rate)) {in_week})"
 

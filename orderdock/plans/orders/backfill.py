@@ -37,7 +37,7 @@ class Backfill:
 
     The result equals ingesting them one by one, but a whole step of days takes one scan and one
     upsert. A new step begins at each of ``step_starts``; a stop loses at most the step under way.
-    Each step publishes its orders together with its run outcomes and its days of the progress table.
+    Each step publishes its orders together with its run outcomes and its days' progress rows.
     """
 
     warehouse: Warehouse
@@ -48,7 +48,7 @@ class Backfill:
     gate: RejectGate = RejectGate()
 
     def run(self) -> DataFrame:
-        """Finish the backfill. Returns the range's failed runs, to be fetched and ingested again."""
+        """Finish the backfill. Returns the range's failed runs, which need ingesting again."""
         for days, load in self.steps():
             load.publish()
             log.info("published the orders of %s to %s", days[0], days[-1])
@@ -100,7 +100,9 @@ class Backfill:
 def _progress(runs: DataFrame, orders: DataFrame, rows_before: int, start_no: int) -> DataFrame:
     """One row per day of the step, which is all that the window sees."""
     days = aggregate(
-        runs, ["run_day"], loaded_rows="sum(loaded_rows)", failed_runs="count_if(outcome != 'loaded')"
+        runs, [
+            "run_day"
+        ], loaded_rows="sum(loaded_rows)", failed_runs="count_if(outcome != 'loaded')"
     )
     inserts = aggregate(orders.where("is_insert"), ["first_day AS run_day"], inserted="count(*)")
     return days.join(inserts, "run_day", "left").selectExpr(

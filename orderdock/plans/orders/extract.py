@@ -37,7 +37,7 @@ def extract_pages(
     The API tells whether a run goes on only one page ahead, yet a sale day must not be fetched by a
     single task. So pages are fetched in waves: the first asks for one block of pages per run, and
     runs that go on get ever more blocks side by side. A block beyond the end costs one request.
-    Each wave is published as it lands, so a restart fetches only the rest. Returns the landed table.
+    Each wave is published as it lands, so a restart fetches only the rest. Returns the table.
     """
     with warehouse.load() as load:
         load.create_if_absent(LANDED, TABLES[LANDED], partition_by=["run_day"])

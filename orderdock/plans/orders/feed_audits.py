@@ -49,7 +49,7 @@ def health_report(answers: DataFrame) -> DataFrame:
 
 def schema_drift(answers: DataFrame) -> DataFrame:
     """Per day, top-level key and JSON type: how many records had it, and since when it occurs."""
-    shape = f"transform_values({json.members('record')}, (name, value) -> {json.json_type('value')})"
+    shape = f"transform_values({json.members('record')}, (k, v) -> {json.json_type('v')})"
     objects = Scan(answers, f"{shape} AS shape").records_where("shape IS NOT NULL")
     day_sizes = aggregate(objects, ["run_day"], day_records="count(*)")
     sightings = aggregate(

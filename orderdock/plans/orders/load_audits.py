@@ -27,7 +27,7 @@ def dry_run(stored: DataFrame, submitted: DataFrame) -> DataFrame:
         new=f"max_by({_UPDATED_VALUES}, struct({', '.join(ARRIVAL)}))",
     )
     changed = differing_fields("old", "new", _UPDATED)
-    action = f"CASE WHEN old IS NULL THEN 'insert' WHEN {changed} = '' THEN 'restamp' ELSE 'update' END"
+    action = f"IF(old IS NULL, 'insert', IF({changed} = '', 'restamp', 'update'))"
     held = stored.selectExpr("order_id", f"{_UPDATED_VALUES} AS old")
     return final.join(held, ORDER_KEY, "left").selectExpr(
         "order_id",

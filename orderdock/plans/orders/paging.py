@@ -32,7 +32,8 @@ GIVES_RECORDS = "page_state IN ('more', 'no_more')"
 
 def of_days(answers: DataFrame, first_day: str | date, last_day: str | date) -> DataFrame:
     """The answers for a range of run days. The filter reaches the file scan."""
-    return answers.where(f"run_day >= {day_literal(first_day)} AND run_day <= {day_literal(last_day)}")
+    first, last = day_literal(first_day), day_literal(last_day)
+    return answers.where(f"run_day >= {first} AND run_day <= {last}")
 
 
 def deciding_answers(answers: DataFrame, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
@@ -57,7 +58,7 @@ def deciding_bodies(answers: DataFrame, retry: RetryPolicy = RetryPolicy()) -> D
     """The rows of ``deciding_answers``, chosen so that the bodies needn't cross the network.
 
     Nearly every page has exactly one success, within its allowed attempts. The few others are found
-    from the narrow columns and looked up, so bodies are parsed by the tasks that read them. An input
+    from the narrow columns and looked up, so bodies are parsed where they are read. An input
     of few files is better off with the plain shuffle, which shares the parsing among all cores.
     """
     if has_few_files(answers):
@@ -91,7 +92,9 @@ def open_pages(answers: DataFrame) -> DataFrame:
     return (
         json.with_parsed(answers, "body", "_envelope")
         .selectExpr("*", f"IF({SUCCEEDED}, {json.elements(data)}, NULL) AS data")
-        .selectExpr(*kept, "data", f"{state} AS page_state", "coalesce(size(data), 0) AS page_records")
+        .selectExpr(
+            *kept, "data", f"{state} AS page_state", "coalesce(size(data), 0) AS page_records"
+        )
     )
 
 
@@ -119,7 +122,7 @@ def walk(pages: DataFrame, sample_from: DataFrame | None = None, **counts: str)
 
 
 def scan_stops(walked: DataFrame, **aggregates: str) -> DataFrame:
-    """Per run: the ``stop_page`` at which its scan ends, the ``stop_reason``, and ``aggregates``."""
+    """Per run: the ``stop_page`` where its scan ends, the ``stop_reason``, and ``aggregates``."""
     ending = "max(page_state) FILTER (WHERE reached AND page_state != 'more')"
     return aggregate(
         walked,
@@ -131,7 +134,7 @@ def scan_stops(walked: DataFrame, **aggregates: str) -> DataFrame:
 
 
 def up_to_stop(rows: DataFrame, stops: DataFrame, *also: str) -> DataFrame:
-    """The records that the scans in ``stops`` get to, with the expressions ``also`` on their run."""
+    """The records that the scans in ``stops`` get to, plus expressions ``also`` on their run."""
     with_stop = lookup(rows, stops.selectExpr(*RUN, "stop_page", *also), RUN)
     return with_stop.where("page_no >= 1 AND page_no <= stop_page").drop("stop_page")
 

@@ -78,7 +78,7 @@ def rerun_order_day(
 def load_orders_to_database(
     spark: SparkSession, data_dir: str, url: str | None = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Load all passing runs into a database, by default an embedded one, and read the table back."""
+    """Load all passing runs into a database, by default an embedded one; read the table back."""
     database = Database(spark, url) if url else Database.embedded(spark)
     return load_orders(database, scan_orders(spark, data_dir), batch_size=batch_size).read()
 

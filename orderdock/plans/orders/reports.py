@@ -84,7 +84,7 @@ def assign_batches(scan: OrderScan, batch_size: int) -> DataFrame:
 
 
 def batch_report(scan: OrderScan, batch_size: int) -> DataFrame:
-    """Each batch that a run sends, with its running total. A failed run never sends its short one."""
+    """Each batch that a run sends, with its running total. A failed run sends no short batch."""
     batches = aggregate(
         assign_batches(scan, batch_size),
         [*RUN, "batch_no"],

@@ -57,7 +57,7 @@ class Scan:
         return paging.up_to_stop(chosen, self.runs, *of_run)
 
     def numbered(self, condition: str = "true") -> DataFrame:
-        """The records that meet ``condition``, with their ``row_no`` among those of the run, from 1.
+        """The records that meet ``condition``, with their ``row_no`` among the run's, from 1.
 
         Records are ranked only within their page; the counts of the pages before supply the rest.
         """
@@ -120,7 +120,7 @@ def judge_runs(answers: DataFrame, gate: RejectGate = RejectGate()) -> DataFrame
 
 
 def run_outcomes(walked: DataFrame, gate: RejectGate) -> DataFrame:
-    """Per run: where its scan stops, its pages, valid and rejected rows, outcome and loaded rows."""
+    """Per run: where its scan stops, pages, valid and rejected rows, outcome and loaded rows."""
     counts = paging.scan_stops(
         walked,
         pages=f"count_if(reached AND {paging.GIVES_RECORDS})",

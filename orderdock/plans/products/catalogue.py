@@ -97,7 +97,7 @@ def correct(warehouse: Warehouse, corrections: Iterable[Correction], fetched_at:
         {"place": pa.int64(), "id": pa.int64(), "title": pa.string(), "price": pa.float64()}
     )
     values = [
-        {"place": place, "id": id_, "title": title, "price": None if price is None else float(price)}
+        dict(place=place, id=id_, title=title, price=None if price is None else float(price))
         for place, (id_, title, price) in enumerate(corrections)
     ]
     rows = warehouse.spark.createDataFrame(pa.Table.from_pylist(values, schema))

@@ -5,7 +5,8 @@ WITH broken AS (
     UNION ALL
     SELECT *, 'price_not_finite' FROM product_feed WHERE NOT isfinite(price)
     UNION ALL
-    SELECT *, 'price_overflow' FROM product_feed WHERE isfinite(price) AND abs(price) >= 99999999.995
+    SELECT *, 'price_overflow' FROM product_feed
+    WHERE isfinite(price) AND abs(price) >= 99999999.995
 )
 SELECT feed_seq, rule, load_id, id,
        feed_seq = min(feed_seq) OVER (PARTITION BY load_id) AS aborts_load,

@@ -24,5 +24,6 @@ counted AS (
     GROUP BY load_id, submitted_rows, bad_rows
 )
 SELECT *,
-       ((SELECT count(*) FROM products) + sum(inserted) OVER (ORDER BY load_id))::BIGINT AS table_rows
+       ((SELECT count(*) FROM products) + sum(inserted) OVER (ORDER BY load_id))::BIGINT
+           AS table_rows
 FROM counted

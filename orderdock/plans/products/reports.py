@@ -26,7 +26,8 @@ def load_report(products: DataFrame, feed: DataFrame) -> DataFrame:
             ids="count(DISTINCT id)",
         )
     )
-    committed = lookup(feed, loads.where("bad_rows > 0").select("load_id"), ["load_id"], "left_anti")
+    refused = loads.where("bad_rows > 0").select("load_id")
+    committed = lookup(feed, refused, ["load_id"], "left_anti")
     debuts = aggregate(committed, ["id"], load_id="min(load_id)").join(products, "id", "left_anti")
     counted = loads.join(aggregate(debuts, ["load_id"], inserted="count(*)"), "load_id", "left")
     return (

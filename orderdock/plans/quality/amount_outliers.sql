@@ -5,7 +5,8 @@ WITH medians AS (
     HAVING count(*) >= 8
 ),
 measured AS (
-    SELECT *, abs(amount - median_amount) AS deviation FROM stg_orders JOIN medians USING (customer_id)
+    SELECT *, abs(amount - median_amount) AS deviation
+    FROM stg_orders JOIN medians USING (customer_id)
 ),
 spreads AS (
     SELECT customer_id, list(deviation ORDER BY deviation)[(count(*) + 1) // 2] AS median_deviation

@@ -36,7 +36,7 @@ def id_gaps(orders: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def double_submissions(orders: DataFrame, within_seconds: int) -> DataFrame:
-    """Orders that closely follow one of the same customer and amount, traced to the first of them."""
+    """Orders that closely follow one of the same customer and amount, traced to the first."""
     follows_closely = f"{micros_between('before', 'ordered_at')} <= {within_seconds * 1_000_000}"
     chain_start = f"IF({follows_closely}, NULL, struct(place, order_id, ordered_at))"
     purchases = orders.select("order_id", "customer_id", "amount", "ordered_at")
@@ -57,7 +57,7 @@ def double_submissions(orders: DataFrame, within_seconds: int) -> DataFrame:
 
 
 def outlying_amounts(orders: DataFrame, min_orders: int, deviations: int) -> DataFrame:
-    """Orders more than ``deviations`` median deviations away from their customer's median amount."""
+    """Orders more than ``deviations`` median deviations from their customer's median amount."""
     key = ["customer_id"]
     medians = exact_percentiles(orders, key, "amount", median_amount=50)
     regulars = materialize(medians.where(f"group_size >= {min_orders:d}").drop("group_size"))

@@ -15,7 +15,8 @@ WITH verdicts AS (
     SELECT 'product_fresh', fetched_at + INTERVAL 168 HOURS < max(fetched_at) OVER () FROM products
     UNION ALL
     SELECT 'change_complete',
-           op != 'D' AND (customer_id IS NULL OR status IS NULL OR amount IS NULL OR ordered_at IS NULL)
+           op != 'D'
+               AND (customer_id IS NULL OR status IS NULL OR amount IS NULL OR ordered_at IS NULL)
     FROM order_changes
     UNION ALL
     SELECT 'change_order_known',
@@ -24,9 +25,9 @@ WITH verdicts AS (
     FROM order_changes
 ),
 tests AS (
-    SELECT unnest(['status_accepted', 'amount_whole_cents', 'ordered_before_loaded', 'price_positive',
-                   'title_unique', 'product_fresh', 'change_complete', 'change_order_known'])
-               AS test_name
+    SELECT unnest(['status_accepted', 'amount_whole_cents', 'ordered_before_loaded',
+                   'price_positive', 'title_unique', 'product_fresh',
+                   'change_complete', 'change_order_known']) AS test_name
 )
 SELECT test_name,
        count(fails) AS checked_rows,

@@ -66,7 +66,9 @@ def _changes_to_unknown_orders(changes: DataFrame, tables: Tables) -> DataFrame:
 _ANY_VALUE_NULL = " OR ".join(f"{c} IS NULL" for c in ORDER_VALUES)
 
 DATA_TESTS = (
-    DataTest("status_accepted", "stg_orders", rows_where(f"NOT {has_status('status', KNOWN_STATUSES)}")),
+    DataTest(
+        "status_accepted", "stg_orders", rows_where(f"NOT {has_status('status', KNOWN_STATUSES)}")
+    ),
     DataTest("amount_whole_cents", "stg_orders", rows_where("amount % 0.01 != 0")),
     DataTest("ordered_before_loaded", "stg_orders", rows_where("ordered_at > loaded_at")),
     DataTest("price_positive", "products", rows_where("price IS NULL OR price <= 0")),
@@ -102,7 +104,9 @@ def run_data_tests(
         return reduce(DataFrame.unionByName, concurrently(load.spark, *runs))
 
 
-def check_relationships(tables: Tables, relationships: Sequence[Relationship] = RELATIONSHIPS) -> DataFrame:
+def check_relationships(
+    tables: Tables, relationships: Sequence[Relationship] = RELATIONSHIPS
+) -> DataFrame:
     """Per relationship: its null keys and its orphans."""
     return reduce(DataFrame.unionByName, (_orphans(tables, link) for link in relationships))
 
@@ -124,11 +128,12 @@ def _summary(rows: DataFrame, failures: DataFrame, tests: Sequence[DataTest]) ->
         for test in tests
     )
     tallied = failures.select("test_name").union(rows.selectExpr("NULL"))
-    return tallied.selectExpr(f"inline(array({results}))").selectExpr("*", "failing_rows = 0 AS passed")
+    counts = tallied.selectExpr(f"inline(array({results}))")
+    return counts.selectExpr("*", "failing_rows = 0 AS passed")
 
 
 def _orphans(tables: Tables, link: Relationship) -> DataFrame:
-    """Both sides meet in one aggregation per value, so neither a hot nor a null key skews a join."""
+    """Both sides meet in one aggregation per value, so no hot or null key can skew a join."""
     children = tables[link.child_table].selectExpr(
         f"{link.child_column} AS value", "true AS is_child"
     )

@@ -17,7 +17,9 @@ def profile(rows: DataFrame, table_name: str) -> DataFrame:
     values = (
         rows.groupingSets([[c] for c in columns], *columns)
         .agg(F.expr(f"CASE {profiled} END AS _column"), F.expr("count(*) AS _copies"))
-        .selectExpr("_column", "_copies", f"{' AND '.join(f'{c} IS NULL' for c in columns)} AS _null")
+        .selectExpr(
+            "_column", "_copies", f"{' AND '.join(f'{c} IS NULL' for c in columns)} AS _null"
+        )
     )
     results = ", ".join(
         f"""struct(

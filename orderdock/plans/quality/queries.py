@@ -40,7 +40,9 @@ def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.id_gaps(read_table(spark, data_dir, "stg_orders"), rejected)
 
 
-def double_submitted_orders(spark: SparkSession, data_dir: str, within_seconds: int = 60) -> DataFrame:
+def double_submitted_orders(
+    spark: SparkSession, data_dir: str, within_seconds: int = 60
+) -> DataFrame:
     """Orders probably submitted twice under different ids, which a keyed upsert can't catch."""
     return anomalies.double_submissions(read_table(spark, data_dir, "stg_orders"), within_seconds)
 

@@ -17,8 +17,8 @@ verdicts AS (
     FROM children c LEFT JOIN parents p ON c.test_name = p.test_name AND c.value = p.value
 ),
 tests AS (
-    SELECT unnest(['order_customer', 'line_order', 'line_part', 'customer_nation', 'order_has_lines'])
-               AS test_name
+    SELECT unnest(['order_customer', 'line_order', 'line_part', 'customer_nation',
+                   'order_has_lines']) AS test_name
 )
 SELECT test_name,
        count(orphan) AS child_rows,

@@ -53,9 +53,9 @@ class Transport(Protocol):
 
 @dataclass
 class HttpTransport:
-    """``GET {base_url}/orders?page=..&date=..`` with a bearer token, over one kept-alive connection.
+    """``GET {base_url}/orders?page=..&date=..`` with a bearer token, on a kept-alive connection.
 
-    ``base_url`` may hold ``{shop_id}``. Redirects are not followed, so the token stays with its host.
+    ``base_url`` may hold ``{shop_id}``. Redirects aren't followed, so the token goes nowhere else.
     """
 
     base_url: str
@@ -78,7 +78,8 @@ class HttpTransport:
         query = urlencode({"page": page_no, "date": day.isoformat()})
         headers = {"Authorization": f"Bearer {self.token}", "Accept": "application/json"}
         try:
-            self._connection.request("GET", f"{url.path.rstrip('/')}/orders?{query}", headers=headers)
+            target = f"{url.path.rstrip('/')}/orders?{query}"
+            self._connection.request("GET", target, headers=headers)
             response = self._connection.getresponse()
             content = response.read()
         except (OSError, http.client.HTTPException) as error:
@@ -161,6 +162,7 @@ def _promises_more(body: str | None) -> bool:
     """Only saves requests. Where a run really ends is decided in Spark, from what was landed."""
     try:
         envelope = json.loads(body)
-        return isinstance(envelope["data"], list) and bool(envelope["data"] and envelope["has_more"])
+        data, has_more = envelope["data"], envelope["has_more"]
+        return isinstance(data, list) and bool(data and has_more)
     except (TypeError, ValueError, KeyError, RecursionError):
         return False

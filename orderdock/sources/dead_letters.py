@@ -31,7 +31,7 @@ def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
 def open_dead_letters(lines: DataFrame) -> DataFrame:
     """Add ``readable``, and for readable lines the rejected ``record`` and its ``error``.
 
-    A line is readable if it is a JSON object with a string ``error`` and a ``row``, even a null one.
+    A line is readable if it is a JSON object with a string ``error`` and any ``row``, even null.
     """
     return (
         json.with_parsed(lines, "line_text", "_letter")

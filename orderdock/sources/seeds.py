@@ -17,7 +17,7 @@ _FORMAT = {
 # Values may hold line breaks, so a file can't be split and must stay small enough for one task.
 _ROWS_PER_FILE = 1_000_000
 
-# Spark's CSV reader drops NUL characters from quoted values, so files spell them with a noncharacter.
+# Spark's CSV reader drops NULs from quoted values, so files spell them with a noncharacter.
 _NUL, _NUL_IN_FILES = chr(0), chr(0xFDD0) + "nul"
 
 

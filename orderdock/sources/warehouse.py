@@ -51,7 +51,9 @@ class _Table:
 class Snapshot:
     """The tables as one load left them, whatever is published afterwards."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, version: int, tables: dict[str, _Table]):
+    def __init__(
+        self, spark: SparkSession, folder: Folder, version: int, tables: dict[str, _Table]
+    ):
         self.spark = spark
         self.version = version
         self._folder = folder

@@ -34,13 +34,16 @@ class HourlyOrders(Consumer):
     name = "hourly-orders"
 
     def create_tables(self, load: Load) -> None:
-        counted = f"order_id bigint, message_id bigint, hour_start timestamp, amount {AMOUNT}, late int"
+        counted = (
+            f"order_id bigint, message_id bigint, hour_start timestamp, amount {AMOUNT}, late int"
+        )
         load.create_if_absent(COUNTED_ORDERS, counted, ["order_id"])
         totals = f"hour_start timestamp, order_count bigint, amount {AMOUNT}, late_orders bigint"
         load.create_if_absent(HOURLY_ORDERS, totals, ["hour_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        is_late = f"{micros_between('ordered_at', 'received_at')} > {LATE_AFTER_SECONDS * 1_000_000}"
+        delay = micros_between("ordered_at", "received_at")
+        is_late = f"{delay} > {LATE_AFTER_SECONDS * 1_000_000}"
         return (
             judge_messages(stream)
             .where("is_valid")

@@ -45,7 +45,8 @@ class LandedPages(Consumer):
         load.create_if_absent(RUN_STATES, states, RUN)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        records = paging.unnest(paging.open_pages(stream.selectExpr(*_ANSWER, "http_status", "body")))
+        answers = stream.selectExpr(*_ANSWER, "http_status", "body")
+        records = paging.unnest(paging.open_pages(answers))
         return judge_records(records).selectExpr(
             *_ANSWER, "http_status", "page_state", "page_records", "is_valid"
         )

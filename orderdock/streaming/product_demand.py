@@ -30,7 +30,9 @@ class ProductDemand(Consumer):
 
     def create_tables(self, load: Load) -> None:
         items = "array<struct<product_id:bigint,units:bigint>>"
-        load.create_if_absent(COUNTED_BASKETS, f"order_id bigint, message_id bigint, items {items}", _KEY)
+        load.create_if_absent(
+            COUNTED_BASKETS, f"order_id bigint, message_id bigint, items {items}", _KEY
+        )
         demand = "product_id bigint, units bigint, order_count bigint"
         load.create_if_absent(PRODUCT_DEMAND, demand, ["product_id"])
 
@@ -41,7 +43,9 @@ class ProductDemand(Consumer):
         """Each order's newest basket as ``items``, a list no longer than the message it is from."""
         lines = order_lines.judged_lines(order_lines.latest_baskets(prepared))
         message = ["order_id", "message_id"]
-        units = aggregate(lines, [*message, "usable", "product_id"], units="sum(IF(usable, qty, 0))")
+        units = aggregate(
+            lines, [*message, "usable", "product_id"], units="sum(IF(usable, qty, 0))"
+        )
         return aggregate(
             units, message, items="collect_list(struct(product_id, units)) FILTER (WHERE usable)"
         )
@@ -50,7 +54,8 @@ class ProductDemand(Consumer):
         compared = with_stored(batch, load.read_matching(COUNTED_BASKETS, batch), _KEY)
         news = materialize(compared.where("stored IS NULL OR message_id > stored.message_id"))
         added = news.selectExpr("inline(items)", "1 AS order_count")
-        taken_back = news.selectExpr("inline(stored.items)").selectExpr("product_id", "-units", "-1")
+        replaced = news.selectExpr("inline(stored.items)")
+        taken_back = replaced.selectExpr("product_id", "-units", "-1")
         concurrently(
             load.spark,
             partial(load.upsert, COUNTED_BASKETS, news),

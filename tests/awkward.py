@@ -12,7 +12,8 @@ from tests.support import at
 
 # JSON spellings per field: first those that pass, then those that don't.
 GOOD_IDS = [
-    *("12", '"12"', "12.0", '"12.000"', '" +12 "', '"-0"', "-7", "true", "false", "1.2e1", "120E-1"),
+    *("12", '"12"', "12.0", '"12.000"', '" +12 "', '"-0"', "-7", "true", "false"),
+    *("1.2e1", "120E-1"),
     *('"00000000000000000000012"', "9007199254740993e0", "0e99", "12." + "0" * 45, "-0.0"),
 ]
 EXTREME_IDS = ["9223372036854775807", '"-9223372036854775808"', "9.223372036854775807e18"]
@@ -27,8 +28,9 @@ GOOD_STATUSES = [
 ]
 BAD_STATUSES = ["12", "true", "null", '["new"]', "{}", "1e400"]
 GOOD_AMOUNTS = [
-    *("0", '"-0.00"', "-0.0", "-0e5", '"19.999"', "19.99", '" 5.25 "', '"25990e-3"', '"+.5"', '"5."'),
-    *('"13.4500000000000000005"', "0.1234567890123456785e0", "1e-30", '"1e-999999999"', '"0e999999"'),
+    *("0", '"-0.00"', "-0.0", "-0e5", '"19.999"', "19.99", '" 5.25 "', '"25990e-3"', '"+.5"'),
+    *('"5."', '"13.4500000000000000005"', "0.1234567890123456785e0", "1e-30"),
+    *('"1e-999999999"', '"0e999999"'),
     *("1.5E3", "0." + "3" * 50, '"12345678901234567.123456789012345678"', "0.00000001"),
 ]
 EXTREME_AMOUNTS = ['"99999999999999999999.9999999999999999994"', "9.9e19"]
@@ -165,7 +167,8 @@ def _order_pages(random):
     endings = [
         *(page_body([record_text()], flag) for flag in stops),
         *(f'{{"data":{data},"has_more":true}}' for data in [*stops, '"x"', "5", "true", '{"a":1}']),
-        *('{"has_more":true}', f'{{"data":[{record_text()}]}}', "[1]", "null", None, *MALFORMED[:8]),
+        *('{"has_more":true}', f'{{"data":[{record_text()}]}}', "[1]", "null", None),
+        *MALFORMED[:8],
         f'{{"data":5,"has_more":true,"data":[{record_text()}],"has_more":0}}',
         *["absent"] * 4,
         *["failed"] * 4,
@@ -173,7 +176,8 @@ def _order_pages(random):
     random.shuffle(endings)
     days = [date(2026, 3, d) for d in (2, 3, 4, 5, 6, 8, 9, 10, 11, 12, 14, 15, 16, 20, 21, 23)]
     run_keys = [(shop, day) for day in days for shop in (1, 2, 3, -4) if random.random() < 0.9]
-    for number, (shop, day) in enumerate([*run_keys, (5, date(2026, 3, 20)), (5, date(2026, 3, 3))]):
+    long_runs = [(5, date(2026, 3, 20)), (5, date(2026, 3, 3))]
+    for number, (shop, day) in enumerate(run_keys + long_runs):
         is_long = shop == 5
         bad_share = 0.004 if is_long else random.choice([0, 0, 0, 0, 0, 0.3, 1])
         sizes = [random.randrange(1, 40) for _ in range(70 if is_long else random.randrange(4))]
@@ -198,7 +202,9 @@ def _order_pages(random):
 def _attempts(random, page, body):
     failures = random.choice([2, 5, 6]) if body == "failed" else random.choice([0, 0, 0, 1, 4])
     decoy = page_body([record_text(order_id="999")], "true")
-    answers = [(random.choice([None, 199, 300, 404, 429, 500, 599]), decoy) for _ in range(failures)]
+    answers = [
+        (random.choice([None, 199, 300, 404, 429, 500, 599]), decoy) for _ in range(failures)
+    ]
     if body != "failed":
         answers.append((random.choice([200, 200, 204, 299]), body))
     if failures >= 5 or (body != "failed" and random.random() < 0.2):
@@ -215,7 +221,9 @@ def _stg_orders(random):
     ids = [-5, 12, 2**40, *(3_000_000_000 + n for n in range(700) if random.random() < 0.7)]
     for order_id in ids:
         burst = START + timedelta(seconds=random.choice([30, 60, 60.000001]) * random.randrange(9))
-        ordered_at = random.choice([burst, burst, _instant(random), _instant(random) - timedelta(70)])
+        ordered_at = random.choice(
+            [burst, burst, _instant(random), _instant(random) - timedelta(70)]
+        )
         if random.random() < 0.02:
             ordered_at = random.choice(strays)
         values = (_customer(random), random.choice(STATUSES), _amount(random), ordered_at)
@@ -237,7 +245,9 @@ def _dead_letters(random):
         row = _record(random, random.random() < 0.4, **random.choice(repairable))
         line = f'{{"row": {row}, "error": {random.choice(errors)}}}'
         if random.random() < 0.15:
-            line = random.choice([*MALFORMED, line[:-1], f'{{"row": {row}}}', '{"error": "x"}', "[]"])
+            line = random.choice(
+                [*MALFORMED, line[:-1], f'{{"row": {row}}}', '{"error": "x"}', "[]"]
+            )
         for _ in range(random.choice([1, 1, 3])):
             yield (date(2025, random.choice([11, 12]), random.choice([1, 30])), line)
 
@@ -290,7 +300,9 @@ def _order_messages(random):
             members["ordered_at"] = json.dumps(placed.isoformat())
         if random.random() < 0.7:
             lines = f"[{','.join(line() for _ in range(random.randrange(5)))}]"
-            members[random.choice(["lines"] * 9 + ["l\\u0069nes"])] = random.choice([lines] * 8 + ["null", line()])
+            members[random.choice(["lines"] * 9 + ["l\\u0069nes"])] = random.choice(
+                [lines] * 8 + ["null", line()]
+            )
         payload = _record(random, random.random() < 0.04, **members)
         if random.random() < 0.03:
             payload = random.choice([None, *MALFORMED])
@@ -315,8 +327,11 @@ def _order_changes(random):
 
     # A long chain of handovers, and statuses that only lead to each other or nowhere.
     for n in range(40):
-        for step, status in enumerate(["ping", "pong", "ping"] if n % 2 else ["paid", "stuck", "stuck"]):
-            yield change(4001 + 3 * n + step, n + 100, "U", 5000 + n + min(step, 1), status, None, None)
+        statuses = ["ping", "pong", "ping"] if n % 2 else ["paid", "stuck", "stuck"]
+        for step, status in enumerate(statuses):
+            yield change(
+                4001 + 3 * n + step, n + 100, "U", 5000 + n + min(step, 1), status, None, None
+            )
 
 
 def _events(random):
@@ -345,5 +360,7 @@ def _star_schema(random):
             (key, random.choice([None, *range(-1, 23)]), random.choice(prices), random.choice(days))
             for key in range(150)
         ],
-        "lineitem": [(random.randrange(160), random.choice([None, *range(10)])) for _ in range(300)],
+        "lineitem": [
+            (random.randrange(160), random.choice([None, *range(10)])) for _ in range(300)
+        ],
     }

@@ -177,7 +177,11 @@ json_encode = dead_letter_sink
 def dead_letter_triage(data):
     errors = {letter["line_text"]: letter["error"] for letter in readable_letters(data)}
     lines = [
-        {**line, "run_month": line["run_day"].replace(day=1), "error": errors.get(line["line_text"])}
+        {
+            **line,
+            "run_month": line["run_day"].replace(day=1),
+            "error": errors.get(line["line_text"]),
+        }
         for line in data["dead_letters"]
     ]
     for month, in_month in grouped(lines, "run_month").items():
@@ -366,7 +370,10 @@ def day_filter(data):
 
 def iso_day(data):
     for day, n in Counter(run.key["run_day"] for run in runs(data)).items():
-        names = {"day_argument": day.isoformat(), "dead_letter_folder": f"dead_letters/run_day={day}"}
+        names = {
+            "day_argument": day.isoformat(),
+            "dead_letter_folder": f"dead_letters/run_day={day}",
+        }
         yield {"run_day": day, "runs": n, **names}
 
 
@@ -374,7 +381,9 @@ def json_decode(data):
     for answer in data["order_pages"]:
         body = decode(answer["body"])
         members = body if isinstance(body, dict) else {}
-        types = {f"{k}_type": json_type(members.get(k, rules.MALFORMED)) for k in ("data", "has_more")}
+        types = {
+            f"{k}_type": json_type(members.get(k, rules.MALFORMED)) for k in ("data", "has_more")
+        }
         yield {**answer, "body_type": json_type(body), **types}
 
 
@@ -402,7 +411,11 @@ def required_fields(data):
             continue
         for name in FIELDS:
             if r["value"].get(name) is None:
-                yield {**r, "field_name": name, "fault": "null" if name in r["value"] else "missing"}
+                yield {
+                    **r,
+                    "field_name": name,
+                    "fault": "null" if name in r["value"] else "missing",
+                }
 
 
 def amount_range_check(data):
@@ -447,5 +460,7 @@ def collapse_repeated_keys(data):
 
 
 def load_timestamp(data):
-    times = Counter(row["loaded_at"] for row in load(stored(data), submitted(data), RERUN_AT).values())
+    times = Counter(
+        row["loaded_at"] for row in load(stored(data), submitted(data), RERUN_AT).values()
+    )
     return [{"loaded_at": when, "order_count": n} for when, n in times.items()]

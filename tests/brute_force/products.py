@@ -61,7 +61,11 @@ def price_to_decimal(data):
 def atomic_load(data):
     for phase, rows in (("audited", data["products"]), ("published", upsert_products(data))):
         prices = [row["price"] for row in rows if row["price"] is not None]
-        yield {"phase": phase, "row_count": len(rows), "price_total": sum(prices) if prices else None}
+        yield {
+            "phase": phase,
+            "row_count": len(rows),
+            "price_total": sum(prices) if prices else None,
+        }
 
 
 def order_by_key(data):

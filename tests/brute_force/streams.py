@@ -45,7 +45,8 @@ def stream_events_to_warehouse(data):
 
 def stream_hourly_orders(data):
     firsts = [group[0] for group in grouped(_valid(data), "order_id").values()]
-    for hour, group in grouped([{**m, "hour": _hour(m["ordered_at"])} for m in firsts], "hour").items():
+    placed = [{**m, "hour": _hour(m["ordered_at"])} for m in firsts]
+    for hour, group in grouped(placed, "hour").items():
         yield {
             "hour_start": hour,
             "order_count": len(group),
@@ -75,7 +76,12 @@ def stream_unpaid_orders(data):
             for statuses in (["new"], ["paid", "cancelled"])
         )
         if announced and (due := announced + HOUR) < clock and (settled is None or settled > due):
-            yield {"order_id": order_id, "announced_at": announced, "due_at": due, "settled_at": settled}
+            yield {
+                "order_id": order_id,
+                "announced_at": announced,
+                "due_at": due,
+                "settled_at": settled,
+            }
 
 
 def stream_product_demand(data):

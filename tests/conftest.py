@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             # The tests are many short jobs, for which quick compilation beats thorough.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.driver.memory": "4g",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",

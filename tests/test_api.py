@@ -142,7 +142,8 @@ def test_extraction_lands_only_what_is_missing_and_feeds_the_ingest(spark, wareh
     attempts = tuples(landed, "shop_id", "page_no", "attempt_no")
     assert len(attempts) == len(set(attempts))
     assert [a for a in attempts if a[0] > 2] == [(3, 1, 1), *((4, 1, n) for n in range(1, 6))]
-    assert tuples(extract_pages(warehouse, api, runs), "shop_id", "page_no", "attempt_no") == attempts
+    again = extract_pages(warehouse, api, runs)
+    assert tuples(again, "shop_id", "page_no", "attempt_no") == attempts
 
     ingest_day(warehouse, landed, DAY)
     loaded = [order_id for (order_id,) in tuples(warehouse.read(STAGING), "order_id")]

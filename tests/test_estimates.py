@@ -23,7 +23,8 @@ def data(request, datasets):
 def test_active_customers_are_within_five_percent(spark, data):
     exact = data.sql("""
         SELECT order_day, span, count(*) AS orders, count(DISTINCT customer_id) AS customers
-        FROM (SELECT DISTINCT ordered_at::DATE AS order_day, unnest([1, 7, 28]) AS span FROM stg_orders)
+        FROM (SELECT DISTINCT ordered_at::DATE AS order_day, unnest([1, 7, 28]) AS span
+              FROM stg_orders)
         JOIN stg_orders ON ordered_at::DATE <= order_day AND ordered_at::DATE > order_day - span
         GROUP BY ALL ORDER BY ALL""").to_pylist()
     estimates = tuples(queries.approx_active_customers(spark, data.path))
@@ -38,10 +39,13 @@ def assert_quantiles_hold(quantiles, orders):
         for period in ("(all)", order["ordered_at"].isoformat()[:7]):
             periods.setdefault(period, []).append(order["amount"])
     rows = tuples(quantiles)
-    assert [row[:2] for row in rows] == [(p, n) for p in sorted(periods) for n in (1, 25, 50, 75, 95, 99)]
+    assert [row[:2] for row in rows] == [
+        (p, n) for p in sorted(periods) for n in (1, 25, 50, 75, 95, 99)
+    ]
     assert rows == sorted(rows, key=lambda row: (row[0], row[3]))
     for period, percent, n, amount in rows:
-        first, last = bisect_left(periods[period], amount) + 1, bisect_right(periods[period], amount)
+        first = bisect_left(periods[period], amount) + 1
+        last = bisect_right(periods[period], amount)
         nearest = min(max(round(n * percent / 100), first), last)
         assert n == len(periods[period]) and first <= last
         assert abs(nearest - n * percent / 100) <= 0.002 * n + 1
@@ -52,7 +56,9 @@ def test_amount_quantiles_are_real_amounts_near_their_rank(spark, data):
 
 
 def test_quantiles_tell_apart_amounts_that_share_a_double(spark):
-    orders = [{"amount": 1000 + n * Decimal("1e-18"), "ordered_at": at("2026-01-01")} for n in range(900)]
+    orders = [
+        {"amount": 1000 + n * Decimal("1e-18"), "ordered_at": at("2026-01-01")} for n in range(900)
+    ]
     rows = frame(spark, "amount decimal(38,18), ordered_at timestamp", orders)
     assert_quantiles_hold(sketches.amount_quantiles(rows, (1, 25, 50, 75, 95, 99)), orders)
 
@@ -85,7 +91,8 @@ def test_the_sample_takes_whole_customers_without_bias(spark, data):
     assert_same_rows(sample, [row for row in data["stg_orders"] if row["customer_id"] in chosen])
     owned = grouped(data["stg_orders"], "customer_id")
     everyone = sorted(owned)
-    for group in (everyone, everyone[: len(everyone) // 2], [c for c in owned if len(owned[c]) == 1]):
+    one_timers = [customer for customer in owned if len(owned[customer]) == 1]
+    for group in (everyone, everyone[: len(everyone) // 2], one_timers):
         taken = len(chosen.intersection(group))
         assert abs(taken - 0.05 * len(group)) <= 1 + 5 * math.sqrt(0.0475 * len(group))
 

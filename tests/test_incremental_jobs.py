@@ -41,7 +41,9 @@ def test_the_mirror_goes_on_from_its_recorded_position(data, warehouse, stored,
     finished = warehouse.snapshot()
     mirror.apply_changes(warehouse, changes)
     assert warehouse.snapshot().version == finished.version
-    assert finished.state(mirror.MIRROR) == {"last_lsn": max(c["lsn"] for c in data["order_changes"])}
+    assert finished.state(mirror.MIRROR) == {
+        "last_lsn": max(c["lsn"] for c in data["order_changes"])
+    }
     expected = data.sql(spec_sql(cdc_apply_orders)).to_pylist()
     assert_same_rows(mirror.present(warehouse.read(mirror.MIRROR)), expected)
 
@@ -91,7 +93,9 @@ def test_migrations_apply_once_and_never_lose_a_row(data, warehouse, stored):
 
 
 def test_data_tests_keep_their_failing_rows(spark, data, warehouse):
-    tables = {test.table: read_table(spark, data.path, test.table) for test in data_tests.DATA_TESTS}
+    tables = {
+        test.table: read_table(spark, data.path, test.table) for test in data_tests.DATA_TESTS
+    }
     assert tuples(data_tests.run_data_tests(warehouse, tables), "passed") == [(False,)] * 8
     kept = warehouse.read(data_tests.failures_table("products"))
     assert_same_rows(

@@ -82,7 +82,9 @@ def test_segments_are_tight_and_settled(spark, data):
 
 def test_the_forecast_beats_last_week(spark, data):
     hour = timedelta(hours=1)
-    counts = Counter((order["ordered_at"] - FORECAST_CUTOFF) // hour for order in data["stg_orders"])
+    counts = Counter(
+        (order["ordered_at"] - FORECAST_CUTOFF) // hour for order in data["stg_orders"]
+    )
     rows = tuples(queries.order_volume_forecast(spark, data.path))
     expected = [(FORECAST_CUTOFF + n * hour, counts[n], counts[n % 168 - 168]) for n in range(336)]
     assert [row[:3] for row in rows] == expected
@@ -114,7 +116,7 @@ def test_the_forecast_ignores_a_bulk_import_and_a_mid_week_opening(spark):
 def test_outcomes_after_the_cutoff_change_no_score(spark, datasets, tmp_path, query, kept, scores):
     data = datasets("sf0.001")
     altered = [
-        order if order["ordered_at"] < CUTOFF else {**order, "status": "cancelled", "loaded_at": CUTOFF}
+        order | ({} if order["ordered_at"] < CUTOFF else dict(status="cancelled", loaded_at=CUTOFF))
         for order in data["stg_orders"]
         if kept or order["ordered_at"] < CUTOFF
     ]

@@ -135,7 +135,9 @@ def test_a_salted_lookup_equals_the_plain_join(spark, as_if_huge, skewed, how):
 def test_a_lookup_shares_copies_of_one_row_among_tasks(spark, as_if_huge):
     rows = spark.range(0, 600_000, 1, 32).selectExpr("IF(id % 3 = 0, id, 0) AS id")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        tasks = lookup(rows, spark.range(600_000), ["id"]).selectExpr("spark_partition_id() AS task")
+        tasks = lookup(rows, spark.range(600_000), ["id"]).selectExpr(
+            "spark_partition_id() AS task"
+        )
         assert tuples(tasks.groupBy("task").count(), "max(count)")[0][0] < 400_000 / 2
 
 
@@ -161,14 +163,20 @@ def test_clusters_and_partners_with_long_chains_and_large_overlapping_groups(spa
         cluster.update(dict.fromkeys(merged, merged))
         for member in group:
             near.setdefault(member, set()).update(group)
-    assert tuples(graph.clusters(memberships)) == sorted((m, min(c), len(c)) for m, c in cluster.items())
-    assert tuples(graph.partner_counts(memberships)) == sorted((m, len(n) - 1) for m, n in near.items())
+    assert tuples(graph.clusters(memberships)) == sorted(
+        (m, min(c), len(c)) for m, c in cluster.items()
+    )
+    assert tuples(graph.partner_counts(memberships)) == sorted(
+        (m, len(n) - 1) for m, n in near.items()
+    )
 
 
 def test_partners_in_a_huge_group_are_counted_without_pairing_them(spark):
     rows = spark.range(100_000).selectExpr("explode(array(-1, -2, id DIV 2)) AS g", "id AS m")
     counts = graph.partner_counts(graph.shared_groups(rows, "g", "m"))
-    assert tuples(counts, "count(*)", "min(partners)", "max(partners)") == [(100_000, 99_999, 99_999)]
+    assert tuples(counts, "count(*)", "min(partners)", "max(partners)") == [
+        (100_000, 99_999, 99_999)
+    ]
 
 
 @pytest.mark.parametrize("max_matrix_states", [400, 2])

@@ -64,7 +64,11 @@ def test_the_first_customer_and_the_last_arrival_win(spark, warehouse):
 def test_each_run_is_gated_alone_and_a_rerun_appends_its_rejects_again(spark, warehouse):
     answers = frame(spark, "order_pages", [run_of(1, 99, 1), run_of(2, 98, 1), run_of(3, 0, 5)])
     scan = ingest_day(warehouse, answers, DAY)
-    assert tuples(scan.runs, "shop_id", "outcome") == [(1, "loaded"), (2, "gate_failed"), (3, "loaded")]
+    assert tuples(scan.runs, "shop_id", "outcome") == [
+        (1, "loaded"),
+        (2, "gate_failed"),
+        (3, "loaded"),
+    ]
     table, files = tuples(warehouse.read(STAGING)), set(letters(warehouse).inputFiles())
     assert [row[0] for row in table] == list(range(1000, 1099))
 
@@ -72,7 +76,10 @@ def test_each_run_is_gated_alone_and_a_rerun_appends_its_rejects_again(spark, wa
     assert tuples(scan.runs.where("outcome = 'loaded'"), "shop_id") == [(1,)]
     assert tuples(warehouse.read(STAGING)) == table
     assert files < set(letters(warehouse).inputFiles())
-    letter = {"row": json.loads(record_text(amount="-1", note='"kept"')), "error": "amount: negative"}
+    letter = {
+        "row": json.loads(record_text(amount="-1", note='"kept"')),
+        "error": "amount: negative",
+    }
     assert [json.loads(row["line_text"]) for row in dicts(letters(warehouse))] == [letter] * 14
 
 
@@ -124,7 +131,9 @@ def test_a_backfill_keeps_to_its_range(spark, warehouse, awkward_data):
     answers = read_table(spark, awkward_data.path, "order_pages")
     Backfill(warehouse, answers, "2026-03-04", "2026-03-09").run()
     in_range = [r for r in slow.submitted(awkward_data) if 4 <= r["run_day"].day <= 9]
-    assert_same_rows(warehouse.read(STAGING), slow.load(slow.stored(awkward_data), in_range).values())
+    assert_same_rows(
+        warehouse.read(STAGING), slow.load(slow.stored(awkward_data), in_range).values()
+    )
 
 
 def test_batches_cross_page_borders(spark, datasets, as_if_huge):

@@ -24,7 +24,10 @@ def test_a_repeated_refresh_changes_nothing_and_lists_by_id(spark, datasets, war
     for _ in range(2):
         catalogue.refresh(warehouse, read_table(spark, data.path, "product_feed"))
         assert_same_rows(warehouse.read(PRODUCTS), slow.upsert_products(data))
-    for listed in (catalogue.listing(warehouse.read(PRODUCTS)), steps.order_by_key(spark, data.path)):
+    for listed in (
+        catalogue.listing(warehouse.read(PRODUCTS)),
+        steps.order_by_key(spark, data.path),
+    ):
         ids = [row["id"] for row in dicts(listed)]
         assert ids == sorted(ids)
 
@@ -44,7 +47,10 @@ def test_seeding_twice_keeps_every_title_and_advances_the_time(spark, warehouse,
 def test_seed_files_may_come_from_a_spreadsheet(warehouse, tmp_path):
     (tmp_path / "seed.csv").write_bytes(b'\xef\xbb\xbfid,title,price\r\n1,"a, b",1.005\r\n2,c,\r\n')
     catalogue.seed(warehouse, str(tmp_path / "seed.csv"), FIRST)
-    assert tuples(warehouse.read(PRODUCTS), "title", "price") == [("a, b", Decimal("1.01")), ("c", None)]
+    assert tuples(warehouse.read(PRODUCTS), "title", "price") == [
+        ("a, b", Decimal("1.01")),
+        ("c", None),
+    ]
 
 
 @pytest.mark.parametrize(

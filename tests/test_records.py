@@ -121,7 +121,9 @@ def assert_round_trip(spark, texts):
 def test_json_is_strict_and_loses_nothing(spark):
     spellings = [text for good, bad in SPELLINGS.values() for text in good + bad]
     long_texts = ["[" + "1,2.5e400," * 50_000 + "0]", '["' + "\\n1e5" * 100_000 + '",1e5]']
-    assert_round_trip(spark, [None, *awkward.MALFORMED, *awkward.NOT_OBJECTS, *spellings, *long_texts])
+    assert_round_trip(
+        spark, [None, *awkward.MALFORMED, *awkward.NOT_OBJECTS, *spellings, *long_texts]
+    )
 
 
 json_values = st.recursive(
@@ -153,7 +155,9 @@ def test_the_gate_is_strict_and_spares_a_wholly_invalid_run(spark, gate, tripped
 
 def test_prices_round_from_their_shortest_form(spark):
     random = Random(1)
-    ties = [float(f"{random.randrange(10**n)}.{random.randrange(100):02}5") for n in [*range(9)] * 2000]
+    ties = [
+        float(f"{random.randrange(10**n)}.{random.randrange(100):02}5") for n in [*range(9)] * 2000
+    ]
     prices = [1.005, -2.675, 99999999.994, 99999999.995, float("nan"), None, *ties]
     rows = frame(spark, "n int, p double", list(enumerate(prices)))
     expected = [{"n": n, "price": products.rounded(price)} for n, price in enumerate(prices)]

@@ -106,7 +106,8 @@ def test_event_sink_survives_a_crash(data, warehouse, crash_and_restart):
     crash_and_restart(EventSink, "events", data["events"])
     landed, rejected = warehouse.read(EVENTS), warehouse.read(REJECTED_EVENTS)
     assert_same_rows(landed, slow.stream_events_to_warehouse(data))
-    assert landed.count() + rejected.where("error != ''").count() == len(set(map(repr, data["events"])))
+    distinct_events = len(set(map(repr, data["events"])))
+    assert landed.count() + rejected.where("error != ''").count() == distinct_events
     assert all("/event_day=" in file for file in landed.inputFiles())
 
 
@@ -132,7 +133,9 @@ def test_product_demand_survives_a_crash(spark, data, crash_and_restart):
     assert_same_rows(consumer.demand(products), slow.stream_product_demand(data))
 
 
-def test_quarantine_survives_a_crash_and_remembers_only_open_hours(data, warehouse, crash_and_restart):
+def test_quarantine_survives_a_crash_and_remembers_only_open_hours(
+    data, warehouse, crash_and_restart
+):
     in_order = sorted(data["order_messages"], key=lambda m: m["message_id"])
     consumer = crash_and_restart(LateMessageQuarantine, "order_messages", in_order)
     assert_same_rows(consumer.report(), slow.stream_late_message_quarantine(data))

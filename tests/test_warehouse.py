@@ -46,7 +46,8 @@ def test_a_load_reads_its_own_writes_and_others_see_them_only_once_published(spa
         assert load.read("t").count() == 3
         assert (reader.read("t").count(), reader.snapshot().tables()) == (2, ["t"])
     assert tuples(reader.read("t")) == [(1, "one"), (2, None), (3, "three")]
-    assert (reader.snapshot().tables(), reader.snapshot().state("t")) == (["t", "u"], {"position": 7})
+    assert reader.snapshot().tables() == ["t", "u"]
+    assert reader.snapshot().state("t") == {"position": 7}
     assert tuples(before) == [(1, "one"), (2, "two")]
 
 
