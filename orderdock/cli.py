@@ -49,7 +49,7 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> int:
     shops = spark.sql("SELECT explode(CAST(:ids AS array<bigint>)) AS shop_id", {"ids": args.shops})
     api = OrderApi(HttpTransport(args.api_url, os.environ["API_KEY"]), connections=args.connections)
     runs = runs_between(shops, args.first_day, args.last_day)
-    extract_pages(Warehouse(spark, args.warehouse), api, runs)
+    extract_pages(Warehouse(spark, args.warehouse), api, runs, args.refetch_failed)
     return 0
 
 
@@ -146,6 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--api-url", required=True, help="base address; may hold {shop_id}")
     extract.add_argument("--shops", type=int, nargs="+", default=[1])
     extract.add_argument("--connections", type=int, default=8)
+    extract.add_argument(
+        "--refetch-failed", action="store_true", help="ask again for pages at which runs failed"
+    )
 
     ingest = command("ingest", _ingest)
     ingest.add_argument("day", type=parse_day, help="YYYY-MM-DD")

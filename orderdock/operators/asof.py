@@ -25,7 +25,10 @@ def asof_join(
     """
     values = [c for c in versions.columns if c not in (*key, valid_from)]
     starts = versions.selectExpr(
-        *key, f"{valid_from} AS {at}", "false AS _is_row", f"struct({', '.join(values)}) AS _version"
+        *key,
+        f"{valid_from} AS {at}",
+        "false AS _is_row",
+        f"struct({', '.join(values)}) AS _version",
     )
     timeline = rows.selectExpr("*", "true AS _is_row").unionByName(
         starts.dropna(subset=[*key, at]), allowMissingColumns=True

@@ -97,7 +97,8 @@ def backlog(stored: DataFrame, changes: DataFrame) -> DataFrame:
         .where("present")
     )
     by_status = "OVER (PARTITION BY status ORDER BY day)"
-    levels = aggregate(moves, ["status", "day"], orders="sum(orders)", moved="sum(amount)").selectExpr(
+    net_moves = aggregate(moves, ["status", "day"], orders="sum(orders)", moved="sum(amount)")
+    levels = net_moves.selectExpr(
         "status",
         "day",
         f"coalesce(lead(day) {by_status} - 1, {last_day}) AS until",

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from orderdock.functions.days import day_literal
 from orderdock.operators.skew import lookup
+from orderdock.operators.upsert import overlay
+from orderdock.parallel import concurrently
 from orderdock.plans.orders import paging
-from orderdock.plans.orders.paging import PAGE, RUN
+from orderdock.plans.orders.paging import ANSWER, PAGE, RUN
 from orderdock.schemas import TABLES
 from orderdock.sources.api import OrderApi
 from orderdock.sources.scratch import materialize, scratch_scope
@@ -30,38 +33,61 @@ def runs_between(shops: DataFrame, first_day: str | date, last_day: str | date)
 
 
 def extract_pages(
-    warehouse: Warehouse, api: OrderApi, runs: DataFrame, block_pages: int = 100
+    warehouse: Warehouse,
+    api: OrderApi,
+    runs: DataFrame,
+    refetch_failed: bool = False,
+    block_pages: int = 100,
 ) -> DataFrame:
-    """Fetch until no scan of ``runs`` ends at a page that is absent from the landed answers.
+    """Fetch until no scan of ``runs`` ends at a page that is absent, and return the landed table.
 
     The API tells whether a run goes on only one page ahead, yet a sale day must not be fetched by a
     single task. So pages are fetched in waves: the first asks for one block of pages per run, and
     runs that go on get ever more blocks side by side. A block beyond the end costs one request.
-    Each wave is published as it lands, so a restart fetches only the rest. Returns the table.
+    Each wave is published as it lands, so a restart fetches only the rest.
+
+    With ``refetch_failed``, a page at which a run failed earlier is first asked for afresh, and the
+    new attempts take the place of the old.
     """
     with warehouse.load() as load:
-        load.create_if_absent(LANDED, TABLES[LANDED], partition_by=["run_day"])
+        load.create_if_absent(LANDED, TABLES[LANDED], ANSWER, partition_by=["run_day"])
     with scratch_scope():
         runs = materialize(runs.select(*RUN).distinct())
         known = _page_states(lookup(warehouse.read(LANDED), runs, RUN, "left_semi"), api)
+        if refetch_failed:
+            known = overlay(known, _page_states(_refetch_failed(warehouse, api, known), api), PAGE)
         blocks_per_run = 1
         while not (waiting := _next_pages(runs, known)).isEmpty():
-            blocks = waiting.selectExpr(
-                *RUN, "next_page", f"explode(sequence(0L, {blocks_per_run - 1})) AS block"
-            ).selectExpr(
-                *RUN,
-                f"next_page + block * {block_pages} AS first_page",
-                f"first_page + {block_pages - 1} AS last_page",
-            )
-            answers = materialize(api.fetch(blocks)).join(known, PAGE, "left_anti")
+            fetched = materialize(api.fetch(_blocks(waiting, blocks_per_run, block_pages)))
+            answers = fetched.join(known, PAGE, "left_anti")
             with warehouse.load() as load:
-                load.append(LANDED, answers)
+                states, _ = concurrently(
+                    load.spark,
+                    partial(_page_states, answers, api),
+                    partial(load.append, LANDED, answers),
+                )
             log.info("landed a wave of up to %d pages per run", blocks_per_run * block_pages)
-            known = known.union(_page_states(answers, api))
-            blocks_per_run = min(blocks_per_run * _WAVE_GROWTH, api.connections * _WAVE_GROWTH)
+            known = known.union(states)
+            blocks_per_run = min(blocks_per_run, api.connections) * _WAVE_GROWTH
     return warehouse.read(LANDED)
 
 
+def _refetch_failed(warehouse: Warehouse, api: OrderApi, known: DataFrame) -> DataFrame:
+    failed = paging.scan_stops(paging.walk(known)).where(paging.SCAN_FAILED)
+    pages = failed.selectExpr(*RUN, "stop_page AS first_page", "stop_page AS last_page")
+    answers = materialize(api.fetch(pages))
+    with warehouse.load() as load:
+        load.upsert(LANDED, answers)
+    return answers
+
+
+def _blocks(waiting: DataFrame, blocks_per_run: int, block_pages: int) -> DataFrame:
+    last_start = f"next_page + {(blocks_per_run - 1) * block_pages}"
+    starts = f"explode(sequence(next_page, {last_start}, {block_pages})) AS first_page"
+    last_page = f"first_page + {block_pages - 1} AS last_page"
+    return waiting.selectExpr(*RUN, starts).selectExpr("*", last_page)
+
+
 def _page_states(answers: DataFrame, api: OrderApi) -> DataFrame:
     pages = paging.open_pages(paging.deciding_bodies(answers, api.retry))
     return materialize(pages.selectExpr(*PAGE, "page_state"))

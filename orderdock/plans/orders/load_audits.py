@@ -85,6 +85,8 @@ def rerun_effects(before: DataFrame, after: DataFrame, submitted: DataFrame) ->
         matching(after, submitted.select("order_id").distinct(), ORDER_KEY)
         .join(earlier, ORDER_KEY, "left")
         .selectExpr(
-            *after.columns, "old.status AS status_before", f"NOT old <=> {_UPDATED_VALUES} AS set_back"
+            *after.columns,
+            "old.status AS status_before",
+            f"NOT old <=> {_UPDATED_VALUES} AS set_back",
         )
     )

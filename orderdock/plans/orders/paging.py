@@ -22,12 +22,14 @@ from orderdock.sources.scratch import materialize
 
 RUN = ["shop_id", "run_day"]
 PAGE = [*RUN, "page_no"]
+ANSWER = [*PAGE, "attempt_no"]
 
 SUCCEEDED = "coalesce(http_status >= 200 AND http_status < 300, false)"
 
 # A page's state is 'fetch_failed', 'bad_body' or 'empty' if it ends the scan without records,
 # 'no_more' if it ends the scan with its records, and 'more' if the scan goes on.
 GIVES_RECORDS = "page_state IN ('more', 'no_more')"
+SCAN_FAILED = "stop_reason IN ('fetch_failed', 'bad_body')"
 
 
 def of_days(answers: DataFrame, first_day: str | date, last_day: str | date) -> DataFrame:

@@ -128,7 +128,7 @@ def run_outcomes(walked: DataFrame, gate: RejectGate) -> DataFrame:
         rejected_rows="sum(IF(reached, page_records - valid_rows, 0))",
     )
     outcome = f"""CASE
-        WHEN stop_reason IN ('fetch_failed', 'bad_body') THEN stop_reason
+        WHEN {paging.SCAN_FAILED} THEN stop_reason
         WHEN {gate.trips("valid_rows", "rejected_rows")} THEN 'gate_failed'
         ELSE 'loaded'
     END"""

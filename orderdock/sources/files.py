@@ -48,8 +48,12 @@ class Folder:
             stream.close()
 
     def rename(self, name: str, new_name: str) -> bool:
-        """Rename unless the new name is taken, and say whether that happened."""
-        return not self.exists(new_name) and self._fs.rename(self._at(name), self._at(new_name))
+        """Rename, or return False if the new name is taken."""
+        if not self.exists(new_name) and self._fs.rename(self._at(name), self._at(new_name)):
+            return True
+        if not self.exists(new_name):
+            raise OSError(f"could not rename {self.path(name)} to {new_name}")
+        return False
 
     def remove(self, name: str) -> None:
         self._fs.delete(self._at(name), True)

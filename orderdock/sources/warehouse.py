@@ -11,10 +11,11 @@ are folded into the base once they are no longer small beside it.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
@@ -47,6 +48,9 @@ class _Table:
     updates: list[str] = field(default_factory=list)
     state: dict[str, Any] = field(default_factory=dict)
 
+    def but(self, **changes: Any) -> _Table:
+        return dataclasses.replace(self, **changes)
+
 
 class Snapshot:
     """The tables as one load left them, whatever is published afterwards."""
@@ -80,8 +84,11 @@ class Snapshot:
         return overlay(rows, self._read_updates(name), table.key) if table.updates else rows
 
     def read_matching(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The rows whose keys occur in ``wanted``. They are picked out before updates are laid over
-        the base, so a few keys cost one scan and no shuffle of the table."""
+        """The rows whose keys occur in ``wanted``.
+
+        They are picked out before updates are laid over the base, so a few keys cost one scan and
+        no shuffle of the table.
+        """
         table = self._tables[name]
         rows = matching(self._read_folders(name, table.base + table.updates), wanted, table.key)
         if table.updates:
@@ -126,12 +133,12 @@ class Load(Snapshot):
     ) -> None:
         """Make ``rows`` the whole table, with their schema and no recorded state."""
         table = _Table(dict(rows.dtypes), list(key), list(partition_by))
-        self._tables[name] = replace(table, base=[self._write(name, table, rows)])
+        self._tables[name] = table.but(base=[self._write(name, table, rows)])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows. If the table has a key, the caller vouches that theirs are new."""
         table = self._tables[name]
-        self._tables[name] = replace(table, base=[*table.base, self._write(name, table, rows)])
+        self._tables[name] = table.but(base=[*table.base, self._write(name, table, rows)])
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert ``rows``, one per key, in place of any stored rows with their keys."""
@@ -139,7 +146,7 @@ class Load(Snapshot):
         if not table.key:
             raise ValueError(f"{name} has no key to upsert by")
         updates = [*table.updates, self._write(name, table, rows)]
-        self._tables[name] = replace(table, updates=updates)
+        self._tables[name] = table.but(updates=updates)
         if len(updates) >= MAX_UPDATE_FOLDERS:
             self._fold_updates(name)
 
@@ -153,7 +160,7 @@ class Load(Snapshot):
     def record(self, name: str, **state: Any) -> None:
         """Keep small JSON values with a table, to be published in the same step as its rows."""
         table = self._tables[name]
-        self._tables[name] = replace(table, state={**table.state, **state})
+        self._tables[name] = table.but(state={**table.state, **state})
 
     def publish(self) -> None:
         """Make all changes visible at once. Loads of other tables may have come in between."""
@@ -182,9 +189,9 @@ class Load(Snapshot):
         table = self._tables[name]
         base_bytes = sum(map(self._folder.size, table.base))
         if sum(map(self._folder.size, table.updates)) < MAX_UPDATE_SHARE * base_bytes:
-            folded = replace(table, updates=[self._write(name, table, self._read_updates(name))])
+            folded = table.but(updates=[self._write(name, table, self._read_updates(name))])
         else:
-            folded = replace(table, base=[self._write(name, table, self.read(name))], updates=[])
+            folded = table.but(base=[self._write(name, table, self.read(name))], updates=[])
         self._tables[name] = folded
 
     def _write(self, name: str, table: _Table, rows: DataFrame) -> str:

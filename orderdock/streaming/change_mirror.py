@@ -15,7 +15,8 @@ from orderdock.streaming.consumer import Consumer
 class ChangeMirror(Consumer):
     """Lets each order's greatest log position decide, so a late change never undoes a newer one.
 
-    Call ``mirror.start_mirror`` first to begin from a snapshot rather than from nothing.
+    Call ``mirror.start_mirror`` first to begin from a snapshot rather than from nothing. Feed a
+    mirror either by this consumer or by ``mirror.apply_changes``, which expects changes in order.
     """
 
     name = "change-mirror"

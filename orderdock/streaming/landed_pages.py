@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from orderdock.operators.upsert import matching
 from orderdock.operators.validation import RejectGate
 from orderdock.plans.orders import paging
-from orderdock.plans.orders.paging import PAGE, RUN
+from orderdock.plans.orders.paging import ANSWER, RUN
 from orderdock.plans.orders.records import judge_records
 from orderdock.plans.orders.scan import count_valid, run_outcomes
 from orderdock.sources.warehouse import Load, Warehouse
@@ -16,8 +16,6 @@ from orderdock.streaming.consumer import Consumer
 RUN_STATES = "run_states"
 ANSWER_COUNTS = "answer_counts"
 
-_ANSWER = [*PAGE, "attempt_no"]
-
 
 class LandedPages(Consumer):
     """Decides each run's gate once its chain of pages is complete; until then it is 'waiting'.
@@ -37,7 +35,7 @@ class LandedPages(Consumer):
             "shop_id bigint, run_day date, page_no bigint, attempt_no bigint, http_status int, "
             "page_state string, page_records int, valid_rows bigint"
         )
-        load.create_if_absent(ANSWER_COUNTS, counts, _ANSWER)
+        load.create_if_absent(ANSWER_COUNTS, counts, ANSWER)
         states = (
             "shop_id bigint, run_day date, run_state string, awaited_page bigint, pages bigint, "
             "valid_rows bigint, rejected_rows bigint"
@@ -45,18 +43,18 @@ class LandedPages(Consumer):
         load.create_if_absent(RUN_STATES, states, RUN)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        answers = stream.selectExpr(*_ANSWER, "http_status", "body")
+        answers = stream.selectExpr(*ANSWER, "http_status", "body")
         records = paging.unnest(paging.open_pages(answers))
         return judge_records(records).selectExpr(
-            *_ANSWER, "http_status", "page_state", "page_records", "is_valid"
+            *ANSWER, "http_status", "page_state", "page_records", "is_valid"
         )
 
     def condense(self, prepared: DataFrame) -> DataFrame:
-        return count_valid(prepared, [*_ANSWER, "http_status"])
+        return count_valid(prepared, [*ANSWER, "http_status"])
 
     def apply(self, load: Load, batch: DataFrame) -> None:
-        landed = matching(load.read(ANSWER_COUNTS), batch, _ANSWER)
-        load.append(ANSWER_COUNTS, batch.join(landed, _ANSWER, "left_anti"))
+        landed = matching(load.read(ANSWER_COUNTS), batch, ANSWER)
+        load.append(ANSWER_COUNTS, batch.join(landed, ANSWER, "left_anti"))
         answers = matching(load.read(ANSWER_COUNTS), batch.select(*RUN).distinct(), RUN)
         runs = run_outcomes(paging.walk(paging.deciding_answers(answers), answers), self._gate)
         states = runs.selectExpr(

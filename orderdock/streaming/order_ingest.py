@@ -51,7 +51,8 @@ class OrderIngest(Consumer):
 
     def condense(self, prepared: DataFrame) -> DataFrame:
         """One row per order and one per rejected message."""
-        return _merged(prepared, ["is_valid", "subject"])
+        subject = ["is_valid", "subject"]
+        return collapse(prepared, subject, ["message_id"], INSERT_ONLY, ["first_message_id"])
 
     def apply(self, load: Load, batch: DataFrame) -> None:
         sent = batch.where("is_valid").selectExpr(
@@ -60,14 +61,14 @@ class OrderIngest(Consumer):
         held = load.read_matching(STAGING, sent).join(
             load.read_matching(POSITIONS, sent), ORDER_KEY, "left"
         )
-        orders = materialize(_merged(held.unionByName(sent), ORDER_KEY))
+        # The held row wins over a redelivery, since a batch load may have changed it since.
+        both = held.selectExpr("*", "true AS is_held").unionByName(sent, allowMissingColumns=True)
+        orders = materialize(
+            collapse(both, ORDER_KEY, ["message_id", "is_held"], INSERT_ONLY, ["first_message_id"])
+        )
         concurrently(
             load.spark,
             partial(load.upsert, STAGING, orders),
             partial(load.upsert, POSITIONS, orders),
             partial(load.upsert, REJECTED_MESSAGES, batch.where("NOT is_valid")),
         )
-
-
-def _merged(rows: DataFrame, key: list[str]) -> DataFrame:
-    return collapse(rows, key, ["message_id"], INSERT_ONLY, first_by=["first_message_id"])

@@ -13,6 +13,8 @@ from pyspark import cloudpickle
 
 from orderdock.plans.orders.extract import LANDED, extract_pages, runs_between
 from orderdock.plans.orders.ingest import STAGING, ingest_day
+from orderdock.plans.orders.paging import ANSWER
+from orderdock.plans.orders.scan import judge_runs
 from orderdock.sources.api import HttpTransport, OrderApi, RetryPolicy
 from tests.awkward import answer, page_body, record_text
 from tests.support import frame, tuples
@@ -134,7 +136,7 @@ def test_extraction_lands_only_what_is_missing_and_feeds_the_ingest(spark, wareh
         answer(page(9, 3), shop_id=2, page_no=3),
         answer(page(8, 1, "false"), shop_id=3),
     ]
-    warehouse.rebuild(LANDED, frame(spark, LANDED, recorded))
+    warehouse.rebuild(LANDED, frame(spark, LANDED, recorded), ANSWER)
     runs = runs_between(spark.range(1, 5).toDF("shop_id"), DAY, DAY)
 
     api = OrderApi(Scripted(script), RetryPolicy(first_wait_s=0), connections=2)
@@ -148,3 +150,12 @@ def test_extraction_lands_only_what_is_missing_and_feeds_the_ingest(spark, wareh
     ingest_day(warehouse, landed, DAY)
     loaded = [order_id for (order_id,) in tuples(warehouse.read(STAGING), "order_id")]
     assert loaded == [*range(101, 108), 202, *range(204, 208), 801, 901, 903]
+
+
+def test_a_failed_run_goes_on_once_its_page_is_fetched_afresh(spark, warehouse):
+    failures = [answer("down", attempt_no=n, http_status=500) for n in range(1, 6)]
+    warehouse.rebuild(LANDED, frame(spark, LANDED, [*failures, answer("{", shop_id=2)]), ANSWER)
+    script = {(1, 1): [(503, "busy"), (200, MORE)], (1, 2): [(200, LAST)], (2, 1): [(200, LAST)]}
+    api = OrderApi(Scripted(script), RetryPolicy(first_wait_s=0), connections=2)
+    landed = extract_pages(warehouse, api, warehouse.read(LANDED), refetch_failed=True)
+    assert tuples(judge_runs(landed), "pages", "outcome") == [(1, "loaded"), (2, "loaded")]

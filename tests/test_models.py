@@ -49,8 +49,10 @@ def test_repeat_purchases_are_ranked_better_than_by_simple_rules(spark, data):
 
 
 def test_cancellation_risk_beats_the_base_rate(spark, data):
-    labelled = [(o["ordered_at"] < CUTOFF, o["order_id"], cleaned(o["status"]) == "cancelled")
-                for o in data["stg_orders"]]
+    labelled = [
+        (order["ordered_at"] < CUTOFF, order["order_id"], cleaned(order["status"]) == "cancelled")
+        for order in data["stg_orders"]
+    ]
     scored = tuples(queries.order_cancellation_model(spark, data.path))
     assert [row[:2] for row in scored] == sorted(row[1:] for row in labelled if not row[0])
     assert all(0 < row[2] < 1 for row in scored)

@@ -142,6 +142,14 @@ def test_quarantine_survives_a_crash_and_remembers_only_open_hours(
     assert len(set(tuples(warehouse.read(OPEN_MESSAGES), "hour_start"))) <= 3
 
 
+def test_a_redelivery_does_not_undo_a_batch_load(warehouse, deliver):
+    deliver(OrderIngest(warehouse), "order_messages", [message(1, 0, "paid")])
+    with warehouse.load() as load:
+        load.upsert(STAGING, load.read(STAGING).replace("paid", "cancelled"))
+    deliver(OrderIngest(warehouse), "order_messages", [message(1, 0, "paid")])
+    assert tuples(warehouse.read(STAGING), "status") == [("cancelled",)]
+
+
 def test_a_closed_hour_never_changes(warehouse, deliver):
     consumer = LateMessageQuarantine(warehouse, delay=timedelta(minutes=30))
     deliver(consumer, "order_messages", [message(1, 0), message(3, 89, order_id=3), message(4, 90)])
