@@ -209,7 +209,8 @@ def _number_slices(rows: DataFrame, point: str, cuts: Column, cut_count: int) ->
         further = f"_slice + {1 << bit}"
         probe = f"IF(try_element_at(_cuts, {further}) <= _point, {further}, _slice) AS _slice"
         rows = rows.selectExpr(*columns, probe, "_point", "_cuts")
-    return rows.drop("_point", "_cuts")
+    # The generator stops Catalyst from expanding the probes into each other when it plans a join.
+    return rows.selectExpr(*columns, "explode(array(_slice)) AS _slice")
 
 
 def _point(keys: Sequence[str], order: Sequence[str]) -> str:

@@ -9,7 +9,7 @@ from random import Random
 
 import pytest
 
-from orderdock.operators import constraints, graph, sequence
+from orderdock.operators import constraints, graph, sequence, skew
 from orderdock.operators.asof import asof_join
 from orderdock.operators.constraints import ConstraintViolation
 from orderdock.operators.markov import absorption_chances
@@ -70,6 +70,13 @@ def test_no_window_holds_much_of_a_hot_key(spark):
     assert tuples(measured, "max(n)")[0][0] < 400_000 / 2
 
 
+def test_thousands_of_cuts_still_plan_and_give_exact_positions(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "_SLICES_PER_PARTITION", 2500)
+    rows = spark.range(0, 60_000, 1, 2)
+    numbered = Sequences.of(rows, [], ["id"]).measure(n=sequence.position()).rows
+    assert tuples(numbered, "count_if(n = id + 1)") == [(60_000,)]
+
+
 def test_percentiles_are_exact(spark, as_if_huge, skewed):
     expected = []
     for key, group in grouped(skewed, "k").items():
