@@ -19,16 +19,20 @@ _SAMPLES_PER_SLICE = 20
 _SLICES_PER_PARTITION = 2
 _SAMPLE_SEED = 1
 
+# Parquet's usual row group, the smallest part of a file that a task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
 
-def has_few_files(rows: DataFrame) -> bool:
-    """Whether a scan of ``rows`` may leave cores idle."""
-    return 0 < len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
+
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether ``rows`` comes from too few files and row groups to give every core a task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return _estimated_bytes(rows) < cores * _ROW_GROUP_BYTES and 0 < len(rows.inputFiles()) < cores
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal an input of few files out to all cores, ahead of costly work on each row."""
+    """Deal a small input out to all cores, ahead of costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if has_few_files(rows) else rows
+    return rows.repartition(cores) if leaves_cores_idle(rows) else rows
 
 
 def in_bounded_tasks(rows: DataFrame) -> DataFrame:
@@ -98,6 +102,10 @@ def _hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[list[int], int]:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size <= limit
+    return _estimated_bytes(table) <= limit
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's own figure, which for a stored table comes from the sizes of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

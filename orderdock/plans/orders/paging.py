@@ -16,7 +16,7 @@ from orderdock.functions import json
 from orderdock.functions.days import day_literal
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.sequence import Sequences, running_sum
-from orderdock.operators.skew import has_few_files, lookup
+from orderdock.operators.skew import leaves_cores_idle, lookup
 from orderdock.sources.api import RetryPolicy
 from orderdock.sources.scratch import materialize
 
@@ -60,10 +60,10 @@ def deciding_bodies(answers: DataFrame, retry: RetryPolicy = RetryPolicy()) -> D
     """The rows of ``deciding_answers``, chosen so that the bodies needn't cross the network.
 
     Nearly every page has exactly one success, within its allowed attempts. The few others are found
-    from the narrow columns and looked up, so bodies are parsed where they are read. An input
-    of few files is better off with the plain shuffle, which shares the parsing among all cores.
+    from the narrow columns and looked up, so bodies are parsed where they are read. A small input
+    is better off with the plain shuffle, which shares the parsing among all cores.
     """
-    if has_few_files(answers):
+    if leaves_cores_idle(answers):
         return deciding_answers(answers, retry).selectExpr(*answers.columns)
     allowed = f"attempts <= {retry.attempts}"
     pages = aggregate(
