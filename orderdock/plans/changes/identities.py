@@ -1,4 +1,4 @@
-"""Customer ids that were merged over time, as orders passing between them reveal."""
+"""Accounts that probably belong to one person, because an order was handed between them."""
 
 from __future__ import annotations
 

@@ -33,12 +33,12 @@ def cdc_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_orders_as_of(
     spark: SparkSession, data_dir: str, instant: datetime = utc(2026, 3, 20, 12)
 ) -> DataFrame:
-    """The order table as it stood at ``instant``."""
+    """Rewind to ``instant``: one row per order that existed then, flagged if it changed since."""
     return mirror.orders_as_of(*_snapshot_and_log(spark, data_dir), instant)
 
 
 def cdc_sequence_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log entries that don't fit the state they meet, a sign of lost or replayed changes."""
+    """Check the log's integrity: an update of a missing order, say, means a change was lost."""
     return history.sequence_faults(*_snapshot_and_log(spark, data_dir))
 
 
@@ -64,12 +64,12 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many orders, worth how much, stood in each status at the end of each day."""
+    """The work in hand at each midnight: order count and value per cleaned status."""
     return statuses.backlog(*_snapshot_and_log(spark, data_dir))
 
 
 def status_outcome_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely an order in each open status is to end up delivered, cancelled or refunded."""
+    """Per unfinished status, the odds of each final one if past transition rates hold."""
     return statuses.outcome_chances(read_table(spark, data_dir, "order_changes"))
 
 

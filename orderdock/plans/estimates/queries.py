@@ -14,7 +14,7 @@ from orderdock.sources.warehouse import Warehouse
 def approx_active_customers(
     spark: SparkSession, data_dir: str, spans: Sequence[int] = (1, 7, 28)
 ) -> DataFrame:
-    """Distinct buyers per day, week and four weeks, answered from stored daily sketches."""
+    """Active customers over trailing spans of days, from stored sketches instead of a rescan."""
     daily = sketches.daily_buyer_sketches(read_table(spark, data_dir, "stg_orders"))
     stored = Warehouse.temporary(spark).rebuild("daily_buyer_sketches", daily, ["order_day"])
     return sketches.active_buyers(stored, spans)
@@ -23,14 +23,14 @@ def approx_active_customers(
 def approx_amount_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """The distribution of order amounts per month and overall, to watch for shifts."""
+    """Monthly and overall percentiles of the amounts; a jump hints at a unit or currency slip."""
     return sketches.amount_quantiles(read_table(spark, data_dir, "stg_orders"), percents)
 
 
 def approx_hot_message_keys(
     spark: SparkSession, data_dir: str, min_share: float = 0.002
 ) -> DataFrame:
-    """The customer keys that dominate the order topic, found in one pass with bounded memory."""
+    """Message keys with at least ``min_share`` of the traffic, which unbalance the partitions."""
     messages = read_table(spark, data_dir, "order_messages")
     hot = sketches.hot_keys(messages, "customer_key", min_share)
     return hot.withColumnRenamed("estimated_rows", "messages")

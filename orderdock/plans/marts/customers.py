@@ -17,7 +17,7 @@ _KEY = ["customer_id"]
 
 
 def customer_dimension(orders: DataFrame) -> DataFrame:
-    """Per customer: first and last purchase, activity and net spend."""
+    """One row per customer. Cancelled and refunded orders count, except in ``net_amount``."""
     last_order = f"max(struct(ordered_at, order_id, {cleaned('status')} AS status))"
     return aggregate(
         orders,

@@ -50,7 +50,7 @@ def judged_lines(order_baskets: DataFrame) -> DataFrame:
 
 
 def line_fact(messages: DataFrame, price_history: DataFrame) -> DataFrame:
-    """Each order's current lines, valued at the catalogue price in force when it was placed."""
+    """Each order's current lines, priced as of its ``ordered_at``; null if no price was known."""
     columns = ["order_id", "line_no", "customer_id", "ordered_at", "product_id", "qty"]
     usable = judged_lines(latest_baskets(baskets(messages))).where("usable")
     lines = materialize(usable.selectExpr(*columns))

@@ -22,7 +22,7 @@ def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every customer's first and last purchase, activity and net spend."""
+    """Publish one row per customer that sums up their orders, for reports to join to."""
     staged = read_table(spark, data_dir, STAGING)
     return customers.rebuild_customers(Warehouse.temporary(spark), staged)
 
@@ -43,23 +43,23 @@ def fct_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_by_week(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
-    """Each week's best-selling products, with their current titles."""
+    """A chart per week from Monday: the products with the most units, and their share of all."""
     products = products_after(*products_and_feed(spark, data_dir))
     return order_lines.weekly_best_sellers(_line_fact(spark, data_dir), products, places)
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per day, with new customers and trailing and cumulative totals."""
+    """Net takings per order day, over the last seven days and to date, with buyer counts."""
     return revenue.by_day(read_table(spark, data_dir, STAGING))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers of each first-order month order again in later months."""
+    """Loyalty: group customers by the month they started, and see what share comes back when."""
     return revenue.by_cohort(read_table(spark, data_dir, STAGING))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, customers and revenue by region, nation and month, with subtotals."""
+    """A drill-down from the grand total through region and nation to month."""
     names = ("orders", "customer", "nation", "region")
     return revenue.by_geography(*(read_table(spark, data_dir, name) for name in names))
 

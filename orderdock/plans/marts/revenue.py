@@ -64,7 +64,7 @@ def by_cohort(orders: DataFrame) -> DataFrame:
 def by_geography(
     orders: DataFrame, customers: DataFrame, nations: DataFrame, regions: DataFrame
 ) -> DataFrame:
-    """The star schema's orders by region, nation and month, with subtotals at every depth."""
+    """``depth`` counts the levels that aren't '(all)'. Broken links go under '(unknown)'."""
     levels = ["region_name", "nation_name", "order_month"]
     visits = aggregate(
         orders,

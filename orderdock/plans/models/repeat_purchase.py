@@ -1,4 +1,4 @@
-"""Which customers will order again within four weeks.
+"""A customer's chance of buying again in the 28 days after a cutoff.
 
 The model learns from a rehearsal four weeks before the cutoff, whose outcomes are known by the
 cutoff. Nothing at or after the cutoff reaches a feature or the training.

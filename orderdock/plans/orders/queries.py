@@ -123,7 +123,7 @@ def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run: pages read, records accepted and rejected, the outcome and rows loaded."""
+    """What an operator checks each morning: every run's counts, and why it failed if it did."""
     return reports.run_report(judge_runs(read_table(spark, data_dir, "order_pages")))
 
 
@@ -157,7 +157,7 @@ def unloaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pagination_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where and why each scan stopped, and the recorded pages and records that it left unread."""
+    """Per run, the page that ended it and the data beyond, which a wrong ``has_more`` loses."""
     return feed_audits.paging_report(read_table(spark, data_dir, "order_pages"))
 
 
@@ -172,13 +172,13 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days after being placed new orders first appear; this sizes rerun windows."""
+    """A histogram of the feed's delay in days, which tells how far back a rerun must reach."""
     stored = read_table(spark, data_dir, STAGING)
     return feed_audits.arrival_lags(stored, scan_orders(spark, data_dir))
 
 
 def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shop days that are missing or loaded far fewer or more rows than usual."""
+    """Catch silent outages and floods: each shop's daily rows against its previous week."""
     return feed_audits.volume_anomalies(judge_runs(read_table(spark, data_dir, "order_pages")))
 
 

@@ -60,7 +60,7 @@ def triage(lines: DataFrame) -> DataFrame:
 def replay(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Insert the orders that pass once repaired, and report each with its ``action``.
 
-    An old reject never overwrites a stored order, so a second replay inserts nothing. Unreadable
+    Orders that are already stored are skipped, so a second replay inserts nothing. Unreadable
     and still invalid lines replace the table of unrecovered dead letters, in the same load.
     """
     opened = open_dead_letters(_distinct_lines(lines)).drop("error")

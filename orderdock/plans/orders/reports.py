@@ -41,7 +41,7 @@ def raw_records(answers: DataFrame) -> DataFrame:
 
 
 def verdicts(scan: OrderScan) -> DataFrame:
-    """Every scanned record as either a typed order or a reject with its bad fields."""
+    """One verdict per scanned record. The order's values are blanked unless all five pass."""
     values = (f"IF(is_valid, {c}, NULL) AS {c}" for c in ORDER_FIELDS)
     return scan.records.selectExpr(*PAGE, "pos", "is_valid", "bad_fields", *values)
 

@@ -18,7 +18,7 @@ def refresh_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load: committed or refused, products inserted and updated, and the row count after."""
+    """The product table's story load by load: what each one added, rewrote or failed on."""
     return reports.load_report(*products_and_feed(spark, data_dir))
 
 

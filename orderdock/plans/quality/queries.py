@@ -35,7 +35,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing ranges of staged order ids, and how far dead letters explain them."""
+    """Holes in the order numbering. One that rejects don't account for may be lost data."""
     rejected = judge_again(read_table(spark, data_dir, "dead_letters"))
     return anomalies.id_gaps(read_table(spark, data_dir, "stg_orders"), rejected)
 
@@ -43,13 +43,13 @@ def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_submitted_orders(
     spark: SparkSession, data_dir: str, within_seconds: int = 60
 ) -> DataFrame:
-    """Orders probably submitted twice under different ids, which a keyed upsert can't catch."""
+    """Likely double clicks at checkout: same customer and amount, moments apart, but a new id."""
     return anomalies.double_submissions(read_table(spark, data_dir, "stg_orders"), within_seconds)
 
 
 def amount_outliers(
     spark: SparkSession, data_dir: str, min_orders: int = 8, deviations: int = 10
 ) -> DataFrame:
-    """Amounts far from their customer's usual spend, such as cents sent as whole units."""
+    """Orders whose size is wildly out of character for a regular customer, for manual review."""
     staged = read_table(spark, data_dir, "stg_orders")
     return anomalies.outlying_amounts(staged, min_orders, deviations)

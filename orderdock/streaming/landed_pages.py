@@ -18,7 +18,7 @@ ANSWER_COUNTS = "answer_counts"
 
 
 class LandedPages(Consumer):
-    """Decides each run's gate once its chain of pages is complete; until then it is 'waiting'.
+    """Keeps each run 'waiting' for its first missing page, and judges it when none is missing.
 
     Each answer is parsed once and kept as a few counts. A batch decides only the runs that it
     touches again, from those counts, so pages and attempts may land in any order.

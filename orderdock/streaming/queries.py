@@ -28,14 +28,14 @@ from orderdock.streaming.unpaid_orders import UnpaidOrders
 
 
 def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the order topic's messages, dead-letter the rejects and upsert the rest."""
+    """The staging table after the whole topic has been consumed into it."""
     warehouse = working_copy(spark, data_dir, STAGING)
     replay(OrderIngest(warehouse), _messages(spark, data_dir))
     return warehouse.read(STAGING)
 
 
 def stream_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow API answers as they land, and decide each run once its pages are complete."""
+    """Each run's state after all answers have landed: its outcome, or the page it waits for."""
     warehouse = Warehouse.temporary(spark)
     replay(LandedPages(warehouse), spread(read_table(spark, data_dir, "order_pages")))
     return warehouse.read(RUN_STATES)
@@ -57,21 +57,21 @@ def stream_cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders placed per hour, each counted once despite updates, resends and late messages."""
+    """The sales dashboard's table: count, value and late arrivals per hour of ordering."""
     consumer = HourlyOrders(Warehouse.temporary(spark))
     replay(consumer, _messages(spark, data_dir))
     return consumer.totals()
 
 
 def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's reject rate over sliding hours, and those in which the gate would trip."""
+    """Feed health every quarter of an hour: the share of bad messages in an hour's window."""
     warehouse = Warehouse.temporary(spark)
     replay(RejectRate(warehouse), _messages(spark, data_dir))
     return warehouse.read(REJECT_RATES)
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that were neither paid nor cancelled within an hour of being announced."""
+    """The overdue payments that support should chase, or that were settled only late."""
     consumer = UnpaidOrders(Warehouse.temporary(spark))
     replay(consumer, _messages(spark, data_dir))
     return consumer.alerts()

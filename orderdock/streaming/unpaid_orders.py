@@ -1,4 +1,4 @@
-"""Alerts for orders that are neither paid nor cancelled within an hour of being announced."""
+"""Overdue payments: a 'new' order has an hour in which to become 'paid' or 'cancelled'."""
 
 from __future__ import annotations
 
