@@ -6,7 +6,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -126,6 +126,13 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
     return 0
 
 
+def _day(text: str) -> date:
+    try:
+        return parse_day(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderdock", description=__doc__)
     parser.add_argument(
@@ -151,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     ingest = command("ingest", _ingest)
-    ingest.add_argument("day", type=parse_day, help="YYYY-MM-DD")
+    ingest.add_argument("day", type=_day, help="YYYY-MM-DD")
     ingest.add_argument(
         "--loaded-at", type=datetime.fromisoformat, default=datetime.now(timezone.utc)
     )
@@ -168,8 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--days-per-step", type=int, default=7)
 
     for sub in (extract, backfill):
-        sub.add_argument("first_day", type=parse_day, help="YYYY-MM-DD")
-        sub.add_argument("last_day", type=parse_day, help="YYYY-MM-DD")
+        sub.add_argument("first_day", type=_day, help="YYYY-MM-DD")
+        sub.add_argument("last_day", type=_day, help="YYYY-MM-DD")
     for sub in (ingest, backfill):
         sub.add_argument("--pages", help="recorded answers as Parquet; default: those extracted")
         sub.add_argument("--max-reject-rate", type=float, default=RejectGate.max_rate)

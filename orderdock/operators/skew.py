@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from orderdock.operators.aggregate import aggregate
@@ -43,6 +44,21 @@ def in_bounded_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_slice_count(rows.sparkSession))
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each batch of rows, without a shuffle. Works on streams.
+
+    Unlike ``distinct``, a stream's ``dropDuplicates`` has no such step of its own, and would send
+    all copies of a row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a stored ``table`` that has few rows per key.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from orderdock.functions import coerce, json
@@ -10,6 +12,7 @@ from orderdock.operators.aggregate import aggregate
 from orderdock.operators.asof import asof_join
 from orderdock.operators.upsert import matching
 from orderdock.operators.validation import Field, validate
+from orderdock.parallel import concurrently
 from orderdock.plans.orders.records import judge_messages
 from orderdock.sources.scratch import materialize
 
@@ -53,15 +56,16 @@ def line_fact(messages: DataFrame, price_history: DataFrame) -> DataFrame:
     """Each order's current lines, priced as of its ``ordered_at``; null if no price was known."""
     columns = ["order_id", "line_no", "customer_id", "ordered_at", "product_id", "qty"]
     usable = judged_lines(latest_baskets(baskets(messages))).where("usable")
-    lines = materialize(usable.selectExpr(*columns))
-    prices = price_history.where("NOT valid_from <=> valid_to").selectExpr(
+    versions = price_history.where("NOT valid_from <=> valid_to").selectExpr(
         "id AS product_id", "valid_from", "price AS list_price"
     )
+    lines, prices = concurrently(
+        messages.sparkSession,
+        partial(materialize, usable.selectExpr(*columns)),
+        partial(materialize, versions),
+    )
     priced = asof_join(
-        lines, materialize(prices), ["product_id"], "ordered_at", "valid_from", [
-            "order_id",
-            "line_no",
-        ]
+        lines, prices, ["product_id"], "ordered_at", "valid_from", row_id=["order_id", "line_no"]
     )
     return priced.selectExpr("*", f"{to_cents('qty * list_price')} AS line_value")
 

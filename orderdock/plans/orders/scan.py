@@ -56,15 +56,17 @@ class Scan:
         chosen = self._rows.where(f"pos IS NOT NULL AND ({condition})")
         return paging.up_to_stop(chosen, self.runs, *of_run)
 
-    def numbered(self, condition: str = "true") -> DataFrame:
+    def numbered(self, condition: str | None = None) -> DataFrame:
         """The records that meet ``condition``, with their ``row_no`` among the run's, from 1.
 
         Records are ranked only within their page; the counts of the pages before supply the rest.
         """
-        counted = f"pos IS NOT NULL AND ({condition})"
+        counted, place_in_page = "pos IS NOT NULL", "pos + 1"
+        if condition:
+            counted += f" AND ({condition})"
+            place_in_page = f"row_number() OVER (PARTITION BY {', '.join(PAGE)} ORDER BY pos)"
         pages = aggregate(self._rows, [*PAGE, "page_state"], counted=f"count_if({counted})")
         offsets = paging.walk(pages, self._pages, rows_before="counted").where("reached")
-        place_in_page = f"row_number() OVER (PARTITION BY {', '.join(PAGE)} ORDER BY pos)"
         return (
             self._rows.where(counted)
             .join(offsets.selectExpr(*PAGE, "rows_before"), PAGE)

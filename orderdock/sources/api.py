@@ -24,8 +24,7 @@ from orderdock.schemas import TABLES
 
 _ANSWERS_PER_BATCH = 256
 
-# This is the only Python that runs on executors. Sending it along with the tasks means that the
-# package needn't be installed there.
+# This module travels with the tasks, so the package needn't be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderdock.operators.skew import thin_out_copies
 from orderdock.operators.validation import RejectGate
 from orderdock.plans.orders.records import judge_messages
 from orderdock.sources.warehouse import Load, Warehouse
@@ -41,7 +42,8 @@ class RejectRate(Consumer):
         load.create_if_absent(REJECT_RATES, schema, ["window_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        verdicts = judge_messages(stream).select("message_id", "received_at", "is_valid")
+        judged = judge_messages(stream).select("message_id", "received_at", "is_valid")
+        verdicts = thin_out_copies(judged)
         if self._max_delay:
             verdicts = verdicts.withWatermark("received_at", self._max_delay)
         return (
