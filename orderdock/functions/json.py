@@ -62,21 +62,16 @@ def with_scalars(
     Each member is looked up once, however many rules then use it. ``fallbacks`` names the member
     that stands in for an absent one.
     """
-    helpers, scalars = [], {}
-    for name in names:
+    looked_up, described = [], []
+    scalars = {name: Scalar(f"_{name}_kind", f"_{name}_text") for name in names}
+    for name, (kind, text) in scalars.items():
         found = member(value, name)
         if fallbacks and name in fallbacks:
             found = f"coalesce({found}, {member(value, fallbacks[name])})"
         schema, raw = f"_{name}_schema", f"_{name}_raw"
-        helpers += [f"schema_of_variant({found}) AS {schema}", f"{_raw_text(found)} AS {raw}"]
-        scalars[name] = Scalar(_kind(schema, raw), _untagged(raw))
-    named = {name: Scalar(f"_{name}_kind", f"_{name}_text") for name in names}
-    return (
-        rows.selectExpr("*", *helpers).selectExpr(
-            "*", *(f"{sql} AS {alias}" for n in names for sql, alias in zip(scalars[n], named[n]))
-        ),
-        named,
-    )
+        looked_up += [f"schema_of_variant({found}) AS {schema}", f"{_raw_text(found)} AS {raw}"]
+        described += [f"{_kind(schema, raw)} AS {kind}", f"{_untagged(raw)} AS {text}"]
+    return rows.selectExpr("*", *looked_up).selectExpr("*", *described), scalars
 
 
 def member(value: str, name: str) -> str:

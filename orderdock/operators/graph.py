@@ -27,7 +27,7 @@ def shared_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
 def clusters(memberships: DataFrame) -> DataFrame:
     """Per member: ``cluster_id``, the least member connected to it, and ``cluster_size``."""
     spokes = memberships.where("member != least_member")
-    labels = materialize(_component_labels(spokes.selectExpr("member AS a", "least_member AS b")))
+    labels = _component_labels(spokes.selectExpr("member AS a", "least_member AS b"))
     summary = aggregate(labels, ["label"], cluster_id="min(node)", cluster_size="count(*)")
     return lookup(labels, materialize(summary), ["label"]).selectExpr(
         "node AS member", "cluster_id", "cluster_size"
@@ -85,9 +85,8 @@ def _component_labels(edges: DataFrame) -> DataFrame:
     labels = moves.pop()
     for move in reversed(moves):
         onward = labels.selectExpr("node AS label", "label AS final")
-        labels = move.join(onward, "label", "left").selectExpr(
-            "node", "coalesce(final, label) AS label"
-        )
+        moved_on = lookup(move, onward, ["label"], "left")
+        labels = materialize(moved_on.selectExpr("node", "coalesce(final, label) AS label"))
     return labels
 
 
@@ -110,15 +109,14 @@ def _reach_of_kinds(seats: DataFrame) -> DataFrame:
 
 
 def _not_sharing_a_large_group(pairs: DataFrame, kinds: DataFrame, seats: DataFrame) -> DataFrame:
-    pairs = materialize(
-        pairs.join(kinds, "member", "left").join(
-            kinds.selectExpr("member AS partner", "kind AS other"), "partner", "left"
-        )
-    )
+    partner_kinds = kinds.selectExpr("member AS partner", "kind AS other")
+    pairs = lookup(pairs, kinds, ["member"], "left")
+    pairs = materialize(lookup(pairs, partner_kinds, ["partner"], "left"))
     overlapping = (
         pairs.select("kind", "other")
         .distinct()
         .join(seats, "kind")
         .join(seats.selectExpr("grp", "kind AS other"), ["grp", "other"], "left_semi")
+        .select("kind", "other")
     )
-    return pairs.join(overlapping, ["kind", "other"], "left_anti")
+    return lookup(pairs, materialize(overlapping.distinct()), ["kind", "other"], "left_anti")

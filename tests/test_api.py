@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import http.client
-import sys
-from collections import Counter
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
-from pyspark import cloudpickle
 
 from orderdock.plans.orders.extract import LANDED, extract_pages, runs_between
 from orderdock.plans.orders.ingest import STAGING, ingest_day
@@ -17,30 +14,11 @@ from orderdock.plans.orders.paging import ANSWER
 from orderdock.plans.orders.scan import judge_runs
 from orderdock.sources.api import HttpTransport, OrderApi, RetryPolicy
 from tests.awkward import answer, page_body, record_text
+from tests.fake_api import EMPTY, Scripted
 from tests.support import frame, tuples
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DAY = date(2026, 3, 20)
-MORE, LAST, EMPTY = page_body(["1"], "true"), page_body(["1"]), page_body([], "true")
-
-
-class Scripted:
-    """Gives each (shop, page) its listed answers in turn. Other pages are empty."""
-
-    def __init__(self, script):
-        self.script, self.asked = script, Counter()
-
-    def get(self, shop_id, day, page_no):
-        answers = self.script.get((shop_id, page_no), [(200, EMPTY)])
-        outcome = answers[self.asked[shop_id, page_no] % len(answers)]
-        self.asked[shop_id, page_no] += 1
-        if isinstance(outcome, Exception):
-            raise outcome
-        return outcome
-
-    def close(self):
-        pass
+MORE, LAST = page_body(["1"], "true"), page_body(["1"])
 
 
 def walk(*pages):
