@@ -12,20 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderdock.functions.days import parse_day
 from orderdock.operators.validation import RejectGate
+from orderdock.plans.changes import mirror
 from orderdock.plans.maintenance.adhoc import run_sql
+from orderdock.plans.orders import recovery
 from orderdock.plans.orders.backfill import Backfill
 from orderdock.plans.orders.database import ingest_day_to_database
 from orderdock.plans.orders.extract import LANDED, extract_pages, runs_between
-from orderdock.plans.orders.ingest import ingest_day
+from orderdock.plans.orders.ingest import DEAD_LETTERS, STAGING, ingest_day
 from orderdock.plans.orders.reports import run_report
 from orderdock.plans.products import catalogue
 from orderdock.plans.products.reports import violation_report
-from orderdock.registry import named_queries
+from orderdock.registry import CONSUMERS, named_queries
 from orderdock.schemas import TABLES
 from orderdock.session import build_session
 from orderdock.sources.api import HttpTransport, OrderApi
 from orderdock.sources.database import BATCH_SIZE, Database
+from orderdock.sources.dead_letters import read_dead_letters
 from orderdock.sources.warehouse import Warehouse
+from orderdock.streaming.replay import file_stream
 
 log = logging.getLogger("orderdock")
 
@@ -91,6 +95,31 @@ def _seed_products(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _replay_dead_letters(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Repair the warehouse's dead letters and insert the orders that then pass."""
+    warehouse = Warehouse(spark, args.warehouse)
+    lines = read_dead_letters(spark, warehouse.path(DEAD_LETTERS))
+    recovery.replay(warehouse, lines).show(args.show, truncate=False)
+    return 0
+
+
+def _apply_changes(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Bring the order mirror up to date from a change log. It starts as the staging table."""
+    warehouse = Warehouse(spark, args.warehouse)
+    mirror.start_mirror(warehouse, warehouse.read(STAGING))
+    mirror.apply_changes(warehouse, spark.read.schema(TABLES["order_changes"]).parquet(args.log))
+    return 0
+
+
+def _consume(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run a streaming consumer on the Parquet files that land in a folder."""
+    consumer = CONSUMERS[args.name](Warehouse(spark, args.warehouse))
+    stream = file_stream(spark, args.inbox, TABLES[consumer.reads])
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    consumer.start(stream, **trigger).awaitTermination()
+    return 0
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run Spark SQL on the published tables. SHOW TABLES lists them."""
     return _deliver(run_sql(Warehouse(spark, args.warehouse), args.statement), args)
@@ -184,6 +213,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command("refresh-products", _refresh_products).add_argument("feed", help="Parquet path")
     command("seed-products", _seed_products).add_argument("seeds", help="CSV path")
+    command("replay-dead-letters", _replay_dead_letters)
+    command("apply-changes", _apply_changes).add_argument("log", help="Parquet path")
+
+    consume = command("consume", _consume)
+    consume.add_argument("name", choices=sorted(CONSUMERS))
+    consume.add_argument("inbox", help="the folder in which files land")
+    consume.add_argument("--every", help="such as '1 minute'; by default, stop once caught up")
 
     sql = command("sql", _sql)
     sql.add_argument("statement")

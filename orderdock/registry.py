@@ -1,4 +1,4 @@
-"""The ready-made queries by name, and the plain SQL that states what some of them return."""
+"""The ready-made queries and consumers by name, and SQL that states what some queries return."""
 
 from __future__ import annotations
 
@@ -9,6 +9,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderdock.streaming.change_mirror import ChangeMirror
+from orderdock.streaming.events import EventSink
+from orderdock.streaming.hourly_orders import HourlyOrders
+from orderdock.streaming.landed_pages import LandedPages
+from orderdock.streaming.order_ingest import OrderIngest
+from orderdock.streaming.product_demand import ProductDemand
+from orderdock.streaming.quarantine import LateMessageQuarantine
+from orderdock.streaming.reject_rate import RejectRate
+from orderdock.streaming.unpaid_orders import UnpaidOrders
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERY_MODULES = (
@@ -25,6 +35,21 @@ QUERY_MODULES = (
     "orderdock.streaming.queries",
 )
 
+CONSUMERS = {
+    consumer.name: consumer
+    for consumer in (
+        ChangeMirror,
+        EventSink,
+        HourlyOrders,
+        LandedPages,
+        LateMessageQuarantine,
+        OrderIngest,
+        ProductDemand,
+        RejectRate,
+        UnpaidOrders,
+    )
+}
+
 
 def named_queries(modules: tuple[str, ...] = QUERY_MODULES) -> dict[str, Query]:
     """The public functions that the modules define and that return a DataFrame."""

@@ -157,6 +157,11 @@ class Load(Snapshot):
         sums = {c: f"sum({c})" for c in table.columns if c not in table.key}
         self.upsert(name, aggregate(touched.unionByName(deltas), table.key, **sums))
 
+    def compact(self, name: str) -> None:
+        """Rewrite the table as one folder, after which reading it is a plain scan."""
+        table = self._tables[name]
+        self._tables[name] = table.but(base=[self._write(name, table, self.read(name))], updates=[])
+
     def record(self, name: str, **state: Any) -> None:
         """Keep small JSON values with a table, to be published in the same step as its rows."""
         table = self._tables[name]
@@ -189,10 +194,10 @@ class Load(Snapshot):
         table = self._tables[name]
         base_bytes = sum(map(self._folder.size, table.base))
         if sum(map(self._folder.size, table.updates)) < MAX_UPDATE_SHARE * base_bytes:
-            folded = table.but(updates=[self._write(name, table, self._read_updates(name))])
+            merged = self._write(name, table, self._read_updates(name))
+            self._tables[name] = table.but(updates=[merged])
         else:
-            folded = table.but(base=[self._write(name, table, self.read(name))], updates=[])
-        self._tables[name] = folded
+            self.compact(name)
 
     def _write(self, name: str, table: _Table, rows: DataFrame) -> str:
         age = f"{self.version + 1:010d}-{len(self._written):06d}"

@@ -20,6 +20,7 @@ class ChangeMirror(Consumer):
     """
 
     name = "change-mirror"
+    reads = "order_changes"
 
     def create_tables(self, load: Load) -> None:
         schema = (

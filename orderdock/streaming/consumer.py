@@ -24,8 +24,12 @@ class Consumer(ABC):
     The same rule makes redeliveries harmless.
     """
 
+    # Names the checkpoint folder.
     name: str
 
+    # The input table whose schema the stream has.
+    reads: str
+
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 

@@ -35,6 +35,7 @@ class EventSink(Consumer):
     """
 
     name = "events"
+    reads = "events"
 
     def create_tables(self, load: Load) -> None:
         schema = TABLES[EVENTS]

@@ -32,6 +32,7 @@ class HourlyOrders(Consumer):
     """
 
     name = "hourly-orders"
+    reads = "order_messages"
 
     def create_tables(self, load: Load) -> None:
         counted = (

@@ -25,6 +25,7 @@ class LandedPages(Consumer):
     """
 
     name = "landed-pages"
+    reads = "order_pages"
 
     def __init__(self, warehouse: Warehouse, gate: RejectGate = RejectGate()):
         super().__init__(warehouse)

@@ -29,6 +29,7 @@ class OrderIngest(Consumer):
     """
 
     name = "order-ingest"
+    reads = "order_messages"
 
     def create_tables(self, load: Load) -> None:
         load.create_if_absent(STAGING, TABLES[STAGING], ORDER_KEY)

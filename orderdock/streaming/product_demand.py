@@ -27,6 +27,7 @@ class ProductDemand(Consumer):
     """Counts each order's newest basket. A newer one takes the older one's units back out."""
 
     name = "product-demand"
+    reads = "order_messages"
 
     def create_tables(self, load: Load) -> None:
         items = "array<struct<product_id:bigint,units:bigint>>"

@@ -39,6 +39,7 @@ class LateMessageQuarantine(Consumer):
     """
 
     name = "late-message-quarantine"
+    reads = "order_messages"
 
     def __init__(self, warehouse: Warehouse, delay: timedelta = timedelta(hours=2)):
         super().__init__(warehouse)

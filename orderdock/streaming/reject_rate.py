@@ -22,6 +22,7 @@ class RejectRate(Consumer):
     """
 
     name = "reject-rate"
+    reads = "order_messages"
 
     def __init__(
         self,

@@ -31,6 +31,7 @@ class UnpaidOrders(Consumer):
     """
 
     name = "unpaid-orders"
+    reads = "order_messages"
 
     def create_tables(self, load: Load) -> None:
         load.create_if_absent(AWAITING_PAYMENT, _TIMES)

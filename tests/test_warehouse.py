@@ -99,7 +99,7 @@ def test_deltas_add_to_the_latest_totals(spark, warehouse):
     assert tuples(load.read_matching("t", frame(spark, "k int", [(1,), (4,)]))) == [(1, -5)]
 
 
-def test_appends_to_a_partitioned_table_add_up(spark, warehouse):
+def test_appends_to_a_partitioned_table_add_up_and_compact(spark, warehouse):
     schema, days = "day date, v int", [date(1, 1, 1), date(2026, 3, 1), None]
     for number in range(2):
         with warehouse.load() as load:
@@ -108,6 +108,12 @@ def test_appends_to_a_partitioned_table_add_up(spark, warehouse):
     assert set(tuples(warehouse.read("t"))) == {(day, n) for day in days for n in range(2)}
     assert sum("/day=2026-03-01/" in file for file in warehouse.read("t").inputFiles()) == 2
 
+    appended = tuples(warehouse.read("t"))
+    with warehouse.load() as load:
+        load.compact("t")
+    assert tuples(warehouse.read("t")) == appended
+    assert sum("/day=2026-03-01/" in file for file in warehouse.read("t").inputFiles()) == 1
+
 
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):
     outside = scratch_folder(spark, "test")
