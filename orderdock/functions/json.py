@@ -21,7 +21,9 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NARROW_NUMBER = r"-?[\d.]{1,38}+(?![\d.eE])"
 _NEXT_WIDE_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_NARROW_NUMBER})*+)({_NUMBER})(?!\s*:)'
-_MAY_HOLD_WIDE_NUMBER = r"\d(?:[eE]|[\d.]{38})"
+
+# A much cheaper test that spares nearly all texts that search. A number has a character before it.
+_MAY_HOLD_WIDE_NUMBER = r"[-:,\[ \t\r\n][\d.]{1,38}+[\d.eE]"
 
 _FALSY = r'\A(?:null|false|""|\[\]|\{\}|-?[0.]+(?:[eE].*)?)\z'
 
@@ -41,7 +43,7 @@ def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     generator because Catalyst would otherwise copy the parse into every filter that it pushes down.
     """
     exact = (
-        f"IF({text} RLIKE r'{_MAY_HOLD_WIDE_NUMBER}', "
+        f"IF(concat(' ', {text}) RLIKE r'{_MAY_HOLD_WIDE_NUMBER}', "
         f"""regexp_replace({text}, r'{_NEXT_WIDE_NUMBER}', '$1"{_TAG}$2"'), {text})"""
     )
     seal = f"xxhash64({text})"

@@ -65,7 +65,8 @@ def validate(rows: DataFrame, record: str, fields: Sequence[Field]) -> DataFrame
     faults = ", ".join(_fault(f, values[f.name]) for f in fields)
     error = f"""CASE
         WHEN {record} IS NULL THEN 'record: malformed JSON'
-        WHEN NOT {json.is_object(record)} THEN 'record: not an object'
+        WHEN {scalars[names[0]].kind} IS NULL AND NOT {json.is_object(record)}
+            THEN 'record: not an object'
         ELSE concat_ws('; ', {faults})
     END"""
     bad_fields = "replace(regexp_replace(_error, ':[^;]*', ''), '; ', ',')"

@@ -34,9 +34,7 @@ def start_totals(warehouse: Warehouse, stored: DataFrame) -> None:
         if TOTALS not in load:
             shares = stored.selectExpr("order_id", f"{_SHARE} AS share")
             totals = aggregate(
-                shares.select("share.*"), [
-                    "order_day"
-                ], order_count="count(*)", amount="sum(amount)"
+                shares, ["share.order_day"], order_count="count(*)", amount="sum(share.amount)"
             )
             concurrently(
                 load.spark,

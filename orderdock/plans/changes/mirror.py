@@ -64,10 +64,9 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame, up_to_lsn: int | Non
             load.record(MIRROR, last_lsn=last_lsn)
 
 
-def log_range(changes: DataFrame, after: int | None, up_to: int | None) -> tuple[
-    DataFrame,
-    int | None,
-]:
+def log_range(
+    changes: DataFrame, after: int | None, up_to: int | None
+) -> tuple[DataFrame, int | None]:
     """The changes in a range of positions whose ends may be open, and the last position in it."""
     if after is not None:
         changes = changes.where(f"lsn > {after:d}L")
@@ -89,9 +88,10 @@ def orders_as_of(stored: DataFrame, changes: DataFrame, instant: datetime) -> Da
     )
     state = f"struct(last_lsn, is_deleted, {', '.join(ORDER_VALUES)})"
     orders = aggregate(
-        writes, [
-            "order_id"
-        ], state=f"max({state}) FILTER (WHERE NOT later)", changed_later="max(later)"
+        writes,
+        ["order_id"],
+        state=f"max({state}) FILTER (WHERE NOT later)",
+        changed_later="max(later)",
     )
     return orders.where("NOT state.is_deleted").selectExpr(
         "order_id", *(f"state.{c}" for c in [*ORDER_VALUES, "last_lsn"]), "changed_later"

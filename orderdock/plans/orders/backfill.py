@@ -100,9 +100,10 @@ class Backfill:
 def _progress(runs: DataFrame, orders: DataFrame, rows_before: int, start_no: int) -> DataFrame:
     """One row per day of the step, which is all that the window sees."""
     days = aggregate(
-        runs, [
-            "run_day"
-        ], loaded_rows="sum(loaded_rows)", failed_runs="count_if(outcome != 'loaded')"
+        runs,
+        ["run_day"],
+        loaded_rows="sum(loaded_rows)",
+        failed_runs="count_if(outcome != 'loaded')",
     )
     inserts = aggregate(orders.where("is_insert"), ["first_day AS run_day"], inserted="count(*)")
     return days.join(inserts, "run_day", "left").selectExpr(

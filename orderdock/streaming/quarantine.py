@@ -34,8 +34,8 @@ class LateMessageQuarantine(Consumer):
     A message that announces a new order belongs to the hour in which the order was placed. Others
     carry no time of their own and belong to the hour in which they were received. A closed hour's
     counts never change: what comes for it later, even as a redelivery, goes to the quarantine
-    table with its payload. While the topic is read in order, the result doesn't depend on how it
-    is cut into batches.
+    table with its payload. As long as batches follow each other in receive time, the result
+    doesn't depend on where they are cut.
     """
 
     name = "late-message-quarantine"

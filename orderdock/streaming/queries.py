@@ -89,7 +89,7 @@ def stream_late_message_quarantine(
 ) -> DataFrame:
     """Topic totals per hour, closed ``delay`` after the hour's end, and the messages diverted."""
     consumer = LateMessageQuarantine(Warehouse.temporary(spark), delay)
-    replay(consumer, _messages(spark, data_dir), in_order_of="message_id")
+    replay(consumer, _messages(spark, data_dir), in_order_of="unix_micros(received_at)")
     return consumer.report()
 
 

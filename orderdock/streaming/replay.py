@@ -30,13 +30,13 @@ def replay(
     """Stream every recorded row into a new consumer, which stops after each delivery.
 
     Rows are dealt to the deliveries at random, the hardest case for a consumer, unless
-    ``in_order_of`` names a numeric column by whose ranges they are to come.
+    ``in_order_of`` gives a numeric expression by whose ranges they are to come.
     """
     spark = recorded.sparkSession
     delivery = f"int(rand({seed:d}) * {deliveries:d})"
     if in_order_of:
         shares = [n / deliveries for n in range(1, deliveries)]
-        ends = recorded.approxQuantile(in_order_of, shares, 0.01)
+        ends = recorded.selectExpr(f"{in_order_of} AS place").approxQuantile("place", shares, 0.01)
         delivery = " + ".join(["0", *(f"int({in_order_of} > {end}D)" for end in ends)])
 
     folder = Folder(spark, scratch_folder(spark, "replay"))

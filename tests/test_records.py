@@ -120,6 +120,7 @@ def assert_round_trip(spark, texts):
 
 def test_json_is_strict_and_loses_nothing(spark):
     spellings = [text for good, bad in SPELLINGS.values() for text in good + bad]
+    spellings += [f"[0,{space}{sign}1e400]" for space in ("", *" \t\r\n") for sign in ("", "-")]
     long_texts = ["[" + "1,2.5e400," * 50_000 + "0]", '["' + "\\n1e5" * 100_000 + '",1e5]']
     assert_round_trip(
         spark, [None, *awkward.MALFORMED, *awkward.NOT_OBJECTS, *spellings, *long_texts]
