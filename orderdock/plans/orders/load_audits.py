@@ -8,11 +8,12 @@ from orderdock.functions.compare import differing_fields
 from orderdock.functions.money import or_zero
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.sequence import Sequences, first, previous
-from orderdock.operators.upsert import matching
-from orderdock.plans.orders.ingest import ORDER_KEY
+from orderdock.operators.upsert import matching, with_stored
+from orderdock.plans.orders.ingest import ORDER_KEY, STAGING
 from orderdock.plans.orders.paging import PAGE
 from orderdock.plans.orders.scan import ARRIVAL, OrderScan
 from orderdock.sources.scratch import materialize
+from orderdock.sources.warehouse import Snapshot
 
 _UPDATED = ["status", "amount", "ordered_at"]
 _UPDATED_VALUES = f"struct({', '.join(_UPDATED)})"
@@ -78,15 +79,11 @@ def unloaded(stored: DataFrame, scan: OrderScan) -> DataFrame:
     return delivered.where("NOT loaded").drop("loaded").join(stored, ORDER_KEY, "left_anti")
 
 
-def rerun_effects(before: DataFrame, after: DataFrame, submitted: DataFrame) -> DataFrame:
+def rerun_effects(before: Snapshot, after: Snapshot, submitted: DataFrame) -> DataFrame:
     """The orders of a rerun as they now stand, and whether it set them back."""
-    earlier = before.selectExpr("order_id", f"{_UPDATED_VALUES} AS old")
-    return (
-        matching(after, submitted.select("order_id").distinct(), ORDER_KEY)
-        .join(earlier, ORDER_KEY, "left")
-        .selectExpr(
-            *after.columns,
-            "old.status AS status_before",
-            f"NOT old <=> {_UPDATED_VALUES} AS set_back",
-        )
+    ids = materialize(submitted.select("order_id").distinct())
+    earlier, now = before.read_matching(STAGING, ids), after.read_matching(STAGING, ids)
+    changed = differing_fields("stored", _UPDATED_VALUES, _UPDATED)
+    return with_stored(now, earlier, ORDER_KEY).selectExpr(
+        *now.columns, "stored.status AS status_before", f"{changed} != '' AS set_back"
     )

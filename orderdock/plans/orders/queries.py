@@ -70,9 +70,9 @@ def rerun_order_day(
     warehouse = working_copy(spark, data_dir, STAGING)
     answers = read_table(spark, data_dir, "order_pages")
     Backfill(warehouse, answers).run()
-    before = warehouse.read(STAGING)
+    before = warehouse.snapshot()
     rerun = ingest_day(warehouse, answers, day, loaded_at)
-    return load_audits.rerun_effects(before, warehouse.read(STAGING), rerun.submitted)
+    return load_audits.rerun_effects(before, warehouse.snapshot(), rerun.submitted)
 
 
 def load_orders_to_database(

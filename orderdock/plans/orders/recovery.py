@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from orderdock.functions import json
-from orderdock.functions.days import end_of_day, month_of
+from orderdock.functions.days import month_of
 from orderdock.functions.json import Scalar
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.skew import lookup
+from orderdock.operators.upsert import with_stored
 from orderdock.operators.validation import validate
-from orderdock.plans.orders.ingest import ORDER_KEY, STAGING
+from orderdock.parallel import concurrently
+from orderdock.plans.orders.ingest import ORDER_KEY, STAGING, stamp
 from orderdock.plans.orders.records import ORDER_RECORD, judge_records
 from orderdock.schemas import ORDER_VALUES, TABLES
 from orderdock.sources.dead_letters import open_dead_letters
@@ -74,20 +77,18 @@ def replay(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     unrecovered = judged.where("NOT is_valid").selectExpr(
         "run_day", "line_text", "copies", "IF(readable, error, 'unreadable line') AS error"
     )
+    values = (f"line.{c}" for c in [*ORDER_VALUES, "run_day"])
+    orders = materialize(recovered.selectExpr("order_id", *values, "line_count"))
     with warehouse.load() as load:
         load.create_if_absent(STAGING, TABLES[STAGING], ORDER_KEY)
-        known = load.read(STAGING).selectExpr("order_id", "'skipped' AS action")
-        report = materialize(
-            recovered.join(known, ORDER_KEY, "left").selectExpr(
-                "order_id",
-                *(f"line.{c}" for c in [*ORDER_VALUES, "run_day"]),
-                "line_count",
-                "coalesce(action, 'inserted') AS action",
-            )
+        report = with_stored(orders, load.read_matching(STAGING, orders), ORDER_KEY).selectExpr(
+            *orders.columns, "IF(stored IS NULL, 'inserted', 'skipped') AS action"
+        )
+        concurrently(
+            load.spark,
+            partial(load.append, STAGING, stamp(report.where("action = 'inserted'"))),
+            partial(load.replace, UNRECOVERED, unrecovered),
         )
-        inserts = report.where("action = 'inserted'")
-        load.append(STAGING, inserts.selectExpr("*", f"{end_of_day('run_day')} AS loaded_at"))
-        load.replace(UNRECOVERED, unrecovered)
     return report
 
 
