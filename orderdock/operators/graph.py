@@ -64,12 +64,14 @@ def partner_counts(memberships: DataFrame, small_group: int = SMALL_GROUP) -> Da
 def _component_labels(edges: DataFrame) -> DataFrame:
     """One (node, label) per node, by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-    In each pass every node moves to the neighbour, or itself, that a fresh hash puts first. That
+    In each pass every node moves to the neighbour, or itself, that a hash puts first. A fresh hash
     removes a constant share of the nodes whatever the graph's shape, so long chains take
-    logarithmically many passes over ever fewer edges.
+    logarithmically many passes over ever fewer edges. Each hash serves twice, which is enough to
+    collapse a star of any size.
     """
     moves = []
-    for seed in count():
+    for pass_no in count():
+        seed = pass_no // 2
         ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
         ranks = (f"struct(xxhash64({seed}, {c}) AS rank, {c} AS id)" for c in ("node", "other"))
         move = materialize(aggregate(ends, ["node"], label=f"min(least({', '.join(ranks)})).id"))
