@@ -27,7 +27,7 @@ def shared_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
 def clusters(memberships: DataFrame) -> DataFrame:
     """Per member: ``cluster_id``, the least member connected to it, and ``cluster_size``."""
     spokes = memberships.where("member != least_member")
-    labels = _component_labels(spokes.selectExpr("member AS a", "least_member AS b"))
+    labels = component_labels(spokes.selectExpr("member AS a", "least_member AS b"))
     summary = aggregate(labels, ["label"], cluster_id="min(node)", cluster_size="count(*)")
     return lookup(labels, materialize(summary), ["label"]).selectExpr(
         "node AS member", "cluster_id", "cluster_size"
@@ -61,8 +61,10 @@ def partner_counts(memberships: DataFrame, small_group: int = SMALL_GROUP) -> Da
     return aggregate(through_large.union(through_small), ["member"], partners="sum(n)")
 
 
-def _component_labels(edges: DataFrame) -> DataFrame:
-    """One (node, label) per node, by randomised contraction (Bögeholz, Brand and Todor, 2020).
+def component_labels(edges: DataFrame) -> DataFrame:
+    """One (node, label) per end of the edges (a, b). A component's label is one of its nodes.
+
+    The method is randomised contraction (Bögeholz, Brand and Todor, 2020).
 
     In each pass every node moves to the neighbour, or itself, that a hash puts first. A fresh hash
     removes a constant share of the nodes whatever the graph's shape, so long chains take

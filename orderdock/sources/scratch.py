@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -51,9 +51,19 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     and it gives the planner a measured size by which to choose between broadcast and shuffle.
     """
     spark = session or rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.options(**NO_SUCCESS_FILE).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(spark, rows, scratch_folder(spark, "table"))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables that it made on the way."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope():
+        return _stored(spark, build(), folder)
+
+
+def _stored(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.options(**NO_SUCCESS_FILE).parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _shared_root(spark: SparkSession) -> str:
