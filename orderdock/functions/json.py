@@ -1,9 +1,10 @@
 """Strict, lossless JSON on top of Spark's VARIANT type.
 
-Two habits of ``parse_json`` would change verdicts and are corrected here. It ignores whatever
-follows the first value, and it reads a *wide* number (one with an exponent or more than 38 digits)
-as a double. Wide numbers therefore travel as tagged strings, which the accessors of this module
-turn back into numbers.
+Three habits of ``parse_json`` would change verdicts and are corrected here. It ignores whatever
+follows the first value. It reads a *wide* number (one with an exponent or more than 38 digits) as a
+double, so those travel as tagged strings, which the accessors of this module turn back. And it
+refuses deep nesting and very long strings and names, so a text that it refuses is parsed once more
+without those limits.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-# U+FDD0 is a Unicode noncharacter: reserved for a program's own use and never interchanged.
-_TAG = chr(0xFDD0) + "number:"
+# Tags begin with the noncharacter U+FDD0. A string that does so by itself is tagged as a string.
+_MARK = chr(0xFDD0)
+_NUMBER_TAG, _STRING_TAG = f"{_MARK}number:", f"{_MARK}string:"
+_QUOTE_BEFORE_MARK = rf'(?<!\\)"(?={_MARK}|\\u(?i:fdd0))'
 
 # JSON tokens, and the text up to and including the next wide number outside of strings.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -25,6 +28,26 @@ _NEXT_WIDE_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_NARROW_NUMBER})*+)({_NUMBER})
 # A much cheaper test that spares nearly all texts that search. A number has a character before it.
 _MAY_HOLD_WIDE_NUMBER = r"[-:,\[ \t\r\n][\d.]{1,38}+[\d.eE]"
 
+# An overlong name travels as two members named by its digest: the name, and then its value.
+_LONGEST_NAME = 50_000
+_NAME_OR_OTHER_TEXT = rf'(?s){_STRING}\s*+:?|[^"]++|"'
+_TAGGED = (
+    rf'"{_MARK}(?<!\\".)(?:number:([^"]++)"|string:(?<=("){_STRING_TAG})'
+    rf'|\w{{32}}0":(")(?:{_STRING_TAG})?+({_STRING[1:]}),"{_MARK}\w{{32}}1")'
+)
+
+# Spark recurses through a VARIANT, so in a very deep text what lies below this depth travels as a
+# tagged string of JSON.
+_OPEN_DEPTH = 200
+_NESTED_TAG = f"{_MARK}nested:"
+_BRACKET_OR_OTHER_TEXT = rf'(?s)(?:{_STRING}|[^"\[\]{{}}]++)++|.'
+_PART_OF_NESTED = rf'(?:(?<!\\)"{_NESTED_TAG}|\G(?<!\A|[\]}}]"))([^"\\]*+)(?:\\(.)|")'
+
+_WITHOUT_LIMITS = (
+    f"map('maxNestingDepth', '{2**31 - 1}', 'maxStringLen', '{2**31 - 1}', "
+    f"'maxNumLen', '{2**31 - 1}', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+)
+
 _FALSY = r'\A(?:null|false|""|\[\]|\{\}|-?[0.]+(?:[eE].*)?)\z'
 
 
@@ -38,16 +61,19 @@ class Scalar(NamedTuple):
 def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the VARIANT that ``text`` spells; null unless it is exactly one well-formed value.
 
+    A well-formed text beyond a VARIANT's 128 MiB fails the job rather than pass as malformed.
+
     The text is parsed as the first half of a pair whose second half is its own hash, so anything
     that trails the value either breaks the pair or displaces the hash. The pair comes out of a
     generator because Catalyst would otherwise copy the parse into every filter that it pushes down.
     """
-    exact = (
-        f"IF(concat(' ', {text}) RLIKE r'{_MAY_HOLD_WIDE_NUMBER}', "
-        f"""regexp_replace({text}, r'{_NEXT_WIDE_NUMBER}', '$1"{_TAG}$2"'), {text})"""
-    )
-    seal = f"xxhash64({text})"
-    pair = f"try_parse_json(concat('[', {exact}, ',', {seal}, ']'))"
+    may_hold_mark = " OR ".join(f"contains({text}, r'{s}')" for s in (_MARK, "\\uf", "\\uF"))
+    marked = f"""regexp_replace({text}, r'{_QUOTE_BEFORE_MARK}', '"{_STRING_TAG}')"""
+    needs_tags = f"concat(' ', {text}) RLIKE r'{_MAY_HOLD_WIDE_NUMBER}' OR {may_hold_mark}"
+    exact, seal = f"IF({needs_tags}, {_numbers_tagged(marked)}, {text})", f"xxhash64({text})"
+    usual = f"try_parse_json(concat('[', {exact}, ',', {seal}, ']'))"
+    oversized = f"IF({_is_well_formed(text, seal)}, {_oversized_pair(marked, seal)}, NULL)"
+    pair = f"coalesce({usual}, {oversized})"
     intact = "try_variant_get(_pair, '$[1]', 'bigint') = _seal"
     return (
         rows.selectExpr("*", f"inline(array(struct({pair} AS _pair, {seal} AS _seal)))")
@@ -64,16 +90,19 @@ def with_scalars(
     Each member is looked up once, however many rules then use it. ``fallbacks`` names the member
     that stands in for an absent one.
     """
-    looked_up, described = [], []
+    looked_up, typed, described = [], [], []
     scalars = {name: Scalar(f"_{name}_kind", f"_{name}_text") for name in names}
     for name, (kind, text) in scalars.items():
         found = member(value, name)
         if fallbacks and name in fallbacks:
             found = f"coalesce({found}, {member(value, fallbacks[name])})"
         schema, raw = f"_{name}_schema", f"_{name}_raw"
-        looked_up += [f"schema_of_variant({found}) AS {schema}", f"{_raw_text(found)} AS {raw}"]
+        looked_up.append(f"{_raw_text(found)} AS {raw}")
+        typed.append(f"{_schema(found, raw)} AS {schema}")
         described += [f"{_kind(schema, raw)} AS {kind}", f"{_untagged(raw)} AS {text}"]
-    return rows.selectExpr("*", *looked_up).selectExpr("*", *described), scalars
+    for columns in (looked_up, typed, described):
+        rows = rows.selectExpr("*", *columns)
+    return rows, scalars
 
 
 def member(value: str, name: str) -> str:
@@ -83,7 +112,11 @@ def member(value: str, name: str) -> str:
 
 def members(value: str) -> str:
     """An object as a map from name to value; null for anything else."""
-    return f"try_variant_get({value}, '$', 'map<string,variant>')"
+    stored = f"try_variant_get({value}, '$', 'map<string,variant>')"
+    long_name = _raw_text(f"{stored}[concat(left(name, 33), '0')]")
+    named = f"map_filter({stored}, (name, _) -> NOT {_stands_for_long_name('name', 0)})"
+    real = f"IF({_stands_for_long_name('name', 1)}, {_untagged(long_name)}, {_untagged('name')})"
+    return f"transform_keys({named}, (name, _) -> {real})"
 
 
 def elements(value: str) -> str:
@@ -102,7 +135,7 @@ def is_truthy(value: str) -> str:
 
 def json_type(value: str) -> str:
     """One of 'object', 'array', 'string', 'number', 'boolean' and 'null'."""
-    kind = _kind(f"schema_of_variant({value})", _raw_text(value))
+    kind = _kind(_schema(value, _raw_text(value)), _raw_text(value))
     return f"IF({is_object(value)}, 'object', {kind})"
 
 
@@ -113,7 +146,57 @@ def string_value(value: str) -> str:
 
 def json_text(value: str) -> str:
     """The value as one line of JSON, with every digit that it arrived with."""
-    return f"""regexp_replace(to_json({value}), r'(?<!\\\\)"{_TAG}({_NUMBER})"(?!:)', '$1')"""
+    text = f"to_json({value})"
+    unfolded = f"regexp_replace({text}, r'{_PART_OF_NESTED}', '$1$2')"
+    untagged = f"regexp_replace({unfolded}, r'{_TAGGED}', '$1$2$3$4')"
+    return f"IF(contains({text}, '{_MARK}'), {untagged}, {text})"
+
+
+def _is_well_formed(text: str, seal: str) -> str:
+    """At any depth and size: ``from_json`` checks and skips a member that its schema doesn't name."""
+    wrapped = f"""concat('{{"skipped":[', {_names_shortened(text)}, ',0],"seal":', {seal}, '}}')"""
+    return f"from_json({wrapped}, 'seal bigint', {_WITHOUT_LIMITS}).seal = {seal}"
+
+
+def _oversized_pair(marked: str, seal: str) -> str:
+    text = _names_shortened(_numbers_tagged(_depths_folded(marked)))
+    pair = f"from_json(concat('[', {text}, ',', {seal}, ']'), 'array<variant>', {_WITHOUT_LIMITS})"
+    return f"coalesce(to_variant_object({pair}), raise_error('JSON text too large for a VARIANT'))"
+
+
+def _numbers_tagged(text: str) -> str:
+    return f"""regexp_replace({text}, r'{_NEXT_WIDE_NUMBER}', '$1"{_NUMBER_TAG}$2"')"""
+
+
+def _names_shortened(text: str) -> str:
+    is_long_name = f"""octet_length(t) > {_LONGEST_NAME} AND t LIKE '"%:'"""
+    stand_in = f"""'"{_MARK}', md5(t)"""
+    as_two = f"""concat({stand_in}, '0":', trim(TRAILING ':' FROM t), ',', {stand_in}, '1":')"""
+    tokens = f"regexp_extract_all({text}, r'{_NAME_OR_OTHER_TEXT}', 0)"
+    return f"array_join(transform({tokens}, t -> IF({is_long_name}, {as_two}, t)), '')"
+
+
+def _depths_folded(text: str) -> str:
+    """Cut the text wherever it crosses the open depth, and quote every second part."""
+    depth = "s.depth + CASE WHEN t IN ('[', '{') THEN 1 WHEN t IN (']', '}') THEN -1 ELSE 0 END"
+    cuts = f"""aggregate(
+        regexp_extract_all(whole, r'{_BRACKET_OR_OTHER_TEXT}', 0),
+        struct(0 AS depth, 0 AS chars, array(0) AS cuts),
+        (s, t) -> struct(
+            {depth} AS depth,
+            s.chars + length(t) AS chars,
+            IF(s.depth + {depth} = {2 * _OPEN_DEPTH + 1},
+               concat(s.cuts, array(s.chars + s.depth - {_OPEN_DEPTH})), s.cuts) AS cuts),
+        s -> concat(s.cuts, array(s.chars)))"""
+    part = "substring(whole, cuts[i - 1] + 1, cuts[i] - cuts[i - 1])"
+    escaped = rf"""regexp_replace(translate({part}, '\t\n\r', '   '), r'["\\]', r'\\$0')"""
+    quoted = f"""IF(i % 2 = 0, concat('"{_NESTED_TAG}', {escaped}, '"'), {part})"""
+    joined = f"array_join(transform(sequence(1, size(cuts) - 1), i -> {quoted}), '')"
+    return f"transform(array({text}), whole -> transform(array({cuts}), cuts -> {joined})[0])[0]"
+
+
+def _stands_for_long_name(name: str, part: int) -> str:
+    return rf"(startswith({name}, '{_MARK}') AND {name} RLIKE r'\A.\w{{32}}{part}\z')"
 
 
 def _raw_text(value: str) -> str:
@@ -121,14 +204,24 @@ def _raw_text(value: str) -> str:
 
 
 def _untagged(raw: str) -> str:
-    return f"IF(startswith({raw}, '{_TAG}'), substring({raw}, {len(_TAG) + 1}), {raw})"
+    return f"IF(startswith({raw}, '{_MARK}'), substring({raw}, {len(_NUMBER_TAG) + 1}), {raw})"
+
+
+def _schema(value: str, raw: str) -> str:
+    """A scalar's SQL type, or the JSON of what may be a container.
+
+    Asking for the type of a deeply nested value would exhaust the stack.
+    """
+    brackets = f"({ord('[')}, {ord('{')})"
+    return f"IF(ascii({raw}) IN {brackets}, to_json({value}), schema_of_variant({value}))"
 
 
 def _kind(schema: str, raw: str) -> str:
     return f"""CASE
-        WHEN {schema} = 'STRING' THEN IF(startswith({raw}, '{_TAG}'), 'number', 'string')
+        WHEN {schema} = 'STRING' THEN IF(startswith({raw}, '{_NUMBER_TAG}'), 'number', 'string')
         WHEN {schema} = 'BIGINT' OR startswith({schema}, 'DECIMAL') THEN 'number'
         ELSE try_element_at(
-            map('O', 'object', 'A', 'array', 'D', 'number', 'B', 'boolean', 'V', 'null'),
+            map('{{', 'object', '[', 'array', '"', 'string',
+                'D', 'number', 'B', 'boolean', 'V', 'null'),
             substring({schema}, 1, 1))
     END"""

@@ -12,6 +12,10 @@ TABLES = {
         "shop_id bigint, run_day date, page_no bigint, attempt_no bigint, "
         "requested_at timestamp, http_status int, elapsed_ms int, body string"
     ),
+    "api_answers": (
+        "shop_id bigint, run_day date, page_no bigint, attempt_no bigint, http_status int, "
+        "elapsed_ms int, body string"
+    ),
     "stg_orders": (
         f"order_id bigint, customer_id bigint, status string, amount {AMOUNT}, "
         "ordered_at timestamp, loaded_at timestamp"

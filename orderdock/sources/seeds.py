@@ -17,13 +17,15 @@ _FORMAT = {
 # Values may hold line breaks, so a file can't be split and must stay small enough for one task.
 _ROWS_PER_FILE = 1_000_000
 
-# Spark's CSV reader drops NULs from quoted values, so files spell them with a noncharacter.
-_NUL, _NUL_IN_FILES = chr(0), chr(0xFDD0) + "nul"
+# Spark's CSV reader drops NULs from quoted values, so files spell them with a noncharacter. That
+# character has a spelling too, so that no text is mistaken for one.
+_ESCAPE = chr(0xFDD0)
+_SPELLINGS = [(_ESCAPE, f"{_ESCAPE}esc"), (chr(0), f"{_ESCAPE}nul")]
 
 
 def write_seeds(rows: DataFrame, path: str) -> None:
     """Write a new folder of seed files. Null is an empty field; empty text is ``""``."""
-    writer = _respelt(rows, _NUL, _NUL_IN_FILES).write
+    writer = _respelt(rows, _SPELLINGS).write
     writer.options(**_FORMAT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
@@ -35,9 +37,11 @@ def read_seeds(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """
     strict = {"mode": "FAILFAST", "enforceSchema": False, "multiLine": True}
     reader = spark.read.schema(schema).options(**_FORMAT, **strict, nullValue=uuid4().hex)
-    return _respelt(reader.csv(path), _NUL_IN_FILES, _NUL)
+    return _respelt(reader.csv(path), [(new, old) for old, new in reversed(_SPELLINGS)])
 
 
-def _respelt(rows: DataFrame, old: str, new: str) -> DataFrame:
+def _respelt(rows: DataFrame, replacements: list[tuple[str, str]]) -> DataFrame:
     texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: F.replace(name, F.lit(old), F.lit(new)) for name in texts})
+    for old, new in replacements:
+        rows = rows.withColumns({name: F.replace(name, F.lit(old), F.lit(new)) for name in texts})
+    return rows

@@ -77,6 +77,14 @@ GUEST = 1
 HOT_ORDER = 3_000_000_007
 
 
+# Members beyond the default limits of Spark's JSON parser.
+OVERSIZED_MEMBERS = {
+    "deep": '"extra":' + "[" * 1100 + "]" * 1100,
+    "long name": f'"{"n" * 50_001}" : 1e5',
+    "long string": f'"extra":"{"s" * 20_000_001}"',
+}
+
+
 def record_text(**members: str | None) -> str:
     """A valid record with some members replaced by other JSON text, or left out if None."""
     usual = {
@@ -111,6 +119,7 @@ def tables(seed: int = 0) -> dict[str, list]:
         "events": _events,
     }
     built = {name: list(build(random)) for name, build in builders.items()} | _star_schema(random)
+    built["api_answers"] = list(_api_answers(Random(seed + 1)))
     for rows in built.values():
         random.shuffle(rows)
     return built
@@ -334,6 +343,14 @@ def _order_changes(random):
             )
 
 
+def _api_answers(random):
+    """Other answers for the recorded runs, with one day's once more for a new day."""
+    for shop_id, day, page_no, attempt_no, _, status, _, body in _order_pages(random):
+        elapsed_ms = random.choices([None, 10, 30_000, 30_001], [5, 50, 5, 1])[0]
+        for run_day in [day, date(2026, 3, 31)] if day == date(2026, 3, 20) else [day]:
+            yield shop_id, run_day, page_no, attempt_no, status, elapsed_ms, body
+
+
 def _events(random):
     props = [None, "{}", '{"k": 1}', ' {"k": 1} ', '{"k":1,"k":2}', "[]", "null", *MALFORMED[:8]]
     for _ in range(300):

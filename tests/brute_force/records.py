@@ -5,9 +5,13 @@ from __future__ import annotations
 import json
 import math
 import re
+import sys
 from datetime import datetime, timedelta, timezone
 from decimal import MAX_EMAX, MIN_EMIN, ROUND_HALF_UP, Context, Decimal, setcontext
 
+# Some test values are nested more deeply than Python allows by default.
+sys.setrecursionlimit(10_000)
+
 setcontext(Context(prec=200, rounding=ROUND_HALF_UP, Emax=MAX_EMAX, Emin=MIN_EMIN))
 
 FIELDS = ("order_id", "customer_id", "status", "amount", "ordered_at")

@@ -17,7 +17,7 @@ from orderdock.plans.orders.ingest import DEAD_LETTERS, ORDER_KEY, STAGING, inge
 from orderdock.plans.orders.queries import ingest_orders, scan_orders
 from orderdock.sources.dead_letters import read_dead_letters
 from orderdock.sources.warehouse import Load
-from tests.awkward import answer, page_body, record_text
+from tests.awkward import OVERSIZED_MEMBERS, answer, page_body, record_text
 from tests.brute_force import orders as slow
 from tests.support import assert_same_rows, at, dicts, frame, tuples
 
@@ -154,3 +154,15 @@ def test_a_replay_only_inserts_and_accounts_for_every_line(spark, warehouse, awk
     assert_same_rows(warehouse.read(STAGING), expected)
     [(set_aside,)] = tuples(warehouse.read(recovery.UNRECOVERED), "sum(copies)")
     assert set_aside + sum(row["line_count"] for row in report) == len(awkward_data["dead_letters"])
+
+
+def test_pages_with_oversized_members_load_all_their_orders(spark, warehouse):
+    def page(shop_id, member):
+        records = [record_text(order_id=str(shop_id * 1000 + n)) for n in range(201)]
+        records[7] = f"{records[7][:-1]},{member}}}"
+        return answer(page_body(records), shop_id=shop_id)
+
+    pages = [page(shop_id, member) for shop_id, member in enumerate(OVERSIZED_MEMBERS.values())]
+    scan = ingest_day(warehouse, frame(spark, "order_pages", pages), DAY)
+    assert tuples(scan.runs, "outcome", "loaded_rows") == [("loaded", 201)] * 3
+    assert warehouse.read(STAGING).count() == 603

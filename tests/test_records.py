@@ -127,6 +127,40 @@ def test_json_is_strict_and_loses_nothing(spark):
     )
 
 
+def test_strings_that_look_like_tags_stay_strings(spark):
+    mark = chr(0xFDD0)
+    lookalikes = [mark, f"{mark}number:12", f"{mark}string:x", f'"{mark}number:1', mark + "0" * 33]
+    spellings = [pyjson.dumps(s, ensure_ascii=escape) for s in lookalikes for escape in (False, True)]
+    spellings.append('"\\uFdD0number:1"')
+    assert_round_trip(spark, [*spellings, *(f'{{{s}:[{s},1e5,"\\\\",{s}]}}' for s in spellings)])
+    assert_judged_like_the_plain_rules(
+        spark, [record_text(**{field: text}) for field in FIELDS for text in spellings]
+    )
+
+
+def test_oversized_json_is_still_json(spark):
+    members = list(awkward.OVERSIZED_MEMBERS.values())
+    alike = [f'"{start}{"n" * 60_000}{end}":{end}' for start in ("", chr(0xFDD0)) for end in "12"]
+    texts = [f"{{{member}}}" for member in [*members, ",".join(alike)]]
+    assert_round_trip(spark, [*texts, *(text[:-1] for text in texts), texts[0] + "1"])
+
+    parsed = json.with_parsed(frame(spark, "text string", [(texts[-1],)]), "text", "v")
+    names = tuples(parsed, f"explode(map_keys({json.members('v')}))")
+    assert names == sorted((name,) for name in decode(texts[-1]))
+
+
+def test_json_of_any_depth_comes_back_as_it_was(spark):
+    core = f'{{"]\\"\\\\":[1e400,"}}","{chr(0xFDD0)}number:1"]}}'
+    deep = [
+        "[" * 100_000 + "]" * 100_000,
+        '[{"a":' * 900 + core + '},"after",[{}]]' * 900,
+    ]
+    rows = frame(spark, "text string", [(text,) for whole in deep for text in (whole, whole[1:])])
+    parsed = json.with_parsed(rows, "text", "v")
+    described = tuples(parsed, json.json_type("v"), f"{json.json_text('v')} = text")
+    assert described == [(None, None)] * 2 + [("array", True)] * 2
+
+
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats() | st.text(),
     lambda inner: st.lists(inner, max_size=4) | st.dictionaries(st.text(), inner, max_size=4),
