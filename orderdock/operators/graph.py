@@ -16,6 +16,8 @@ from orderdock.sources.scratch import materialize
 # Partners are listed in groups up to this size, and counted without listing in larger ones.
 SMALL_GROUP = 16
 
+KINDS_PER_BLOCK = 1000
+
 
 def shared_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
     """Distinct (grp, member, group_size, least_member) of the groups with two or more members."""
@@ -99,12 +101,11 @@ def _reach_of_kinds(seats: DataFrame) -> DataFrame:
     homes = materialize(
         aggregate(seats, ["kind"], home="max(struct(group_size, grp)).grp", n="max(group_size)")
     )
+    visits = lookup(seats, homes, ["kind"]).where("grp != home").select("kind", "home", "grp")
+    hosts = seats.selectExpr("grp", "kind AS other", "kind_size AS n")
     met = (
-        seats.join(homes, "kind")
-        .where("grp != home")
-        .select("kind", "home", "grp")
-        .join(seats.selectExpr("grp", "kind AS other", "kind_size AS n"), "grp")
-        .drop("grp")
+        _meetings_in_tiles(visits, hosts)
+        .select("kind", "home", "other", "n")
         .distinct()
         .join(seats.selectExpr("grp AS home", "kind AS other"), ["home", "other"], "left_anti")
     )
@@ -112,14 +113,28 @@ def _reach_of_kinds(seats: DataFrame) -> DataFrame:
     return materialize(aggregate(parts, ["kind"], reach="sum(n)"))
 
 
+def _meetings_in_tiles(visits: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Join on ``grp``, with both sides of a group dealt into blocks and a key per pair of blocks."""
+    blocks = materialize(aggregate(hosts, ["grp"], blocks=f"ceil(count(*) / {KINDS_PER_BLOCK})"))
+
+    def tiled(rows: DataFrame, kind: str, own: str, opposite: str) -> DataFrame:
+        return lookup(rows, blocks, ["grp"]).selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({kind}), blocks) AS {own}",
+            f"explode(sequence(0, blocks - 1)) AS {opposite}",
+        )
+
+    return tiled(visits, "kind", "visitor_block", "host_block").join(
+        tiled(hosts, "other", "host_block", "visitor_block"), ["grp", "visitor_block", "host_block"]
+    )
+
+
 def _not_sharing_a_large_group(pairs: DataFrame, kinds: DataFrame, seats: DataFrame) -> DataFrame:
     partner_kinds = kinds.selectExpr("member AS partner", "kind AS other")
     pairs = lookup(pairs, kinds, ["member"], "left")
     pairs = materialize(lookup(pairs, partner_kinds, ["partner"], "left"))
     overlapping = (
-        pairs.select("kind", "other")
-        .distinct()
-        .join(seats, "kind")
+        lookup(materialize(pairs.select("kind", "other").distinct()), seats, ["kind"])
         .join(seats.selectExpr("grp", "kind AS other"), ["grp", "other"], "left_semi")
         .select("kind", "other")
     )

@@ -3,7 +3,8 @@
 A plain window sorts all rows of a key in one task. Here a sample finds the keys that are too large
 for that and cuts their order into slices. The window runs within each slice, one summary row per
 slice carries the running values across the cuts, and the two are combined. The result is exactly
-that of the plain window: the sample decides only how evenly the work is shared.
+that of the plain window: the sample decides only how evenly the work is shared. A hot key's rows are
+needed twice for each measure, so they are stored before it. All others take the plain window.
 
     Sequences.of(orders, ["customer_id"], ["ordered_at", "order_id"]).measure(
         order_no=position(), spent=running_sum("amount"), gap_from=previous("ordered_at")
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.skew import is_among, key_hash, slice_sample
+from orderdock.sources.scratch import materialize
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -104,10 +106,10 @@ def _boxed(value: str) -> str:
 class Sequences:
     """Rows in order within each key. Chained ``measure`` and ``where`` calls share one shuffle."""
 
-    _sliced: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _hot_key_hashes: Sequence[int]
+    _plain: DataFrame
+    _sliced: DataFrame | None = None
 
     @classmethod
     def of(
@@ -125,47 +127,54 @@ class Sequences:
         hot_key_hashes, cuts, cut_count = _find_cuts(
             rows if sample_from is None else sample_from, keys, order
         )
-        sliced = rows.selectExpr("*", "0 AS _slice")
-        if cut_count:
-            sliced = _number_slices(sliced, _point(keys, order), cuts, cut_count)
-        return cls(sliced, keys, order, hot_key_hashes)
+        if not cut_count:
+            return cls(keys, order, rows)
+        is_hot = is_among(keys, hot_key_hashes)
+        hot = rows.where(is_hot).selectExpr("*", "0 AS _slice")
+        sliced = _number_slices(hot, _point(keys, order), cuts, cut_count)
+        return cls(keys, order, rows.where(f"NOT {is_hot}"), sliced)
 
     @property
     def rows(self) -> DataFrame:
-        return self._sliced.drop("_slice")
+        if self._sliced is None:
+            return self._plain
+        return self._plain.unionByName(self._sliced.drop("_slice"))
 
     def where(self, condition: str) -> Sequences:
-        return replace(self, _sliced=self._sliced.where(condition))
+        sliced = None if self._sliced is None else self._sliced.where(condition)
+        return replace(self, _plain=self._plain.where(condition), _sliced=sliced)
 
     def measure(self, **measures: Measure) -> Sequences:
         """Add one column per measure."""
-        columns = self._sliced.columns
-        window = _window([*self._keys, "_slice"], self._order)
-        rows = self._sliced.selectExpr(
+        within = self._within(self._plain, self._keys, measures)
+        plain = within.selectExpr(*self._plain.columns, *_combined(measures, "NULL"))
+        if self._sliced is None:
+            return replace(self, _plain=plain)
+
+        stored, by_slice = materialize(self._sliced), [*self._keys, "_slice"]
+        same_slice = F.expr(" AND ".join(f"{c} <=> _of_{c}" for c in by_slice))
+        across = F.broadcast(self._across_slices(stored, measures))
+        both = self._within(stored, by_slice, measures).join(across, same_slice, "left")
+        sliced = both.selectExpr(*stored.columns, *_combined(measures, "_across_{name}"))
+        return replace(self, _plain=plain, _sliced=sliced)
+
+    def _within(
+        self, rows: DataFrame, by: Sequence[str], measures: dict[str, Measure]
+    ) -> DataFrame:
+        window = _window(by, self._order)
+        return rows.selectExpr(
             "*",
             *(
                 f"{m.within.format(value=m.value, window=window)} AS _within_{name}"
                 for name, m in measures.items()
             ),
         )
-        if self._hot_key_hashes:
-            same_slice = " AND ".join(f"{c} <=> _of_{c}" for c in [*self._keys, "_slice"])
-            rows = rows.join(F.broadcast(self._across_slices(measures)), F.expr(same_slice), "left")
-        results = (
-            m.combine.format(
-                within=f"_within_{name}",
-                across=f"_across_{name}" if self._hot_key_hashes else "NULL",
-            )
-            + f" AS {name}"
-            for name, m in measures.items()
-        )
-        return replace(self, _sliced=rows.selectExpr(*columns, *results))
 
-    def _across_slices(self, measures: dict[str, Measure]) -> DataFrame:
+    def _across_slices(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """What each slice of a hot key takes from the others: at most two rows per cut."""
         order = f"struct({', '.join(self._order)})"
         summaries = aggregate(
-            self._sliced.where(is_among(self._keys, self._hot_key_hashes)),
+            sliced,
             [*self._keys, "_slice"],
             **{f"_{n}": m.summary.format(value=m.value, order=order) for n, m in measures.items()},
         )
@@ -179,6 +188,13 @@ class Sequences:
         )
 
 
+def _combined(measures: dict[str, Measure], across: str) -> list[str]:
+    return [
+        f"{m.combine.format(within=f'_within_{name}', across=across.format(name=name))} AS {name}"
+        for name, m in measures.items()
+    ]
+
+
 def _find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[list[int], Column | None, int]:
