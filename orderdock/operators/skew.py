@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from orderdock.operators.aggregate import aggregate
@@ -44,21 +43,6 @@ def in_bounded_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_slice_count(rows.sparkSession))
 
 
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each batch of rows, without a shuffle. Works on streams.
-
-    Unlike ``distinct``, a stream's ``dropDuplicates`` has no such step of its own, and would send
-    all copies of a row to one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).cast(batch.schema).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
-
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a stored ``table`` that has few rows per key.
 
@@ -66,7 +50,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     hot key's rows are salted by the partition they come from, and its rows of the table are copied
     once per salt. ``how`` is any join type that keeps no unmatched rows of the table.
     """
-    hashes, salts = ([], 1) if _fits_broadcast(table) else _hot_keys(rows, key)
+    hashes, salts = ([], 1) if fits_broadcast(table) else _hot_keys(rows, key)
     if not hashes:
         return rows.join(table, list(key), how)
     hot = is_among(key, hashes)
@@ -117,7 +101,8 @@ def _hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[list[int], int]:
     return [row.key_hash for row in hot], max((row.n // step + 1 for row in hot), default=1)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark would send ``table`` to every task rather than shuffle the other side."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return _estimated_bytes(table) <= limit
 

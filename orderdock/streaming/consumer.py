@@ -54,7 +54,8 @@ class Consumer(ABC):
     ) -> StreamingQuery:
         """Go on from the saved progress. ``trigger`` takes the arguments of Spark's own.
 
-        ``state_partitions`` defaults to the number of cores, and is fixed at the first start.
+        ``state_partitions`` defaults to the session's shuffle partitions. Spark keeps the value of
+        the first start for good, so choose it for the largest batches to come.
         """
         spark = self.warehouse.spark
         with self.warehouse.load() as load:
@@ -67,12 +68,11 @@ class Consumer(ABC):
         )
         # Streaming state is kept on disk rather than on the heap, and saved as change logs.
         settings = {
-            "spark.sql.shuffle.partitions": str(
-                state_partitions or spark.sparkContext.defaultParallelism
-            ),
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         with _settings_for_start(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 

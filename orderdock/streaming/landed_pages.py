@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from orderdock.operators.skew import lookup
 from orderdock.operators.upsert import matching
 from orderdock.operators.validation import RejectGate
 from orderdock.plans.orders import paging
@@ -36,7 +38,7 @@ class LandedPages(Consumer):
             "shop_id bigint, run_day date, page_no bigint, attempt_no bigint, http_status int, "
             "page_state string, page_records int, valid_rows bigint"
         )
-        load.create_if_absent(ANSWER_COUNTS, counts, ANSWER)
+        load.create_if_absent(ANSWER_COUNTS, counts, ANSWER, partition_by=["run_day"])
         states = (
             "shop_id bigint, run_day date, run_state string, awaited_page bigint, pages bigint, "
             "valid_rows bigint, rejected_rows bigint"
@@ -54,9 +56,12 @@ class LandedPages(Consumer):
         return count_valid(prepared, [*ANSWER, "http_status"])
 
     def apply(self, load: Load, batch: DataFrame) -> None:
-        landed = matching(load.read(ANSWER_COUNTS), batch, ANSWER)
+        # The calendar bounds the batch's days, and only their partitions are read.
+        same_days = F.col("run_day").isin(batch.selectExpr("collect_set(run_day)").first()[0])
+        landed = matching(load.read(ANSWER_COUNTS).where(same_days), batch, ANSWER)
         load.append(ANSWER_COUNTS, batch.join(landed, ANSWER, "left_anti"))
-        answers = matching(load.read(ANSWER_COUNTS), batch.select(*RUN).distinct(), RUN)
+        touched = batch.select(*RUN).distinct()
+        answers = lookup(load.read(ANSWER_COUNTS).where(same_days), touched, RUN, "left_semi")
         runs = run_outcomes(paging.walk(paging.deciding_answers(answers), answers), self._gate)
         states = runs.selectExpr(
             "*",

@@ -11,6 +11,7 @@ from orderdock.functions.status import has_status
 from orderdock.operators.aggregate import aggregate
 from orderdock.parallel import concurrently
 from orderdock.plans.orders.records import judge_messages
+from orderdock.sources.scratch import materialize, scratch_scope
 from orderdock.sources.warehouse import Load, Warehouse
 from orderdock.streaming.consumer import Consumer
 
@@ -66,15 +67,19 @@ class LateMessageQuarantine(Consumer):
             f"IF({announces}, order_id, NULL) AS new_order_id",
         )
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """A closed hour's messages are forgotten, so a batch that comes again is known by its id."""
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch_scope(), self.warehouse.load() as load:
+            if load.state(CLOSED_HOURS).get("last_batch") != [stream_id, batch_id]:
+                self.apply(load, materialize(batch, self.warehouse.spark))
+                load.record(CLOSED_HOURS, last_batch=[stream_id, batch_id])
+
     def apply(self, load: Load, batch: DataFrame) -> None:
-        # A closed hour's messages are forgotten, so a repeated batch is known by its fingerprint.
-        newest, *fingerprint = batch.selectExpr(
-            "max(unix_micros(received_at))", "count(*)", "string(sum(decimal(hash(message_id))))"
-        ).first()
-        state = load.state(CLOSED_HOURS)
-        if newest is None or fingerprint == state.get("last_batch"):
+        (newest,) = batch.selectExpr("max(unix_micros(received_at))").first()
+        if newest is None:
             return
-        clock_before = state.get("clock_micros", -(2**63))
+        clock_before = load.state(CLOSED_HOURS).get("clock_micros", -(2**63))
         clock = max(newest, clock_before)
 
         is_late = f"{self._closes_at} <= greatest(unix_micros(received_at), {clock_before}L)"
@@ -87,7 +92,7 @@ class LateMessageQuarantine(Consumer):
             partial(load.append, CLOSED_HOURS, _hourly(counted.where(is_closed))),
             partial(load.replace, OPEN_MESSAGES, counted.where(f"NOT ({is_closed})")),
         )
-        load.record(CLOSED_HOURS, clock_micros=clock, last_batch=fingerprint)
+        load.record(CLOSED_HOURS, clock_micros=clock)
 
     def report(self) -> DataFrame:
         """Per hour: its counts, whether they are final, and how many messages came too late."""

@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orderdock.operators.skew import thin_out_copies
+from orderdock.operators.aggregate import aggregate
 from orderdock.operators.validation import RejectGate
+from orderdock.parallel import concurrently
 from orderdock.plans.orders.records import judge_messages
+from orderdock.sources.scratch import materialize
 from orderdock.sources.warehouse import Load, Warehouse
 from orderdock.streaming.consumer import Consumer
 
 REJECT_RATES = "reject_rates"
 
+# The messages that the rates already include.
+COUNTED_MESSAGES = "reject_rate_messages"
+
+_COUNTS = ["valid_rows", "rejected_rows"]
+
 
 class RejectRate(Consumer):
     """Counts each message once in every window that holds it, and applies the gate to the window.
 
-    By default no message is too late, and every message id stays in the state store. With a
-    ``max_delay`` such as "2 days", older ids and windows are forgotten and later messages ignored.
+    By default no message is too late, and every message id stays in a stored table. With a
+    ``max_delay`` such as "2 days", older ids are forgotten and later messages ignored.
     """
 
     name = "reject-rate"
@@ -40,28 +48,50 @@ class RejectRate(Consumer):
             "window_start timestamp, valid_rows bigint, rejected_rows bigint, reject_rate double, "
             "gate_tripped boolean"
         )
-        load.create_if_absent(REJECT_RATES, schema, ["window_start"])
+        load.create_if_absent(REJECT_RATES, schema)
+        counted = "message_id bigint, received_at timestamp"
+        load.create_if_absent(COUNTED_MESSAGES, counted, ["message_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        judged = judge_messages(stream).select("message_id", "received_at", "is_valid")
-        verdicts = thin_out_copies(judged)
-        if self._max_delay:
-            verdicts = verdicts.withWatermark("received_at", self._max_delay)
-        return (
-            verdicts.dropDuplicates(["message_id", "received_at"])
-            .groupBy(F.window("received_at", self._length, self._slide))
-            .agg(
-                F.expr("count_if(is_valid) AS valid_rows"),
-                F.expr("count_if(NOT is_valid) AS rejected_rows"),
-            )
-            .selectExpr(
-                "window.start AS window_start",
-                "valid_rows",
-                "rejected_rows",
-                "rejected_rows / (valid_rows + rejected_rows) AS reject_rate",
-                f"{self._gate.trips('valid_rows', 'rejected_rows')} AS gate_tripped",
-            )
-        )
+        return judge_messages(stream).select("message_id", "received_at", "is_valid")
+
+    def condense(self, prepared: DataFrame) -> DataFrame:
+        return prepared.distinct()
 
     def apply(self, load: Load, batch: DataFrame) -> None:
-        load.upsert(REJECT_RATES, batch)
+        counted = load.read_matching(COUNTED_MESSAGES, batch)
+        in_time = batch.where(self._is_recent(load.state(COUNTED_MESSAGES).get("clock_micros")))
+        news = materialize(in_time.join(counted, "message_id", "left_anti"))
+        concurrently(
+            load.spark, partial(self._add_to_rates, load, news), partial(self._remember, load, news)
+        )
+
+    def _add_to_rates(self, load: Load, news: DataFrame) -> None:
+        """The calendar bounds the windows, so their table is simply rewritten."""
+        added = aggregate(
+            news,
+            [f"window(received_at, '{self._length}', '{self._slide}') AS window"],
+            valid_rows="count_if(is_valid)",
+            rejected_rows="count_if(NOT is_valid)",
+        ).selectExpr("window.start AS window_start", *_COUNTS)
+        both = added.union(load.read(REJECT_RATES).select(*added.columns))
+        rates = aggregate(both, ["window_start"], **{c: f"sum({c})" for c in _COUNTS}).selectExpr(
+            "*",
+            "rejected_rows / (valid_rows + rejected_rows) AS reject_rate",
+            f"{self._gate.trips(*_COUNTS)} AS gate_tripped",
+        )
+        load.replace(REJECT_RATES, rates)
+
+    def _remember(self, load: Load, news: DataFrame) -> None:
+        if not self._max_delay:
+            load.upsert(COUNTED_MESSAGES, news)
+            return
+        messages = load.read(COUNTED_MESSAGES).union(news.drop("is_valid"))
+        (clock,) = messages.selectExpr("max(unix_micros(received_at))").first()
+        load.replace(COUNTED_MESSAGES, messages.where(self._is_recent(clock)), ["message_id"])
+        load.record(COUNTED_MESSAGES, clock_micros=clock)
+
+    def _is_recent(self, clock_micros: int | None) -> str:
+        if clock_micros is None or not self._max_delay:
+            return "true"
+        return f"received_at > timestamp_micros({clock_micros}) - INTERVAL '{self._max_delay}'"

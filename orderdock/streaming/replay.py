@@ -11,13 +11,17 @@ from orderdock.streaming.consumer import Consumer
 
 DELIVERIES = 3
 
+# By default a batch holds at most this much input for each shuffle partition of the session.
+BATCH_BYTES_PER_PARTITION = 128 * 2**20
+
 
 def file_stream(
-    spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: int = 2**40
+    spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: int | None = None
 ) -> DataFrame:
     """The Parquet files under ``path``, as they land."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(path)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = max_batch_bytes or partitions * BATCH_BYTES_PER_PARTITION
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(path)
 
 
 def replay(

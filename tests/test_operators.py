@@ -148,19 +148,14 @@ def test_a_lookup_shares_copies_of_one_row_among_tasks(spark, as_if_huge):
         assert tuples(tasks.groupBy("task").count(), "max(count)")[0][0] < 400_000 / 2
 
 
-def test_copies_are_thinned_out_where_they_lie(spark):
-    rows = spark.range(0, 90_000, 1, 3).selectExpr("IF(id % 3 = 0, NULL, id) AS id", "true AS flag")
-    [(others, copies)] = tuples(skew.thin_out_copies(rows), "count(id)", "count_if(id IS NULL)")
-    assert others == 60_000 and 1 <= copies <= 10
-
-
 @pytest.mark.parametrize(("keys", "rule"), [([1, None], "key_null"), ([1, 1], "key_repeated")])
 def test_a_key_must_be_filled_and_unique(spark, keys, rule):
     with pytest.raises(ConstraintViolation, match=rule):
         constraints.require_key(frame(spark, "k int", [(k,) for k in keys]), ["k"])
 
 
-def test_clusters_and_partners_with_long_chains_and_large_overlapping_groups(spark):
+def test_clusters_and_partners_with_long_chains_and_large_overlapping_groups(spark, monkeypatch):
+    monkeypatch.setattr(graph, "KINDS_PER_BLOCK", 3)
     random = Random(4)
     groups = [
         *({a, b} for a, b in pairwise(range(1000, 1150))),

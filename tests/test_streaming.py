@@ -21,7 +21,12 @@ from orderdock.streaming.hourly_orders import HourlyOrders
 from orderdock.streaming.landed_pages import RUN_STATES, LandedPages
 from orderdock.streaming.order_ingest import REJECTED_MESSAGES, OrderIngest
 from orderdock.streaming.product_demand import ProductDemand
-from orderdock.streaming.quarantine import OPEN_MESSAGES, QUARANTINE, LateMessageQuarantine
+from orderdock.streaming.quarantine import (
+    CLOSED_HOURS,
+    OPEN_MESSAGES,
+    QUARANTINE,
+    LateMessageQuarantine,
+)
 from orderdock.streaming.queries import stream_cdc_apply
 from orderdock.streaming.reject_rate import REJECT_RATES, RejectRate
 from orderdock.streaming.replay import file_stream
@@ -159,6 +164,17 @@ def test_a_closed_hour_never_changes(warehouse, deliver):
     assert tuples(warehouse.read(QUARANTINE), "message_id", "payload")[0] == (2, straggler[3])
 
 
+def test_a_new_batch_that_repeats_the_last_one_is_quarantined(warehouse, deliver):
+    consumer = LateMessageQuarantine(warehouse)
+    batch = [message(1, 0), message(2, 300, "paid")]
+    deliver(consumer, "order_messages", batch)
+    assert warehouse.read(QUARANTINE).isEmpty()
+    deliver(consumer, "order_messages", batch)
+    assert tuples(warehouse.read(QUARANTINE), "message_id") == [(1,)]
+    stream_id, batch_id = warehouse.snapshot().state(CLOSED_HOURS)["last_batch"]
+    assert stream_id and batch_id == 1
+
+
 def test_an_alert_waits_for_the_clock_and_is_withdrawn_by_a_timely_payment(warehouse, deliver):
     consumer = UnpaidOrders(warehouse)
     deliver(consumer, "order_messages", [message(1, 0), message(4, 60, order_id=2)])
