@@ -6,7 +6,8 @@ such as the last applied log position. Readers follow the highest manifest, so t
 load or none of it, and a job's progress always agrees with its tables.
 
 An upsert writes only the rows that it changes. Readers lay them over the table's base, and they
-are folded into the base once they are no longer small beside it.
+are folded into the base once they are no longer small beside it. The base is stored in key order, so
+that a load reads only the row groups and pages in which its keys lie.
 """
 
 from __future__ import annotations
@@ -22,14 +23,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from orderdock.operators.aggregate import aggregate
+from orderdock.operators.key_ranges import near_keys
+from orderdock.operators.skew import fits_broadcast
 from orderdock.operators.upsert import collapse, matching, overlay
 from orderdock.session import configure
 from orderdock.sources.files import NO_SUCCESS_FILE, Folder
 from orderdock.sources.scratch import scratch_folder
 
-# Update folders are merged into one when a table has this many ...
+# Update folders are merged into one when a table has this many.
 MAX_UPDATE_FOLDERS = 8
-# ... and into the base when they have also reached this share of its size.
+# From this share of the base's size on, they are merged into the base instead. That happens at once
+# if they are too large to broadcast, because every full read would have to shuffle the base.
 MAX_UPDATE_SHARE = 0.2
 
 
@@ -47,6 +51,7 @@ class _Table:
     base: list[str] = field(default_factory=list)
     updates: list[str] = field(default_factory=list)
     state: dict[str, Any] = field(default_factory=dict)
+    row_count: int | None = None
 
     def but(self, **changes: Any) -> _Table:
         return dataclasses.replace(self, **changes)
@@ -83,14 +88,22 @@ class Snapshot:
         rows = self._read_folders(name, table.base).drop("written")
         return overlay(rows, self._read_updates(name), table.key) if table.updates else rows
 
+    def row_count(self, name: str) -> int:
+        """The count recorded since the table last changed, or else a fresh one."""
+        recorded = self._tables[name].row_count
+        return self.read(name).count() if recorded is None else recorded
+
     def read_matching(self, name: str, wanted: DataFrame) -> DataFrame:
         """The rows whose keys occur in ``wanted``.
 
-        They are picked out before updates are laid over the base, so a few keys cost one scan and
-        no shuffle of the table.
+        Only the stretches of the table that hold such keys are read, and the rows are picked out
+        before updates are laid over the base. So the cost follows ``wanted``, not the table.
         """
         table = self._tables[name]
-        rows = matching(self._read_folders(name, table.base + table.updates), wanted, table.key)
+        stored = self._read_folders(name, table.base + table.updates)
+        if not fits_broadcast(stored):
+            stored = stored.where(near_keys(wanted, table.key[0]))
+        rows = matching(stored, wanted, table.key)
         if table.updates:
             rows = collapse(rows, table.key, ["written"])
         return rows.selectExpr(*table.columns)
@@ -133,22 +146,26 @@ class Load(Snapshot):
     ) -> None:
         """Make ``rows`` the whole table, with their schema and no recorded state."""
         table = _Table(dict(rows.dtypes), list(key), list(partition_by))
-        self._tables[name] = table.but(base=[self._write(name, table, rows)])
+        self._tables[name] = table.but(base=[self._write(name, table, rows, by_range=True)])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows. If the table has a key, the caller vouches that theirs are new."""
         table = self._tables[name]
-        self._tables[name] = table.but(base=[*table.base, self._write(name, table, rows)])
+        base = [*table.base, self._write(name, table, rows)]
+        self._tables[name] = table.but(base=base, row_count=None)
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert ``rows``, one per key, in place of any stored rows with their keys."""
         table = self._tables[name]
         if not table.key:
             raise ValueError(f"{name} has no key to upsert by")
-        updates = [*table.updates, self._write(name, table, rows)]
-        self._tables[name] = table.but(updates=updates)
-        if len(updates) >= MAX_UPDATE_FOLDERS:
+        if table.base or table.updates:
+            updates = [*table.updates, self._write(name, table, rows)]
+            self._tables[name] = table.but(updates=updates, row_count=None)
             self._fold_updates(name)
+        else:
+            base = [self._write(name, table, rows, by_range=True)]
+            self._tables[name] = table.but(base=base, row_count=None)
 
     def add(self, name: str, deltas: DataFrame) -> None:
         """Add ``deltas`` to a table of totals, in every column but the key."""
@@ -160,13 +177,18 @@ class Load(Snapshot):
     def compact(self, name: str) -> None:
         """Rewrite the table as one folder, after which reading it is a plain scan."""
         table = self._tables[name]
-        self._tables[name] = table.but(base=[self._write(name, table, self.read(name))], updates=[])
+        base = [self._write(name, table, self.read(name), by_range=True)]
+        self._tables[name] = table.but(base=base, updates=[])
 
     def record(self, name: str, **state: Any) -> None:
         """Keep small JSON values with a table, to be published in the same step as its rows."""
         table = self._tables[name]
         self._tables[name] = table.but(state={**table.state, **state})
 
+    def record_row_count(self, name: str, rows: int) -> None:
+        """Spare later readers the count, for as long as the table stays as it is."""
+        self._tables[name] = self._tables[name].but(row_count=rows)
+
     def publish(self) -> None:
         """Make all changes visible at once. Loads of other tables may have come in between."""
         before = self._start._tables
@@ -192,21 +214,30 @@ class Load(Snapshot):
 
     def _fold_updates(self, name: str) -> None:
         table = self._tables[name]
+        piled_up = len(table.updates) >= MAX_UPDATE_FOLDERS
+        if not piled_up and fits_broadcast(self._read_folders(name, table.updates)):
+            return
         base_bytes = sum(map(self._folder.size, table.base))
-        if sum(map(self._folder.size, table.updates)) < MAX_UPDATE_SHARE * base_bytes:
-            merged = self._write(name, table, self._read_updates(name))
-            self._tables[name] = table.but(updates=[merged])
-        else:
+        if sum(map(self._folder.size, table.updates)) >= MAX_UPDATE_SHARE * base_bytes:
             self.compact(name)
+        elif piled_up:
+            merged = self._write(name, table, self._read_updates(name), by_range=True)
+            self._tables[name] = table.but(updates=[merged])
 
-    def _write(self, name: str, table: _Table, rows: DataFrame) -> str:
+    def _write(self, name: str, table: _Table, rows: DataFrame, by_range: bool = False) -> str:
+        """Each file is sorted by the key, and with ``by_range`` each has its own range of keys."""
         age = f"{self.version + 1:010d}-{len(self._written):06d}"
         folder = f"{name}/written={age}-{uuid4().hex}"
         self._written.append(folder)
         rows = rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()))
-        if table.partition_by:
+        order = [*table.partition_by, *table.key]
+        if table.key and by_range and not fits_broadcast(rows):
+            rows = rows.repartitionByRange(*order)
+        elif table.partition_by:
             # Gathers each partition's rows into few files, yet splits a hot partition.
             rows = rows.hint("rebalance", *table.partition_by)
+        if table.key:
+            rows = rows.sortWithinPartitions(*order)
         writer = rows.write.options(**NO_SUCCESS_FILE).partitionBy(*table.partition_by)
         writer.parquet(self._folder.path(folder))
         return folder

@@ -89,6 +89,25 @@ def test_updates_are_folded_as_they_pile_up(spark, stocked, monkeypatch, share,
     assert base_files.isdisjoint(table.inputFiles()) == base_rewritten
 
 
+def test_large_updates_are_folded_at_once_and_small_ones_wait(spark, warehouse, as_if_huge):
+    def upsert(keys):
+        with warehouse.load() as load:
+            load.create_if_absent("t", SCHEMA, ["k"])
+            load.upsert("t", spark.range(0, keys, 1, 1).selectExpr("id AS k", "string(-id) AS v"))
+        return len(load.folders("t")), load.row_count("t")
+
+    assert [upsert(20_000), upsert(10), upsert(80_000)] == [(1, 20_000), (2, 20_000), (1, 80_000)]
+
+
+def test_a_recorded_row_count_lasts_until_the_table_changes(spark, stocked):
+    with stocked.load() as load:
+        load.record_row_count("t", 99)
+    with stocked.load() as load:
+        assert load.row_count("t") == 99
+        load.append("t", frame(spark, SCHEMA, [(3, "three")]))
+    assert stocked.snapshot().row_count("t") == 3
+
+
 def test_deltas_add_to_the_latest_totals(spark, warehouse):
     schema = "k int, n bigint"
     warehouse.rebuild("t", frame(spark, schema, [(1, 5), (2, 7)]), ["k"])
