@@ -10,7 +10,8 @@ from datetime import date
 from functools import partial
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from orderdock.functions.days import day_literal, parse_day
 from orderdock.operators.aggregate import aggregate
@@ -38,6 +39,7 @@ class Backfill:
     The result equals ingesting them one by one, but a whole step of days takes one scan and one
     upsert. A new step begins at each of ``step_starts``; a stop loses at most the step under way.
     Each step publishes its orders together with its run outcomes and its days' progress rows.
+    ``finished_only`` is as in ``OrderScan``.
     """
 
     warehouse: Warehouse
@@ -46,6 +48,7 @@ class Backfill:
     last_day: str | date = date.max
     step_starts: Sequence[str | date] = ()
     gate: RejectGate = RejectGate()
+    finished_only: bool = False
 
     def run(self) -> DataFrame:
         """Finish the backfill. Returns the range's failed runs, which need ingesting again."""
@@ -86,15 +89,17 @@ class Backfill:
 
     def _write_step(self, load: Load, days: list[date], start_no: int) -> None:
         answers = self.answers.where(f"run_day IN ({', '.join(map(day_literal, days))})")
-        scan = OrderScan(answers, self.gate)
+        scan = OrderScan(answers, self.gate, self.finished_only)
         orders, rows_before = concurrently(
-            load.spark, partial(stage_orders, load, scan), load.read(STAGING).count
+            load.spark, partial(stage_orders, load, scan), partial(load.row_count, STAGING)
         )
+        progress, step = _progress(scan.runs, orders, rows_before, start_no), Observation()
         concurrently(
             load.spark,
             partial(load.upsert, STAGING, orders),
-            partial(load.append, PROGRESS, _progress(scan.runs, orders, rows_before, start_no)),
+            partial(load.append, PROGRESS, progress.observe(step, F.max("table_rows").alias("n"))),
         )
+        load.record_row_count(STAGING, step.get["n"])
 
 
 def _progress(runs: DataFrame, orders: DataFrame, rows_before: int, start_no: int) -> DataFrame:

@@ -8,6 +8,7 @@ cluster.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from orderdock.functions import json
 from orderdock.functions.days import day_literal
 from orderdock.operators.aggregate import aggregate
-from orderdock.operators.sequence import Sequences, running_sum
+from orderdock.operators.sequence import Measure, Sequences, running_sum
 from orderdock.operators.skew import leaves_cores_idle, lookup
 from orderdock.sources.api import RetryPolicy
 from orderdock.sources.scratch import materialize
@@ -106,18 +107,26 @@ def unnest(pages: DataFrame) -> DataFrame:
     return pages.selectExpr(*kept, "posexplode_outer(data) AS (pos, record)")
 
 
-def walk(pages: DataFrame, sample_from: DataFrame | None = None, **counts: str) -> DataFrame:
+def walk(
+    pages: DataFrame,
+    sample_from: DataFrame | None = None,
+    also: Mapping[str, Measure] | None = None,
+    **counts: str,
+) -> DataFrame:
     """Add whether a scan has ``reached`` each page, and sums of ``counts`` over the pages before.
 
     Page n is reached if n - 1 of the pages numbered from 1 before it go on, which is all of them.
+    ``also`` names further measures over each run's pages.
     """
+    also = also or {}
     counts = {"pages_passed": "int(page_state = 'more')", **counts}
     own = {name: f"IF(page_no >= 1, {count}, 0)" for name, count in counts.items()}
     sums = Sequences.of(pages, RUN, ["page_no"], sample_from).measure(
-        **{f"_{name}": running_sum(count) for name, count in own.items()}
+        **{f"_{name}": running_sum(count) for name, count in own.items()}, **also
     )
     return sums.rows.selectExpr(
         *pages.columns,
+        *also,
         *(f"_{name} - {count} AS {name}" for name, count in own.items()),
         "page_no = pages_passed + 1 AS reached",
     )

@@ -12,7 +12,7 @@ from orderdock.operators.sequence import Sequences, running_sum
 from orderdock.operators.skew import lookup
 from orderdock.plans.orders import paging
 from orderdock.plans.orders.paging import PAGE, RUN
-from orderdock.plans.orders.scan import OrderScan, Scan
+from orderdock.plans.orders.scan import OrderScan, with_rows_before
 from orderdock.schemas import ORDER_FIELDS
 from orderdock.sources.api import RetryPolicy
 from orderdock.sources.scratch import materialize
@@ -34,10 +34,15 @@ def fetch_report(answers: DataFrame, retry: RetryPolicy = RetryPolicy()) -> Data
 
 def raw_records(answers: DataFrame) -> DataFrame:
     """Every scanned record as JSON text, numbered by arrival within its run."""
-    scan = Scan(
-        answers, f"{json.json_type('record')} AS json_type", f"{json.json_text('record')} AS record"
+    described = f"struct({json.json_type('r')} AS json_type, {json.json_text('r')} AS record)"
+    pages = paging.open_pages(paging.deciding_bodies(answers)).selectExpr(
+        *PAGE, "page_state", "page_records", f"transform(data, r -> {described}) AS records"
+    )
+    return (
+        with_rows_before(materialize(pages))
+        .selectExpr(*PAGE, "rows_before", "posexplode(records) AS (pos, element)")
+        .selectExpr(*PAGE, "pos", "rows_before + pos + 1 AS arrival_no", "element.*")
     )
-    return scan.numbered().selectExpr(*PAGE, "pos", "row_no AS arrival_no", "json_type", "record")
 
 
 def verdicts(scan: OrderScan) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from orderdock.functions import json
 from orderdock.operators.aggregate import aggregate
+from orderdock.operators.sequence import previous
+from orderdock.operators.skew import lookup
 from orderdock.operators.validation import RejectGate
 from orderdock.plans.orders import paging
 from orderdock.plans.orders.paging import PAGE
@@ -25,6 +27,9 @@ ARRIVAL = ["run_day", "shop_id", "page_no", "pos"]
 
 _PAGE_FACTS = ["page_state", "page_records"]
 
+# Bounds the stretches that one row lists, however irregular a run is.
+_PAGES_PER_BLOCK = 256
+
 
 class Scan:
     """The records of a set of answers, each reduced to the expressions in ``keep``.
@@ -56,15 +61,13 @@ class Scan:
         chosen = self._rows.where(f"pos IS NOT NULL AND ({condition})")
         return paging.up_to_stop(chosen, self.runs, *of_run)
 
-    def numbered(self, condition: str | None = None) -> DataFrame:
+    def numbered(self, condition: str) -> DataFrame:
         """The records that meet ``condition``, with their ``row_no`` among the run's, from 1.
 
         Records are ranked only within their page; the counts of the pages before supply the rest.
         """
-        counted, place_in_page = "pos IS NOT NULL", "pos + 1"
-        if condition:
-            counted += f" AND ({condition})"
-            place_in_page = f"row_number() OVER (PARTITION BY {', '.join(PAGE)} ORDER BY pos)"
+        counted = f"pos IS NOT NULL AND ({condition})"
+        place_in_page = f"row_number() OVER (PARTITION BY {', '.join(PAGE)} ORDER BY pos)"
         pages = aggregate(self._rows, [*PAGE, "page_state"], counted=f"count_if({counted})")
         offsets = paging.walk(pages, self._pages, rows_before="counted").where("reached")
         return (
@@ -79,19 +82,25 @@ class Scan:
 
 
 class OrderScan(Scan):
-    """A scan whose records are judged as orders. Only rejects keep their JSON text."""
+    """A scan whose records are judged as orders. Only rejects keep their JSON text.
+
+    In a recording, a run ends cleanly at an absent page. Where that page may just not have been
+    fetched yet, set ``finished_only``: such a run then has the outcome 'unfinished' and isn't loaded.
+    """
 
-    def __init__(self, answers: DataFrame, gate: RejectGate = RejectGate()):
+    def __init__(
+        self, answers: DataFrame, gate: RejectGate = RejectGate(), finished_only: bool = False
+    ):
         verdict = ["is_valid", "bad_fields", "error"]
         reject_text = f"IF(is_valid, NULL, {json.json_text('record')}) AS record"
         super().__init__(answers, *ORDER_FIELDS, *verdict, reject_text, prepare=judge_records)
-        self._gate = gate
+        self._gate, self._finished_only = gate, finished_only
 
     @cached_property
     def runs(self) -> DataFrame:
         """One row per run, as described at ``run_outcomes``."""
         walked = paging.walk(count_valid(self._rows, PAGE), self._pages)
-        return materialize(run_outcomes(walked, self._gate))
+        return materialize(run_outcomes(walked, self._gate, self._finished_only))
 
     @property
     def rejects(self) -> DataFrame:
@@ -110,6 +119,32 @@ def page_records(answers: DataFrame) -> DataFrame:
     return paging.unnest(pages.selectExpr(*PAGE, *_PAGE_FACTS, "data"))
 
 
+def with_rows_before(pages: DataFrame) -> DataFrame:
+    """The stored ``pages`` that a scan reaches, each with the ``rows_before`` it in its run.
+
+    The counts are summed from the narrow columns alone. Nearly all pages are as long as the one
+    before, so the sums come back as stretches of such pages: a table far smaller than the pages.
+    """
+    block = f"(page_no - 1) DIV {_PAGES_PER_BLOCK} AS block"
+    counts = pages.select(*PAGE, *_PAGE_FACTS)
+    walked = paging.walk(counts, also={"before": previous("page_records")}, rows="page_records")
+    opens_stretch = f"page_no % {_PAGES_PER_BLOCK} = 1 OR page_records != before"
+    blocks = aggregate(
+        walked.where("reached"),
+        [*paging.RUN, block],
+        last_page="max(page_no)",
+        stretches=f"collect_list(struct(page_no, rows)) FILTER (WHERE {opens_stretch})",
+    )
+    own = "array_max(filter(stretches, stretch -> stretch.page_no <= page_no))"
+    return (
+        lookup(pages.selectExpr("*", block), materialize(blocks), [*paging.RUN, "block"])
+        .where("page_no >= 1 AND page_no <= last_page")
+        .selectExpr(*pages.columns, f"{own} AS own")
+        .selectExpr("*", "own.rows + (page_no - own.page_no) * page_records AS rows_before")
+        .drop("own")
+    )
+
+
 def count_valid(judged: DataFrame, page_key: list[str]) -> DataFrame:
     """Fold judged records back into pages with ``valid_rows``."""
     return aggregate(judged, [*page_key, *_PAGE_FACTS], valid_rows="count_if(is_valid)")
@@ -121,7 +156,7 @@ def judge_runs(answers: DataFrame, gate: RejectGate = RejectGate()) -> DataFrame
     return run_outcomes(paging.walk(pages), gate)
 
 
-def run_outcomes(walked: DataFrame, gate: RejectGate) -> DataFrame:
+def run_outcomes(walked: DataFrame, gate: RejectGate, finished_only: bool = False) -> DataFrame:
     """Per run: where its scan stops, pages, valid and rejected rows, outcome and loaded rows."""
     counts = paging.scan_stops(
         walked,
@@ -131,6 +166,7 @@ def run_outcomes(walked: DataFrame, gate: RejectGate) -> DataFrame:
     )
     outcome = f"""CASE
         WHEN {paging.SCAN_FAILED} THEN stop_reason
+        WHEN {finished_only} AND stop_reason = 'absent' THEN 'unfinished'
         WHEN {gate.trips("valid_rows", "rejected_rows")} THEN 'gate_failed'
         ELSE 'loaded'
     END"""
