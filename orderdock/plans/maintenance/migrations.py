@@ -39,6 +39,16 @@ def schema_version(snapshot: Snapshot, table: str) -> int:
     return snapshot.state(table).get("schema_version", 0)
 
 
+def as_stored(
+    rows: DataFrame, snapshot: Snapshot, table: str, migrations: Sequence[Migration]
+) -> DataFrame:
+    """Rows of the table's first schema, passed through the migrations that the table has had."""
+    for migration in sorted(migrations, key=lambda migration: migration.version):
+        if migration.version <= schema_version(snapshot, table):
+            rows = migration.change(rows)
+    return rows
+
+
 def migrate(
     warehouse: Warehouse,
     table: str,

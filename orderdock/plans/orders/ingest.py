@@ -7,17 +7,19 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from orderdock.functions.days import end_of_day, instant_literal, parse_day
 from orderdock.operators.upsert import collapse, keep_stored, upsert
 from orderdock.operators.validation import RejectGate
 from orderdock.parallel import concurrently
+from orderdock.plans.maintenance.migrations import STAGING_MIGRATIONS, as_stored
 from orderdock.plans.orders import paging
 from orderdock.plans.orders.scan import ARRIVAL, OrderScan
 from orderdock.schemas import KEYS, TABLES
 from orderdock.sources.dead_letters import append_dead_letters
 from orderdock.sources.scratch import materialize
-from orderdock.sources.warehouse import Load, Warehouse
+from orderdock.sources.warehouse import Load, Snapshot, Warehouse
 
 STAGING = "stg_orders"
 DEAD_LETTERS = "dead_letters"
@@ -43,15 +45,17 @@ def ingest_day(
     day: str | date,
     loaded_at: datetime | None = None,
     gate: RejectGate = RejectGate(),
+    finished_only: bool = False,
 ) -> OrderScan:
     """Load every shop's run of ``day`` into the staging table, and record each run's outcome.
 
     A run that fails changes no order and doesn't hold up the others; its rejects are dead-lettered
     all the same. The load time defaults to the midnight that ends the day, which makes a repeat
     give the same rows. The returned scan has the outcomes and the records that were submitted.
+    It lives in scratch space: call this in a ``scratch_scope`` to release it when you are done.
     """
     day = parse_day(day)
-    scan = OrderScan(paging.of_days(answers, day, day), gate)
+    scan = OrderScan(paging.of_days(answers, day, day), gate, finished_only)
     with warehouse.load() as load:
         create_order_tables(load)
         load.upsert(STAGING, stage_orders(load, scan, loaded_at))
@@ -76,7 +80,19 @@ def stage_orders(load: Load, scan: OrderScan, loaded_at: datetime | None = None)
         partial(append_dead_letters, scan.rejects, load.warehouse.path(DEAD_LETTERS)),
         partial(load.upsert, INGEST_RUNS, scan.runs),
     )
-    return keep_stored(incoming, load.read_matching(STAGING, incoming), ORDER_KEY, INSERT_ONLY)
+    orders = keep_stored(incoming, load.read_matching(STAGING, incoming), ORDER_KEY, INSERT_ONLY)
+    return in_staging_schema(orders, load)
+
+
+def in_staging_schema(orders: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Validated orders in the shape that the staging table has been migrated to."""
+    return as_stored(orders, snapshot, STAGING, STAGING_MIGRATIONS)
+
+
+def staged_orders(snapshot: Snapshot) -> DataFrame:
+    """The staging table in the order record's own schema, whichever migrations it has had."""
+    renamed = snapshot.read(STAGING).withColumnRenamed("order_status", "status")
+    return renamed.to(StructType.fromDDL(TABLES[STAGING]))
 
 
 def stamp(submitted: DataFrame, loaded_at: datetime | None = None) -> DataFrame:

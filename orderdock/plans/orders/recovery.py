@@ -15,11 +15,11 @@ from orderdock.operators.skew import lookup
 from orderdock.operators.upsert import with_stored
 from orderdock.operators.validation import validate
 from orderdock.parallel import concurrently
-from orderdock.plans.orders.ingest import ORDER_KEY, STAGING, stamp
+from orderdock.plans.orders.ingest import ORDER_KEY, STAGING, in_staging_schema, stamp
 from orderdock.plans.orders.records import ORDER_RECORD, judge_records
 from orderdock.schemas import ORDER_VALUES, TABLES
 from orderdock.sources.dead_letters import open_dead_letters
-from orderdock.sources.scratch import materialize
+from orderdock.sources.scratch import materialize, materialize_result
 from orderdock.sources.warehouse import Warehouse
 
 UNRECOVERED = "unrecovered_dead_letters"
@@ -66,6 +66,10 @@ def replay(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     Orders that are already stored are skipped, so a second replay inserts nothing. Unreadable
     and still invalid lines replace the table of unrecovered dead letters, in the same load.
     """
+    return materialize_result(warehouse.spark, partial(_replay, warehouse, lines))
+
+
+def _replay(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     opened = open_dead_letters(_distinct_lines(lines)).drop("error")
     judged = materialize(validate(opened, "record", REPAIRED_ORDER_RECORD).drop("record"))
     recovered = aggregate(
@@ -84,9 +88,10 @@ def replay(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         report = with_stored(orders, load.read_matching(STAGING, orders), ORDER_KEY).selectExpr(
             *orders.columns, "IF(stored IS NULL, 'inserted', 'skipped') AS action"
         )
+        inserted = in_staging_schema(stamp(report.where("action = 'inserted'")), load)
         concurrently(
             load.spark,
-            partial(load.append, STAGING, stamp(report.where("action = 'inserted'"))),
+            partial(load.append, STAGING, inserted),
             partial(load.replace, UNRECOVERED, unrecovered),
         )
     return report

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from orderdock.operators.upsert import with_stored
 from orderdock.plans.changes import mirror
 from orderdock.plans.changes.mirror import MIRROR
+from orderdock.plans.orders.ingest import STAGING, staged_orders
 from orderdock.schemas import AMOUNT
 from orderdock.sources.warehouse import Load
 from orderdock.streaming.consumer import Consumer
@@ -15,14 +16,16 @@ from orderdock.streaming.consumer import Consumer
 class ChangeMirror(Consumer):
     """Lets each order's greatest log position decide, so a late change never undoes a newer one.
 
-    Call ``mirror.start_mirror`` first to begin from a snapshot rather than from nothing. Feed a
-    mirror either by this consumer or by ``mirror.apply_changes``, which expects changes in order.
+    A new mirror begins as the warehouse's staging table, if there is one. Feed a mirror either by
+    this consumer or by ``mirror.apply_changes``, which expects changes in order.
     """
 
     name = "change-mirror"
     reads = "order_changes"
 
     def create_tables(self, load: Load) -> None:
+        if MIRROR not in load and STAGING in load:
+            load.replace(MIRROR, mirror.stored_as_mirror(staged_orders(load)), ["order_id"])
         schema = (
             f"order_id bigint, customer_id bigint, status string, amount {AMOUNT}, "
             "ordered_at timestamp, last_lsn bigint, is_deleted boolean"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from orderdock.operators.upsert import collapse
 from orderdock.parallel import concurrently
-from orderdock.plans.orders.ingest import INSERT_ONLY, ORDER_KEY, STAGING
+from orderdock.plans.orders.ingest import INSERT_ONLY, ORDER_KEY, STAGING, in_staging_schema
 from orderdock.plans.orders.records import judge_messages
 from orderdock.schemas import ORDER_FIELDS, TABLES
 from orderdock.sources.scratch import materialize
@@ -59,6 +59,7 @@ class OrderIngest(Consumer):
         sent = batch.where("is_valid").selectExpr(
             *ORDER_FIELDS, "received_at AS loaded_at", "first_message_id", "message_id"
         )
+        sent = in_staging_schema(sent, load)
         held = load.read_matching(STAGING, sent).join(
             load.read_matching(POSITIONS, sent), ORDER_KEY, "left"
         )
