@@ -36,7 +36,7 @@ _LAST_MICROS = 253_402_300_799_999_999
 def to_integer(value: Scalar) -> str:
     """A 64-bit integer from a whole number (12.0 too), such a number in a string, or a boolean."""
     kind, text = value
-    rounded = f"try_cast({_decimal(text, 'decimal(19,0)')} AS bigint)"
+    rounded = f"try_cast({to_decimal(text, 'decimal(19,0)')} AS bigint)"
     lost_nothing = f"{_significant_digits(text)} = {_significant_digits(f'string({rounded})')}"
     return f"""CASE {kind}
         WHEN 'number' THEN coalesce(try_cast({text} AS bigint), IF({lost_nothing}, {rounded}, NULL))
@@ -54,7 +54,7 @@ def to_amount(value: Scalar) -> str:
     """A number or numeric string below 1e20 in size, rounded half away from zero to 18 places."""
     kind, text = value
     numeric = f"{kind} = 'number' OR {kind} = 'string' AND {text} RLIKE r'{_DECIMAL}'"
-    return f"IF({numeric}, {_decimal(text, AMOUNT)}, NULL)"
+    return f"IF({numeric}, {to_decimal(text, AMOUNT)}, NULL)"
 
 
 def is_not_negative(value: Scalar) -> str:
@@ -80,13 +80,13 @@ def to_instant(value: Scalar) -> str:
 def _epoch_micros(value: Scalar) -> str:
     """Rounded down, although the cast on the way rounds to nearest."""
     lowered = f"regexp_replace({value.text}, r'{_CARRYING_DIGIT}', '$11')"
-    epoch = _decimal(f"regexp_replace({lowered}, r'{_LONG_TAIL}', '1')", "decimal(38,23)")
+    epoch = to_decimal(f"regexp_replace({lowered}, r'{_LONG_TAIL}', '1')", "decimal(38,23)")
     unit = f"IF(abs({epoch}) > {_LARGEST_EPOCH_SECONDS}BD, 1000BD, 1000000BD)"
     vanishes = f"try_cast({value.text} AS double) > -1e-7 AND NOT ({is_not_negative(value)})"
     return f"IF({vanishes}, -1L, bigint(floor(floor({epoch}, 6) * {unit})))"
 
 
-def _decimal(text: str, decimal_type: str) -> str:
+def to_decimal(text: str, decimal_type: str) -> str:
     """Cast numeric text. The size is probed first: rescaling 1e-999999999 would stall a task."""
     size = f"abs(try_cast({text} AS double))"
     return (

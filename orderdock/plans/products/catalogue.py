@@ -9,13 +9,14 @@ from decimal import Decimal
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from orderdock.functions.coerce import to_decimal
 from orderdock.functions.days import instant_literal
 from orderdock.functions.money import is_finite, to_price
 from orderdock.operators.constraints import breaks_any, require_key, require_rules
 from orderdock.operators.skew import lookup
 from orderdock.operators.upsert import collapse, upsert
-from orderdock.schemas import KEYS, TABLES
-from orderdock.sources.database import Database, DatabaseTable
+from orderdock.schemas import KEYS, PRICE, TABLES
+from orderdock.sources.database import BATCH_SIZE, Database, DatabaseTable
 from orderdock.sources.scratch import materialize, scratch_scope
 from orderdock.sources.seeds import read_seeds, write_seeds
 from orderdock.sources.warehouse import Load, Warehouse
@@ -24,7 +25,9 @@ PRODUCTS = "products"
 PRODUCT_KEY = KEYS[PRODUCTS]
 
 FEED_ORDER = ["load_id", "feed_seq"]
-SEED_SCHEMA = "id bigint, title string, price double"
+
+# Prices that people write down stay text until they are rounded, so no double comes between.
+SEED_SCHEMA = "id bigint, title string, price string"
 
 # What makes an incoming row bad. Null and negative prices and empty titles are allowed.
 PRODUCT_RULES = {
@@ -35,6 +38,14 @@ PRODUCT_RULES = {
 }
 IS_BAD = breaks_any(PRODUCT_RULES)
 
+_WRITTEN_PRICE = to_decimal("price", PRICE)
+_AS_DOUBLE = "try_cast(price AS double)"
+_WRITTEN_RULES = PRODUCT_RULES | {
+    "price_not_a_number": f"price != '' AND {_AS_DOUBLE} IS NULL",
+    "price_not_finite": f"NOT {is_finite(_AS_DOUBLE)}",
+    "price_overflow": f"{is_finite(_AS_DOUBLE)} AND {_WRITTEN_PRICE} IS NULL",
+}
+
 Correction = tuple[int, str, float | Decimal | None]
 
 
@@ -78,6 +89,25 @@ def database_table(database: Database) -> DatabaseTable:
     return table
 
 
+def refresh_in_database(
+    database: Database, feed: DataFrame, run_time: datetime, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """``refresh`` with a database as the target. Every row written is stamped with ``run_time``."""
+    with scratch_scope():
+        stamp = f"{instant_literal(run_time)} AS fetched_at"
+        rows = latest_products(feed).selectExpr("id", "title", "price", stamp)
+        return load_into_database(database, rows, batch_size)
+
+
+def load_into_database(
+    database: Database, products: DataFrame, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Create the table if absent, upsert in one transaction, and return the table's ``listing``."""
+    table = database_table(database)
+    table.upsert(products, batch_size=batch_size)
+    return listing(table.read(), table.count())
+
+
 def export_seeds(products: DataFrame, path: str) -> None:
     """Write products as seed files, from which ``seed`` can fill another warehouse."""
     write_seeds(products.select("id", "title", "price"), path)
@@ -87,31 +117,32 @@ def seed(warehouse: Warehouse, path: str, fetched_at: datetime) -> None:
     """Upsert CSV seed files. They have no order, so an id that repeats is an error."""
     rows = read_seeds(warehouse.spark, path, SEED_SCHEMA)
     require_key(rows, PRODUCT_KEY)
-    require_rules(rows, PRODUCT_RULES)
+    require_rules(rows, _WRITTEN_RULES)
     _publish(warehouse, rows, fetched_at)
 
 
 def correct(warehouse: Warehouse, corrections: Iterable[Correction], fetched_at: datetime) -> None:
     """Apply (id, title, price) rows in order, all or none. They travel as data, never as SQL."""
     schema = pa.schema(
-        {"place": pa.int64(), "id": pa.int64(), "title": pa.string(), "price": pa.float64()}
+        {"place": pa.int64(), "id": pa.int64(), "title": pa.string(), "price": pa.string()}
     )
     values = [
-        dict(place=place, id=id_, title=title, price=None if price is None else float(price))
+        dict(place=place, id=id_, title=title, price=None if price is None else str(price))
         for place, (id_, title, price) in enumerate(corrections)
     ]
     rows = warehouse.spark.createDataFrame(pa.Table.from_pylist(values, schema))
-    require_rules(rows, PRODUCT_RULES)
+    require_rules(rows, _WRITTEN_RULES)
     _publish(warehouse, collapse(rows, PRODUCT_KEY, ["place"]), fetched_at)
 
 
-def listing(products: DataFrame) -> DataFrame:
+def listing(products: DataFrame, row_count: int | None = None) -> DataFrame:
     """The table by ascending id, with its row count on every row."""
-    return products.selectExpr("*", f"{products.count()}L AS total_rows").orderBy("id")
+    row_count = products.count() if row_count is None else row_count
+    return products.selectExpr("*", f"{row_count}L AS total_rows").orderBy("id")
 
 
 def _publish(warehouse: Warehouse, rows: DataFrame, fetched_at: datetime) -> None:
-    price, stamp = to_price("price"), instant_literal(fetched_at)
+    price, stamp = _WRITTEN_PRICE, instant_literal(fetched_at)
     with warehouse.load() as load:
         create_products(load)
         load.upsert(

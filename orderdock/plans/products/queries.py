@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderdock.functions.days import utc
 from orderdock.plans.products import catalogue, reports
 from orderdock.plans.products.catalogue import PRODUCTS
+from orderdock.sources.database import Database
 from orderdock.sources.dataset import read_table, working_copy
 from orderdock.sources.warehouse import Warehouse
 
@@ -17,6 +19,22 @@ def refresh_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.listing(warehouse.read(PRODUCTS))
 
 
+def refresh_products_in_database(
+    spark: SparkSession, data_dir: str, url: str | None = None
+) -> DataFrame:
+    """Fill a database, by default an embedded one, with the products and apply the feed twice.
+
+    The last listing shows that the rerun has kept the count and advanced the time.
+    """
+    database = Database(spark, url) if url else Database.embedded(spark)
+    products, feed = products_and_feed(spark, data_dir)
+    catalogue.load_into_database(database, products)
+    catalogue.refresh_in_database(database, feed, utc(2026, 3, 29))
+    previous_rows = catalogue.database_table(database).count()
+    rerun = catalogue.refresh_in_database(database, feed, utc(2026, 3, 30))
+    return rerun.selectExpr(*products.columns, f"{previous_rows}L AS previous_rows", "total_rows")
+
+
 def product_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table's story load by load: what each one added, rewrote or failed on."""
     return reports.load_report(*products_and_feed(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from decimal import ROUND_HALF_UP, Decimal
 
-from tests.support import grouped, pick
+from tests.support import at, grouped, pick
 
 RULES = ("id_null", "title_null", "price_not_finite", "price_overflow")
 
@@ -41,6 +41,13 @@ def upsert_products(data):
 batched_db_sink = table_scan = upsert_products
 
 
+def refresh_products_in_database(data):
+    table, loaded = upsert_products(data), {row["id"] for row in committed(data)}
+    for row in table:
+        stamp = at("2026-03-30") if row["id"] in loaded else row["fetched_at"]
+        yield {**row, "fetched_at": stamp, "previous_rows": len(table), "total_rows": len(table)}
+
+
 def create_table_if_absent(data):
     yield {"table_name": "stg_orders", "created": True, "row_count": 0}
     yield {"table_name": "products", "created": False, "row_count": len(data["products"])}

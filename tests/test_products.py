@@ -34,7 +34,7 @@ def test_a_repeated_refresh_changes_nothing_and_lists_by_id(spark, datasets, war
 
 def test_seeding_twice_keeps_every_title_and_advances_the_time(spark, warehouse, tmp_path):
     random = Random(5)
-    alphabet = 'a ,"\\\n\r\t#\x00\ufeff\u2028é'
+    alphabet = [*'a ,"\\\n\r\t#\x00\ufeff\u2028é\ufdd0', "nul", "esc", "\ufdd0nul"]
     noise = ("".join(random.choices(alphabet, k=random.randrange(5))) for _ in range(3000))
     prices = [None, Decimal("-99999999.99"), Decimal("0.00"), Decimal("0.07")]
     rows = [(n - 1, title, prices[n % 4], SECOND) for n, title in enumerate([*TITLES, *noise])]
@@ -59,7 +59,7 @@ def test_seed_files_may_come_from_a_spreadsheet(warehouse, tmp_path):
         ("id,title,price\n1,,2\n", "title_null"),
         ("id,title,price\n1,a,2\n1,b,2\n", "key_repeated"),
         ("id,title,price\n1,a,99999999.995\n", "price_overflow"),
-        ("id,title,price\n1,a,cheap\n", "FAILED_READ_FILE|MALFORMED"),
+        ("id,title,price\n1,a,cheap\n", "price_not_a_number"),
         ("id,price,title\n1,2,3\n", "FAILED_READ_FILE|header"),
     ],
 )
@@ -84,6 +84,19 @@ def test_corrections_apply_in_order_and_all_or_none(warehouse):
     ]
 
 
+def test_written_prices_are_rounded_exactly(warehouse, tmp_path):
+    just_below_half = "1.00499999999999999"
+    (tmp_path / "seed.csv").write_text(f"id,title,price\n1,a,{just_below_half}\n2,b,1e-999999999\n")
+    catalogue.seed(warehouse, str(tmp_path / "seed.csv"), FIRST)
+    corrections = [(3, "c", Decimal(just_below_half)), (4, "d", Decimal("99999999.9949999999999"))]
+    catalogue.correct(warehouse, corrections, FIRST)
+    prices = [str(price) for _, price in tuples(warehouse.read(PRODUCTS), "id", "price")]
+    assert prices == ["1.00", "0.00", "1.00", "99999999.99"]
+    for not_finite in (float("nan"), float("-inf"), Decimal("Infinity")):
+        with pytest.raises(ConstraintViolation, match="price_not_finite"):
+            catalogue.correct(warehouse, [(5, "e", not_finite)], FIRST)
+
+
 def test_search_terms_are_values(spark, tmp_path):
     stored = [(n, title, Decimal(10), FIRST) for n, title in enumerate(TITLES)]
     path = write_dataset(tmp_path, {PRODUCTS: stored}).path
