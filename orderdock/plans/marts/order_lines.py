@@ -52,16 +52,20 @@ def judged_lines(order_baskets: DataFrame) -> DataFrame:
     )
 
 
+def usable_lines(messages: DataFrame) -> DataFrame:
+    """The usable lines of each order's last basket."""
+    return judged_lines(latest_baskets(baskets(messages))).where("usable")
+
+
 def line_fact(messages: DataFrame, price_history: DataFrame) -> DataFrame:
     """Each order's current lines, priced as of its ``ordered_at``; null if no price was known."""
     columns = ["order_id", "line_no", "customer_id", "ordered_at", "product_id", "qty"]
-    usable = judged_lines(latest_baskets(baskets(messages))).where("usable")
     versions = price_history.where("NOT valid_from <=> valid_to").selectExpr(
         "id AS product_id", "valid_from", "price AS list_price"
     )
     lines, prices = concurrently(
         messages.sparkSession,
-        partial(materialize, usable.selectExpr(*columns)),
+        partial(materialize, usable_lines(messages).selectExpr(*columns)),
         partial(materialize, versions),
     )
     priced = asof_join(

@@ -34,6 +34,6 @@ def order_fact(orders: DataFrame) -> DataFrame:
 def rebuild_order_fact(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     """Replace the fact table, provided that the written order ids are filled and unique."""
     with warehouse.load() as load:
-        load.replace(ORDER_FACT, order_fact(orders), ["order_id"])
+        load.replace(ORDER_FACT, order_fact(orders))
         require_key(load.read(ORDER_FACT), ["order_id"])
     return load.read(ORDER_FACT)

@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderdock.operators.skew import spread
-from orderdock.plans.marts import customers, order_lines, orders, revenue
+from orderdock.plans.marts import (
+    affinity,
+    customers,
+    order_lines,
+    orders,
+    publish,
+    revenue,
+    sessions,
+)
+from orderdock.plans.orders.backfill import Backfill
 from orderdock.plans.orders.ingest import STAGING, ingest_day
 from orderdock.plans.orders.queries import DEFAULT_DAY
 from orderdock.plans.products.catalogue import products_after
@@ -13,6 +24,7 @@ from orderdock.plans.products.queries import products_and_feed
 from orderdock.plans.products.reports import price_history
 from orderdock.sources.dataset import read_table, working_copy
 from orderdock.sources.warehouse import Warehouse
+from orderdock.streaming.events import landable_events
 
 
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +60,28 @@ def top_products_by_week(spark: SparkSession, data_dir: str, places: int = 20) -
     return order_lines.weekly_best_sellers(_line_fact(spark, data_dir), products, places)
 
 
+def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
+    """For recommendations: each product's partners in at least ``min_orders`` baskets, ranked."""
+    lines = order_lines.usable_lines(_payloads(spark, data_dir))
+    return affinity.bought_together(lines, min_orders)
+
+
+def fct_sessions(
+    spark: SparkSession, data_dir: str, gap: timedelta = sessions.SESSION_GAP
+) -> DataFrame:
+    """Publish the storefront's visits, each with its activity, purchases and conversion."""
+    events = landable_events(spread(read_table(spark, data_dir, "events")))
+    return sessions.rebuild_session_fact(Warehouse.temporary(spark), events, gap)
+
+
+def build_warehouse_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill a warehouse, build its marts, and list each order as those then describe it."""
+    warehouse = working_copy(spark, data_dir, STAGING)
+    Backfill(warehouse, read_table(spark, data_dir, "order_pages")).run()
+    publish.build_marts(warehouse)
+    return publish.order_overview(warehouse.snapshot())
+
+
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net takings per order day, over the last seven days and to date, with buyer counts."""
     return revenue.by_day(read_table(spark, data_dir, STAGING))
@@ -65,5 +99,9 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _line_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = spread(read_table(spark, data_dir, "order_messages").select("message_id", "payload"))
-    return order_lines.line_fact(messages, price_history(*products_and_feed(spark, data_dir)))
+    prices = price_history(*products_and_feed(spark, data_dir))
+    return order_lines.line_fact(_payloads(spark, data_dir), prices)
+
+
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "order_messages").select("message_id", "payload"))

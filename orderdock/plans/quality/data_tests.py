@@ -100,7 +100,7 @@ def run_data_tests(
     for test in tests:
         by_table.setdefault(test.table, []).append(test)
     with warehouse.load() as load:
-        runs = (partial(_test_table, load, tables, *own_tests) for own_tests in by_table.items())
+        runs = (partial(store_failures, load, tables, *own_tests) for own_tests in by_table.items())
         return reduce(DataFrame.unionByName, concurrently(load.spark, *runs))
 
 
@@ -111,7 +111,8 @@ def check_relationships(
     return reduce(DataFrame.unionByName, (_orphans(tables, link) for link in relationships))
 
 
-def _test_table(load: Load, tables: Tables, name: str, tests: Sequence[DataTest]) -> DataFrame:
+def store_failures(load: Load, tables: Tables, name: str, tests: Sequence[DataTest]) -> DataFrame:
+    """Run one table's tests within ``load``, and return one row of counts per test."""
     rows = tables[name]
     failing = (
         test.failing(rows, tables).selectExpr(f"'{test.name}' AS test_name", *rows.columns)

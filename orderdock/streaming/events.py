@@ -43,9 +43,7 @@ class EventSink(Consumer):
         load.create_if_absent(REJECTED_EVENTS, f"{schema}, error string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return json.with_parsed(stream, "props", "parsed_props").selectExpr(
-            *_COLUMNS, "date(ts) AS event_day", f"array_join({broken_rules(_RULES)}, '; ') AS error"
-        )
+        return _with_errors(stream)
 
     def condense(self, prepared: DataFrame) -> DataFrame:
         return prepared.distinct()
@@ -61,6 +59,17 @@ class EventSink(Consumer):
         )
 
 
+def landable_events(events: DataFrame) -> DataFrame:
+    """What the sink would land of these events: the valid ones, each once."""
+    return _with_errors(events).where("error = ''").drop("error").distinct()
+
+
+def _with_errors(events: DataFrame) -> DataFrame:
+    return json.with_parsed(events, "props", "parsed_props").selectExpr(
+        *_COLUMNS, "date(ts) AS event_day", f"array_join({broken_rules(_RULES)}, '; ') AS error"
+    )
+
+
 def _unseen(rows: DataFrame, landed: DataFrame) -> DataFrame:
     """The rows that haven't landed. Null equals null here, and NaN equals NaN.
 

@@ -6,7 +6,7 @@ from collections import Counter
 from datetime import timedelta
 
 from tests.brute_force import orders, warehouse
-from tests.brute_force.records import cleaned, decode
+from tests.brute_force.records import cleaned
 from tests.support import grouped, pick
 
 HOUR = timedelta(hours=1)
@@ -36,11 +36,7 @@ def stream_landed_pages(data):
         yield {**run.key, **run.counts, **state}
 
 
-def stream_events_to_warehouse(data):
-    for event in {repr(event): event for event in data["events"]}.values():
-        filled = None not in (event["ts"], event["user_id"], event["event_type"])
-        if filled and (event["props"] is None or isinstance(decode(event["props"]), dict)):
-            yield {**event, "event_day": event["ts"].date()}
+stream_events_to_warehouse = warehouse.landed_events
 
 
 def stream_hourly_orders(data):

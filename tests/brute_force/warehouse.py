@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from itertools import groupby, pairwise
+from datetime import timedelta
+from decimal import Decimal
+from itertools import accumulate, groupby, pairwise, permutations
 
 import numpy as np
 
 from tests.brute_force import orders, products
-from tests.brute_force.records import FIELDS, cleaned, convert, to_integer
+from tests.brute_force.records import FIELDS, cleaned, convert, decode, to_integer
 from tests.support import grouped, pick
 
 OUTCOMES = ("delivered", "cancelled", "refunded")
@@ -69,6 +72,84 @@ def top_products_by_week(data):
             yield {**sale, "week_start": week_start, "place": place, "unit_share": share}
 
 
+def products_bought_together(data):
+    baskets = [set(grouped(own, "product_id")) for own in grouped(lines(data), "order_id").values()]
+    alone = Counter(product for basket in baskets for product in basket)
+    together = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    places = Counter()
+    for (product, other), shared in sorted(together.items(), key=lambda item: (-item[1], item[0])):
+        if shared >= 3:
+            places[product] += 1
+            yield {
+                "product_id": product,
+                "other_product_id": other,
+                "pair_orders": shared,
+                "product_orders": alone[product],
+                "other_orders": alone[other],
+                "confidence": shared / alone[product],
+                "lift": shared / alone[product] * len(baskets) / alone[other],
+                "place": places[product],
+            }
+
+
+def landed_events(data):
+    for event in {repr(event): event for event in data["events"]}.values():
+        filled = None not in (event["ts"], event["user_id"], event["event_type"])
+        if filled and (event["props"] is None or isinstance(decode(event["props"]), dict)):
+            yield {**event, "event_day": event["ts"].date()}
+
+
+def fct_sessions(data):
+    in_order = sorted(landed_events(data), key=lambda event: event["ts"])
+    for user_id, events in grouped(in_order, "user_id").items():
+        visits = [events[:1]]
+        for before, event in pairwise(events):
+            if event["ts"] - before["ts"] > timedelta(minutes=30):
+                visits.append([])
+            visits[-1].append(event)
+        for session_no, visit in enumerate(visits, start=1):
+            kinds = grouped(visit, "event_type")
+            views, clicks, purchases = (kinds.get(k, []) for k in ("view", "click", "purchase"))
+            values = [purchase["value"] or 0.0 for purchase in purchases]
+            yield {
+                "user_id": user_id,
+                "session_no": session_no,
+                "started_at": visit[0]["ts"],
+                "ended_at": visit[-1]["ts"],
+                "event_count": len(visit),
+                "views": len(views),
+                "clicks": len(clicks),
+                "purchases": len(purchases),
+                "purchase_value": sum(filter(math.isfinite, values), 0.0),
+                "converted": any(p["ts"] > v["ts"] for p in purchases for v in views),
+            }
+
+
+def build_warehouse_marts(data):
+    known = ("new", "payment_failed", "paid", "on_hold", "shipped", *OUTCOMES)
+    for owned in grouped(orders.backfill_orders(data), "customer_id").values():
+        owned.sort(key=lambda row: (row["ordered_at"], row["order_id"]))
+        net = sum(row["amount"] for row in owned if cleaned(row["status"]) not in OUTCOMES[1:])
+        cents = [row["amount"].quantize(Decimal("0.01")) for row in owned]
+        for place, (row, running) in enumerate(zip(owned, accumulate(cents))):
+            failed = {
+                "status_accepted": cleaned(row["status"]) not in known,
+                "amount_whole_cents": cents[place] != row["amount"],
+                "ordered_before_loaded": row["ordered_at"] > row["loaded_at"],
+            }
+            yield row | {
+                "status": cleaned(row["status"]) or "unknown",
+                "amount": cents[place],
+                "order_day": row["ordered_at"].date(),
+                "customer_order_no": place + 1,
+                "running_amount": running,
+                "customer_orders": len(owned),
+                "customer_net_amount": net,
+                "customer_last_order_id": owned[-1]["order_id"],
+                "failed_tests": ",".join(filter(failed.get, failed)) or None,
+            }
+
+
 def refresh_customers_after_ingest(data):
     loaded = {r["order_id"] for r in orders.submitted(data, orders.DAY)}
     known = {row["customer_id"] for row in data["stg_orders"]}
