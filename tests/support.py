@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import re
+from configparser import ConfigParser
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -20,6 +22,8 @@ from orderdock.schemas import TABLES
 # 'awkward', 'awkward-SEED', 'empty', or folders of TEST_DATA_DIR, separated by commas.
 DATASETS = os.environ.get("TEST_DATASETS", "awkward,sf0.001").split(",")
 
+RESULT_SCHEMAS = Path(__file__).with_name("result_schemas.ini")
+
 # Hot keys are split however few their rows, and no table is small enough to broadcast.
 AS_IF_HUGE = {MIN_SLICE_ROWS: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -116,6 +120,24 @@ def grouped(rows, *names):
     return groups
 
 
+def assert_declared_schema(result, name, declarations=RESULT_SCHEMAS):
+    """The query's result has exactly its declared columns and types, and no key twice."""
+    declared = ConfigParser()
+    declared.read(declarations)
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    schema = to_arrow_schema(StructType.fromDDL(declared[name]["columns"]))
+    assert [(f.name, f.type) for f in table.schema] == [(f.name, f.type) for f in schema]
+    if key := re.findall(r"\w+", declared[name]["key"]):
+        assert table.group_by(key).aggregate([]).num_rows == table.num_rows
+
+
+def run_query(query, spark, data, declarations=RESULT_SCHEMAS):
+    """The query's result on a dataset, after ``assert_declared_schema``."""
+    result = query(spark, data.path)
+    assert_declared_schema(result, query.__name__, declarations)
+    return result
+
+
 def assert_same_rows(df, expected, normalise=None):
     """Compare as multisets on the columns of ``df``: floats to nine digits, all else exactly.
 

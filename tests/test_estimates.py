@@ -12,7 +12,7 @@ import pytest
 from orderdock.plans.estimates import queries, sketches
 from orderdock.plans.maintenance.queries import seed_sample_orders
 from orderdock.plans.maintenance.sampling import sample_groups
-from tests.support import assert_same_rows, at, dicts, frame, grouped, tuples
+from tests.support import assert_same_rows, at, dicts, frame, grouped, run_query, tuples
 
 
 @pytest.fixture(params=["empty", "awkward", "sf0.1"])
@@ -27,7 +27,7 @@ def test_active_customers_are_within_five_percent(spark, data):
               FROM stg_orders)
         JOIN stg_orders ON ordered_at::DATE <= order_day AND ordered_at::DATE > order_day - span
         GROUP BY ALL ORDER BY ALL""").to_pylist()
-    estimates = tuples(queries.approx_active_customers(spark, data.path))
+    estimates = tuples(run_query(queries.approx_active_customers, spark, data))
     for (*span, customers), row in zip(estimates, exact, strict=True):
         assert span == [row["order_day"], row["span"], row["orders"]]
         assert abs(customers - row["customers"]) <= max(2, 0.05 * row["customers"])
@@ -52,7 +52,8 @@ def assert_quantiles_hold(quantiles, orders):
 
 
 def test_amount_quantiles_are_real_amounts_near_their_rank(spark, data):
-    assert_quantiles_hold(queries.approx_amount_quantiles(spark, data.path), data["stg_orders"])
+    quantiles = run_query(queries.approx_amount_quantiles, spark, data)
+    assert_quantiles_hold(quantiles, data["stg_orders"])
 
 
 def test_quantiles_tell_apart_amounts_that_share_a_double(spark):
@@ -73,7 +74,7 @@ def assert_hot_keys_hold(found, counts):
 
 def test_hot_message_keys(spark, data):
     keys = (message["customer_key"] for message in data["order_messages"])
-    found = tuples(queries.approx_hot_message_keys(spark, data.path))
+    found = tuples(run_query(queries.approx_hot_message_keys, spark, data))
     assert_hot_keys_hold(found, Counter(key for key in keys if key is not None))
 
 
@@ -86,7 +87,7 @@ def test_hot_keys_near_the_line_among_far_more_keys_than_counters(spark):
 
 
 def test_the_sample_takes_whole_customers_without_bias(spark, data):
-    sample = seed_sample_orders(spark, data.path)
+    sample = run_query(seed_sample_orders, spark, data)
     chosen = {row["customer_id"] for row in dicts(sample)}
     assert_same_rows(sample, [row for row in data["stg_orders"] if row["customer_id"] in chosen])
     owned = grouped(data["stg_orders"], "customer_id")
