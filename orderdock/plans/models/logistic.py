@@ -14,6 +14,9 @@ from orderdock.sources.scratch import materialize, scratch_scope
 # No score is nearer than this to 0 or 1.
 _MARGIN = 1e-9
 
+# A fit takes a handful of passes. One that is still moving after this many is an error.
+MAX_PASSES = 100
+
 
 def train(rows: DataFrame, features: Sequence[str], label: str, path: str) -> None:
     """Fit the chance that the condition ``label`` holds, and save the model to a new folder.
@@ -29,11 +32,14 @@ def train(rows: DataFrame, features: Sequence[str], label: str, path: str) -> No
         _array(["0"] * len(features)), "double(id)", "0.01D"
     )
     estimator = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=1e-3, tol=1e-3, maxIter=15
+        family="binomial", weightCol="weight", regParam=1e-3, tol=1e-3, maxIter=MAX_PASSES
     )
     with scratch_scope():
         stored = materialize(examples.union(prior))
-        estimator.fit(stored.withColumn("features", array_to_vector("x"))).save(path)
+        model = estimator.fit(stored.withColumn("features", array_to_vector("x")))
+    if model.summary.numIterations >= MAX_PASSES:
+        raise RuntimeError(f"the logistic model did not converge in {MAX_PASSES} passes")
+    model.save(path)
 
 
 def score(rows: DataFrame, features: Sequence[str], path: str) -> DataFrame:

@@ -15,6 +15,9 @@ from orderdock.sources.scratch import materialize
 
 _MEASURES = ("recency_days", "order_count", "total_amount")
 
+# Centres that are still moving after this many passes are an error.
+MAX_PASSES = 500
+
 
 def segment_customers(
     orders: DataFrame, today: str | date, segments: int, seed: int = 1
@@ -37,5 +40,8 @@ def segment_customers(
 
     scaled = ", ".join(f"({x} - {mean}D) * {scale}D" for x, (mean, scale) in zip(logs, moments))
     points = customers.withColumn("features", array_to_vector(F.expr(f"array({scaled})")))
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01, predictionCol="segment").fit(points)
+    k_means = KMeans(k=segments, seed=seed, maxIter=MAX_PASSES, tol=0.01, predictionCol="segment")
+    model = k_means.fit(points)
+    if model.summary.numIter >= MAX_PASSES:
+        raise RuntimeError(f"the segments did not converge in {MAX_PASSES} passes")
     return model.transform(points).drop("features")

@@ -8,28 +8,37 @@ from pyspark.sql import DataFrame
 
 from orderdock.functions.days import instant_literal, micros_between
 from orderdock.operators.aggregate import aggregate
+from orderdock.sources.scratch import materialize
 
 _WEEK_HOURS = 168
 
-# The trend and profile come from this many weeks; older habits and stray times say little.
-HISTORY_WEEKS = 12
+# An hour is a spike or not by comparison with the weeks of its own season.
+_SEASON_WEEKS = 13
 
 # An hour of the week departs from weekday times hour-of-day once it has about this many orders.
 _PRIOR_ORDERS = 200
 
 
-def forecast(orders: DataFrame, cutoff: datetime, weeks: int) -> DataFrame:
+def forecast(
+    orders: DataFrame, cutoff: datetime, weeks: int, half_life_weeks: float = 6
+) -> DataFrame:
     """Per hour from ``cutoff``: actual orders, last week's as a yardstick, and the forecast.
 
-    Orders are counted per hour in one pass. Everything after that works on the fixed grid of
-    ``HISTORY_WEEKS + weeks`` weeks of hours, so its windows are small at any scale.
+    Every earlier order counts, with a weight that halves every ``half_life_weeks``. So old habits
+    fade, and a stray time from decades ago weighs next to nothing.
+
+    Orders are counted per hour in one pass. Everything after that works on the hours of the weeks
+    that have orders, so its windows are bounded by the calendar at any scale.
     """
     start = instant_literal(cutoff)
-    hours = orders.sparkSession.range(-HISTORY_WEEKS * _WEEK_HOURS, weeks * _WEEK_HOURS, 1, 1)
-    counts = aggregate(
-        orders.where(f"ordered_at >= {start} - INTERVAL {HISTORY_WEEKS} WEEKS"),
-        [f"floor({micros_between(start, 'ordered_at')} / 3600e6) AS id"],
-        orders="count(*)",
+    hour = f"floor({micros_between(start, 'ordered_at')} / 3600e6)"
+    counts = materialize(aggregate(orders, [f"{hour} AS id"], orders="count(*)"))
+    busy_weeks = counts.where("id < 0").selectExpr(f"floor(id / {_WEEK_HOURS}) AS week")
+    hours = (
+        busy_weeks.union(orders.sparkSession.range(-1, weeks, 1, 1))
+        .distinct()
+        .selectExpr(f"week * {_WEEK_HOURS} AS first")
+        .selectExpr(f"explode(sequence(first, first + {_WEEK_HOURS - 1})) AS id")
     )
     grid = hours.join(counts, "id", "left").selectExpr(
         f"timestampadd(HOUR, id, {start}) AS hour_start",
@@ -38,6 +47,7 @@ def forecast(orders: DataFrame, cutoff: datetime, weeks: int) -> DataFrame:
         f"pmod(id, {_WEEK_HOURS}) AS slot",
         "coalesce(orders, 0) AS actual_orders",
         "IF(id < 0, coalesce(orders, 0), NULL) AS past",
+        f"pow(2, week / {half_life_weeks}D) AS weight",
     )
     return (
         _with_level(_with_profile(_without_spikes(grid)))
@@ -56,10 +66,11 @@ def forecast(orders: DataFrame, cutoff: datetime, weeks: int) -> DataFrame:
 def _without_spikes(grid: DataFrame) -> DataFrame:
     """Add ``usual``: past counts, held down where a sale or a bulk import dwarfs the other weeks.
 
-    It is null before the first day with orders, so that a shop's opening isn't taken for growth.
+    It is null on the days before a season's first order, so that an opening isn't taken for growth.
     """
-    is_known = "past IS NOT NULL AND day >= min(IF(past > 0, day, NULL)) OVER ()"
-    ceiling = "3 * percentile(past, 0.5) OVER (PARTITION BY slot, is_known) + 5"
+    in_season = f"PARTITION BY floor(week / {_SEASON_WEEKS})"
+    is_known = f"past IS NOT NULL AND day >= min(IF(past > 0, day, NULL)) OVER ({in_season})"
+    ceiling = f"3 * percentile(past, 0.5) OVER ({in_season}, slot, is_known) + 5"
     return grid.selectExpr("*", f"{is_known} AS is_known").selectExpr(
         *grid.columns, f"IF(is_known, least(past, {ceiling}), NULL) AS usual"
     )
@@ -67,14 +78,20 @@ def _without_spikes(grid: DataFrame) -> DataFrame:
 
 def _with_profile(grid: DataFrame) -> DataFrame:
     """Add ``rate``: the orders in the row's hour of the week, in an average week."""
-    overall = "avg(usual) OVER ()"
-    by_weekday = f"coalesce(avg(usual) OVER (PARTITION BY slot DIV 24), {overall})"
-    by_hour = "avg(usual) OVER (PARTITION BY slot % 24)"
+
+    def weighted(value: str, by: str = "") -> str:
+        return f"sum(weight * {value}) OVER ({by and f'PARTITION BY {by}'})"
+
+    def mean(by: str = "") -> str:
+        return f"try_divide({weighted('usual', by)}, {weighted(seen, by)})"
+
+    seen = "int(usual IS NOT NULL)"
+    by_weekday = f"coalesce({mean('slot DIV 24')}, {mean()})"
     rates = grid.selectExpr(
         "*",
-        f"try_divide({by_weekday} * {by_hour}, {overall}) AS plain_rate",
-        "coalesce(sum(usual) OVER (PARTITION BY slot), 0) AS observed",
-        "count(usual) OVER (PARTITION BY slot) AS weeks_seen",
+        f"try_divide({by_weekday} * {mean('slot % 24')}, {mean()}) AS plain_rate",
+        f"coalesce({weighted('usual', 'slot')}, 0) AS observed",
+        f"{weighted(seen, 'slot')} AS weeks_seen",
     )
     departure = f"(observed + {_PRIOR_ORDERS}) / (plain_rate * weeks_seen + {_PRIOR_ORDERS})"
     return rates.selectExpr(*grid.columns, f"plain_rate * {departure} AS rate")
@@ -86,11 +103,11 @@ def _with_level(grid: DataFrame) -> DataFrame:
     size = f"try_divide(sum(usual) {in_week}, sum(IF(usual IS NULL, 0D, rate)) {in_week})"
 
     def mean(value: str) -> str:
-        return f"try_divide(sum(usual * {value}) OVER (), sum(usual) OVER ())"
+        return f"try_divide(sum(mass * {value}) OVER (), sum(mass) OVER ())"
 
-    centred = grid.selectExpr("*", f"ln({size}) AS y").selectExpr(
+    centred = grid.selectExpr("*", f"ln({size}) AS y", "weight * usual AS mass").selectExpr(
         "*", f"week - {mean('week')} AS x", f"{mean('y')} AS centre"
     )
     # The added constant pulls the slope towards zero when there are few orders to tell it from.
-    slope = "sum(usual * x * y) OVER () / (sum(usual * x * x) OVER () + 100)"
+    slope = "sum(mass * x * y) OVER () / (sum(mass * x * x) OVER () + 100)"
     return centred.selectExpr(*grid.columns, f"exp(centre + x * {slope}) AS level")

@@ -6,14 +6,17 @@ import math
 from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 
-from orderdock.plans.models import queries, volume
+from orderdock.plans.models import logistic, queries, volume
+from orderdock.plans.models import segments as segmenting
 from tests.brute_force.records import cleaned
-from tests.support import assert_same_rows, at, dicts, grouped, tuples, write_dataset
+from tests.support import assert_same_rows, at, dicts, grouped, run_query, tuples, write_dataset
 
 CUTOFF, FORECAST_CUTOFF = at("2026-02-01"), at("2026-02-15")
 
@@ -39,7 +42,7 @@ def test_repeat_purchases_are_ranked_better_than_by_simple_rules(spark, data):
         if before := [time for time in times if time < CUTOFF]:
             returned = any(CUTOFF <= time < CUTOFF + timedelta(days=28) for time in times)
             expected.append((customer_id, len(before), returned, max(before).timestamp()))
-    scored = tuples(queries.repeat_purchase_model(spark, data.path))
+    scored = tuples(run_query(queries.repeat_purchase_model, spark, data))
     assert [row[:3] for row in scored] == [row[:3] for row in expected]
     assert all(0 < row[3] < 1 for row in scored)
     if len(scored) > 1000:
@@ -53,7 +56,7 @@ def test_cancellation_risk_beats_the_base_rate(spark, data):
         (order["ordered_at"] < CUTOFF, order["order_id"], cleaned(order["status"]) == "cancelled")
         for order in data["stg_orders"]
     ]
-    scored = tuples(queries.order_cancellation_model(spark, data.path))
+    scored = tuples(run_query(queries.order_cancellation_model, spark, data))
     assert [row[:2] for row in scored] == sorted(row[1:] for row in labelled if not row[0])
     assert all(0 < row[2] < 1 for row in scored)
     if len(scored) > 1000:
@@ -63,7 +66,7 @@ def test_cancellation_risk_beats_the_base_rate(spark, data):
 
 
 def test_segments_are_tight_and_settled(spark, data):
-    segments = queries.customer_segments(spark, data.path)
+    segments = run_query(queries.customer_segments, spark, data)
     measures = data.sql("""
         SELECT customer_id, greatest(DATE '2026-03-01' - max(ordered_at)::DATE, 0) AS recency_days,
                count(*) AS order_count, sum(amount) AS total_amount
@@ -87,7 +90,7 @@ def test_the_forecast_beats_last_week(spark, data):
     counts = Counter(
         (order["ordered_at"] - FORECAST_CUTOFF) // hour for order in data["stg_orders"]
     )
-    rows = tuples(queries.order_volume_forecast(spark, data.path))
+    rows = tuples(run_query(queries.order_volume_forecast, spark, data))
     expected = [(FORECAST_CUTOFF + n * hour, counts[n], counts[n % 168 - 168]) for n in range(336)]
     assert [row[:3] for row in rows] == expected
     actual, naive, forecast = np.array([row[1:] for row in rows], float).T
@@ -107,6 +110,30 @@ def test_the_forecast_ignores_a_bulk_import_and_a_mid_week_opening(spark):
     assert max(row["forecast_orders"] for row in rows) < 15
 
 
+def test_orders_of_any_age_shape_the_forecast_but_stray_times_hardly(spark):
+    def expected_orders(*seconds_before):
+        rows = reduce(DataFrame.union, (spark.range(*ages, 1) for ages in seconds_before))
+        times = f"timestamp_seconds({FORECAST_CUTOFF.timestamp():.0f} - id) AS ordered_at"
+        hours = dicts(volume.forecast(rows.selectExpr(times), FORECAST_CUTOFF, weeks=1))
+        return sum(hour["forecast_orders"] for hour in hours)
+
+    week = 7 * 24 * 3600
+    recent, older = (1, 13 * week, 360), (13 * week, 26 * week, 720)
+    stray = (2900 * week, 2901 * week, 3600)
+    assert expected_orders(recent, stray) == pytest.approx(1680)
+    assert expected_orders(recent, older) > 1.05 * 1680
+
+
+@pytest.mark.parametrize(
+    ("module", "query"),
+    [(logistic, queries.repeat_purchase_model), (segmenting, queries.customer_segments)],
+)
+def test_a_fit_that_has_not_converged_is_an_error(spark, datasets, monkeypatch, module, query):
+    monkeypatch.setattr(module, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        query(spark, datasets("sf0.001").path)
+
+
 @pytest.mark.parametrize(
     ("query", "kept", "scores"),
     [
