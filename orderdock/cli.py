@@ -9,26 +9,32 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderdock.functions.days import parse_day
+from orderdock.operators.skew import lookup
 from orderdock.operators.validation import RejectGate
 from orderdock.plans.changes import mirror
 from orderdock.plans.maintenance.adhoc import run_sql
-from orderdock.plans.orders import recovery
+from orderdock.plans.marts.publish import build_marts
+from orderdock.plans.marts.sessions import rebuild_session_fact
+from orderdock.plans.orders import live, paging, recovery
 from orderdock.plans.orders.backfill import Backfill
 from orderdock.plans.orders.database import ingest_day_to_database
-from orderdock.plans.orders.extract import LANDED, extract_pages, runs_between
-from orderdock.plans.orders.ingest import DEAD_LETTERS, STAGING, ingest_day
+from orderdock.plans.orders.extract import LANDED, extract_pages, page_states, runs_between
+from orderdock.plans.orders.ingest import DEAD_LETTERS, ingest_day, staged_orders
 from orderdock.plans.orders.reports import run_report
 from orderdock.plans.products import catalogue
 from orderdock.plans.products.reports import violation_report
 from orderdock.registry import CONSUMERS, named_queries
 from orderdock.schemas import TABLES
 from orderdock.session import build_session
-from orderdock.sources.api import HttpTransport, OrderApi
+from orderdock.sources.api import HttpTransport, OrderApi, RetryPolicy
 from orderdock.sources.database import BATCH_SIZE, Database
 from orderdock.sources.dead_letters import read_dead_letters
+from orderdock.sources.scratch import scratch_scope
 from orderdock.sources.warehouse import Warehouse
+from orderdock.streaming.events import EVENTS
 from orderdock.streaming.replay import file_stream
 
 log = logging.getLogger("orderdock")
@@ -42,7 +48,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(args.log_level)
     try:
-        return args.job(build_session(), args)
+        with scratch_scope():
+            return args.job(build_session(), args)
     except Exception:
         log.exception("%s failed", args.command)
         return 1
@@ -50,11 +57,24 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> int:
     """Fetch the shops' missing pages for a range of days from the API (token in API_KEY)."""
-    shops = spark.sql("SELECT explode(CAST(:ids AS array<bigint>)) AS shop_id", {"ids": args.shops})
-    api = OrderApi(HttpTransport(args.api_url, os.environ["API_KEY"]), connections=args.connections)
-    runs = runs_between(shops, args.first_day, args.last_day)
-    extract_pages(Warehouse(spark, args.warehouse), api, runs, args.refetch_failed)
-    return 0
+    runs = runs_between(_shops(spark, args), args.first_day, args.last_day)
+    landed = extract_pages(Warehouse(spark, args.warehouse), _api(args), runs, args.refetch_failed)
+    states = page_states(lookup(landed, runs, paging.RUN, "left_semi"), _api(args))
+    return _fail_on_any(paging.scan_stops(paging.walk(states)).where(paging.SCAN_FAILED), args)
+
+
+def _fetch_and_load(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Fetch one day from the API (token in API_KEY) and load it. Fails if any shop's run does."""
+    warehouse, shops = Warehouse(spark, args.warehouse), _shops(spark, args)
+    runs = live.fetch_and_load(warehouse, _api(args), shops, args.day, args.loaded_at, _gate(args))
+    return _report_runs(runs, "exit_code != 0", args)
+
+
+def _retry_failed(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Fetch and load again the runs that didn't load. Fails unless they all recover."""
+    warehouse = Warehouse(spark, args.warehouse)
+    runs = live.retry_failed_runs(warehouse, _api(args), args.loaded_at, _gate(args))
+    return _report_runs(runs, "NOT recovered", args)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -62,14 +82,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse)
     job = (warehouse, _answers(warehouse, args), args.day, args.loaded_at, _gate(args))
     if args.secrets:
-        database = Database(spark, os.environ["DATABASE_URL"])
-        scan = ingest_day_to_database(database, *job, args.batch_size)
+        scan = ingest_day_to_database(_database(spark), *job, not args.pages, args.batch_size)
     else:
-        scan = ingest_day(*job)
-    report = run_report(scan.runs)
-    failures_first = report.orderBy(["exit_code", "shop_id"], ascending=[False, True])
-    failures_first.show(args.show, truncate=False)
-    return 0 if report.where("exit_code != 0").isEmpty() else 1
+        scan = ingest_day(*job, finished_only=not args.pages)
+    return _report_runs(run_report(scan.runs), "exit_code != 0", args)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -77,18 +93,34 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse)
     offsets = range(0, (args.last_day - args.first_day).days + 1, args.days_per_step)
     steps = [args.first_day + timedelta(days=offset) for offset in offsets]
-    answers = _answers(warehouse, args)
-    backfill = Backfill(warehouse, answers, args.first_day, args.last_day, steps, _gate(args))
+    answers, days = _answers(warehouse, args), (args.first_day, args.last_day)
+    backfill = Backfill(warehouse, answers, *days, steps, _gate(args), finished_only=not args.pages)
     return _fail_on_any(backfill.run(), args)
 
 
 def _refresh_products(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Apply a product feed. Lists the rows that got their loads refused."""
+    """Apply a product feed, then list and count the table. Fails if a load was refused."""
     feed = spark.read.schema(TABLES["product_feed"]).parquet(args.feed)
-    catalogue.refresh(Warehouse(spark, args.warehouse), feed)
+    if args.secrets:
+        now = datetime.now(timezone.utc)
+        listing = catalogue.refresh_in_database(_database(spark), feed, now, args.batch_size)
+    else:
+        warehouse = Warehouse(spark, args.warehouse)
+        catalogue.refresh(warehouse, feed)
+        listing = catalogue.listing(warehouse.read(catalogue.PRODUCTS))
+    listing.show(args.show, truncate=False)
     return _fail_on_any(violation_report(feed), args)
 
 
+def _build_marts(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Publish the facts, the customer dimension and the failing rows. Fails if a data test does."""
+    warehouse = Warehouse(spark, args.warehouse)
+    tests = build_marts(warehouse)
+    if EVENTS in warehouse.snapshot():
+        rebuild_session_fact(warehouse, warehouse.read(EVENTS))
+    return _fail_on_any(tests.where("NOT passed"), args)
+
+
 def _seed_products(spark: SparkSession, args: argparse.Namespace) -> int:
     """Upsert products from CSV files with the columns id, title and price."""
     catalogue.seed(Warehouse(spark, args.warehouse), args.seeds, datetime.now(timezone.utc))
@@ -106,7 +138,7 @@ def _replay_dead_letters(spark: SparkSession, args: argparse.Namespace) -> int:
 def _apply_changes(spark: SparkSession, args: argparse.Namespace) -> int:
     """Bring the order mirror up to date from a change log. It starts as the staging table."""
     warehouse = Warehouse(spark, args.warehouse)
-    mirror.start_mirror(warehouse, warehouse.read(STAGING))
+    mirror.start_mirror(warehouse, staged_orders(warehouse.snapshot()))
     mirror.apply_changes(warehouse, spark.read.schema(TABLES["order_changes"]).parquet(args.log))
     return 0
 
@@ -114,9 +146,9 @@ def _apply_changes(spark: SparkSession, args: argparse.Namespace) -> int:
 def _consume(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a streaming consumer on the Parquet files that land in a folder."""
     consumer = CONSUMERS[args.name](Warehouse(spark, args.warehouse))
-    stream = file_stream(spark, args.inbox, TABLES[consumer.reads])
+    stream = file_stream(spark, args.inbox, TABLES[consumer.reads], args.max_batch_bytes)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    consumer.start(stream, **trigger).awaitTermination()
+    consumer.start(stream, args.state_partitions, **trigger).awaitTermination()
     return 0
 
 
@@ -133,13 +165,31 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
 def _answers(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     if args.pages:
         return warehouse.spark.read.schema(TABLES[LANDED]).parquet(args.pages)
-    return warehouse.read(LANDED)
+    return live.current_answers(warehouse.snapshot())
+
+
+def _api(args: argparse.Namespace) -> OrderApi:
+    transport = HttpTransport(args.api_url, os.environ["API_KEY"])
+    return OrderApi(transport, RetryPolicy(first_wait_s=args.first_wait), args.connections)
+
+
+def _shops(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.sql("SELECT explode(CAST(:ids AS array<bigint>)) AS shop_id", {"ids": args.shops})
+
+
+def _database(spark: SparkSession) -> Database:
+    return Database(spark, os.environ["DATABASE_URL"])
 
 
 def _gate(args: argparse.Namespace) -> RejectGate:
     return RejectGate(args.max_reject_rate, args.fail_if_all_rejected)
 
 
+def _report_runs(runs: DataFrame, has_failed: str, args: argparse.Namespace) -> int:
+    runs.orderBy(F.expr(has_failed).desc(), *paging.RUN).show(args.show, truncate=False)
+    return 0 if runs.where(has_failed).isEmpty() else 1
+
+
 def _fail_on_any(failures: DataFrame, args: argparse.Namespace) -> int:
     if failures.isEmpty():
         return 0
@@ -178,40 +228,55 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     extract = command("extract", _extract)
-    extract.set_defaults(secrets=["API_KEY"])
-    extract.add_argument("--api-url", required=True, help="base address; may hold {shop_id}")
-    extract.add_argument("--shops", type=int, nargs="+", default=[1])
-    extract.add_argument("--connections", type=int, default=8)
     extract.add_argument(
         "--refetch-failed", action="store_true", help="ask again for pages at which runs failed"
     )
-
+    fetch = command("fetch-and-load", _fetch_and_load)
+    retry = command("retry-failed", _retry_failed)
     ingest = command("ingest", _ingest)
-    ingest.add_argument("day", type=_day, help="YYYY-MM-DD")
-    ingest.add_argument(
-        "--loaded-at", type=datetime.fromisoformat, default=datetime.now(timezone.utc)
-    )
-    ingest.add_argument(
-        "--to-database",
-        dest="secrets",
-        action="append_const",
-        const="DATABASE_URL",
-        help="load into the database at the JDBC address in DATABASE_URL",
-    )
-    ingest.add_argument("--batch-size", type=int, default=BATCH_SIZE)
-
     backfill = command("backfill", _backfill)
     backfill.add_argument("--days-per-step", type=int, default=7)
-
+    products = command("refresh-products", _refresh_products, on_warehouse=False)
+    products.add_argument("feed", help="Parquet path")
+    product_target = products.add_mutually_exclusive_group(required=True)
+    product_target.add_argument("--warehouse", help="the warehouse's root folder")
+
+    for sub in (extract, fetch, retry):
+        sub.set_defaults(secrets=["API_KEY"])
+        sub.add_argument("--api-url", required=True, help="base address; may hold {shop_id}")
+        sub.add_argument("--connections", type=int, default=OrderApi.connections)
+        sub.add_argument(
+            "--first-wait", type=float, default=RetryPolicy.first_wait_s, metavar="SECONDS"
+        )
+    for sub in (extract, fetch):
+        sub.add_argument("--shops", type=int, nargs="+", default=[1])
+    for sub in (fetch, ingest):
+        sub.add_argument("day", type=_day, help="YYYY-MM-DD")
     for sub in (extract, backfill):
         sub.add_argument("first_day", type=_day, help="YYYY-MM-DD")
         sub.add_argument("last_day", type=_day, help="YYYY-MM-DD")
-    for sub in (ingest, backfill):
-        sub.add_argument("--pages", help="recorded answers as Parquet; default: those extracted")
+    for sub in (fetch, retry, ingest):
+        sub.add_argument(
+            "--loaded-at", type=datetime.fromisoformat, default=datetime.now(timezone.utc)
+        )
+    for sub in (fetch, retry, ingest, backfill):
         sub.add_argument("--max-reject-rate", type=float, default=RejectGate.max_rate)
         sub.add_argument("--fail-if-all-rejected", action="store_true")
-
-    command("refresh-products", _refresh_products).add_argument("feed", help="Parquet path")
+    for sub in (ingest, backfill):
+        sub.add_argument(
+            "--pages", help="recorded answers as Parquet; default: the fully extracted runs"
+        )
+    for sub, target in ((ingest, ingest), (products, product_target)):
+        sub.add_argument("--batch-size", type=int, default=BATCH_SIZE)
+        target.add_argument(
+            "--to-database",
+            dest="secrets",
+            action="append_const",
+            const="DATABASE_URL",
+            help="load into the database at the JDBC address in DATABASE_URL",
+        )
+
+    command("build-marts", _build_marts)
     command("seed-products", _seed_products).add_argument("seeds", help="CSV path")
     command("replay-dead-letters", _replay_dead_letters)
     command("apply-changes", _apply_changes).add_argument("log", help="Parquet path")
@@ -220,6 +285,10 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("name", choices=sorted(CONSUMERS))
     consume.add_argument("inbox", help="the folder in which files land")
     consume.add_argument("--every", help="such as '1 minute'; by default, stop once caught up")
+    consume.add_argument(
+        "--state-partitions", type=int, help="fixed at the first start; default: the session's"
+    )
+    consume.add_argument("--max-batch-bytes", type=int, help="default: 128 MiB per partition")
 
     sql = command("sql", _sql)
     sql.add_argument("statement")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from orderdock.functions.days import day_literal
+from orderdock.operators.aggregate import aggregate
 from orderdock.operators.skew import lookup
 from orderdock.operators.upsert import overlay
 from orderdock.parallel import concurrently
@@ -17,10 +19,11 @@ from orderdock.plans.orders.paging import ANSWER, PAGE, RUN
 from orderdock.schemas import TABLES
 from orderdock.sources.api import OrderApi
 from orderdock.sources.scratch import materialize, scratch_scope
-from orderdock.sources.warehouse import Warehouse
+from orderdock.sources.warehouse import Load, Warehouse
 
 LANDED = "order_pages"
 
+BLOCK_PAGES = 100
 _WAVE_GROWTH = 8
 
 log = logging.getLogger(__name__)
@@ -37,13 +40,13 @@ def extract_pages(
     api: OrderApi,
     runs: DataFrame,
     refetch_failed: bool = False,
-    block_pages: int = 100,
+    block_pages: int = BLOCK_PAGES,
 ) -> DataFrame:
     """Fetch until no scan of ``runs`` ends at a page that is absent, and return the landed table.
 
     The API tells whether a run goes on only one page ahead, yet a sale day must not be fetched by a
     single task. So pages are fetched in waves: the first asks for one block of pages per run, and
-    runs that go on get ever more blocks side by side. A block beyond the end costs one request.
+    runs that go on get ever more blocks side by side. A block beyond the end stops at its first page.
     Each wave is published as it lands, so a restart fetches only the rest.
 
     With ``refetch_failed``, a page at which a run failed earlier is first asked for afresh, and the
@@ -53,44 +56,63 @@ def extract_pages(
         load.create_if_absent(LANDED, TABLES[LANDED], ANSWER, partition_by=["run_day"])
     with scratch_scope():
         runs = materialize(runs.select(*RUN).distinct())
-        known = _page_states(lookup(warehouse.read(LANDED), runs, RUN, "left_semi"), api)
+        known = page_states(lookup(warehouse.read(LANDED), runs, RUN, "left_semi"), api)
         if refetch_failed:
-            known = overlay(known, _page_states(_refetch_failed(warehouse, api, known), api), PAGE)
-        blocks_per_run = 1
-        while not (waiting := _next_pages(runs, known)).isEmpty():
-            fetched = materialize(api.fetch(_blocks(waiting, blocks_per_run, block_pages)))
-            answers = fetched.join(known, PAGE, "left_anti")
-            with warehouse.load() as load:
-                states, _ = concurrently(
-                    load.spark,
-                    partial(_page_states, answers, api),
-                    partial(load.append, LANDED, answers),
-                )
-            log.info("landed a wave of up to %d pages per run", blocks_per_run * block_pages)
-            known = known.union(states)
-            blocks_per_run = min(blocks_per_run, api.connections) * _WAVE_GROWTH
+            known = overlay(known, page_states(_refetch_failed(warehouse, api, known), api), PAGE)
+        fetch_missing(warehouse, api, runs, known, _land, block_pages)
     return warehouse.read(LANDED)
 
 
+def fetch_missing(
+    warehouse: Warehouse,
+    api: OrderApi,
+    runs: DataFrame,
+    known: DataFrame,
+    land: Callable[[Load, DataFrame], None],
+    block_pages: int = BLOCK_PAGES,
+) -> None:
+    """Ask for what ``runs`` lack beside the ``known`` page states, and ``land`` each wave."""
+    blocks_per_run = 1
+    while not (waiting := _next_pages(runs, known)).isEmpty():
+        answers = materialize(api.fetch(_blocks(waiting, known, blocks_per_run, block_pages)))
+        with warehouse.load() as load:
+            states, _ = concurrently(
+                load.spark, partial(page_states, answers, api), partial(land, load, answers)
+            )
+        log.info("landed a wave of up to %d pages per run", blocks_per_run * block_pages)
+        known = known.union(states)
+        blocks_per_run = min(blocks_per_run, api.connections) * _WAVE_GROWTH
+
+
+def page_states(answers: DataFrame, api: OrderApi) -> DataFrame:
+    """Per page, whether a scan goes on after it, and if not, why."""
+    pages = paging.open_pages(paging.deciding_bodies(answers, api.retry))
+    return materialize(pages.selectExpr(*PAGE, "page_state"))
+
+
+def _land(load: Load, answers: DataFrame) -> None:
+    load.append(LANDED, answers)
+
+
 def _refetch_failed(warehouse: Warehouse, api: OrderApi, known: DataFrame) -> DataFrame:
     failed = paging.scan_stops(paging.walk(known)).where(paging.SCAN_FAILED)
-    pages = failed.selectExpr(*RUN, "stop_page AS first_page", "stop_page AS last_page")
+    pages = failed.selectExpr(*RUN, "array(stop_page) AS page_numbers")
     answers = materialize(api.fetch(pages))
     with warehouse.load() as load:
         load.upsert(LANDED, answers)
     return answers
 
 
-def _blocks(waiting: DataFrame, blocks_per_run: int, block_pages: int) -> DataFrame:
-    last_start = f"next_page + {(blocks_per_run - 1) * block_pages}"
-    starts = f"explode(sequence(next_page, {last_start}, {block_pages})) AS first_page"
-    last_page = f"first_page + {block_pages - 1} AS last_page"
-    return waiting.selectExpr(*RUN, starts).selectExpr("*", last_page)
-
-
-def _page_states(answers: DataFrame, api: OrderApi) -> DataFrame:
-    pages = paging.open_pages(paging.deciding_bodies(answers, api.retry))
-    return materialize(pages.selectExpr(*PAGE, "page_state"))
+def _blocks(waiting: DataFrame, known: DataFrame, blocks: int, block_pages: int) -> DataFrame:
+    """Each waiting run's next blocks, without the known pages or those after a known last one."""
+    steps = waiting.selectExpr("*", f"explode(sequence(0, {blocks * block_pages - 1})) AS step")
+    pages = steps.selectExpr("*", "next_page + step AS page_no", f"step DIV {block_pages} AS block")
+    return aggregate(
+        pages.join(known, PAGE, "left"),
+        [*RUN, "block"],
+        missing="sort_array(collect_list(page_no) FILTER (WHERE page_state IS NULL))",
+        last_page="min(page_no) FILTER (WHERE page_state != 'more')",
+    ).selectExpr(*RUN, "filter(missing, n -> last_page IS NULL OR n < last_page) AS page_numbers")
 
 
 def _next_pages(runs: DataFrame, known: DataFrame) -> DataFrame:

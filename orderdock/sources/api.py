@@ -6,7 +6,7 @@ import http.client
 import json
 import sys
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
@@ -55,11 +55,13 @@ class HttpTransport:
     """``GET {base_url}/orders?page=..&date=..`` with a bearer token, on a kept-alive connection.
 
     ``base_url`` may hold ``{shop_id}``. Redirects aren't followed, so the token goes nowhere else.
+    ``connect(host, timeout=...)`` replaces the standard connection, for instance with a proxy's.
     """
 
     base_url: str
     token: str = field(repr=False)
     timeout_s: float = 30
+    connect: Callable[..., http.client.HTTPConnection] | None = None
     _host: str | None = field(default=None, init=False, repr=False)
     _connection: http.client.HTTPConnection | None = field(default=None, init=False, repr=False)
 
@@ -72,7 +74,8 @@ class HttpTransport:
         if self._host != url.netloc:
             self.close()
             secure = url.scheme == "https"
-            connect = http.client.HTTPSConnection if secure else http.client.HTTPConnection
+            standard = http.client.HTTPSConnection if secure else http.client.HTTPConnection
+            connect = self.connect or standard
             self._host, self._connection = url.netloc, connect(url.netloc, timeout=self.timeout_s)
         query = urlencode({"page": page_no, "date": day.isoformat()})
         headers = {"Authorization": f"Bearer {self.token}", "Accept": "application/json"}
@@ -105,7 +108,7 @@ class OrderApi:
     sleep: Callable[[float], None] = time.sleep
 
     def fetch(self, blocks: DataFrame) -> DataFrame:
-        """One row per request made for blocks of (shop_id, run_day, first_page, last_page).
+        """One row per request made for blocks of (shop_id, run_day, page_numbers).
 
         A block ends early at a page that would end a scan. Every action on the result sends the
         requests again, so write it once and read that copy.
@@ -120,13 +123,13 @@ class OrderApi:
                 while chunk := list(islice(answers, _ANSWERS_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-        columns = ["shop_id", "run_day", "first_page", "last_page"]
+        columns = ["shop_id", "run_day", "page_numbers"]
         shared_out = blocks.select(*columns).repartition(self.connections, *columns)
         return shared_out.mapInArrow(fetch_partition, schema)
 
-    def walk(self, shop_id: int, run_day: date, first_page: int, last_page: int) -> Iterator[dict]:
+    def walk(self, shop_id: int, run_day: date, page_numbers: Iterable[int]) -> Iterator[dict]:
         """The answers for one block, failed attempts included."""
-        for page_no in range(first_page, last_page + 1):
+        for page_no in page_numbers:
             for attempt_no, wait in enumerate([0, *self.retry.waits()], start=1):
                 if wait:
                     self.sleep(wait)

@@ -49,7 +49,7 @@ class Run:
         return self.valid if self.outcome == "loaded" else []
 
 
-def _accepted(attempts):
+def accepted_answer(attempts):
     tried = sorted(attempts, key=lambda a: a["attempt_no"])[:5]
     return next((a for a in tried if 200 <= (a["http_status"] or 0) <= 299), None)
 
@@ -60,7 +60,7 @@ def _elements(answer):
     return data if isinstance(data, list) else []
 
 
-def _walk(key, answers):
+def walk(key, answers):
     found = []
     for page_no in count(1):
         if page_no not in answers:
@@ -86,8 +86,8 @@ def runs(data):
     result = []
     for (day, shop), rows in sorted(grouped(data["order_pages"], "run_day", "shop_id").items()):
         key = {"shop_id": shop, "run_day": day}
-        answers = {page: _accepted(attempts) for page, attempts in grouped(rows, "page_no").items()}
-        result.append(Run(key, answers, *_walk(key, answers)))
+        answers = {page: accepted_answer(attempts) for page, attempts in grouped(rows, "page_no").items()}
+        result.append(Run(key, answers, *walk(key, answers)))
     return result
 
 

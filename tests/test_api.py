@@ -24,7 +24,7 @@ MORE, LAST = page_body(["1"], "true"), page_body(["1"])
 def walk(*pages):
     waits = []
     script = {(1, page_no): answers for page_no, answers in enumerate(pages, start=1)}
-    return list(OrderApi(Scripted(script), sleep=waits.append).walk(1, DAY, 1, 100)), waits
+    return list(OrderApi(Scripted(script), sleep=waits.append).walk(1, DAY, range(1, 100))), waits
 
 
 def test_failures_are_retried_with_doubling_waits():
