@@ -2,14 +2,16 @@
 
 1. Documents with equal shingle sets are represented by one of them.
 2. The sets go down the first levels of every tree, and nodes with a single set are dropped.
-3. Each set is compared with the likeliest *pivot* (least id) of its nodes. That connects a crowd of
-   near copies with one comparison each, however large it is.
-4. A node whose sets are all connected by now is done. One with few sets outside its largest
-   component is compared exhaustively. The others branch further, and at the greatest depth they too
-   are compared exhaustively, in tiles.
-
-Tokens only nominate: every link is confirmed on the full sets. For that, similar sets are gathered
-in *cells* of bounded size, and a text travels once per cell that it probes, not once per pair.
+3. A crowd of near copies would stay together at any depth of every tree. So it is settled once:
+   a node's *pivot* is its most central set, and a set's *home* is the most central pivot that it
+   resembles. Each set is compared with its home, which connects a crowd of any size in linear time.
+   Only those that fail are compared with all others of their home.
+4. A node whose sets have one home is done. One with few sets outside its commonest home is compared
+   exhaustively. The others branch further, and at the greatest depth they too are compared
+   exhaustively, in tiles.
+
+Tokens only nominate: every link is confirmed on the full sets. For that, a home's sets are dealt
+into *cells* of bounded size, and a text travels once per cell that it probes, not once per pair.
 """
 
 from __future__ import annotations
@@ -86,7 +88,8 @@ class _SimilarityJoin:
                 tokens="any_value(tokens)",
             )
         )
-        labelled = materialize(self._labels(sets, texts).join(sets.drop("tokens"), "doc_id"))
+        labels = self._labels(sets.drop("digest"), texts)
+        labelled = materialize(labels.join(sets.select("doc_id", "digest"), "doc_id"))
         least = aggregate(labelled, ["label"], least_id="min(doc_id)")
         components = lookup(labelled, least, ["label"]).select("digest", "least_id")
         return lookup(sketches, components, ["digest"], "left").selectExpr(
@@ -99,79 +102,98 @@ class _SimilarityJoin:
     def _labels(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """``doc_id`` and ``label`` of every set; connected sets have the same label."""
         spark, depth = sets.sparkSession, min(_FIRST_LEVELS, self.forest.max_depth)
-        sets = sets.drop("digest")
         members = materialize_result(spark, partial(self._descend, spread(sets), depth))
-        cells = materialize_result(spark, partial(self._cells, sets, members))
-        to_pivots = cells.where("likeliest IS NOT NULL").selectExpr("cell", "likeliest AS doc_id")
-        places = cells.selectExpr("doc_id", "cell", "doc_id AS label")
-        places = self._connect(places, to_pivots, texts)
-
-        probes = []
-        while True:
-            members = materialize_result(spark, partial(_open_nodes, members, places))
-            is_leaf = f"outsiders <= {self.leaf_size} OR {depth >= self.forest.max_depth}"
-            probes.append(self._compare(members.where(is_leaf).join(sets, "doc_id")))
-            large = members.where(f"NOT ({is_leaf})").select("doc_id", "node")
-            if large.isEmpty():
-                break
-            levels = min(_FURTHER_LEVELS, self.forest.max_depth - depth)
-            members = self._descend(large.join(sets, "doc_id"), levels)
-            depth += levels
-        return self._connect(places, reduce(DataFrame.union, probes), texts).drop("cell")
+        places = materialize_result(spark, partial(self._places, sets, members))
+        across_homes = materialize_result(
+            spark, lambda: self._search_nodes(sets, members, places, depth).distinct()
+        )
+
+        texts = materialize(_texts_to_compare(texts, places, across_homes))
+        places = materialize_result(spark, partial(self._link_to_homes, places, texts))
+        within_homes = places.where("label != home").selectExpr(
+            "explode(transform(sequence(0, cells - 1), n -> xxhash64(home, n))) AS cell", "doc_id"
+        )
+        links = self._links(places, within_homes.union(across_homes), texts)
+        # A home may itself be linked to a more central one.
+        led = places.where("label != doc_id")
+        onward = led.join(led.selectExpr("label AS doc_id").distinct(), "doc_id", "left_semi")
+        merged = component_labels(materialize(links.union(onward.select("doc_id", "label"))))
+        return lookup(places, merged.toDF("label", "merged"), ["label"], "left").selectExpr(
+            "doc_id", "coalesce(merged, label) AS label"
+        )
+
+    def _search_nodes(
+        self, sets: DataFrame, members: DataFrame, places: DataFrame, depth: int
+    ) -> DataFrame:
+        """The (cell, doc_id) to probe for the pairs of different homes in and below these nodes."""
+        members = materialize_result(sets.sparkSession, partial(_open_nodes, members, places))
+        is_leaf = f"outsiders <= {self.leaf_size} OR {depth >= self.forest.max_depth}"
+        probes = self._compare(members.where(is_leaf).join(sets, "doc_id"))
+        large = members.where(f"NOT ({is_leaf})").select("doc_id", "node")
+        if large.isEmpty():
+            return probes
+        levels = min(_FURTHER_LEVELS, self.forest.max_depth - depth)
+        children = self._descend(large.join(sets, "doc_id"), levels)
+        return probes.union(self._search_nodes(sets, children, places, depth + levels))
 
     def _descend(self, sets: DataFrame, levels: int) -> DataFrame:
         """Move sets down from their ``node``, or from all roots, and keep those not left alone."""
-        schema = "node bigint, doc_id bigint, n_shingles bigint"
+        schema = "node bigint, doc_id bigint"
         members = materialize(map_batches(sets, self._branch, schema, levels=levels))
-        nodes = aggregate(
-            members,
-            ["node"],
-            size="count(*)",
-            pivot_id="min(doc_id)",
-            pivot_shingles="min_by(n_shingles, doc_id)",
-        )
-        return lookup(members, materialize(nodes.where("size > 1").drop("size")), ["node"])
+        nodes = aggregate(members, ["node"], size="count(*)").where("size > 1")
+        return lookup(members, materialize(nodes), ["node"])
+
+    def _places(self, sets: DataFrame, members: DataFrame) -> DataFrame:
+        """Each set's ``home``, its ``cell`` there, and the number of that home's ``cells``.
 
-    def _cells(self, sets: DataFrame, members: DataFrame) -> DataFrame:
-        """Each set's ``likeliest`` pivot, and its ``cell``: a share of those like the same pivot."""
-        sizes = "(n_shingles, pivot_shingles)"
-        could_link = f"doc_id != pivot_id AND 100 * least{sizes} >= {self.percent} * greatest{sizes}"
-        pairs = materialize(members.where(could_link).select("doc_id", "pivot_id").distinct())
+        The more sets a set meets in its nodes, the more central it is; ties go to the least id.
+        """
+        standings = aggregate(members, ["doc_id"], met="sum(size)").join(sets, "doc_id")
+        standing = "struct(-met AS remoteness, doc_id, n_shingles) AS own"
+        members = materialize(members.join(standings, "doc_id").selectExpr("node", standing))
+        sizes = "(own.n_shingles, best.n_shingles)"
+        pairs = materialize(
+            lookup(members, aggregate(members, ["node"], best="min(own)"), ["node"])
+            .where(f"own != best AND 100 * least{sizes} >= {self.percent} * greatest{sizes}")
+            .selectExpr("own.doc_id", "best.remoteness", "best.doc_id AS pivot_id")
+            .distinct()
+        )
         pivots = sets.selectExpr("doc_id AS pivot_id", "tokens AS pivot_tokens")
         shared = batch_column(sets.sparkSession, _shared_tokens, "n int", "tokens", "pivot_tokens")
-        picks = aggregate(
-            lookup(pairs, pivots, ["pivot_id"])
-            .join(sets, "doc_id")
-            .select("doc_id", "pivot_id", shared["n"].alias("shared")),
+        resembles = f"shared >= {self.forest.least_agreement}"
+        homes = aggregate(
+            lookup(pairs, pivots, ["pivot_id"]).join(sets, "doc_id").withColumn("shared", shared.n),
             ["doc_id"],
-            **{
-                name: f"{pick} FILTER (WHERE shared >= {self.forest.least_agreement})"
-                for name, pick in {
-                    "likeliest": "min_by(pivot_id, struct(-shared, pivot_id))",
-                    "home": "min(pivot_id)",
-                }.items()
-            },
+            home=f"min(IF({resembles}, struct(remoteness, pivot_id), NULL)).pivot_id",
         )
         homed = materialize(
-            sets.join(picks, "doc_id", "left").selectExpr(
-                "doc_id", "n_shingles", "likeliest", "coalesce(home, doc_id) AS home"
+            sets.join(homes, "doc_id", "left").selectExpr(
+                "doc_id", "n_shingles", "coalesce(home, doc_id) AS home"
             )
         )
-        shares = aggregate(homed, ["home"], shares=f"ceil(sum(n_shingles) / {_CELL_SHINGLES})")
-        return lookup(homed, shares, ["home"]).selectExpr(
-            "doc_id", "likeliest", "xxhash64(home, pmod(xxhash64(doc_id), shares)) AS cell"
+        cells = aggregate(homed, ["home"], cells=f"ceil(sum(n_shingles) / {_CELL_SHINGLES})")
+        return lookup(homed, cells, ["home"]).selectExpr(
+            "doc_id", "home", "cells", "xxhash64(home, pmod(xxhash64(doc_id), cells)) AS cell"
+        )
+
+    def _link_to_homes(self, places: DataFrame, texts: DataFrame) -> DataFrame:
+        """Add ``label``: the set's home if the two are linked, and else its own id."""
+        probes = places.where("home != doc_id").selectExpr("cell", "home AS doc_id").distinct()
+        linked = self._links(places.selectExpr("*", "doc_id AS label"), probes, texts)
+        return places.join(linked.toDF("label", "doc_id"), "doc_id", "left").selectExpr(
+            *places.columns, "coalesce(label, doc_id) AS label"
         )
 
     def _compare(self, members: DataFrame) -> DataFrame:
-        """The (cell, doc_id) to probe, from the tokens of all unconnected pairs in these nodes.
+        """The (cell, doc_id) to probe, from the tokens of all pairs of different homes.
 
-        A large node is dealt into slices, first its outsiders and then its largest component, and
+        A large node is dealt into slices, first its outsiders and then its commonest home, and
         a tile holds two slices of which at least one is of outsiders.
         """
         large = f"size > {self.leaf_size}"
         outer = f"IF({large}, ceil(outsiders / {self.leaf_size}), 1)"
         inner = f"IF({large}, ceil((size - outsiders) / {self.leaf_size}), 0)"
-        inside = f"{large} AND in_largest"
+        inside = f"{large} AND is_insider"
         deal = "pmod(xxhash64(doc_id), {})".format
         tiles = members.selectExpr(
             "*",
@@ -179,26 +201,13 @@ class _SimilarityJoin:
             f"explode(sequence(0, {outer} + IF({inside}, 0, {inner}) - 1)) AS other",
         ).selectExpr(
             "xxhash64(node, least(own, other), greatest(own, other)) AS tile",
-            *("in_largest", "doc_id", "label", "cell", "n_shingles", "tokens"),
+            *("is_insider", "doc_id", "home", "cell", "n_shingles", "tokens"),
         )
-        in_order = tiles.repartition("tile").sortWithinPartitions("tile", "in_largest", "doc_id")
+        in_order = tiles.repartition("tile").sortWithinPartitions("tile", "is_insider", "doc_id")
         return map_batches(in_order, self._nominate, "cell bigint, doc_id bigint")
 
-    def _connect(self, places: DataFrame, probes: DataFrame, texts: DataFrame) -> DataFrame:
-        """Compare each probe with its cell in full, and merge the labels of what is linked."""
-        probes = materialize(probes.distinct())
-        if probes.isEmpty():
-            return places
-        merged = materialize_result(
-            places.sparkSession, partial(self._merged_labels, places, probes, texts)
-        )
-        return materialize(
-            lookup(places, merged, ["label"], "left").selectExpr(
-                "doc_id", "cell", "coalesce(merged, label) AS label"
-            )
-        )
-
-    def _merged_labels(self, places: DataFrame, probes: DataFrame, texts: DataFrame) -> DataFrame:
+    def _links(self, places: DataFrame, probes: DataFrame, texts: DataFrame) -> DataFrame:
+        """Compare each probe with its cell in full: (a, b) are the labels of probe and resident."""
         residents = places.join(probes.select("cell").distinct(), "cell")
         visitors = lookup(probes, places.drop("cell"), ["doc_id"])
         seats = materialize(
@@ -211,8 +220,7 @@ class _SimilarityJoin:
             .repartition("cell")
             .sortWithinPartitions("cell", "is_probe")
         )
-        links = map_batches(in_order, self._confirm, "a bigint, b bigint").where("a != b")
-        return component_labels(materialize(links)).selectExpr("node AS label", "label AS merged")
+        return map_batches(in_order, self._confirm, "a bigint, b bigint").where("a != b")
 
     def _sketch(self, batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -229,12 +237,11 @@ class _SimilarityJoin:
             for _ in range(levels):
                 rows, nodes = self.forest.children(rows, nodes, tokens)
             order = np.argsort(rows, kind="stable")
-            sets = batch.select(["doc_id", "n_shingles"]).take(rows[order])
-            yield nodes[order].view(np.int64), *sets.columns
+            yield nodes[order].view(np.int64), batch["doc_id"].take(rows[order])
 
     def _nominate(self, batches: Batches) -> Iterator[Columns]:
         for batch in whole_groups(batches, "tile"):
-            tiles, labels, sizes = (batch[c].to_numpy() for c in ("tile", "label", "n_shingles"))
+            tiles, homes, sizes = (batch[c].to_numpy() for c in ("tile", "home", "n_shingles"))
             cells, cell_codes = np.unique(batch["cell"].to_numpy(), return_inverse=True)
             tokens, rows, found = token_matrix(batch["tokens"]), np.arange(len(batch)), []
             tile_ends = np.searchsorted(tiles, tiles, "right")
@@ -242,7 +249,7 @@ class _SimilarityJoin:
                 rows = rows[rows + distance < tile_ends[rows]]
                 both = sizes[rows], sizes[rows + distance]
                 fits = 100 * np.minimum(*both) >= self.percent * np.maximum(*both)
-                left = rows[fits & (labels[rows] != labels[rows + distance])]
+                left = rows[fits & (homes[rows] != homes[rows + distance])]
                 shared = np.count_nonzero(tokens[left] == tokens[left + distance], axis=1)
                 left = left[shared >= self.forest.least_agreement]
                 found.append(cell_codes[left + distance] * len(batch) + left)
@@ -262,28 +269,38 @@ class _SimilarityJoin:
             ):
                 if cell != current:
                     current, residents, index = cell, [], None
-                if is_probe:
+                if not is_probe:
+                    residents.append((label, shingles))
+                elif residents:
                     index = index or Cell(*zip(*residents))
                     links += [(label, other) for other in index.link(shingles, self.percent)]
-                else:
-                    residents.append((label, shingles))
             yield np.array(links, np.int64).reshape(-1, 2).T
 
 
 def _open_nodes(members: DataFrame, places: DataFrame) -> DataFrame:
-    """The members of the nodes that hold more than one component."""
+    """The members of the nodes that hold sets of more than one home."""
     members = materialize(members.select("node", "doc_id").join(places, "doc_id"))
     nodes = aggregate(
-        aggregate(members, ["node", "label"], n="count(*)"),
+        aggregate(members, ["node", "home"], n="count(*)"),
         ["node"],
         size="sum(n)",
         outsiders="sum(n) - max(n)",
-        largest="max(struct(n, label)).label",
+        commonest="max(struct(n, home)).home",
     )
     return lookup(members, nodes.where("outsiders > 0"), ["node"]).selectExpr(
-        "* EXCEPT (largest)", "label = largest AS in_largest"
+        "* EXCEPT (commonest)", "home = commonest AS is_insider"
     )
 
 
+def _texts_to_compare(texts: DataFrame, places: DataFrame, probes: DataFrame) -> DataFrame:
+    """The texts of the shared homes, the probes and their cells: the corpus's only shuffle."""
+    guests = places.where("home != doc_id")
+    probed = places.join(probes.select("cell").distinct(), "cell", "left_semi")
+    ids = [guests.select("home"), *(rows.select("doc_id") for rows in (guests, probes, probed))]
+    wanted = reduce(DataFrame.union, ids).toDF("doc_id").distinct()
+    # The ids grow with the corpus, so they aren't broadcast. Hashing them spares sorting the texts.
+    return texts.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
+
+
 def _shared_tokens(left: pa.Array, right: pa.Array) -> Columns:
     return [np.count_nonzero(token_matrix(left) == token_matrix(right), axis=1)]

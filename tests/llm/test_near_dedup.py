@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from orderdock.llm import near_dedup
 from orderdock.llm.chosen_path import Forest, signature, token_matrix
 from orderdock.llm.near_dedup import near_duplicate_classes
 from tests.llm import brute_force
@@ -36,8 +37,9 @@ def corpus():
     )
 
 
-@pytest.mark.parametrize("shingle_words, leaf_size", [(2, 6), (5, 128)])
-def test_the_classes_are_those_of_comparing_all_pairs(spark, shingle_words, leaf_size):
+@pytest.mark.parametrize("shingle_words, leaf_size", [(2, 1), (5, 128)])
+def test_the_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, shingle_words, leaf_size):
+    monkeypatch.setattr(near_dedup, "_CELL_SHINGLES", 1000 * leaf_size)
     texts = corpus()
     classes = near_duplicate_classes(documents(spark, texts), shingle_words, leaf_size=leaf_size)
     assert tuples(classes) == brute_force.near_duplicate_classes(texts, shingle_words, 80)
