@@ -43,14 +43,24 @@ def in_bounded_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_slice_count(rows.sparkSession))
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a stored ``table`` that has few rows per key.
 
     Spark broadcasts the table if its measured size is within the session's limit. Beyond that, a
     hot key's rows are salted by the partition they come from, and its rows of the table are copied
     once per salt. ``how`` is any join type that keeps no unmatched rows of the table.
+
+    The rows are counted and sampled. If they are costly, pass a stored table with about the same
+    keys as ``sample_from``.
     """
-    hashes, salts = ([], 1) if fits_broadcast(table) else _hot_keys(rows, key)
+    sampled = rows if sample_from is None else sample_from
+    hashes, salts = ([], 1) if fits_broadcast(table) else _hot_keys(sampled, key)
     if not hashes:
         return rows.join(table, list(key), how)
     hot = is_among(key, hashes)
