@@ -56,7 +56,7 @@ class Forest:
 
     @cached_property
     def least_agreement(self) -> int:
-        """Sets that share fewer tokens aren't compared in full. It costs 1% of the misses allowed."""
+        """Sets that share fewer tokens aren't compared in full. It costs 1% of allowed misses."""
         return int(np.searchsorted(np.cumsum(self._agreement_odds()), (1 - self.recall) / 100))
 
     @cached_property

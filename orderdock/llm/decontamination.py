@@ -1,7 +1,7 @@
 """Find the documents that hold a passage of a benchmark, verbatim or lightly edited.
 
-The benchmark is the query set. It goes to the tasks in blocks of a bounded number of characters, and
-each block is searched for in all documents where they lie. Only the matches are shuffled.
+The benchmark is the query set. It goes to the tasks in blocks of a bounded number of characters,
+and each block is searched for in all documents where they lie. Only the matches are shuffled.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def benchmark_matches(
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per document: whether it is ``contaminated``, by how many items and stretches, how closely."""
+    """Per document: whether it is ``contaminated``, by how many items, and how closely."""
     found = aggregate(
         matches,
         ["doc_id"],

@@ -1,7 +1,8 @@
 """Relative Lempel-Ziv parsing (Kuruppu, Puglisi and Zobel, 2010) over a block of word sequences.
 
-Each passage of a block is parsed against the reference that the passages before it make up: at every
-step the next factor is the longest stretch that the reference holds. All passages advance together.
+Each passage of a block is parsed against the reference that the passages before it make up: at
+every step the next factor is the longest stretch that the reference holds. All passages advance
+together.
 """
 
 from __future__ import annotations
@@ -70,8 +71,8 @@ def greedy_factors(index: ReferenceIndex, starts: np.ndarray, stops: np.ndarray)
 def duplicate_spans(block: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the stretches of at least ``min_words`` that an earlier passage holds.
 
-    Long factors are such stretches. But a greedy parse may cut through one, if a shorter match began
-    just before it, so the windows that lie across a factor's end are looked up as well.
+    Long factors are such stretches. But a greedy parse may cut through one, if a shorter match
+    began just before it, so the windows that lie across a factor's end are looked up as well.
     """
     index = ReferenceIndex(block.symbols, block.bounds)
     stops = block.bounds[1:] - min_words + 1

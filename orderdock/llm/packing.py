@@ -69,7 +69,7 @@ def pack_documents(
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """Per sequence: its ``ids``, padded to ``capacity``, and its pieces' ``doc_ids``, ``lengths``."""
+    """Per sequence: its padded ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
     padding = f"X'{pad_id.to_bytes(4, 'little').hex()}'"
     in_order = "sort_array(collect_list(struct(offset, doc_id, length, ids)))"
     joined = "aggregate(pieces.ids, X'', (so_far, ids) -> concat(so_far, ids))"
@@ -82,7 +82,7 @@ def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> Da
 
 
 def fit_windows(pieces: Sequence[Piece], capacity: int) -> list[Window]:
-    """Windows of whole pieces. From the fewest that could do, more are taken while any overflows."""
+    """Windows of whole pieces. From the fewest possible, more are taken while any overflows."""
     count = -(-sum(length for _, length in pieces) // capacity)
     while count:
         windows = differencing(pieces, count)
@@ -96,9 +96,10 @@ def fit_windows(pieces: Sequence[Piece], capacity: int) -> list[Window]:
 def differencing(pieces: Sequence[Piece], windows: int) -> list[Window]:
     """Share the pieces out to that many windows, with loads as near equal as the method finds.
 
-    Every piece starts as a partition of its own. The two partitions with the widest gap between their
-    fullest and emptiest window are merged, fullest with emptiest, until one is left. A partition is
-    a heap of only its non-empty windows, so a merge touches just those that must be shared.
+    Every piece starts as a partition of its own. The two partitions with the widest gap between
+    their fullest and emptiest window are merged, fullest with emptiest, until one is left. A
+    partition is a heap of only its non-empty windows, so a merge touches just those that must be
+    shared.
     """
     queue = [(-length, start, length, [(length, [(start, length)])]) for start, length in pieces]
     heapify(queue)

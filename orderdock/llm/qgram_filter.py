@@ -1,9 +1,9 @@
 """Find passages in text within an edit budget, by the q-gram lemma (Rasmussen, Stoye, Myers, 2006).
 
 An edit destroys at most q of a passage's q-grams, so a match of n characters with e edits keeps at
-least n + 1 - q * (e + 1) of them, and they lie on at most e + 1 adjacent diagonals. Shared q-grams are
-counted in overlapping bands of diagonals, such that every match lies wholly in one. Only a band that
-reaches the bound is aligned, and the alignment stays within it. No match is lost.
+least n + 1 - q * (e + 1) of them, and they lie on at most e + 1 adjacent diagonals. Shared q-grams
+are counted in overlapping bands of diagonals, such that every match lies wholly in one. Only a band
+that reaches the bound is aligned, and the alignment stays within it. No match is lost.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ class MatchRule:
 
 
 class Normalised:
-    """Texts end to end as lower-case letters and digits, with one space for whatever lay between."""
+    """Texts end to end as lower-case letters and digits, with one space for all between."""
 
     def __init__(self, texts: Sequence[str]):
         self._raw_bounds = bounds_of([len(text) + 1 for text in texts])
@@ -166,12 +166,13 @@ class PassageIndex:
         return candidates[:, counts >= self._least_hits[items]]
 
     def _in_full_band(self, keys: np.ndarray) -> np.ndarray:
-        """Whether each hit, keyed by item and bin, lies in a band where its item has enough hits."""
+        """Whether each hit, keyed by item and bin, lies in a band with enough hits."""
         in_order = np.append(np.sort(keys), np.full(self._rule.passage_chars, 2**62))
         ahead = in_order[self._fewest_hits - 1 :][: len(keys)]
         maybe = np.flatnonzero(ahead - in_order[: len(keys)] <= 1)
         needed = self._least_hits[in_order[maybe] >> 32]
-        bands = sorted_distinct(in_order[maybe[in_order[maybe + needed - 1] - in_order[maybe] <= 1]])
+        is_full = in_order[maybe + needed - 1] - in_order[maybe] <= 1
+        bands = sorted_distinct(in_order[maybe[is_full]])
         if not len(bands):
             return np.zeros(len(keys), bool)
         distance = keys - bands[np.maximum(owners_of(keys, bands), 0)]
@@ -180,9 +181,9 @@ class PassageIndex:
     def _passages_over(
         self, items: np.ndarray, first_places: np.ndarray, last_places: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The passages that may overlap each stretch of an item: which stretch, and their starts."""
-        origins, lengths, stride = self._items.bounds[items], self._lengths[items], self._rule.stride
-        latest = self._items.ends[items] - lengths - origins
+        """The passages that may overlap each stretch of an item: the stretches and starts."""
+        origins, lengths = self._items.bounds[items], self._lengths[items]
+        latest, stride = self._items.ends[items] - lengths - origins, self._rule.stride
         stretches, steps = expand_ranges(
             np.maximum(first_places - origins - lengths, 0) // stride,
             -(-np.minimum(last_places - origins, latest) // stride) + 1,

@@ -7,6 +7,7 @@ from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderdock.llm.arrays import bounds_of
 from orderdock.llm.corpus import read_corpus_table
@@ -100,8 +101,9 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2,048 tokens."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return pack_documents(docs, PACKED_END_ID, capacity=2048).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    pieces = pack_documents(docs, PACKED_END_ID, capacity=2048)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 

@@ -8,9 +8,9 @@ Pieces travel as a few numbers. Those alone in their bucket, most of any corpus,
 pieces are counted before the shuffle and only the first is fetched, so copies cost next to nothing.
 Pieces count as equal if they agree in the bucket's hash and their own, 64 bits each.
 
-A bucket with too many different pieces, such as a slogan in a million settings, is split by where in
-the window the anchor lies. The narrower that band, the longer the core that all its windows share
-and that now names the bucket. At width 1 the core is the window, so no bucket stays large.
+A bucket with too many different pieces, such as a slogan in a million settings, is split by where
+in the window the anchor lies. The narrower that band, the longer the core that all its windows
+share and that now names the bucket. At width 1 the core is the window, so no bucket stays large.
 """
 
 from __future__ import annotations

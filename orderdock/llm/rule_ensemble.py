@@ -60,7 +60,8 @@ def lasso_logistic(
 ) -> tuple[float, np.ndarray]:
     """The intercept and weights that minimise mean logistic loss + penalty * sum(|weights|).
 
-    Solved to convergence by accelerated proximal gradient steps with restarts, on the distinct rows.
+    Solved to convergence by accelerated proximal gradient steps with restarts, on the distinct
+    rows.
     """
     if penalty <= 0:
         raise ValueError("the penalty must be positive")

@@ -1,9 +1,9 @@
 """Shard a corpus along a Hilbert curve through its metadata, with built-in functions only.
 
 Each dimension is quantised into cells with equal numbers of documents, the documents are ordered by
-the place of their cell on the curve, and that order is cut into shards and files. The curve stays in
-one neighbourhood for long, so each file spans little of *every* dimension, and a filter on any of
-them can skip most files by their Parquet statistics.
+the place of their cell on the curve, and that order is cut into shards and files. The curve stays
+in one neighbourhood for long, so each file spans little of *every* dimension, and a filter on any
+of them can skip most files by their Parquet statistics.
 """
 
 from __future__ import annotations
@@ -49,9 +49,9 @@ def hilbert_shards(
 
     With ``balance="rows"`` the shards' counts are at most one apart. With ``"bytes"`` each shard's
     size is within one document of the mean. ``dimensions`` are columns of any orderable type, cut
-    into ``2 ** bits`` cells; null is their least value. Documents of one cell go by ``doc_id``, so a
-    value that holds most of the corpus still spreads over shards and tasks. The texts are shuffled
-    once, and with fewer documents than shards some shards stay empty.
+    into ``2 ** bits`` cells; null is their least value. Documents of one cell go by ``doc_id``, so
+    a value that holds most of the corpus still spreads over shards and tasks. The texts are
+    shuffled once, and with fewer documents than shards some shards stay empty.
     """
     if balance not in _WEIGHTS or shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("need a balance of rows or bytes, a shard, and 1 to 63 bits in all")
@@ -66,13 +66,12 @@ def hilbert_shards(
     run = runs.find(F.struct("curve", "doc_id"))
     shard = (run["number"] / runs_per_shard).cast("int")
     first_run = runs.at_or_after(shard * runs_per_shard)
+    # Until the rows are numbered, ``slot`` is the first slot of their run, and so names the run.
+    place_in_run = "row_number() OVER (PARTITION BY shard, slot ORDER BY curve, doc_id)"
     return (
         docs.withColumns({"shard": shard, "slot": run["rows_before"] - first_run["rows_before"]})
         .repartition(_PARTITIONS_PER_RUN * shards * runs_per_shard, "shard", "slot")
-        .withColumn(
-            "slot",
-            F.expr("slot - 1 + row_number() OVER (PARTITION BY shard, slot ORDER BY curve, doc_id)"),
-        )
+        .withColumn("slot", F.expr(f"slot - 1 + {place_in_run}"))
     )
 
 
@@ -88,8 +87,8 @@ def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
     """The place on the curve of the point with these ``bits``-bit coordinates (Skilling, 2004).
 
-    From the highest bit down, each axis reflects or swaps the lower bits into the orientation of its
-    sub-cube. The bits, interleaved, are then the Gray code of the index.
+    From the highest bit down, each axis reflects or swaps the lower bits into the orientation of
+    its sub-cube. The bits, interleaved, are then the Gray code of the index.
     """
     steps = F.array(
         *(

@@ -36,8 +36,8 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     A byte-level tokenizer always starts a new token at a space or line break that stands before a
-    visible character, whatever came earlier. Texts are cut there into words, whose ids are remembered
-    for the length of a task. Any other kind of tokenizer is given the whole texts.
+    visible character, whatever came earlier. Texts are cut there into words, whose ids are
+    remembered for the length of a task. Any other kind of tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):

@@ -122,7 +122,7 @@ class _Grower:
 
 
 def training_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows: those whose ``key`` has the least hash, however they are stored."""
+    """At most ``max_rows`` rows: those whose ``key`` has the least hash."""
     return rows.selectExpr("*", f"xxhash64({key}) AS draw").orderBy("draw", key).limit(max_rows)
 
 

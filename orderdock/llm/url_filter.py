@@ -78,7 +78,7 @@ class UrlRule:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Every input row with its URL's ``host`` and ``path``, its ``rule`` and that one's ``verdict``.
+    """Every input row with its URL's ``host`` and ``path``, its ``rule`` and ``verdict``.
 
     The longest rule that fits wins, and of equally long ones a block. Without any, both are null. A
     null URL, or one without ``://``, has an empty host and path.

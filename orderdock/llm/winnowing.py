@@ -1,12 +1,13 @@
 """Document fingerprints by winnowing (Schleimer, Wilkerson and Aiken, 2003), in built-in functions.
 
-Every ``gram`` consecutive tokens are hashed, and of every ``window`` consecutive hashes the least is
-selected, the rightmost if several tie. Two texts that share ``gram + window - 1`` tokens in a row are
-thus sure to share a selected hash, and its positions say where. Shorter matches than a gram never
-count. All of it happens within the row: nothing is exploded or shuffled.
-
-A *mark* is one selected gram in a bigint: its 32-bit hash, and below that its position with the bits
-inverted. The least mark of a window is therefore the least hash and, among equal ones, the last.
+Every ``gram`` consecutive tokens are hashed, and of every ``window`` consecutive hashes the least
+is selected, the rightmost if several tie. Two texts that share ``gram + window - 1`` tokens in a
+row are thus sure to share a selected hash, and its positions say where. Shorter matches than a gram
+never count. All of it happens within the row: nothing is exploded or shuffled.
+
+A *mark* is one selected gram in a bigint: its 32-bit hash, and below that its position with the
+bits inverted. The least mark of a window is therefore the least hash and, among equal ones, the
+last.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ class Winnowing:
     def marks(self, text: Column) -> Column:
         """The text's fingerprint: its marks, by position. Case and white space are ignored.
 
-        A text shorter than a gram is one gram, and fewer grams than a window are one window. A null,
-        empty or blank text has no marks.
+        A text shorter than a gram is one gram, and fewer grams than a window are one window. A
+        null, empty or blank text has no marks.
         """
         hashes = F.transform(self._tokens(text), lambda token: F.xxhash64(token))
         grams = _given(hashes, self._rolling_hashes)

@@ -82,6 +82,7 @@ def fewest_edits(text, item, rule):
         for wanted in item[start : start + length]:
             above, row = row, [row[0] + 1]
             for place, character in enumerate(text):
-                row.append(min(above[place] + (character != wanted), above[place + 1] + 1, row[-1] + 1))
+                gap = min(above[place + 1], row[-1]) + 1
+                row.append(min(above[place] + (character != wanted), gap))
         best = min(best, *row)
     return best if best <= length * rule.error_rate + 1e-9 else None

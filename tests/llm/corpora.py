@@ -71,17 +71,16 @@ def with_repeats(seed: int = 0) -> dict[int, str | None]:
     texts += [with_words_replaced(random, text, 2) for text in originals[3:12]]
     texts += [" ".join([passages[4]] * 3), originals[13].replace(" ", " \n ")]
     for passage in passages:
-        texts += [
-            f"{prose(random, random.randint(0, 70))} {passage} {prose(random, random.randint(0, 70))}"
-            for _ in range(8)
-        ]
+        for _ in range(8):
+            before, after = (prose(random, random.randint(0, 70)) for _ in range(2))
+            texts.append(f"{before} {passage} {after}")
     return numbered(texts, seed)
 
 
 def documents(spark, texts: dict[int, str | None]):
     """The texts as a table that also has rows to be ignored, null metadata and clashing columns."""
     rows = [
-        (doc_id, text, [None, "de", "en"][n % 3], f"src{min(n % 9, 5)}", len(text) if text else None)
+        (doc_id, text, [None, "de", "en"][n % 3], f"s{min(n % 9, 5)}", len(text) if text else None)
         for n, (doc_id, text) in enumerate(texts.items())
     ]
     rows += rows[:3]
