@@ -153,7 +153,7 @@ def json_text(value: str) -> str:
 
 
 def _is_well_formed(text: str, seal: str) -> str:
-    """At any depth and size: ``from_json`` checks and skips a member that its schema doesn't name."""
+    """At any depth and size: ``from_json`` checks and skips a member outside its schema."""
     wrapped = f"""concat('{{"skipped":[', {_names_shortened(text)}, ',0],"seal":', {seal}, '}}')"""
     return f"from_json({wrapped}, 'seal bigint', {_WITHOUT_LIMITS}).seal = {seal}"
 

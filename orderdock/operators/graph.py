@@ -114,7 +114,7 @@ def _reach_of_kinds(seats: DataFrame) -> DataFrame:
 
 
 def _meetings_in_tiles(visits: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Join on ``grp``, with both sides of a group dealt into blocks and a key per pair of blocks."""
+    """Join on ``grp``, with both sides dealt into blocks and a key per pair of blocks."""
     blocks = materialize(aggregate(hosts, ["grp"], blocks=f"ceil(count(*) / {KINDS_PER_BLOCK})"))
 
     def tiled(rows: DataFrame, kind: str, own: str, opposite: str) -> DataFrame:

@@ -18,7 +18,8 @@ def near_keys(wanted: DataFrame, column: str) -> str:
     """A condition that holds for every key in ``wanted``, and for few others if they are integers.
 
     A batch is mostly recent keys, with some stragglers far away. So the keys are gathered in cells
-    that widen with the distance from the median, and the ranges end at the widest gaps between cells.
+    that widen with the distance from the median, and the ranges end at the widest gaps between
+    cells.
     """
     if dict(wanted.dtypes)[column] not in ("int", "bigint"):
         return "true"

@@ -3,8 +3,8 @@
 A plain window sorts all rows of a key in one task. Here a sample finds the keys that are too large
 for that and cuts their order into slices. The window runs within each slice, one summary row per
 slice carries the running values across the cuts, and the two are combined. The result is exactly
-that of the plain window: the sample decides only how evenly the work is shared. A hot key's rows are
-needed twice for each measure, so they are stored before it. All others take the plain window.
+that of the plain window: the sample decides only how evenly the work is shared. A hot key's rows
+are needed twice for each measure, so they are stored before it. All others take the plain window.
 
     Sequences.of(orders, ["customer_id"], ["ordered_at", "order_id"]).measure(
         order_no=position(), spent=running_sum("amount"), gap_from=previous("ordered_at")

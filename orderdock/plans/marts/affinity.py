@@ -9,7 +9,7 @@ from orderdock.operators.sequence import Sequences, position
 from orderdock.operators.skew import lookup
 from orderdock.sources.scratch import materialize
 
-# A larger basket is cut into blocks of this many products, and each pair of blocks is a row of work.
+# A larger basket is cut into blocks of this many products, and each pair of blocks is one row.
 BLOCK_PRODUCTS = 256
 
 

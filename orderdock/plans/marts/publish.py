@@ -21,10 +21,11 @@ STAGING_TESTS = [test for test in DATA_TESTS if test.table == STAGING]
 
 
 def build_marts(warehouse: Warehouse) -> DataFrame:
-    """Replace the order fact, the customer dimension and the failing rows; return the tests' counts.
+    """Replace the order fact, the customer dimension and the failing rows; count the failures.
 
     All three come from one state of the staging table and are published together, provided that the
-    order ids are filled and unique. Orders that fail a data test stay in the fact and the dimension.
+    order ids are filled and unique. Orders that fail a data test stay in the fact and the
+    dimension.
     """
     with scratch_scope(), warehouse.load() as load:
         orders = staged_orders(load)
@@ -39,7 +40,7 @@ def build_marts(warehouse: Warehouse) -> DataFrame:
 
 
 def order_overview(published: Snapshot) -> DataFrame:
-    """Each order of the fact beside its customer's totals and the names of the tests that it fails."""
+    """Each order of the fact beside its customer's totals and the tests that it fails."""
     customers = published.read(CUSTOMER_DIMENSION).selectExpr(
         "customer_id",
         "order_count AS customer_orders",

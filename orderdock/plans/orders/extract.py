@@ -46,8 +46,8 @@ def extract_pages(
 
     The API tells whether a run goes on only one page ahead, yet a sale day must not be fetched by a
     single task. So pages are fetched in waves: the first asks for one block of pages per run, and
-    runs that go on get ever more blocks side by side. A block beyond the end stops at its first page.
-    Each wave is published as it lands, so a restart fetches only the rest.
+    runs that go on get ever more blocks side by side. A block beyond the end stops at its first
+    page. Each wave is published as it lands, so a restart fetches only the rest.
 
     With ``refetch_failed``, a page at which a run failed earlier is first asked for afresh, and the
     new attempts take the place of the old.

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.skew import lookup
 from orderdock.operators.validation import RejectGate
-from orderdock.plans.orders import paging
 from orderdock.plans.orders.extract import (
     LANDED,
     extract_pages,
@@ -61,8 +60,9 @@ def retry_failed_runs(
     """Fetch every run that didn't load again from where it failed, and load those that recover.
 
     A run that the gate refused starts over, since any of its pages may be at fault. The earlier
-    answers and dead letters stay stored. Per run, the report has both outcomes, the ``requests`` for
-    the pages that it reached, its row counts, and the orders that it ``inserted`` and ``updated``.
+    answers and dead letters stay stored. Per run, the report has both outcomes, the ``requests``
+    for the pages that it reached, its row counts, and the orders that it ``inserted`` and
+    ``updated``.
     """
     return materialize_result(warehouse.spark, partial(_retry, warehouse, api, loaded_at, gate))
 
@@ -93,7 +93,8 @@ def _retry(warehouse: Warehouse, api: OrderApi, loaded_at: datetime, gate: Rejec
     def land(load: Load, answers: DataFrame) -> None:
         schema = f"{TABLES[LANDED]}, retry_no int, restart_page bigint"
         load.create_if_absent(REFETCHED, schema, partition_by=["run_day"])
-        load.append(REFETCHED, lookup(answers, runs, RUN).selectExpr("*", f"{retry_no} AS retry_no"))
+        numbered = answers.selectExpr("*", f"{retry_no} AS retry_no")
+        load.append(REFETCHED, lookup(numbered, runs, RUN))
         load.record(REFETCHED, retries=retry_no)
 
     kept = lookup(current_answers(before), runs, RUN).where("page_no < restart_page")

@@ -85,7 +85,8 @@ class OrderScan(Scan):
     """A scan whose records are judged as orders. Only rejects keep their JSON text.
 
     In a recording, a run ends cleanly at an absent page. Where that page may just not have been
-    fetched yet, set ``finished_only``: such a run then has the outcome 'unfinished' and isn't loaded.
+    fetched yet, set ``finished_only``: such a run then has the outcome 'unfinished' and isn't
+    loaded.
     """
 
     def __init__(

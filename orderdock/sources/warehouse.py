@@ -5,8 +5,8 @@ small, numbered manifest into place, which lists the folders of every table toge
 such as the last applied log position. Readers follow the highest manifest, so they see all of a
 load or none of it, and a job's progress always agrees with its tables.
 
-An upsert writes only the rows that it changes. Readers lay them over the table's base, and they
-are folded into the base once they are no longer small beside it. The base is stored in key order, so
+An upsert writes only the rows that it changes. Readers lay them over the table's base, and they are
+folded into the base once they are no longer small beside it. The base is stored in key order, so
 that a load reads only the row groups and pages in which its keys lie.
 """
 

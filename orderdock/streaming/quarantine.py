@@ -68,7 +68,7 @@ class LateMessageQuarantine(Consumer):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """A closed hour's messages are forgotten, so a batch that comes again is known by its id."""
+        """A closed hour's messages are forgotten, so a replayed batch is known by its id."""
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(), self.warehouse.load() as load:
             if load.state(CLOSED_HOURS).get("last_batch") != [stream_id, batch_id]:

@@ -86,7 +86,7 @@ def runs(data):
     result = []
     for (day, shop), rows in sorted(grouped(data["order_pages"], "run_day", "shop_id").items()):
         key = {"shop_id": shop, "run_day": day}
-        answers = {page: accepted_answer(attempts) for page, attempts in grouped(rows, "page_no").items()}
+        answers = {page: accepted_answer(tries) for page, tries in grouped(rows, "page_no").items()}
         result.append(Run(key, answers, *walk(key, answers)))
     return result
 

@@ -130,8 +130,8 @@ def test_json_is_strict_and_loses_nothing(spark):
 def test_strings_that_look_like_tags_stay_strings(spark):
     mark = chr(0xFDD0)
     lookalikes = [mark, f"{mark}number:12", f"{mark}string:x", f'"{mark}number:1', mark + "0" * 33]
-    spellings = [pyjson.dumps(s, ensure_ascii=escape) for s in lookalikes for escape in (False, True)]
-    spellings.append('"\\uFdD0number:1"')
+    spellings = [pyjson.dumps(text, ensure_ascii=False) for text in lookalikes]
+    spellings += [*map(pyjson.dumps, lookalikes), '"\\uFdD0number:1"']
     assert_round_trip(spark, [*spellings, *(f'{{{s}:[{s},1e5,"\\\\",{s}]}}' for s in spellings)])
     assert_judged_like_the_plain_rules(
         spark, [record_text(**{field: text}) for field in FIELDS for text in spellings]
