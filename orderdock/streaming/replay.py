@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderdock.operators.skew import leaves_cores_idle
 from orderdock.sources.files import Folder
 from orderdock.sources.scratch import scratch_folder
 from orderdock.streaming.consumer import Consumer
@@ -48,7 +49,9 @@ def replay(
     dealt.write.partitionBy("delivery").parquet(folder.path("waiting"))
     folder.make("inbox")
     stream = file_stream(spark, folder.path("inbox/*"), recorded.schema)
+    # The state lasts only as long as the replay, so a small table needs no more than the cores.
+    partitions = spark.sparkContext.defaultParallelism if leaves_cores_idle(recorded) else None
     for number in range(deliveries):
         if folder.exists(f"waiting/delivery={number}"):
             folder.rename(f"waiting/delivery={number}", f"inbox/{number}")
-        consumer.start(stream, availableNow=True).awaitTermination()
+        consumer.start(stream, partitions, availableNow=True).awaitTermination()
