@@ -76,7 +76,7 @@ def token_id_output(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once every run of 20 words is kept only where it came first."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    single_spaced = r"trim(regexp_replace(text, '(?! \\S)\\s+', ' '))"
+    single_spaced = r"trim(regexp_replace(coalesce(text, ''), '(?! \\S)\\s+', ' '))"
     return remove_repeated_passages(docs, min_words=20).selectExpr(
         "doc_id", "n_words", "n_removed", f"sha2({single_spaced}, 256) AS kept_sha256"
     )

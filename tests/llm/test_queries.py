@@ -10,17 +10,29 @@ from zlib import crc32
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from orderdock.llm import queries
+from orderdock.llm.corpus import TABLES
 from orderdock.registry import spec_sql
 from tests.llm import brute_force
+from tests.llm.corpora import ODD_TEXTS
 from tests.support import Dataset, assert_same_rows, dicts, grouped, tuples
 
 
 @pytest.fixture(scope="module")
-def data():
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_CORPUS", "sf0.001"))
+def data(tmp_path_factory):
+    """The dataset's corpus tables, with some odd texts added to its documents."""
+    source = Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_CORPUS", "sf0.001")
+    tables = {name: pq.read_table(source / f"{name}.parquet") for name in TABLES}
+    odd = [{"doc_id": 10**9 + n, "text": text} for n, text in enumerate(ODD_TEXTS)]
+    docs, folder = tables["documents"], tmp_path_factory.mktemp("corpus")
+    tables["documents"] = pa.concat_tables([docs, pa.Table.from_pylist(odd, docs.schema)])
+    for name, table in tables.items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return Dataset(folder)
 
 
 @pytest.fixture(scope="module")
