@@ -89,7 +89,11 @@ class _SimilarityJoin:
             )
         )
         labels = self._labels(sets.drop("digest"), texts)
-        labelled = materialize(labels.join(sets.select("doc_id", "digest"), "doc_id"))
+        labelled = materialize(
+            sets.join(labels, "doc_id", "left").selectExpr(
+                "doc_id", "digest", "coalesce(label, doc_id) AS label"
+            )
+        )
         least = aggregate(labelled, ["label"], least_id="min(doc_id)")
         components = lookup(labelled, least, ["label"]).select("digest", "least_id")
         return lookup(sketches, components, ["digest"], "left").selectExpr(
@@ -100,48 +104,57 @@ class _SimilarityJoin:
         )
 
     def _labels(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
-        """``doc_id`` and ``label`` of every set; connected sets have the same label."""
+        """``doc_id`` and ``label`` of every set that may be linked; connected sets share it."""
         spark, depth = sets.sparkSession, min(_FIRST_LEVELS, self.forest.max_depth)
-        members = materialize_result(spark, partial(self._descend, spread(sets), depth))
+        members = materialize_result(spark, partial(self._shared_nodes, sets, depth))
         places = materialize_result(spark, partial(self._places, sets, members))
         across_homes = materialize_result(
-            spark, lambda: self._search_nodes(sets, members, places, depth).distinct()
+            spark, lambda: self._compare(self._leaves(sets, members, places, depth), sets)
         )
+        return self._connect(materialize(_with_texts(places, across_homes, texts)), across_homes)
 
-        texts = materialize(_texts_to_compare(texts, places, across_homes))
-        places = materialize_result(spark, partial(self._link_to_homes, places, texts))
-        within_homes = places.where("label != home").selectExpr(
-            "explode(transform(sequence(0, cells - 1), n -> xxhash64(home, n))) AS cell", "doc_id"
+    def _connect(self, candidates: DataFrame, across_homes: DataFrame) -> DataFrame:
+        """Confirm the links to homes, whose ids become labels, and then those between labels."""
+        guests = candidates.where("home != doc_id")
+        to_homes = guests.selectExpr("cell", "home AS doc_id")
+        apart = candidates.selectExpr("*", "doc_id AS label")
+        led = self._links(apart, to_homes, sample_from=to_homes).toDF("label", "doc_id")
+
+        labelled = candidates.join(led, "doc_id", "left").selectExpr(
+            *candidates.columns, "coalesce(label, doc_id) AS label"
         )
-        links = self._links(places, within_homes.union(across_homes), texts)
+        every_cell = "explode(transform(sequence(0, cells - 1), n -> xxhash64(home, n))) AS cell"
+        within_homes = guests.join(led, "doc_id", "left_anti").selectExpr(every_cell, "doc_id")
+        links = self._links(labelled, within_homes.union(across_homes), sample_from=across_homes)
         # A home may itself be linked to a more central one.
-        led = places.where("label != doc_id")
         onward = led.join(led.selectExpr("label AS doc_id").distinct(), "doc_id", "left_semi")
-        merged = component_labels(materialize(links.union(onward.select("doc_id", "label"))))
-        return lookup(places, merged.toDF("label", "merged"), ["label"], "left").selectExpr(
+        merged = component_labels(links.union(onward)).toDF("label", "merged")
+        return lookup(labelled, merged, ["label"], "left", sample_from=led).selectExpr(
             "doc_id", "coalesce(merged, label) AS label"
         )
 
-    def _search_nodes(
+    def _leaves(
         self, sets: DataFrame, members: DataFrame, places: DataFrame, depth: int
     ) -> DataFrame:
-        """The (cell, doc_id) to probe for the pairs of different homes in and below these nodes."""
-        members = materialize_result(sets.sparkSession, partial(_open_nodes, members, places))
+        """The members of the nodes to compare exhaustively, among these and their descendants."""
+        members = materialize(_open_nodes(members, places))
         is_leaf = f"outsiders <= {self.leaf_size} OR {depth >= self.forest.max_depth}"
-        probes = self._compare(members.where(is_leaf).join(sets, "doc_id"))
         large = members.where(f"NOT ({is_leaf})").select("doc_id", "node")
         if large.isEmpty():
-            return probes
+            return members
         levels = min(_FURTHER_LEVELS, self.forest.max_depth - depth)
-        children = self._descend(large.join(sets, "doc_id"), levels)
-        return probes.union(self._search_nodes(sets, children, places, depth + levels))
+        children = self._children(large.join(sets, "doc_id"), levels)
+        return members.where(is_leaf).union(self._leaves(sets, children, places, depth + levels))
 
-    def _descend(self, sets: DataFrame, levels: int) -> DataFrame:
-        """Move sets down from their ``node``, or from all roots, and keep those not left alone."""
+    def _children(self, sets: DataFrame, levels: int) -> DataFrame:
+        """Move sets down from their ``node``, or from all roots if they have none yet."""
         schema = "node bigint, doc_id bigint"
-        members = materialize(map_batches(sets, self._branch, schema, levels=levels))
+        return materialize(map_batches(sets, self._branch, schema, levels=levels))
+
+    def _shared_nodes(self, sets: DataFrame, depth: int) -> DataFrame:
+        members = self._children(spread(sets), depth)
         nodes = aggregate(members, ["node"], size="count(*)").where("size > 1")
-        return lookup(members, materialize(nodes), ["node"])
+        return lookup(members, nodes, ["node"])
 
     def _places(self, sets: DataFrame, members: DataFrame) -> DataFrame:
         """Each set's ``home``, its ``cell`` there, and the number of that home's ``cells``.
@@ -150,10 +163,11 @@ class _SimilarityJoin:
         """
         standings = aggregate(members, ["doc_id"], met="sum(size)").join(sets, "doc_id")
         standing = "struct(-met AS remoteness, doc_id, n_shingles) AS own"
-        members = materialize(members.join(standings, "doc_id").selectExpr("node", standing))
+        ranked = members.join(standings, "doc_id").selectExpr("node", standing)
+        best = aggregate(ranked, ["node"], best="min(own)")
         sizes = "(own.n_shingles, best.n_shingles)"
         pairs = materialize(
-            lookup(members, aggregate(members, ["node"], best="min(own)"), ["node"])
+            lookup(ranked, best, ["node"], sample_from=members)
             .where(f"own != best AND 100 * least{sizes} >= {self.percent} * greatest{sizes}")
             .selectExpr("own.doc_id", "best.remoteness", "best.doc_id AS pivot_id")
             .distinct()
@@ -176,15 +190,7 @@ class _SimilarityJoin:
             "doc_id", "home", "cells", "xxhash64(home, pmod(xxhash64(doc_id), cells)) AS cell"
         )
 
-    def _link_to_homes(self, places: DataFrame, texts: DataFrame) -> DataFrame:
-        """Add ``label``: the set's home if the two are linked, and else its own id."""
-        probes = places.where("home != doc_id").selectExpr("cell", "home AS doc_id").distinct()
-        linked = self._links(places.selectExpr("*", "doc_id AS label"), probes, texts)
-        return places.join(linked.toDF("label", "doc_id"), "doc_id", "left").selectExpr(
-            *places.columns, "coalesce(label, doc_id) AS label"
-        )
-
-    def _compare(self, members: DataFrame) -> DataFrame:
+    def _compare(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """The (cell, doc_id) to probe, from the tokens of all pairs of different homes.
 
         A large node is dealt into slices, first its outsiders and then its commonest home, and
@@ -195,7 +201,7 @@ class _SimilarityJoin:
         inner = f"IF({large}, ceil((size - outsiders) / {self.leaf_size}), 0)"
         inside = f"{large} AND is_insider"
         deal = "pmod(xxhash64(doc_id), {})".format
-        tiles = members.selectExpr(
+        tiles = members.join(sets, "doc_id").selectExpr(
             "*",
             f"IF({inside}, {outer} + {deal(inner)}, {deal(outer)}) AS own",
             f"explode(sequence(0, {outer} + IF({inside}, 0, {inner}) - 1)) AS other",
@@ -204,23 +210,19 @@ class _SimilarityJoin:
             *("is_insider", "doc_id", "home", "cell", "n_shingles", "tokens"),
         )
         in_order = tiles.repartition("tile").sortWithinPartitions("tile", "is_insider", "doc_id")
-        return map_batches(in_order, self._nominate, "cell bigint, doc_id bigint")
+        return map_batches(in_order, self._nominate, "cell bigint, doc_id bigint").distinct()
 
-    def _links(self, places: DataFrame, probes: DataFrame, texts: DataFrame) -> DataFrame:
+    def _links(self, candidates: DataFrame, probes: DataFrame, sample_from: DataFrame) -> DataFrame:
         """Compare each probe with its cell in full: (a, b) are the labels of probe and resident."""
-        residents = places.join(probes.select("cell").distinct(), "cell")
-        visitors = lookup(probes, places.drop("cell"), ["doc_id"])
-        seats = materialize(
-            residents.selectExpr("cell", "doc_id", "label", "false AS is_probe").union(
-                visitors.selectExpr("cell", "doc_id", "label", "true")
-            )
-        )
-        in_order = (
-            lookup(seats, texts, ["doc_id"])
-            .repartition("cell")
-            .sortWithinPartitions("cell", "is_probe")
+        residents = candidates.join(probes.select("cell").distinct(), "cell", "left_semi")
+        texts = candidates.drop("cell")
+        visitors = lookup(probes.distinct(), texts, ["doc_id"], sample_from=sample_from)
+        seats = residents.selectExpr("cell", "label", "text", "false AS is_probe").union(
+            visitors.selectExpr("cell", "label", "text", "true")
         )
-        return map_batches(in_order, self._confirm, "a bigint, b bigint").where("a != b")
+        in_order = seats.repartition("cell").sortWithinPartitions("cell", "is_probe")
+        links = map_batches(in_order, self._confirm, "a bigint, b bigint")
+        return materialize(links.where("a != b"))
 
     def _sketch(self, batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -279,27 +281,27 @@ class _SimilarityJoin:
 
 def _open_nodes(members: DataFrame, places: DataFrame) -> DataFrame:
     """The members of the nodes that hold sets of more than one home."""
-    members = materialize(members.select("node", "doc_id").join(places, "doc_id"))
+    placed = members.select("node", "doc_id").join(places, "doc_id")
     nodes = aggregate(
-        aggregate(members, ["node", "home"], n="count(*)"),
+        aggregate(placed, ["node", "home"], n="count(*)"),
         ["node"],
         size="sum(n)",
         outsiders="sum(n) - max(n)",
         commonest="max(struct(n, home)).home",
     )
-    return lookup(members, nodes.where("outsiders > 0"), ["node"]).selectExpr(
+    return lookup(placed, nodes.where("outsiders > 0"), ["node"], sample_from=members).selectExpr(
         "* EXCEPT (commonest)", "home = commonest AS is_insider"
     )
 
 
-def _texts_to_compare(texts: DataFrame, places: DataFrame, probes: DataFrame) -> DataFrame:
-    """The texts of the shared homes, the probes and their cells: the corpus's only shuffle."""
+def _with_texts(places: DataFrame, probes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The sets that share a home, are one, probe or are probed. Their texts are shuffled here."""
     guests = places.where("home != doc_id")
     probed = places.join(probes.select("cell").distinct(), "cell", "left_semi")
-    ids = [guests.select("home"), *(rows.select("doc_id") for rows in (guests, probes, probed))]
-    wanted = reduce(DataFrame.union, ids).toDF("doc_id").distinct()
-    # The ids grow with the corpus, so they aren't broadcast. Hashing them spares sorting the texts.
-    return texts.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
+    ids = [*(rows.select("doc_id") for rows in (guests, probes, probed)), guests.select("home")]
+    wanted = places.join(reduce(DataFrame.union, ids).distinct(), "doc_id", "left_semi")
+    # They grow with the corpus, so they aren't broadcast. Hashing them spares sorting the texts.
+    return texts.join(wanted.hint("shuffle_hash"), "doc_id")
 
 
 def _shared_tokens(left: pa.Array, right: pa.Array) -> Columns:
