@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from orderdock.llm.arrays import binary_array, bounds_of, owners_of, run_starts
 from orderdock.llm.corpus import document_texts
-from orderdock.llm.tasks import Batches, Columns, map_batches, task_count, whole_groups
+from orderdock.llm.tasks import (
+    Batches,
+    Columns,
+    kept_in_worker,
+    map_batches,
+    task_count,
+    whole_groups,
+)
 from orderdock.llm.tokenizer import Encoder, read_tokenizer
 from orderdock.operators.aggregate import aggregate
 
@@ -140,7 +147,7 @@ def top_up(windows: Sequence[Window], capacity: int, min_gap: int) -> list[list[
 def _pack_pools(
     batches: Batches, definition: str, end_id: int, capacity: int, min_gap: int, pools: int
 ) -> Iterator[Columns]:
-    encoder = Encoder(definition, end_id)
+    encoder = kept_in_worker(Encoder, definition, end_id)
     for batch in whole_groups(batches, "pool"):
         pool_numbers = batch["pool"].to_numpy()
         for first, end in pairwise([*np.flatnonzero(run_starts(pool_numbers)), len(batch)]):

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextvars import Context
 from pathlib import Path
+from typing import TypeVar
 from uuid import uuid4
 
 import numpy as np
@@ -20,6 +21,7 @@ from orderdock.operators.skew import MIN_SLICE_ROWS
 from orderdock.sources.files import Folder
 from orderdock.sources.scratch import materialize_result, scratch_folder
 
+Kept = TypeVar("Kept")
 Batches = Iterable[pa.RecordBatch]
 
 # One array or list per column of the declared schema, in its order.
@@ -41,6 +43,9 @@ _STEP_SETTINGS = {
 
 _applications_with_package: set[str] = set()
 
+# In a worker process: the function that its last task ran, and what that has asked to keep.
+_kept: dict[str, dict] = {}
+
 
 def run_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Run a job of several stored steps, and keep nothing on disk but its result."""
@@ -61,6 +66,7 @@ def map_batches(
     target = _prepare(rows.sparkSession, schema)
 
     def run(batches):
+        _turn_to(transform)
         for columns in transform(_bounded(batches), **options):
             yield _record_batch(columns, target)
 
@@ -75,6 +81,7 @@ def batch_column(
     target = _prepare(spark, schema)
 
     def run(*arrays: pa.Array) -> pa.Array:
+        _turn_to(compute)
         whole = pa.record_batch(list(arrays), names=[str(i) for i in range(len(arrays))])
         parts = [_record_batch(compute(*part.columns), target) for part in _bounded([whole])]
         return pa.concat_batches(parts).to_struct_array()
@@ -83,6 +90,15 @@ def batch_column(
     return F.arrow_udf(run, StructType.fromDDL(schema))(*inputs)
 
 
+def kept_in_worker(build: Callable[..., Kept], *arguments: Hashable) -> Kept:
+    """``build(*arguments)``, shared by a worker's tasks until it turns to other work."""
+    (kept,) = _kept.values()
+    if (build, arguments) not in kept:
+        kept.clear()
+        kept[build, arguments] = build(*arguments)
+    return kept[build, arguments]
+
+
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by ``key`` so that no key's rows are parted."""
     held: list[pa.RecordBatch] = []
@@ -103,6 +119,14 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def _turn_to(work: Callable) -> None:
+    """Workers outlive a job, so what an earlier one has kept is given back."""
+    if work.__qualname__ not in _kept:
+        _kept.clear()
+        _kept[work.__qualname__] = {}
+        pa.default_memory_pool().release_unused()
+
+
 def _bounded(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Halve batches until each is a single row or within ``BATCH_BYTES``."""
     for batch in batches:

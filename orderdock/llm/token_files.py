@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from orderdock.llm.corpus import document_texts
-from orderdock.llm.tasks import Batches, Columns, map_batches, task_count
+from orderdock.llm.tasks import Batches, Columns, kept_in_worker, map_batches, task_count
 from orderdock.llm.tokenizer import Encoder, read_tokenizer
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.sequence import Sequences, running_sum
@@ -144,7 +144,7 @@ class TokenFiles:
 
 
 def _tokenize(batches: Batches, definition: str, end_id: int) -> Iterator[Columns]:
-    encoder, part, offset = Encoder(definition, end_id), None, 0
+    encoder, part, offset = kept_in_worker(Encoder, definition, end_id), None, 0
     for batch in batches:
         part = batch["doc_id"][0].as_py() if part is None else part
         ids, bounds = encoder.encode(batch["text"])

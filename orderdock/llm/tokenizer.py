@@ -1,25 +1,34 @@
-"""Encode texts with a ``tokenizers`` file, giving the library each distinct word only once."""
+"""Encode texts with a ``tokenizers`` file, sparing the library the words that it has seen."""
 
 from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+import string
+from collections.abc import Callable
+from functools import reduce
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from orderdock.llm.arrays import binary_array, bounds_of, flat_bytes
+from orderdock.llm.arrays import binary_array, bounds_of, flat_bytes, mix
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # The first bytes of every UTF-8 white-space character outside ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
-_REMEMBERED_WORDS = 500_000
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
+# A slot holds a word's bytes and length, and its ids and their count: 48 MB for 16-bit ids.
+_SLOTS = 2**20
+_SLOT_BYTES = 23
+_SLOT_IDS = 11
+
 _WORDS_PER_CALL = 256
 
 
@@ -35,15 +44,15 @@ def read_tokenizer(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    A byte-level tokenizer always starts a new token at a space or line break that stands before a
-    visible character, whatever came earlier. Texts are cut there into words, whose ids are
-    remembered for the length of a task. Any other kind of tokenizer is given the whole texts.
+    A byte-level tokenizer always starts a new token at a space or line break before a visible
+    character, and at a comma or full stop after a letter. Texts are cut there into words, whose ids
+    are remembered. Any other kind of tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
         self._tokenizer, self._token_bytes, self._visible = _load(definition)
         self._end_id = end_id
-        self._forget()
+        self._memory = None if self._token_bytes is None else _WordMemory(len(self._token_bytes))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their bounds."""
@@ -56,16 +65,13 @@ class Encoder:
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
         is_cut = self._word_starts(data, bounds)
+        marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+        is_cut[marks] = _IS_ASCII_LETTER[data[marks - 1]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
-        ids = self._ids.take(coded.indices[known:])
+        coded = binary_array(data, cuts).dictionary_encode()
+        ids = self._memory.ids_of(coded.dictionary, self._encode_words).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
     def _word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -76,7 +82,7 @@ class Encoder:
         return starts
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Many words go into one call, and are told apart again by the lengths of the tokens."""
+        """Each word's ids. Many go into one call, and token lengths part them again."""
         data, bounds = flat_bytes(words)
         opens_call = ~self._word_starts(data, bounds)[bounds]
         opens_call[::_WORDS_PER_CALL] = True
@@ -91,12 +97,44 @@ class Encoder:
         bounds = bounds_of([len(ids) for ids in encoded])
         return np.fromiter(chain.from_iterable(encoded), np.int32, bounds[-1]), bounds
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.int32()))
+
+class _WordMemory:
+    """The ids of recent words in a table of fixed size. A word displaces the one in its slot."""
+
+    def __init__(self, vocabulary_size: int):
+        self._words = np.zeros((_SLOTS, (_SLOT_BYTES + 1) // 8), np.uint64)
+        self._ids = np.zeros((_SLOTS, _SLOT_IDS + 1), np.min_scalar_type(vocabulary_size))
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """A list of ids per word, from ``encode`` where the word isn't remembered."""
+        keys, short = _in_slots(*flat_bytes(words), _SLOT_BYTES)
+        keys = keys.view(np.uint64)
+        slots = (reduce(lambda so_far, part: mix(so_far + part), keys.T, 0) % _SLOTS).view(np.int64)
+        known = (self._words.take(slots, axis=0) == keys).all(axis=1) & short
+        rows = self._ids.take(slots[known], axis=0)
+        values = rows[np.arange(_SLOT_IDS + 1) < rows[:, -1:]].astype(np.int32)
+        remembered = pa.LargeListArray.from_arrays(bounds_of(rows[:, -1]), values)
+
+        new = np.flatnonzero(~known)
+        encoded = encode(words.take(new))
+        rows, few = _in_slots(encoded.values.to_numpy(), encoded.offsets.to_numpy(), _SLOT_IDS)
+        fitting = np.flatnonzero(few & short[new])
+        taken, firsts = np.unique(slots[new[fitting]], return_index=True)
+        self._words[taken], self._ids[taken] = keys[new[fitting[firsts]]], rows[fitting[firsts]]
+
+        places = np.where(known, np.cumsum(known), len(remembered) + np.cumsum(~known)) - 1
+        return pa.concat_arrays([remembered, encoded]).take(places)
+
+
+def _in_slots(values: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each part as a row of ``width`` zero-padded values and its length, and whether it fits."""
+    lengths = np.diff(bounds)
+    rows = sliding_window_view(np.pad(values, (0, width + 1)), width + 1)[bounds[:-1]]
+    rows *= np.tri(width + 1, k=-1, dtype=bool).take(lengths, axis=0, mode="clip")
+    rows[:, -1] = lengths
+    return rows, lengths <= width
 
 
-@lru_cache(maxsize=2)
 def _load(definition: str) -> tuple[Tokenizer, np.ndarray | None, np.ndarray | None]:
     """The tokenizer and, if byte-level, each id's length and the bytes that surely begin a word."""
     # A task has one core.
@@ -133,7 +171,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
             added["lstrip"]
             or added["rstrip"]
             or added["single_word"]
-            or any(map(str.isspace, added["content"]))
+            or any(c.isspace() or c in ",." for c in added["content"])
             for added in settings["added_tokens"]
         )
     )
