@@ -87,7 +87,8 @@ def batch_column(
         return pa.concat_batches(parts).to_struct_array()
 
     run.__name__ = compute.__name__
-    return F.arrow_udf(run, StructType.fromDDL(schema))(*inputs)
+    # Otherwise Catalyst would copy the call into each filter on its result, and run both copies.
+    return F.arrow_udf(run, StructType.fromDDL(schema)).asNondeterministic()(*inputs)
 
 
 def kept_in_worker(build: Callable[..., Kept], *arguments: Hashable) -> Kept:

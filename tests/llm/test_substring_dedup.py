@@ -76,6 +76,8 @@ def test_the_layout_of_what_stays_is_kept(spark):
     texts = {1: "a b c", 2: "x\n\na  b\tc\ny  z", 3: "w a b c "}
     cut = remove_repeated_passages(documents(spark, texts), min_words=3)
     assert tuples(cut, "doc_id", "text") == [(1, "a b c"), (2, "x\n\ny  z"), (3, "w ")]
+    plan = cut.where("n_removed > 0")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
 
 
 def test_an_empty_table_gives_no_rows(spark):
