@@ -10,6 +10,9 @@ from orderdock.operators.aggregate import aggregate
 
 MAX_RANGES = 128
 
+# The rows of a Parquet page. A narrower gap skips none, yet costs a comparison for every row read.
+_NARROWEST_GAP = 20_000
+
 # Cells per doubling of the distance from the median key. It bounds their number at about 8,000.
 _CELLS_PER_OCTAVE = 64
 
@@ -31,7 +34,7 @@ def near_keys(wanted: DataFrame, column: str) -> str:
     if not cells:
         return "false"
 
-    gaps = [(high, low) for (_, high), (low, _) in pairwise(cells)]
+    gaps = [(high, low) for (_, high), (low, _) in pairwise(cells) if low - high > _NARROWEST_GAP]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
     ends = [cells[0][0], *(end for gap in sorted(widest) for end in gap), cells[-1][1]]
     return " OR ".join(

@@ -80,8 +80,8 @@ def stage_orders(load: Load, scan: OrderScan, loaded_at: datetime | None = None)
         partial(append_dead_letters, scan.rejects, load.warehouse.path(DEAD_LETTERS)),
         partial(load.upsert, INGEST_RUNS, scan.runs),
     )
-    orders = keep_stored(incoming, load.read_matching(STAGING, incoming), ORDER_KEY, INSERT_ONLY)
-    return in_staging_schema(orders, load)
+    stored = load.read_matching(STAGING, incoming, INSERT_ONLY)
+    return in_staging_schema(keep_stored(incoming, stored, ORDER_KEY, INSERT_ONLY), load)
 
 
 def in_staging_schema(orders: DataFrame, snapshot: Snapshot) -> DataFrame:

@@ -124,7 +124,8 @@ def _writes_by_run(submitted: DataFrame, before: Snapshot) -> DataFrame:
     """A new order is inserted by the first run that has it. Every other write is an update."""
     writes = materialize(submitted.select(*RUN, "order_id").distinct())
     firsts = aggregate(writes, ["order_id"], run="min(struct(run_day, shop_id))")
-    inserts = firsts.join(before.read_matching(STAGING, firsts), "order_id", "left_anti")
+    stored = before.read_matching(STAGING, firsts, values=[])
+    inserts = firsts.join(stored, "order_id", "left_anti")
     tallies = writes.selectExpr(*RUN, "0 AS inserted", "1 AS updated").union(
         inserts.selectExpr(*(f"run.{name}" for name in RUN), "1", "-1")
     )

@@ -93,20 +93,23 @@ class Snapshot:
         recorded = self._tables[name].row_count
         return self.read(name).count() if recorded is None else recorded
 
-    def read_matching(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The rows whose keys occur in ``wanted``.
+    def read_matching(
+        self, name: str, wanted: DataFrame, values: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The rows whose keys occur in ``wanted``: whole, or just the key and the named ``values``.
 
         Only the stretches of the table that hold such keys are read, and the rows are picked out
         before updates are laid over the base. So the cost follows ``wanted``, not the table.
         """
         table = self._tables[name]
+        columns = list(table.columns) if values is None else [*table.key, *values]
         stored = self._read_folders(name, table.base + table.updates)
         if not fits_broadcast(stored):
             stored = stored.where(near_keys(wanted, table.key[0]))
-        rows = matching(stored, wanted, table.key)
+        rows = matching(stored.selectExpr(*columns, "written"), wanted, table.key)
         if table.updates:
             rows = collapse(rows, table.key, ["written"])
-        return rows.selectExpr(*table.columns)
+        return rows.selectExpr(*columns)
 
     def _read_updates(self, name: str) -> DataFrame:
         table = self._tables[name]
