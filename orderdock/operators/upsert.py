@@ -71,6 +71,20 @@ def overlay(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFr
     return untouched.selectExpr(*columns).union(changed.selectExpr(*columns))
 
 
+def overlay_by_range(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``overlay`` in partitions by ranges of the key. The shuffle into those is the only one."""
+    columns = stored.columns
+    both = stored.selectExpr("*", "false AS _changed").union(changed.selectExpr(*columns, "true"))
+    has_key = " AND ".join(f"{c} IS NOT NULL" for c in key)
+    replaced = f"{has_key} AND max(_changed) OVER (PARTITION BY {', '.join(key)})"
+    return (
+        both.repartitionByRange(*key)
+        .selectExpr("*", f"{replaced} AS _replaced")
+        .where("_changed OR NOT _replaced")
+        .selectExpr(*columns)
+    )
+
+
 def upsert(
     stored: DataFrame,
     arrivals: DataFrame,

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderdock.operators.aggregate import aggregate
 from orderdock.operators.key_ranges import near_keys
 from orderdock.operators.skew import fits_broadcast
-from orderdock.operators.upsert import collapse, matching, overlay
+from orderdock.operators.upsert import collapse, matching, overlay, overlay_by_range
 from orderdock.session import configure
 from orderdock.sources.files import NO_SUCCESS_FILE, Folder
 from orderdock.sources.scratch import scratch_folder
@@ -180,8 +180,14 @@ class Load(Snapshot):
     def compact(self, name: str) -> None:
         """Rewrite the table as one folder, after which reading it is a plain scan."""
         table = self._tables[name]
-        base = [self._write(name, table, self.read(name), by_range=True)]
-        self._tables[name] = table.but(base=base, updates=[])
+        rows = self.read(name)
+        if table.updates and not table.partition_by and not fits_broadcast(rows):
+            stored = self._read_folders(name, table.base).drop("written")
+            rows = overlay_by_range(stored, self._read_updates(name), table.key)
+            folder = self._write(name, table, rows)
+        else:
+            folder = self._write(name, table, rows, by_range=True)
+        self._tables[name] = table.but(base=[folder], updates=[])
 
     def record(self, name: str, **state: Any) -> None:
         """Keep small JSON values with a table, to be published in the same step as its rows."""

@@ -60,17 +60,31 @@ class OrderIngest(Consumer):
             *ORDER_FIELDS, "received_at AS loaded_at", "first_message_id", "message_id"
         )
         sent = in_staging_schema(sent, load)
-        held = load.read_matching(STAGING, sent).join(
-            load.read_matching(POSITIONS, sent), ORDER_KEY, "left"
+        held = (
+            load.read_matching(STAGING, sent, INSERT_ONLY)
+            .join(load.read_matching(POSITIONS, sent), ORDER_KEY, "left")
+            .selectExpr("*", "true AS is_held", "customer_id AS held_customer")
         )
         # The held row wins over a redelivery, since a batch load may have changed it since.
-        both = held.selectExpr("*", "true AS is_held").unionByName(sent, allowMissingColumns=True)
+        both = held.unionByName(sent, allowMissingColumns=True)
         orders = materialize(
             collapse(both, ORDER_KEY, ["message_id", "is_held"], INSERT_ONLY, ["first_message_id"])
         )
         concurrently(
             load.spark,
-            partial(load.upsert, STAGING, orders),
+            partial(_upsert_changed, load, orders),
             partial(load.upsert, POSITIONS, orders),
             partial(load.upsert, REJECTED_MESSAGES, batch.where("NOT is_valid")),
         )
+
+
+def _upsert_changed(load: Load, orders: DataFrame) -> None:
+    """Where the held row has won, it is read whole only if a late message changes its customer."""
+    columns = load.read(STAGING).columns
+    changed = orders.where("is_held IS NULL").select(columns)
+    reassigned = orders.where("is_held AND customer_id IS DISTINCT FROM held_customer")
+    customers = materialize(reassigned.select(*ORDER_KEY, *INSERT_ONLY))
+    if not customers.isEmpty():
+        held = load.read_matching(STAGING, customers).drop(*INSERT_ONLY).distinct()
+        changed = changed.unionByName(held.join(customers, ORDER_KEY))
+    load.upsert(STAGING, changed)

@@ -46,7 +46,7 @@ def replay(
 
     folder = Folder(spark, scratch_folder(spark, "replay"))
     dealt = recorded.selectExpr("*", f"{delivery} AS delivery")
-    dealt.write.partitionBy("delivery").parquet(folder.path("waiting"))
+    dealt.write.partitionBy("delivery").parquet(folder.path("waiting"), compression="zstd")
     folder.make("inbox")
     stream = file_stream(spark, folder.path("inbox/*"), recorded.schema)
     # The state lasts only as long as the replay, so a small table needs no more than the cores.

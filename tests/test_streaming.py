@@ -192,3 +192,19 @@ def test_a_delay_bounds_the_reject_rates_state(spark, warehouse, deliver):
     deliver(consumer, "order_messages", [message(2, 0), message(3, 600), message(4, 600)])
     assert tuples(warehouse.read(REJECT_RATES), "valid_rows") == [(1,)] * 4 + [(2,)] * 4
     assert spark.conf.getAll == before
+
+
+def test_order_ingest_writes_only_the_orders_that_a_batch_changes(spark, warehouse, deliver):
+    consumer = OrderIngest(warehouse)
+    first = [message(10 + n, 0, "paid", n, customer_id="7") for n in (1, 2, 3)]
+    deliver(consumer, "order_messages", first)
+    second = [
+        message(1, 1, "new", 1, customer_id="7"),
+        message(2, 1, "new", 2, customer_id="8"),
+        message(23, 1, "shipped", 3, customer_id="8"),
+    ]
+    deliver(consumer, "order_messages", second)
+    orders = tuples(warehouse.read(STAGING), "order_id", "customer_id", "status")
+    assert orders == [(1, 7, "paid"), (2, 8, "paid"), (3, 7, "shipped")]
+    written = spark.read.parquet(warehouse.snapshot().folders(STAGING)[-1])
+    assert tuples(written, "order_id") == [(2,), (3,)]

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from orderdock import Warehouse
+from orderdock.operators.upsert import overlay, overlay_by_range
 from orderdock.sources import warehouse as storage
 from orderdock.sources.files import Folder
 from orderdock.sources.scratch import scratch_folder, scratch_scope
@@ -142,3 +143,11 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(
     assert Folder(spark, outside).exists() and not Folder(spark, inside).exists()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert outside.startswith(shared)
+
+
+def test_updates_are_laid_over_ranges_of_the_base_in_one_shuffle(spark, as_if_huge):
+    stored = frame(spark, SCHEMA, [(1, "a"), (1, "b"), (2, "c"), (2, "c"), (None, "d"), (4, "e")])
+    changed = frame(spark, SCHEMA, [(2, None), (3, "new"), (None, "new")])
+    rows = overlay_by_range(stored, changed, ["k"])
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert tuples(rows) == tuples(overlay(stored, changed, ["k"]))
