@@ -20,7 +20,7 @@ from orderdock.parallel import concurrently
 from orderdock.plans.orders import paging
 from orderdock.plans.orders.ingest import INGEST_RUNS, STAGING, create_order_tables, stage_orders
 from orderdock.plans.orders.scan import OrderScan
-from orderdock.sources.scratch import scratch_scope
+from orderdock.sources.scratch import materialize, scratch_scope
 from orderdock.sources.warehouse import Load, Warehouse
 
 PROGRESS = "backfill_progress"
@@ -89,10 +89,12 @@ class Backfill:
 
     def _write_step(self, load: Load, days: list[date], start_no: int) -> None:
         answers = self.answers.where(f"run_day IN ({', '.join(map(day_literal, days))})")
-        scan = OrderScan(answers, self.gate, self.finished_only)
+        scan = OrderScan(answers, self.gate, self.finished_only, deal_out=True)
         orders, rows_before = concurrently(
             load.spark, partial(stage_orders, load, scan), partial(load.row_count, STAGING)
         )
+        # Both writes need the join with the staging table, so it is made once.
+        orders = materialize(orders)
         progress, step = _progress(scan.runs, orders, rows_before, start_no), Observation()
         concurrently(
             load.spark,

@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import json
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderdock import read_table
 from orderdock.operators.validation import RejectGate
 from orderdock.plans.orders import recovery, reports
 from orderdock.plans.orders.backfill import PROGRESS, Backfill
-from orderdock.plans.orders.ingest import DEAD_LETTERS, ORDER_KEY, STAGING, ingest_day
+from orderdock.plans.orders.ingest import DEAD_LETTERS, ORDER_KEY, STAGING, ingest_day, stage_orders
 from orderdock.plans.orders.queries import ingest_orders, scan_orders
 from orderdock.sources.dead_letters import read_dead_letters
 from orderdock.sources.warehouse import Load
 from tests.awkward import OVERSIZED_MEMBERS, answer, page_body, record_text
 from tests.brute_force import orders as slow
-from tests.support import assert_same_rows, at, dicts, frame, tuples
+from tests.support import arrow_table, assert_same_rows, at, dicts, frame, tuples
 
 DAY = "2026-03-20"
 PLACED, EARLIER, LOADED = at("2026-03-02T10:00"), at("2026-01-01T00:00"), at("2026-03-21T00:00")
@@ -166,3 +167,22 @@ def test_pages_with_oversized_members_load_all_their_orders(spark, warehouse):
     scan = ingest_day(warehouse, frame(spark, "order_pages", pages), DAY)
     assert tuples(scan.runs, "outcome", "loaded_rows") == [("loaded", 201)] * 3
     assert warehouse.read(STAGING).count() == 603
+
+
+def test_a_day_that_lies_in_one_file_is_parsed_by_all_cores(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    cores, scans = spark.sparkContext.defaultParallelism, []
+    for number in range(cores):
+        day = date.fromisoformat(DAY) + timedelta(days=number)
+        bodies = [page_body([record_text(order_id=str(n))]) for n in range(20 * cores)]
+        pages = [answer(body, shop_id=n, run_day=day) for n, body in enumerate(bodies)]
+        pq.write_table(arrow_table("order_pages", pages), tmp_path / f"{number}.parquet")
+
+    def watched(load, scan):
+        scans.append(scan._rows.inputFiles())
+        return stage_orders(load, scan)
+
+    monkeypatch.setattr("orderdock.plans.orders.backfill.stage_orders", watched)
+    Backfill(warehouse, spark.read.parquet(f"{tmp_path}/*.parquet"), DAY, DAY).run()
+    assert list(map(len, scans)) == [cores] and warehouse.read(STAGING).count() == 20 * cores
