resume_backfill: stop repeating full passes in each step

Symptom: A backfill in several steps read 22.1M rows to load 1.0M records into a table of 0.9M orders.
Evidence: The staging table was rewritten three times, once for a step that is never published (6.9M rows, 145 MB shuffled), and each step read its parsed records again just to size a window (1.7M rows).
Fix: Steps leave their updates pending until the last one, or until the folders pile up, and size the window from stored page counts. Lookups carry a pending row's age as a number, so their sorts need no more memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 887 -> 1019 s, shuffle 3.13 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.17 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3074 -> 2638 s, shuffle 19.26 -> 14.87 GB, spill 0.00 -> 0.00 GB, read 19.18 -> 13.02 GB, longest task 55 -> 45 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 822 -> 892 s, shuffle 2.70 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.17 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 218 -> 201 MB.

@@ -39,6 +39,7 @@ class Backfill:
     The result equals ingesting them one by one, but a whole step of days takes one scan and one
     upsert. A new step begins at each of ``step_starts``; a stop loses at most the step under way.
     Each step publishes its orders together with its run outcomes and its days' progress rows.
+    Steps read the staging table by key, so folding their updates into it is left to the last one.
     ``finished_only`` is as in ``OrderScan``.
     """
 
@@ -62,11 +63,12 @@ class Backfill:
         """Each pending step, written but unpublished. Publish one before asking for the next."""
         start_no = self._register_start()
         starts = sorted(map(parse_day, self.step_starts))
-        for _, step in groupby(self._pending_days(), lambda day: bisect_right(starts, day)):
+        pending = self._pending_days()
+        for _, step in groupby(pending, lambda day: bisect_right(starts, day)):
             days, load = list(step), Load(self.warehouse)
             try:
                 with scratch_scope():
-                    self._write_step(load, days, start_no)
+                    self._write_step(load, days, start_no, is_last=days[-1] == pending[-1])
             except Exception:
                 load.discard()
                 raise
@@ -87,7 +89,7 @@ class Backfill:
         pending = recorded.distinct().join(finished, "run_day", "left_anti")
         return sorted(row.run_day for row in pending.collect())
 
-    def _write_step(self, load: Load, days: list[date], start_no: int) -> None:
+    def _write_step(self, load: Load, days: list[date], start_no: int, is_last: bool) -> None:
         answers = self.answers.where(f"run_day IN ({', '.join(map(day_literal, days))})")
         scan = OrderScan(answers, self.gate, self.finished_only, deal_out=True)
         orders, rows_before = concurrently(
@@ -98,7 +100,7 @@ class Backfill:
         progress, step = _progress(scan.runs, orders, rows_before, start_no), Observation()
         concurrently(
             load.spark,
-            partial(load.upsert, STAGING, orders),
+            partial(load.upsert, STAGING, orders, defer_fold=not is_last),
             partial(load.append, PROGRESS, progress.observe(step, F.max("table_rows").alias("n"))),
         )
         load.record_row_count(STAGING, step.get["n"])

@@ -107,7 +107,8 @@ class OrderScan(Scan):
     @cached_property
     def runs(self) -> DataFrame:
         """One row per run, as described at ``run_outcomes``."""
-        walked = paging.walk(count_valid(self._rows, PAGE), self._pages)
+        # The walk reads its input several times, so the records are reduced to pages first.
+        walked = paging.walk(materialize(count_valid(self._rows, PAGE)))
         return materialize(run_outcomes(walked, self._gate, self._finished_only))
 
     @property

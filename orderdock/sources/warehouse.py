@@ -36,6 +36,9 @@ MAX_UPDATE_FOLDERS = 8
 # if they are too large to broadcast, because every full read would have to shuffle the base.
 MAX_UPDATE_SHARE = 0.2
 
+# The two counters that a folder's name starts with, as a number that is cheap to sort rows with.
+_AGE = "bigint(replace(substring_index(written, '-', 2), '-'))"
+
 
 class LoadConflict(RuntimeError):
     """Another load changed one of this load's tables first. Nothing was published."""
@@ -106,7 +109,7 @@ class Snapshot:
         stored = self._read_folders(name, table.base + table.updates)
         if not fits_broadcast(stored):
             stored = stored.where(near_keys(wanted, table.key[0]))
-        rows = matching(stored.selectExpr(*columns, "written"), wanted, table.key)
+        rows = matching(stored.selectExpr(*columns, f"{_AGE} AS written"), wanted, table.key)
         if table.updates:
             rows = collapse(rows, table.key, ["written"])
         return rows.selectExpr(*columns)
@@ -157,15 +160,19 @@ class Load(Snapshot):
         base = [*table.base, self._write(name, table, rows)]
         self._tables[name] = table.but(base=base, row_count=None)
 
-    def upsert(self, name: str, rows: DataFrame) -> None:
-        """Insert ``rows``, one per key, in place of any stored rows with their keys."""
+    def upsert(self, name: str, rows: DataFrame, defer_fold: bool = False) -> None:
+        """Insert ``rows``, one per key, in place of any stored rows with their keys.
+
+        With ``defer_fold``, even large updates wait until their folders pile up. That spares a
+        rewrite of the base where the table will be read by key rather than whole.
+        """
         table = self._tables[name]
         if not table.key:
             raise ValueError(f"{name} has no key to upsert by")
         if table.base or table.updates:
             updates = [*table.updates, self._write(name, table, rows)]
             self._tables[name] = table.but(updates=updates, row_count=None)
-            self._fold_updates(name)
+            self._fold_updates(name, defer_fold)
         else:
             base = [self._write(name, table, rows, by_range=True)]
             self._tables[name] = table.but(base=base, row_count=None)
@@ -221,10 +228,10 @@ class Load(Snapshot):
         while self._written:
             self._folder.remove(self._written.pop())
 
-    def _fold_updates(self, name: str) -> None:
+    def _fold_updates(self, name: str, defer: bool) -> None:
         table = self._tables[name]
         piled_up = len(table.updates) >= MAX_UPDATE_FOLDERS
-        if not piled_up and fits_broadcast(self._read_folders(name, table.updates)):
+        if not piled_up and (defer or fits_broadcast(self._read_folders(name, table.updates))):
             return
         base_bytes = sum(map(self._folder.size, table.base))
         if sum(map(self._folder.size, table.updates)) >= MAX_UPDATE_SHARE * base_bytes:

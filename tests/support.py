@@ -9,6 +9,7 @@ from configparser import ConfigParser
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -72,6 +73,21 @@ def settings(spark, values):
             spark.conf.unset(name)
 
 
+def rows_read(spark, action):
+    """How many rows the Spark jobs that ``action`` starts read from files."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def arrow_table(schema, rows):
     """From tuples or dicts. ``schema`` is a table's name or a DDL column list."""
     fields = to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema)))

@@ -16,11 +16,12 @@ from orderdock.plans.orders import recovery, reports
 from orderdock.plans.orders.backfill import PROGRESS, Backfill
 from orderdock.plans.orders.ingest import DEAD_LETTERS, ORDER_KEY, STAGING, ingest_day, stage_orders
 from orderdock.plans.orders.queries import ingest_orders, scan_orders
+from orderdock.plans.orders.scan import OrderScan
 from orderdock.sources.dead_letters import read_dead_letters
 from orderdock.sources.warehouse import Load
 from tests.awkward import OVERSIZED_MEMBERS, answer, page_body, record_text
 from tests.brute_force import orders as slow
-from tests.support import arrow_table, assert_same_rows, at, dicts, frame, tuples
+from tests.support import arrow_table, assert_same_rows, at, dicts, frame, rows_read, tuples
 
 DAY = "2026-03-20"
 PLACED, EARLIER, LOADED = at("2026-03-02T10:00"), at("2026-01-01T00:00"), at("2026-03-21T00:00")
@@ -186,3 +187,38 @@ def test_a_day_that_lies_in_one_file_is_parsed_by_all_cores(
     monkeypatch.setattr("orderdock.plans.orders.backfill.stage_orders", watched)
     Backfill(warehouse, spark.read.parquet(f"{tmp_path}/*.parquet"), DAY, DAY).run()
     assert list(map(len, scans)) == [cores] and warehouse.read(STAGING).count() == 20 * cores
+
+
+def test_run_outcomes_take_one_pass_over_the_records(spark):
+    scan = OrderScan(frame(spark, "order_pages", [run_of(1, 500, 0), run_of(2, 400, 100)]))
+    assert 1000 <= rows_read(spark, lambda: scan.runs) < 1100
+    assert tuples(scan.runs, "outcome", "loaded_rows") == [("gate_failed", 0), ("loaded", 500)]
+
+
+def test_only_a_backfills_last_step_rewrites_the_staging_table(spark, warehouse, as_if_huge):
+    """The made-up table has a null id, a repeated id and null texts. The last day is empty."""
+    stored = [(n, 9, None, Decimal(1), PLACED, EARLIER) for n in (None, 1, 5, 5)]
+    warehouse.rebuild(STAGING, frame(spark, STAGING, stored), ORDER_KEY)
+    [base] = warehouse.snapshot().folders(STAGING)
+    sent = {date(2026, 3, 1): [1, 2], date(2026, 3, 2): [2, 3], date(2026, 3, 3): []}
+    pages = []
+    for day, ids in sent.items():
+        values = {"customer_id": str(day.day), "status": f'"day {day.day}"'}
+        records = [record_text(order_id=str(n), **values) for n in ids]
+        pages.append(answer(page_body(records), run_day=day))
+
+    backfill = Backfill(warehouse, frame(spark, "order_pages", pages), step_starts=list(sent))
+    base_kept = []
+    for _, load in backfill.steps():
+        load.publish()
+        base_kept.append(base in load.folders(STAGING))
+    assert base_kept == [True, True, False] and len(load.folders(STAGING)) == 1
+    assert tuples(warehouse.read(STAGING), "order_id", "customer_id", "status") == [
+        (None, 9, None),
+        (1, 9, "day 1"),
+        (2, 1, "day 2"),
+        (3, 2, "day 2"),
+        (5, 9, None),
+        (5, 9, None),
+    ]
+    assert tuples(warehouse.read(PROGRESS), "table_rows") == [(5,), (6,), (6,)]

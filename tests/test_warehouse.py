@@ -100,6 +100,17 @@ def test_large_updates_are_folded_at_once_and_small_ones_wait(spark, warehouse,
     assert [upsert(20_000), upsert(10), upsert(80_000)] == [(1, 20_000), (2, 20_000), (1, 80_000)]
 
 
+def test_deferred_updates_are_folded_once_they_pile_up(spark, stocked, monkeypatch, as_if_huge):
+    def upsert(value):
+        with stocked.load() as load:
+            load.upsert("t", frame(spark, SCHEMA, [(2, value)]), defer_fold=True)
+        return len(load.folders("t"))
+
+    monkeypatch.setattr(storage, "MAX_UPDATE_FOLDERS", 3)
+    assert [upsert("a"), upsert("b"), upsert(None)] == [2, 3, 1]
+    assert tuples(stocked.read("t")) == [(1, "one"), (2, None)]
+
+
 def test_a_recorded_row_count_lasts_until_the_table_changes(spark, stocked):
     with stocked.load() as load:
         load.record_row_count("t", 99)
