@@ -97,23 +97,36 @@ class Snapshot:
         return self.read(name).count() if recorded is None else recorded
 
     def read_matching(
-        self, name: str, wanted: DataFrame, values: Sequence[str] | None = None
+        self,
+        name: str,
+        wanted: DataFrame,
+        values: Sequence[str] | None = None,
+        ranges: str | None = None,
     ) -> DataFrame:
         """The rows whose keys occur in ``wanted``: whole, or just the key and the named ``values``.
 
         Only the stretches of the table that hold such keys are read, and the rows are picked out
         before updates are laid over the base. So the cost follows ``wanted``, not the table.
+        To look up the same keys in several tables, find their ``ranges`` once with ``key_ranges``.
         """
         table = self._tables[name]
         columns = list(table.columns) if values is None else [*table.key, *values]
         stored = self._read_folders(name, table.base + table.updates)
         if not fits_broadcast(stored):
-            stored = stored.where(near_keys(wanted, table.key[0]))
+            stored = stored.where(ranges or near_keys(wanted, table.key[0]))
         rows = matching(stored.selectExpr(*columns, f"{_AGE} AS written"), wanted, table.key)
         if table.updates:
             rows = collapse(rows, table.key, ["written"])
         return rows.selectExpr(*columns)
 
+    def key_ranges(self, names: Sequence[str], wanted: DataFrame) -> str | None:
+        """Where ``wanted`` lies in tables that share a key. None if all are too small to prune."""
+        for name in names:
+            table = self._tables[name]
+            if not fits_broadcast(self._read_folders(name, table.base + table.updates)):
+                return near_keys(wanted, table.key[0])
+        return None
+
     def _read_updates(self, name: str) -> DataFrame:
         table = self._tables[name]
         rows = self._read_folders(name, table.updates)

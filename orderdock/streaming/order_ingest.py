@@ -60,21 +60,24 @@ class OrderIngest(Consumer):
             *ORDER_FIELDS, "received_at AS loaded_at", "first_message_id", "message_id"
         )
         sent = in_staging_schema(sent, load)
+        ranges = load.key_ranges([STAGING, POSITIONS], sent)
         held = (
-            load.read_matching(STAGING, sent, INSERT_ONLY)
-            .join(load.read_matching(POSITIONS, sent), ORDER_KEY, "left")
+            load.read_matching(STAGING, sent, INSERT_ONLY, ranges)
+            .join(load.read_matching(POSITIONS, sent, ranges=ranges), ORDER_KEY, "left")
             .selectExpr("*", "true AS is_held", "customer_id AS held_customer")
         )
+        # Each side has one row per order, so combining before the shuffle would sort in vain.
+        both = held.unionByName(sent, allowMissingColumns=True).repartition(*ORDER_KEY)
         # The held row wins over a redelivery, since a batch load may have changed it since.
-        both = held.unionByName(sent, allowMissingColumns=True)
         orders = materialize(
             collapse(both, ORDER_KEY, ["message_id", "is_held"], INSERT_ONLY, ["first_message_id"])
         )
+        # Reports read the staging table whole, so only that is worth folding after a large batch.
         concurrently(
             load.spark,
             partial(_upsert_changed, load, orders),
-            partial(load.upsert, POSITIONS, orders),
-            partial(load.upsert, REJECTED_MESSAGES, batch.where("NOT is_valid")),
+            partial(load.upsert, POSITIONS, orders, defer_fold=True),
+            partial(load.upsert, REJECTED_MESSAGES, batch.where("NOT is_valid"), defer_fold=True),
         )
 
 

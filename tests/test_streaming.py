@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 from datetime import timedelta
 from itertools import count
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderdock import Warehouse, read_table
+from orderdock.operators.key_ranges import near_keys
 from orderdock.plans.changes.mirror import MIRROR, start_mirror
 from orderdock.plans.orders.ingest import ORDER_KEY, STAGING
 from orderdock.registry import spec_sql
@@ -19,7 +21,7 @@ from orderdock.streaming.change_mirror import ChangeMirror
 from orderdock.streaming.events import EVENTS, REJECTED_EVENTS, EventSink
 from orderdock.streaming.hourly_orders import HourlyOrders
 from orderdock.streaming.landed_pages import RUN_STATES, LandedPages
-from orderdock.streaming.order_ingest import REJECTED_MESSAGES, OrderIngest
+from orderdock.streaming.order_ingest import POSITIONS, REJECTED_MESSAGES, OrderIngest
 from orderdock.streaming.product_demand import ProductDemand
 from orderdock.streaming.quarantine import (
     CLOSED_HOURS,
@@ -34,7 +36,7 @@ from orderdock.streaming.unpaid_orders import UnpaidOrders
 from tests.awkward import record_text
 from tests.brute_force import orders as slow_orders
 from tests.brute_force import streams as slow
-from tests.support import arrow_table, assert_same_rows, at, tuples
+from tests.support import arrow_table, assert_same_rows, at, frame, tuples
 
 NOON = at("2026-03-02T12:00")
 
@@ -208,3 +210,28 @@ def test_order_ingest_writes_only_the_orders_that_a_batch_changes(spark, warehou
     assert orders == [(1, 7, "paid"), (2, 8, "paid"), (3, 7, "shipped")]
     written = spark.read.parquet(warehouse.snapshot().folders(STAGING)[-1])
     assert tuples(written, "order_id") == [(2,), (3,)]
+
+
+def test_order_ingest_finds_key_ranges_once_a_batch_and_rewrites_only_staging(
+    spark, warehouse, deliver, as_if_huge
+):
+    """The stored null and repeated ids and the broken payloads are made up for the test."""
+    stored = [(n, 9, None, None, NOON, NOON) for n in (None, 2, 2, 3, 3)]
+    warehouse.rebuild(STAGING, frame(spark, STAGING, stored), ORDER_KEY)
+    no_payload, malformed = (40, None, NOON, None), (41, None, NOON, "{")
+    batches = [
+        [message(10, 0, "paid", customer_id="7"), no_payload],
+        [message(1, 0, customer_id="6"), message(30, 0, "shipped"), no_payload, malformed],
+        [message(5, 0, customer_id="5"), message(20, 0, "on_hold"), message(21, 0, "paid", 2)],
+    ]
+    with patch("orderdock.sources.warehouse.near_keys", wraps=near_keys) as searches:
+        for batch in batches:
+            deliver(OrderIngest(warehouse), "order_messages", batch)
+
+    orders = tuples(warehouse.read(STAGING), "order_id", "customer_id", "status")
+    assert orders == [(None, 9, None), (1, 6, "shipped"), (2, 9, "paid"), *[(3, 9, None)] * 2]
+    rejects = tuples(warehouse.read(REJECTED_MESSAGES), "message_id", "payload")
+    assert rejects == [(40, None), (41, "{")]
+    assert searches.call_count == len(batches)
+    for table in (POSITIONS, REJECTED_MESSAGES):
+        assert len(warehouse.snapshot().folders(table)) == len(batches)
