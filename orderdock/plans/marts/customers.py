@@ -26,7 +26,8 @@ def customer_dimension(orders: DataFrame) -> DataFrame:
         net_amount=f"sum({net_amount('status', 'amount')})",
         first_ordered_at="min(ordered_at)",
         last_ordered_at=f"{last_order}.ordered_at",
-        active_days="count(DISTINCT date(ordered_at))",
+        # The calendar bounds this set. A distinct count would shuffle a row per customer and day.
+        active_days="bigint(size(collect_set(date(ordered_at))))",
         last_order_id=f"{last_order}.order_id",
         last_status=f"{last_order}.status",
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderdock.functions.status import KNOWN_STATUSES, cleaned, has_status
 from orderdock.operators.aggregate import aggregate
+from orderdock.operators.constraints import violations
 from orderdock.operators.skew import lookup
 from orderdock.parallel import concurrently
 from orderdock.schemas import ORDER_VALUES
@@ -42,8 +43,18 @@ class Relationship:
     parent_column: str
 
 
+@dataclass(frozen=True)
+class _RowRule:
+    """Judges each row on its own, so that several such rules can share one scan."""
+
+    is_bad: str
+
+    def __call__(self, rows: DataFrame, _: Tables) -> DataFrame:
+        return rows.where(self.is_bad)
+
+
 def rows_where(is_bad: str) -> Callable[[DataFrame, Tables], DataFrame]:
-    return lambda rows, _: rows.where(is_bad)
+    return _RowRule(is_bad)
 
 
 def _repeated_titles(products: DataFrame, _: Tables) -> DataFrame:
@@ -114,10 +125,15 @@ def check_relationships(
 def store_failures(load: Load, tables: Tables, name: str, tests: Sequence[DataTest]) -> DataFrame:
     """Run one table's tests within ``load``, and return one row of counts per test."""
     rows = tables[name]
-    failing = (
+    rules = {test.name: test.failing.is_bad for test in tests if isinstance(test.failing, _RowRule)}
+    shared = rules if len(rules) > 1 else {}
+    failing = [
         test.failing(rows, tables).selectExpr(f"'{test.name}' AS test_name", *rows.columns)
         for test in tests
-    )
+        if test.name not in shared
+    ]
+    if shared:
+        failing.append(violations(rows, shared).selectExpr("rule AS test_name", *rows.columns))
     load.replace(failures_table(name), reduce(DataFrame.unionByName, failing))
     return _summary(rows, load.read(failures_table(name)), tests)
 

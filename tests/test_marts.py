@@ -10,12 +10,14 @@ import pytest
 
 from orderdock.operators.constraints import ConstraintViolation
 from orderdock.plans.marts import affinity
-from orderdock.plans.marts.publish import build_marts, order_overview
+from orderdock.plans.marts.customers import customer_dimension
+from orderdock.plans.marts.publish import STAGING_TESTS, build_marts, order_overview
 from orderdock.plans.marts.queries import products_bought_together
 from orderdock.plans.marts.sessions import session_fact
 from orderdock.plans.orders.ingest import ORDER_KEY, STAGING
+from orderdock.plans.quality.data_tests import failures_table, store_failures
 from tests.brute_force import warehouse as slow
-from tests.support import arrow_table, assert_same_rows, at, frame, tuples
+from tests.support import arrow_table, assert_same_rows, at, frame, rows_read, tuples
 
 
 def test_a_visit_ends_only_after_more_than_the_gap(spark, as_if_huge):
@@ -53,3 +55,40 @@ def test_marts_are_replaced_whole_or_not_at_all(spark, warehouse):
         build_marts(warehouse)
     overview = tuples(order_overview(warehouse.snapshot()), "order_id", "failed_tests")
     assert overview == [(3, "status_accepted,amount_whole_cents,ordered_before_loaded")]
+
+
+@pytest.fixture
+def odd_orders(spark, warehouse):
+    """Made-up staging rows with nulls in every column and an order that comes twice."""
+    day, later_that_day, next_day = at("2026-03-01"), at("2026-03-01T12:00"), at("2026-03-02")
+    rows = [
+        (1, 7, "paid", Decimal(1), day, next_day),
+        (2, 7, None, Decimal("0.001"), later_that_day, next_day),
+        *[(3, 7, "lost", Decimal("0.005"), next_day, day)] * 2,
+        (4, 8, "", None, None, day),
+        (None, None, None, None, next_day, None),
+    ]
+    return warehouse.rebuild(STAGING, frame(spark, STAGING, rows), ORDER_KEY)
+
+
+def test_the_staging_tests_share_one_scan(spark, warehouse, odd_orders):
+    tables = {STAGING: odd_orders}
+    with warehouse.load() as load:
+        read = rows_read(spark, lambda: store_failures(load, tables, STAGING, STAGING_TESTS))
+    assert tuples(warehouse.read(failures_table(STAGING)), "order_id", "test_name") == [
+        (2, "amount_whole_cents"),
+        *[(3, "amount_whole_cents")] * 2,
+        *[(3, "ordered_before_loaded")] * 2,
+        *[(3, "status_accepted")] * 2,
+        (4, "status_accepted"),
+    ]
+    assert read == odd_orders.count()
+
+
+def test_the_customer_dimension_takes_one_shuffle(odd_orders):
+    dimension = customer_dimension(odd_orders)
+    plan = dimension._jdf.queryExecution().executedPlan().toString()
+    counts = tuples(dimension, "customer_id", "order_count", "active_days", "last_order_id")
+    assert counts == [(None, 1, 1, None), (7, 4, 2, 3), (8, 1, 0, 4)]
+    assert customer_dimension(odd_orders.limit(0)).isEmpty()
+    assert plan.count("Exchange") == 1
